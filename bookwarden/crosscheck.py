@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from string import Template
 
 _INCLUDED = re.compile(r"\{\{([\w/]+)\}\}")
 
 
-def statement(path: str) -> str:
-    """The text of ``<path>.sql`` in this package, with each ``{{other/path}}`` replaced by that statement."""
-    text = files(__package__).joinpath(f"{path}.sql").read_text(encoding="utf-8")
+def statement(path: str, **values: str) -> str:
+    """The text of ``<path>.sql`` in this package, with ``$name`` and ``{{other/path}}`` replaced by what they name."""
+    text = Template(files(__package__).joinpath(f"{path}.sql").read_text(encoding="utf-8")).substitute(values)
     return _INCLUDED.sub(lambda included: f"\n{statement(included[1])}", text)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwarden.operators.skew import SLICE, find_hot_keys, is_small
+from bookwarden.operators.skew import SLICE, find_hot_keys, has_small_partitions, is_small
 
 
 def lookup(
@@ -24,7 +24,8 @@ def lookup(
     """Join ``rows`` to ``parents``, which has at most one row per key. A null key matches nothing.
 
     Small parents are broadcast. Few rows, such as a micro-batch, first pick their parents out of the large table,
-    which is then scanned but not shuffled. Otherwise both sides are shuffled, with hot keys cut into slices.
+    which is then scanned but not shuffled. Otherwise both sides are shuffled, with hot keys cut into slices,
+    and sorted only if a partition of the parents is too large for a hash table.
 
     ``how`` is left, inner, left_semi or left_anti. Where ``rows`` is costly to compute, ``keys_from`` names the
     table that all its keys come from, which is then measured in its place.
@@ -34,11 +35,13 @@ def lookup(
     if is_small(parents):
         joined = rows.join(F.broadcast(parents), key, how)
     elif is_small(origin):
-        joined = rows.join(parents.join(F.broadcast(origin.select(key).distinct()), key, "left_semi"), key, how)
-    elif hot := find_hot_keys(origin, key):
-        joined = hot.scatter(rows).join(hot.replicate(parents), [*key, SLICE], how)
+        wanted = parents.join(F.broadcast(origin.select(key).distinct()), key, "left_semi")
+        joined = rows.join(F.broadcast(wanted), key, how)
     else:
-        joined = rows.join(parents, key, how)
+        left, right, columns = rows, parents, key
+        if hot := find_hot_keys(origin, key):
+            left, right, columns = hot.scatter(rows), hot.replicate(parents), [*key, SLICE]
+        joined = left.join(right.hint("shuffle_hash") if has_small_partitions(parents) else right, columns, how)
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in (*rows.columns, SLICE)])
 
 

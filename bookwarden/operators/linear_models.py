@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,6 +22,8 @@ Design = Mapping[str, Column]
 
 # Tasks finish in any order, which moves the last bits of a floating-point sum. Fewer digits make reruns agree.
 _WEIGHT_DIGITS = 6
+# The indicators of a column add up to the intercept, so some penalty is needed to make the fit unique.
+_LEAST_PENALTY = 1e-6
 
 
 def indicator(name: str, condition: Column) -> dict[str, Column]:
@@ -36,7 +39,8 @@ def levels(column: str, values: Sequence[str]) -> dict[str, Column]:
 def scale(name: str, value: Column, low: float, high: float, steps: int = 20) -> dict[str, Column]:
     """A number clipped to its plausible range and put on a scale of steps from -1 to 1, and a term for its absence."""
     step = F.rint((F.least(F.greatest(value, F.lit(low)), F.lit(high)) - low) * (steps / (high - low)))
-    return {name: F.when(value.isNull(), 0.0).otherwise(step * 2 / steps - 1), **indicator(f"no {name}", value.isNull())}
+    scaled = F.when(value.isNull(), 0.0).otherwise(step * 2 / steps - 1)
+    return {name: scaled} | indicator(f"no {name}", value.isNull())
 
 
 @dataclass(frozen=True)
@@ -59,35 +63,47 @@ def fit_logistic(rows: DataFrame, design: Design, event: Column) -> LinearModel:
     Rows with the same terms are counted into one cell first. The rows are thus read once, and the iterations run over
     cells, whose number the design bounds.
     """
-    cells = materialise(
-        rows.groupBy(*[term.alias(f"_term_{index}") for index, term in enumerate(design.values())]).agg(
-            F.count("*").alias("weight"), F.count_if(event).alias("events")
-        )
-    )
-    trials, events = (count or 0 for count in cells.agg(F.sum("weight"), F.sum("events")).first())
-    if events in (0, trials):
-        return LinearModel(math.log((events + 1) / (trials - events + 1)))
-    unit_normal_prior = trials / (events * (trials - events))
-    return _fit(cells.withColumn("label", F.col("events") / F.col("weight")), design, "binomial", unit_normal_prior)
+    cells = rows.groupBy(*_as_columns(design)).agg(F.count("*").alias("weight"), F.count_if(event).alias("events"))
+    examples = materialise(cells.withColumn("label", F.col("events") / F.col("weight")))
+    trials, rate, varying = _summarise(examples, design)
+    if not 0 < rate < 1 or not varying:
+        return LinearModel(round(math.log((trials * rate + 1) / (trials * (1 - rate) + 1)), _WEIGHT_DIGITS))
+    return _fit(examples, varying, "binomial", information=trials * rate * (1 - rate))
 
 
 def fit_trimmed_linear(rows: DataFrame, design: Design, response: Column, outlier_beyond: float) -> LinearModel:
     """A ridge regression, fitted again without the rows that the first fit misses by more than ``outlier_beyond``."""
-    terms = [term.alias(f"_term_{index}") for index, term in enumerate(design.values())]
-    examples = materialise(rows.select(*terms, response.alias("label"), F.lit(1.0).alias("weight")))
-    stored_design = dict(zip(design, map(F.col, examples.columns)))
-    model, used = LinearModel(), examples
-    for _ in ("all rows", "without outliers"):
-        if count := used.count():
-            model = _fit(used, design, "gaussian", 1 / count)
-        used = examples.where(F.abs(F.col("label") - model.predictor(stored_design)) <= outlier_beyond)
-    return model
-
-
-def _fit(examples: DataFrame, design: Design, family: str, penalty: float) -> LinearModel:
-    """Fit to a table that has the design's terms as its first columns, a ``label`` and a ``weight``."""
-    features = array_to_vector(F.array(*examples.columns[: len(design)])).alias("features")
-    learner = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="weight", tol=1e-4)
+
+    def least_squares(used: DataFrame, fallback: LinearModel) -> LinearModel:
+        count, mean, varying = _summarise(used, design)
+        if not count:
+            return fallback
+        return _fit(used, varying, "gaussian", count) if varying else LinearModel(round(mean, _WEIGHT_DIGITS))
+
+    examples = materialise(rows.select(*_as_columns(design), response.alias("label"), F.lit(1).alias("weight")))
+    rough = least_squares(examples, LinearModel())
+    error = F.col("label") - rough.predictor(dict(zip(design, map(F.col, examples.columns))))
+    return least_squares(examples.where(F.abs(error) <= outlier_beyond), rough)
+
+
+def _as_columns(design: Design) -> list[Column]:
+    """The terms as the first columns of a table of examples, which also has a ``label`` and a ``weight``."""
+    return [term.alias(f"_term_{index}") for index, term in enumerate(design.values())]
+
+
+def _summarise(examples: DataFrame, design: Design) -> tuple[int, float, dict[str, str]]:
+    """The examples' total weight, their mean label, and the columns of the terms that differ among them."""
+    columns = dict(zip(design, examples.columns))
+    varies = [f"MIN({column}) < MAX({column})" for column in columns.values()]
+    weight, mean, *flags = examples.selectExpr("SUM(weight)", "SUM(weight * label) / SUM(weight)", *varies).first()
+    return weight or 0, mean or 0.0, dict(compress(columns.items(), flags))
+
+
+def _fit(examples: DataFrame, terms: Mapping[str, str], family: str, information: float) -> LinearModel:
+    """Fit with a penalty as strong as one unit of ``information``, which steadies a small book and fades in a large."""
+    penalty = max(1 / information, _LEAST_PENALTY)
+    learner = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="weight", tol=1e-3)
+    features = array_to_vector(F.array(*terms.values())).alias("features")
     fitted = learner.fit(examples.select(features, "label", "weight"))
     weights = [round(float(weight), _WEIGHT_DIGITS) for weight in fitted.coefficients.toArray()]
-    return LinearModel(round(fitted.intercept, _WEIGHT_DIGITS), dict(zip(design, weights)))
+    return LinearModel(round(fitted.intercept, _WEIGHT_DIGITS), dict(zip(terms, weights)))

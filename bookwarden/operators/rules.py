@@ -6,9 +6,13 @@ parent table. Counting a uniqueness check reads just its key columns.
 
 from __future__ import annotations
 
+import json
+import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,8 @@ from bookwarden.operators.joins import lookup
 from bookwarden.operators.stacking import stack
 from bookwarden.operators.survivors import least_rows, mark_surplus, table_order
 
+_LABEL_TYPES = {str: "string", int: "int", date: "date"}
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -33,9 +39,14 @@ class Rule:
     severity: str
     table: str
     check: Check
-    tags: Mapping[str, object] = field(default_factory=dict)
+    tags: Mapping[str, str | int | date] = field(default_factory=dict)
     scope: Column | None = None
 
+    @property
+    def labels(self) -> dict[str, str | int | date]:
+        own = {"rule_id": self.rule_id, "rule_name": self.name, "dimension": self.dimension, "severity": self.severity}
+        return {**own, "table_name": self.table, **self.tags}
+
     @property
     def verdict_column(self) -> str:
         return f"fails_{self.rule_id}"
@@ -124,29 +135,27 @@ def _count_extra_copies(rows: DataFrame, key: Sequence[str], rules: Sequence[Rul
 
 def _counts(rows: DataFrame, figures: Sequence[tuple[Rule, Column, Column]], by: Sequence[str] = ()) -> DataFrame:
     """Compute all rules' (checked, failed) aggregates in one pass and turn them into a row per rule."""
-    entries = [
-        F.struct(*_labels(rule), checked.alias("records_checked"), failed.alias("records_failed"))
-        for rule, checked, failed in figures
-    ]
-    return rows.groupBy(*by).agg(F.array(*entries).alias("_rules")).select(*by, F.inline("_rules"))
+    rules, checked, failed = zip(*figures)
+    entries = F.arrays_zip(_labels(rules).alias("_labels"), "records_checked", "records_failed")
+    return (
+        rows.groupBy(*by)
+        .agg(F.array(*checked).alias("records_checked"), F.array(*failed).alias("records_failed"))
+        .select(*by, F.inline(entries))
+        .select(*by, "_labels.*", "records_checked", "records_failed")
+    )
 
 
-def _labels(rule: Rule) -> list[Column]:
-    labels = {
-        "rule_id": rule.rule_id,
-        "rule_name": rule.name,
-        "dimension": rule.dimension,
-        "severity": rule.severity,
-        "table_name": rule.table,
-        **rule.tags,
-    }
-    return [F.lit(value).alias(name) for name, value in labels.items()]
+def _labels(rules: Sequence[Rule]) -> Column:
+    """The rules' labels as one constant array of structs, which keeps the plan of a long catalogue small."""
+    labels = [rule.labels for rule in rules]
+    fields = {f"{name} {_LABEL_TYPES[type(value)]}": None for entry in labels for name, value in entry.items()}
+    return F.from_json(F.lit(json.dumps(labels, default=str)), f"array<struct<{', '.join(fields)}>>")
 
 
 def _seen(rule: Rule, condition: Column | None = None) -> Column:
     """An aggregate: the rows in the rule's scope that meet the condition."""
-    condition = F.lit(True) if condition is None else condition
-    return F.count_if(condition if rule.scope is None else condition & rule.scope)
+    conditions = [part for part in (condition, rule.scope) if part is not None]
+    return F.count_if(reduce(operator.and_, conditions)) if conditions else F.count("*")
 
 
 def _fails(check: ValueCheck | ParentCheck) -> Column:

@@ -11,13 +11,13 @@ from bookwarden.operators.skew import SLICE, find_hot_keys, is_small
 from bookwarden.sources.scratch import materialise
 
 
-def in_sequence(rows: DataFrame, key: str, order: Sequence[str], shown: Column) -> DataFrame:
+def in_sequence(rows: DataFrame, key: str, order: Sequence[str], shown: Column | None = None) -> DataFrame:
     """Line up each non-null key's rows by ``order``, which must tell them apart, and add three columns.
 
     ``position`` counts from 1. ``previous`` and ``following`` are the nearest non-null value of ``shown`` among the
     rows before and after. Ordinary keys take one window; hot keys are cut into consecutive ranges.
     """
-    rows = rows.where(F.col(key).isNotNull()).withColumn("_shown", shown)
+    rows = rows.where(F.col(key).isNotNull()).withColumn("_shown", F.lit(True) if shown is None else shown)
     if not is_small(rows):
         rows = materialise(rows)
     if hot := find_hot_keys(rows, [key]):

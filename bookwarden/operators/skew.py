@@ -19,18 +19,33 @@ _LEAST_SAMPLED_SHARE = 0.001
 _SLICES_PER_PARTITION = 4
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` is computed from, as Spark knows it without running a job."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+def planned_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as far as Spark knows it without running a job; an input of unknown size is huge.
+
+    Spark sizes a join as the product of its sides. Lookups multiply no rows, so here the sum of the inputs caps that.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return min(int(plan.stats().sizeInBytes()), input_bytes)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the inputs of ``rows`` together are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that any one task can hold it."""
+    return planned_bytes(rows) <= _small_bytes(rows)
 
-    That bounds any table derived from them by filters, aggregates and lookups. An input of unknown size is large.
-    """
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+def has_small_partitions(rows: DataFrame) -> bool:
+    """Whether ``rows``, spread evenly over the shuffle partitions, is small in each of them."""
+    return planned_bytes(rows) <= _small_bytes(rows) * shuffle_partitions(rows)
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)
@@ -67,8 +82,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """
     if is_small(rows):
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = _SAMPLED_BYTES_PER_PARTITION * partitions / max(input_bytes(rows), 1)
+    partitions = shuffle_partitions(rows)
+    share = _SAMPLED_BYTES_PER_PARTITION * partitions / max(planned_bytes(rows), 1)
     sampled = rows.select(*key).sample(min(1.0, max(share, _LEAST_SAMPLED_SHARE)), seed=0)
     counts = sampled.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
     commonest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())

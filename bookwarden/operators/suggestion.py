@@ -1,4 +1,8 @@
-"""Learning candidate rules from what nearly all rows of a set of tables already obey."""
+"""Learning candidate rules from what nearly all rows of a set of tables already obey.
+
+Most kinds of rule are read off one stored count of every column's values. Whatever is broadcast or collected on the
+way has one row per column, or per *common* value, of which a column has at most ``1 / least_value_share``.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookwarden.functions.conditions import first_label
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.sources.scratch import materialise
 
@@ -29,152 +34,196 @@ class Evidence:
         checked = F.col("records_checked")
         return (checked >= self.least_rows) & (F.col("records_failed") <= checked * (1 - self.least_conforming))
 
+    def is_common(self) -> Column:
+        return (F.col("rows") > 1) & (F.col("rows") >= self.least_value_share * F.col("records_checked"))
+
 
 def suggest_rules(tables: Mapping[str, DataFrame], evidence: Evidence = Evidence()) -> DataFrame:
-    """Candidate rules of eight kinds, each with the exact number of rows that would fail it today.
+    """Candidate rules, each with the exact number of rows that would fail it today.
 
-    Most are derived from one stored count of every column's values. The small tables that are broadcast on the way
-    have one row per column, or per common value of a column.
+    The kinds are filled, listed, format, length, unique, link, range, period and dependency.
     """
     counts = materialise(stack_named({name: _value_counts(rows) for name, rows in tables.items()}))
-    sizes = materialise(
-        counts.groupBy(*_COLUMN).agg(
-            F.sum("rows").alias("records_checked"),
-            F.coalesce(F.sum(F.when(F.isnull("value"), F.col("rows"))), F.lit(0)).alias("nulls"),
-            F.count("*").alias("different"),
-        )
-    )
-    text = [(table, name) for table, rows in tables.items() for name, kind in rows.dtypes if kind == "string"]
-    text_counts = counts.where(F.concat_ws(".", *_COLUMN).isin([".".join(column) for column in text]))
-    habits = materialise(_text_habits(text_counts, sizes, evidence).where(evidence.suffices()))
-    keys = _described(sizes, "unique", F.lit("has no value twice"), F.col("records_checked") - F.col("different"))
-    keys = keys.where(evidence.suffices()).join(habits.where("check_kind = 'format'"), _COLUMN, "left_semi")
+    columns = counts.groupBy(*_COLUMN).agg(*_weights(F.isnull("value")), F.count("*").alias("different"))
+    sizes = materialise(columns.withColumnRenamed("records_failed", "nulls"))
+    sized_counts = counts.join(F.broadcast(sizes), _COLUMN)
+    habits = materialise(_without_implied(_text_habits(sized_counts, evidence).where(evidence.suffices())))
+    keys = _keys(sizes, habits).where(evidence.suffices())
     candidates = [
-        _described(sizes, "filled", F.lit("is not null"), F.col("nulls")),
+        _candidates(sizes.withColumnRenamed("nulls", "records_failed"), "filled", F.lit("is not null")),
         habits,
         keys,
-        _links(text_counts, keys),
-        _ranges(tables, counts, evidence),
-        _dependencies(tables, habits.where("check_kind = 'listed'"), evidence),
+        _links(counts, sizes.select(_COLUMN), keys),
+        *_ranges(tables, counts, evidence),
+        *_dependencies(tables, sized_counts.where(evidence.is_common()), habits, evidence),
     ]
     return stack(candidates).where(evidence.suffices()).select(_CANDIDATE)
 
 
-def _described(rows: DataFrame, kind: str | Column, expectation: Column, failed: Column) -> DataFrame:
-    return rows.withColumns({"check_kind": F.lit(kind), "expectation": expectation, "records_failed": failed})
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """Every column's values as text, null included, with the number of ``rows`` that hold each."""
+    column = first_label({name: F.grouping(name) == 0 for name in rows.columns})
+    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
+    return (
+        rows.groupingSets([[name] for name in rows.columns], *rows.columns)
+        .agg(column.alias("_column"), F.count("*").alias("_rows"))
+        .select(
+            F.col("_column").alias("column_name"),
+            F.col("_column").isin(text_columns).alias("is_text"),
+            F.coalesce(*[F.col(name).cast("string") for name in rows.columns]).alias("value"),
+            F.col("_rows").alias("rows"),
+        )
+    )
 
 
-def _melted(rows: DataFrame, *kept: str) -> DataFrame:
-    """A row per cell, with its ``column_name`` and its ``value`` as text."""
-    cells = [F.col(name).cast("string") for name in rows.columns if name not in kept]
-    return rows.select(*kept, *cells).unpivot(list(kept), None, "column_name", "value")
+def _weights(fails: Column) -> list[Column]:
+    """Aggregates over value counts: all the rows, and those with a value that ``fails``."""
+    failing = F.when(fails, F.col("rows")).otherwise(0)
+    return [F.sum("rows").alias("records_checked"), F.sum(failing).alias("records_failed")]
 
 
-def _value_counts(rows: DataFrame) -> DataFrame:
-    return _melted(rows).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+def _candidates(rows: DataFrame, kind: str, expectation: Column) -> DataFrame:
+    return rows.withColumns({"check_kind": F.lit(kind), "expectation": expectation})
 
 
-def _text_habits(counts: DataFrame, sizes: DataFrame, evidence: Evidence) -> DataFrame:
+def _text_habits(sized_counts: DataFrame, evidence: Evidence) -> DataFrame:
     """The common values, formats and lengths of text columns. A format is a value with every digit written as 9."""
-    value, kind = F.col("value"), F.col("check_kind")
+    kind, trait = F.col("check_kind"), F.col("trait")
     traits = {
-        "listed": value,
-        "format": F.when(value.rlike("[0-9]"), F.translate(value, "012345678", "9" * 9)),
-        "length": F.length(value).cast("string"),
+        "listed": F.when(evidence.is_common(), F.col("value")),
+        "format": F.translate("value", "012345678", "9" * 9),
+        "length": F.length("value").cast("string"),
     }
-    common = (
-        counts.withColumns(traits)
-        .unpivot([*_COLUMN, "rows"], list(traits), "check_kind", "trait")
+    column = [*_COLUMN, "records_checked", "nulls"]
+    length = F.when(kind == "length", trait.try_cast("int"))
+    habits = (
+        sized_counts.where("is_text")
+        .withColumns(traits)
+        .unpivot([*column, "rows"], list(traits), "check_kind", "trait")
         .dropna(subset="trait")
-        .groupBy(*_COLUMN, "check_kind", "trait")
+        .groupBy(*column, "check_kind", "trait")
         .agg(F.sum("rows").alias("rows"))
-        .join(F.broadcast(sizes), _COLUMN)
-        .where((F.col("rows") > 1) & (F.col("rows") >= evidence.least_value_share * F.col("records_checked")))
-    )
-    length = F.when(kind == "length", F.col("trait").try_cast("int"))
-    habits = common.groupBy(*_COLUMN, "check_kind", "records_checked", "nulls").agg(
-        F.sort_array(F.collect_list("trait")).alias("allowed"),
-        F.min(length).alias("low"),
-        F.max(length).alias("high"),
-        F.sum("rows").alias("conforming"),
+        .where(evidence.is_common() & ((kind != "format") | trait.contains("9")))
+        .groupBy(*column, "check_kind")
+        .agg(
+            F.sort_array(F.collect_list(trait)).alias("allowed"),
+            F.min(length).alias("low"),
+            F.max(length).alias("high"),
+            F.expr("records_checked - nulls - SUM(rows)").alias("records_failed"),
+        )
     )
-    fits = F.when(kind == "length", F.col("high") - F.col("low") + 1 == F.size("allowed"))
-    options = F.array_join("allowed", ", ")
+    options, option_count = F.array_join("allowed", ", "), F.size("allowed")
+    has_no_gap = F.col("high") - F.col("low") + 1 == option_count
     expectation = (
         F.when(kind == "length", F.format_string("has %d to %d characters", "low", "high"))
-        .when(kind == "format", F.concat(F.lit("is written like "), options))
-        .otherwise(F.concat(F.lit("is one of "), options))
+        .when(kind == "format", F.format_string("is written like %s", options))
+        .otherwise(F.format_string("is one of %s", options))
     )
-    habits = habits.where(fits.otherwise(F.size("allowed") <= evidence.most_listed_values))
-    return _described(habits, kind, expectation, F.expr("records_checked - nulls - conforming")).withColumns(
-        {
-            "low": F.col("low").cast("string"),
-            "high": F.col("high").cast("string"),
-            "allowed": F.when(kind != "length", F.col("allowed")),
-        }
+    bounds = {bound: F.col(bound).cast("string") for bound in ("low", "high")}
+    return habits.where(F.coalesce(has_no_gap, option_count <= evidence.most_listed_values)).withColumns(
+        {"expectation": expectation, "allowed": F.when(kind != "length", F.col("allowed")), **bounds}
     )
 
 
-def _weighed(counts: DataFrame, fails: Column, *by: str) -> DataFrame:
-    return counts.groupBy(*_COLUMN, *by).agg(
-        F.sum("rows").alias("records_checked"), F.sum(F.when(fails, F.col("rows")).otherwise(0)).alias("failing")
-    )
+def _without_implied(habits: DataFrame) -> DataFrame:
+    """A list of a column's values already says how they are written and how long they are."""
+    is_list = F.col("check_kind") == "listed"
+    has_list = F.bool_or(is_list).over(Window.partitionBy(*_COLUMN))
+    return habits.withColumn("is_implied", has_list & ~is_list).where("NOT is_implied")
 
 
-def _links(counts: DataFrame, keys: DataFrame) -> DataFrame:
+def _keys(sizes: DataFrame, habits: DataFrame) -> DataFrame:
+    """Uniqueness, for the columns that are written like ids; amounts may all differ by chance."""
+    ids = sizes.join(habits.where("check_kind = 'format'"), _COLUMN, "left_semi")
+    extra_copies = ids.withColumn("records_failed", F.col("records_checked") - F.col("different"))
+    return _candidates(extra_copies, "unique", F.lit("has no value twice"))
+
+
+def _links(counts: DataFrame, columns: DataFrame, keys: DataFrame) -> DataFrame:
     """Columns whose values are found in another table's key of the same name."""
-    parents = F.broadcast(keys.select(F.col("table_name").alias("parent"), "column_name"))
-    known = counts.selectExpr("table_name AS parent", "column_name", "value", "true AS found")
-    matched = (
-        counts.join(parents, "column_name")
-        .where("table_name != parent")
-        .join(known.join(parents, ["parent", "column_name"], "left_semi"), ["parent", "column_name", "value"], "left")
+    pairs = keys.selectExpr("table_name AS parent", "column_name").join(columns, "column_name")
+    pairs = F.broadcast(materialise(pairs.where("table_name != parent")))
+    parent_values = counts.selectExpr("table_name AS parent", "column_name", "value", "true AS found")
+    matched = counts.join(pairs, _COLUMN).join(
+        parent_values.join(pairs, ["parent", "column_name"], "left_semi"), ["parent", "column_name", "value"], "left"
     )
-    expectation = F.format_string("is found in %s.%s", "parent", "column_name")
-    return _described(_weighed(matched, F.isnull("found"), "parent"), "link", expectation, F.col("failing"))
+    links = matched.groupBy(*_COLUMN, "parent").agg(*_weights(F.isnull("found")))
+    return _candidates(links, "link", F.format_string("is found in %s.%s", "parent", "column_name"))
 
 
-def _ranges(tables: Mapping[str, DataFrame], counts: DataFrame, evidence: Evidence) -> DataFrame:
-    """The span of amounts (``range``) or dates (``period``) that leaves out only the two thin tails."""
+def _ranges(tables: Mapping[str, DataFrame], counts: DataFrame, evidence: Evidence) -> list[DataFrame]:
+    """The span of amounts (``range``) or of dates (``period``) without their outliers.
 
-    def span(name: str, kind: str) -> Column:
-        ends = F.percentile_approx(name, [evidence.range_tail, 1 - evidence.range_tail]).cast("array<string>")
-        labels = F.lit(name).alias("column_name"), F.lit("period" if kind == "date" else "range").alias("check_kind")
-        return F.struct(*labels, ends[0].alias("low"), ends[1].alias("high"))
+    The bulk of a column is all but its two thin tails. An outlier lies beyond that by a tenth of the bulk's width, or
+    has a sign that the bulk's lower end hasn't.
+    """
 
-    def number(text: str) -> Column:
-        as_day, as_amount = F.unix_date(F.col(text).try_cast("date")), F.col(text).try_cast("decimal(38,9)")
-        return F.when(F.col("check_kind") == "period", as_day).otherwise(as_amount)
+    def bulk(name: str, kind: str) -> Column:
+        number, check = (F.unix_date(name), "period") if kind == "date" else (F.col(name), "range")
+        ends = F.percentile_approx(number.cast("double"), [evidence.range_tail, 1 - evidence.range_tail])
+        return F.struct(F.lit(name).alias("column_name"), F.lit(check).alias("check_kind"), ends.alias("bulk"))
 
-    spans = {}
+    bulks = {}
     for table, rows in tables.items():
-        if measured := [span(name, kind) for name, kind in rows.dtypes if kind.startswith(("decimal", "date"))]:
-            spans[table] = rows.agg(F.array(*measured).alias("spans")).select(F.inline("spans")).dropna()
-    if not spans:
-        return counts.select(_COLUMN).limit(0)
-    outside = ~number("value").between(number("low"), number("high"))
-    weighed = _weighed(counts.join(F.broadcast(stack_named(spans)), _COLUMN), outside, "check_kind", "low", "high")
-    return _described(weighed, F.col("check_kind"), F.format_string("lies from %s to %s", "low", "high"), F.col("failing"))
-
-
-def _dependencies(tables: Mapping[str, DataFrame], lists: DataFrame, evidence: Evidence) -> DataFrame:
-    """Codes that all but fix another column's value, where that value is not simply the column's usual one."""
-    coded = lists.groupBy("table_name").agg(F.collect_list(F.struct("column_name", "allowed"))).collect()
-    if not coded:
-        return lists
-    cells = {}
-    for table, columns in coded:
-        codes = [F.when(F.col(name).isin(values), F.concat(F.lit(f"{name} is "), name)) for name, values in columns]
-        cells[table] = _melted(tables[table].withColumn("given", F.explode(F.array(*codes))).dropna(subset="given"), "given")
-    others = stack_named(cells).where(~F.col("given").startswith(F.concat("column_name", F.lit(" is "))))
+        if measured := [bulk(name, kind) for name, kind in rows.dtypes if kind.startswith(("decimal", "date"))]:
+            bulks[table] = rows.agg(F.array(*measured).alias("bulks")).select(F.inline("bulks")).dropna()
+    if not bulks:
+        return []
+    is_date, value, low, high = F.col("check_kind") == "period", F.col("value"), F.col("bulk")[0], F.col("bulk")[1]
+    number = F.when(is_date, F.unix_date(value.try_cast("date"))).otherwise(value.try_cast("double"))
+    margin = (high - low) / 10
+    is_usual = number.between(low - margin, high + margin) & (is_date | (F.signum(number) >= F.signum(low)))
+    spans = (
+        counts.join(F.broadcast(stack_named(bulks)), _COLUMN)
+        .groupBy(*_COLUMN, "check_kind")
+        .agg(
+            *_weights(~is_usual),
+            F.min_by(value, F.when(is_usual, number)).alias("low"),
+            F.max_by(value, F.when(is_usual, number)).alias("high"),
+        )
+    )
+    return [spans.withColumn("expectation", F.format_string("lies from %s to %s", "low", "high"))]
+
+
+def _co_occurrences(rows: DataFrame, common: Mapping[str, list[str]]) -> DataFrame:
+    """How often each ``given`` common value of one column meets each value of another; uncommon values read null."""
+    as_text = {name: F.col(name).cast("string") for name in common}
+    masked = [F.when(text.isin(common[name]), text).alias(name) for name, text in as_text.items()]
+    cells = F.create_map(*[part for name in common for part in (F.lit(name), F.col(name))])
+    return (
+        rows.groupBy(*masked)
+        .agg(F.count("*").alias("_rows"))
+        .select(cells.alias("cells"), F.col("_rows").alias("rows"))
+        .select("*", F.explode("cells").alias("given_column", "given"))
+        .select("given_column", "given", "rows", F.explode("cells").alias("column_name", "value"))
+        .where("given IS NOT NULL AND given_column != column_name")
+    )
+
+
+def _dependencies(
+    tables: Mapping[str, DataFrame], common_values: DataFrame, habits: DataFrame, evidence: Evidence
+) -> list[DataFrame]:
+    """Listed codes that all but fix another column's value, unless every other code has that value too."""
+    common: dict[str, dict[str, list[str]]] = {}
+    for table, column, values in common_values.groupBy(*_COLUMN).agg(F.collect_list("value")).collect():
+        common.setdefault(table, {})[column] = values
+    if not common:
+        return []
+    coded = habits.where("check_kind = 'listed'").selectExpr("table_name", "column_name AS given_column")
     usual = (
-        others.groupBy(*_COLUMN, "given", "value")
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*_COLUMN, "given")
-        .agg(F.sum("rows").alias("records_checked"), F.max(F.struct("rows", "value")).alias("usual"))
+        stack_named({table: _co_occurrences(tables[table], columns) for table, columns in common.items()})
+        .join(F.broadcast(coded), coded.columns, "left_semi")
+        .groupBy(*_COLUMN, "given_column", "given", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy(*_COLUMN, "given_column", "given")
+        .agg(
+            F.max_by("value", "rows").alias("value"),
+            F.sum("rows").alias("records_checked"),
+            (F.sum("rows") - F.max("rows")).alias("records_failed"),
+        )
     )
-    expectation = F.concat(F.lit("is "), "usual.value", F.lit(" where "), "given")
-    found = _described(usual, "dependency", expectation, F.col("records_checked") - F.col("usual.rows"))
-    same_value = Window.partitionBy(*_COLUMN, F.when(evidence.suffices(), F.col("usual.value")))
-    is_special = F.count("*").over(same_value) < F.count("*").over(Window.partitionBy(*_COLUMN))
-    return found.withColumn("is_special", is_special).where("is_special AND expectation IS NOT NULL")
+    codes = F.count("*").over(Window.partitionBy(*_COLUMN, "given_column"))
+    codes_alike = F.count("*").over(Window.partitionBy(*_COLUMN, "given_column", "value"))
+    special = usual.withColumn("is_special", codes_alike < codes).where("is_special AND value IS NOT NULL")
+    expectation = F.format_string("is %s where %s is %s", "value", "given_column", "given")
+    return [_candidates(special, "dependency", expectation)]

@@ -45,29 +45,27 @@ class KeyedTable:
 
     def rows(self, last: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or stood after batch ``last``; with ``keys``, only the rows of those keys."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else keep_known(rows, keys, self._key)
-
         folded = self._folded(last)
-        base = wanted(self.warehouse.read(self._base, last=folded))
+        base = self.warehouse.read(self._base, last=folded)
         if not self.warehouse.folders(self._changes, first=folded + 1, last=last):
-            return base
-        changed = wanted(self.changes(folded + 1, last))
-        return keep_unknown(base, changed, self._key).unionByName(changed)
-
-    def newer(self, candidates: DataFrame, order: Sequence[str], number: int) -> DataFrame:
+            return base if keys is None else keep_known(base, keys, self._key)
+        changed = self.changes(folded + 1, last)
+        if keys is None:
+            return keep_unknown(base, changed, self._key).unionByName(changed)
+        changed = keep_known(changed, keys, self._key)
+        unchanged_keys = keys.select(self._key).distinct().join(changed, self._key, "left_anti")
+        return keep_known(base, unchanged_keys, self._key).unionByName(changed)
+
+    def newer(self, candidates: DataFrame, order: Sequence[str], number: int, recall: Sequence[str] = ()) -> DataFrame:
         """Each key's latest candidate by ``order``, if it is later than what was stored before batch ``number``.
 
-        The struct ``stored`` holds the row that it would replace. Keys must not be null.
+        The struct ``stored`` holds the ``recall`` columns of the row that it would replace. Keys must not be null.
         """
-        stored = latest_rows(self.rows(number - 1, keys=candidates), self._key, order)
-        is_later = F.struct(*order) > F.struct(*[F.col("stored")[name].alias(name) for name in order])
-        return (
-            latest_rows(candidates, self._key, order)
-            .join(stored.select(self._key, F.struct("*").alias("stored")), self._key, "left")
-            .where(F.isnull("stored") | is_later)
-        )
+        earlier = self.rows(number - 1, keys=candidates).select(self._key, *order, *recall)
+        stored = earlier.groupBy(self._key).agg(F.max(F.struct(*order, *recall)).alias("stored"))
+        is_later = F.struct(*order) > F.struct(*[f"stored.{name}" for name in order])
+        latest = latest_rows(candidates, self._key, order)
+        return latest.join(stored, self._key, "left").where(F.isnull("stored") | is_later)
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Apply batch ``number``, which has at most one row per key. A table that was never opened starts empty."""

@@ -17,17 +17,19 @@ _CLUSTER = [*_SAME_MONEY, "first_date", "last_date"]
 
 
 def _suspect_days(transactions: DataFrame, gap_days: int) -> DataFrame:
-    """The days of the clusters that have more than one id. Windows see one row per day, however busy a policy is."""
-    days = transactions.groupBy(*_SAME_MONEY, "day").agg(F.min("id").alias("low_id"), F.max("id").alias("high_id"))
-    in_order = Window.partitionBy(*_SAME_MONEY).orderBy("day")
-    continues = F.datediff("day", F.lag("day").over(in_order)) <= gap_days
-    cluster = Window.partitionBy(*_SAME_MONEY, "first_date")
+    """The days of the clusters that have more than one row. Windows see one row per day, however busy a policy is."""
+    in_order, day = Window.partitionBy(*_SAME_MONEY).orderBy("day"), F.col("day")
+    gaps = {
+        "follows": F.datediff(day, F.lag(day).over(in_order)),
+        "is_followed": F.datediff(F.lead(day).over(in_order), day),
+    }
     return (
-        days.withColumn("opening_day", F.when(continues, None).otherwise(F.col("day")))
-        .withColumn("first_date", F.max("opening_day").over(in_order))
-        .withColumn("last_date", F.max("day").over(cluster))
-        .withColumn("has_two_ids", F.min("low_id").over(cluster) != F.max("high_id").over(cluster))
-        .where("has_two_ids")
+        transactions.groupBy(*_SAME_MONEY, "day")
+        .agg(F.count("*").alias("rows"))
+        .withColumns({name: F.coalesce(gap <= gap_days, F.lit(False)) for name, gap in gaps.items()})
+        .where("rows > 1 OR follows OR is_followed")
+        .withColumn("first_date", F.max(F.when(~F.col("follows"), day)).over(in_order))
+        .withColumn("last_date", F.max(day).over(Window.partitionBy(*_SAME_MONEY, "first_date")))
         .select(*_CLUSTER, "day")
     )
 
@@ -42,6 +44,7 @@ def find_doubles(transactions: DataFrame, gap_days: int) -> DataFrame:
         lookup(complete, materialise(_suspect_days(complete, gap_days)), [*_SAME_MONEY, "day"], "inner")
         .groupBy(*_CLUSTER)
         .agg(F.count_distinct("id").alias("id_count"))
+        .where(F.col("id_count") > 1)
         .withColumn("excess_amount", (F.col("amount") * (F.col("id_count") - 1)).cast(TOTAL))
     )
 

@@ -13,7 +13,7 @@ SELECT measure, sum(amount)::DECIMAL(24,2) AS headline_total,
        (sum(amount) FILTER (copies IS NULL))::DECIMAL(24,2) AS orphan_amount,
        coalesce(sum(amount * (copies - 1)), 0)::DECIMAL(24,2) AS duplicate_amount,
        coalesce(sum(amount * unreported) FILTER (measure = 'claims_paid'), 0)::DECIMAL(24,2) AS dropped_amount,
-       (SELECT coalesce(sum(if(measure = 'claims_paid', claims_paid, earned_premium)), 0) FROM by_product)::DECIMAL(24,2)
-           AS product_total
+       (SELECT coalesce(sum(if(measure = 'claims_paid', claims_paid, earned_premium)), 0)::DECIMAL(24,2)
+        FROM by_product) AS product_total
 FROM amounts LEFT JOIN listings USING (policy_id)
 GROUP BY measure

@@ -17,8 +17,9 @@ def _exact_product(left: str, right: str) -> Column:
 
 def mismatch_spikes(book: Book, base_months: int, factor: int, least_mismatches: int) -> DataFrame:
     """Payments and mismatches by channel and month, and whether their rate is over ``factor`` times the recent one."""
+    payments = paid(book["premiums"]).dropna(subset="payment_date")
     monthly = (
-        with_policy(paid(book["premiums"]).dropna(subset="payment_date"), book["policies"], ["channel", "monthly_premium"], "inner")
+        with_policy(payments, book["policies"], ["channel", "monthly_premium"], "inner")
         .groupBy("channel", month_start("payment_date").alias("payment_month"))
         .agg(
             F.count("*").alias("payments"),

@@ -19,10 +19,9 @@ def unbilled_runs(book: Book, start: date, end: date) -> DataFrame:
 
     A policy's transactions shrink to the set of their months, which the period bounds, before they are shuffled.
     """
-    first, last, month = month_number(start), month_number(end), month_number("payment_date")
-    billed = (
-        book["premiums"].where(month.between(first, last)).groupBy("policy_id").agg(F.collect_set(month).alias("billed"))
-    )
+    first, last = month_number(start), month_number(end)
+    in_period = book["premiums"].where(F.col("payment_date").between(start.replace(day=1), F.last_day(F.lit(end))))
+    billed = in_period.groupBy("policy_id").agg(F.collect_set(month_number("payment_date")).alias("billed"))
     due = (
         least_rows(book["policies"], "policy_id")
         .where("status = 'In-Force' AND payment_frequency = 'Monthly'")

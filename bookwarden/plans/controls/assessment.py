@@ -12,7 +12,7 @@ from bookwarden.operators.rules import evaluate, failed_any
 from bookwarden.operators.survivors import least_rows
 from bookwarden.plans.controls.capture import BLOCKING
 from bookwarden.plans.quality.catalogue import capture_rules, with_severity
-from bookwarden.plans.terms import is_mismatch, paid
+from bookwarden.plans.terms import has_mismatch, paid, paid_extremes
 from bookwarden.sources.book import Book, read_book, read_table
 
 CLAIMABLE_STATUSES = ("In-Force", "Claimed")
@@ -42,17 +42,11 @@ def enforce_cover(claims: DataFrame, policy_covers: DataFrame) -> DataFrame:
 def _policy_standing(book: Book) -> DataFrame:
     """One row per policy: its status and cover, whether the gate would return it, and whether a payment is off."""
     rules = [rule for rule in with_severity(capture_rules(), *BLOCKING) if not isinstance(rule.check, UniqueCheck)]
-    # Some payment is off exactly when the lowest or the highest one is.
-    extremes = paid(book["premiums"]).groupBy("policy_id").agg(F.min("amount").alias("low"), F.max("amount").alias("high"))
-    premium = F.col("monthly_premium")
-    policies = least_rows(book["policies"], "policy_id").join(extremes, "policy_id", "left")
-    return evaluate(policies, rules, book, keys_from=book["policies"]).select(
-        "policy_id",
-        "status",
-        "sum_assured",
-        failed_any(rules).alias("is_invalid"),
-        (is_mismatch(F.col("low") - premium) | is_mismatch(F.col("high") - premium)).alias("has_mismatch"),
-    )
+    payments = paid(book["premiums"]).groupBy("policy_id").agg(*paid_extremes())
+    policies = least_rows(book["policies"], "policy_id", ["customer_id", "status", "sum_assured", "monthly_premium"])
+    evaluated = evaluate(policies.join(payments, "policy_id", "left"), rules, book, keys_from=book["policies"])
+    verdicts = failed_any(rules).alias("is_invalid"), has_mismatch().alias("has_mismatch")
+    return evaluated.select("policy_id", "status", "sum_assured", *verdicts)
 
 
 def route_claims(book: Book) -> DataFrame:

@@ -19,7 +19,7 @@ def reconciliation_outcome(difference: Column) -> Column:
 
 def expected_amounts(policies: DataFrame) -> DataFrame:
     """One row per policy with the ``expected_amount`` of its payments."""
-    return least_rows(policies, "policy_id", ["monthly_premium"]).withColumnRenamed("monthly_premium", "expected_amount")
+    return least_rows(policies, "policy_id", ["monthly_premium"]).toDF("policy_id", "expected_amount")
 
 
 def reconcile(premiums: DataFrame, expected: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwarden.functions.money import MONEY
 from bookwarden.functions.conditions import first_label
+from bookwarden.functions.money import MONEY
 from bookwarden.operators import checks
 from bookwarden.operators.rules import Rule, evaluate, failed_any, rules_on
+from bookwarden.operators.skew import is_small
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.plans.controls.capture import BLOCKING
 from bookwarden.plans.quality.catalogue import standing_rules, with_severity
@@ -45,9 +47,11 @@ def store_validated_book(
 ) -> tuple[Book, Book]:
     """Replace the validated tables and their quarantines, parents first, and return both as stored."""
     rules = with_severity(standing_rules(as_of), *block_on)
+    # Each table is written in two halves. A lookup in broadcast policies is cheaper to repeat than to keep.
+    reused = nullcontext if is_small(book["policies"]) else cached
     validated, left_out = {}, {}
     for table in BOOK_SCHEMAS:
-        with cached(with_disposition(table, book[table], rules, validated)) as disposed:
+        with reused(with_disposition(table, book[table], rules, validated)) as disposed:
             sides = {
                 f"{VALIDATED_NAMESPACE}.{table}": kept_rows(disposed),
                 f"quarantine.unvalidated_{table}": disposed.where(F.col("disposition") != KEPT),

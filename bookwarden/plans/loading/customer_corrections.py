@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwarden.functions.dates import strict_date
 from bookwarden.functions.conditions import first_label
+from bookwarden.functions.dates import strict_date
 from bookwarden.operators.joins import lookup, mark_known
 from bookwarden.sources.book import read_table
 from bookwarden.sources.dictionary import CUSTOMERS
@@ -39,10 +39,10 @@ def apply_corrections(customers: DataFrame, usable: DataFrame) -> DataFrame:
     latest = usable.groupBy("customer_id").agg(
         *[F.max(F.when(F.col("field_name") == field, correction)).alias(winner) for field, winner in winners.items()]
     )
-    values = {
-        field: F.when(F.isnull(winner), F.col(field)).otherwise(F.col(winner)["new_value"].cast(CUSTOMERS[field].dataType))
-        for field, winner in winners.items()
-    }
+    values = {}
+    for field, winner in winners.items():
+        new_value = F.col(winner)["new_value"].cast(CUSTOMERS[field].dataType)
+        values[field] = F.when(F.isnotnull(winner), new_value).otherwise(F.col(field))
     corrected = sum(F.isnotnull(winner).cast("int") for winner in winners.values())
     return (
         lookup(customers, latest, "customer_id")
@@ -63,6 +63,6 @@ def merge_corrections(customers: DataFrame, corrections: DataFrame, warehouse: W
 
 
 def customer_corrections_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply the latest usable correction of each field to a stored copy of the customers, and quarantine the unusable."""
+    """Apply each field's latest usable correction to a stored copy of the customers, and quarantine the unusable."""
     customers, corrections = (read_table(spark, source, table) for table in ("customers", "customer_corrections"))
     return merge_corrections(customers, corrections, Warehouse(spark, target))

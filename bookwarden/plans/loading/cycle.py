@@ -53,7 +53,8 @@ def reporting_cycle_run(
     """
     verify_schemas(spark, source)
     warehouse, names = Warehouse(spark, target), list(_LOADED_TABLES.values())
-    _run_stage(warehouse, _source_fingerprint(spark, source), names, lambda: load_book(read_book(spark, source), warehouse))
+    raw = read_book(spark, source)
+    _run_stage(warehouse, _source_fingerprint(spark, source), names, lambda: load_book(raw, warehouse))
 
     loaded = {table: warehouse.read(name) for table, name in _LOADED_TABLES.items()}
     checked = (as_of, [warehouse.folders(name) for name in names])

@@ -38,7 +38,7 @@ def merge_lines(stored: KeyedTable, lines: DataFrame) -> None:
     """
     parsed, number = materialise(parse_lines(lines)), stored.last_number() + 1
     stored.warehouse.append_new(QUARANTINE_TABLE, rejected_lines(parsed), "line_id")
-    winners = stored.newer(loaded_lines(parsed).select(*PREMIUMS.names, *_ARRIVAL), _ARRIVAL, number)
+    winners = stored.newer(loaded_lines(parsed).select(*PREMIUMS.names, *_ARRIVAL), _ARRIVAL, number, recall=["origin"])
     origin = F.when(F.col("stored.origin") != "inserted", "updated").otherwise("inserted")
     stored.upsert(winners.withColumn("origin", origin), number)
 
@@ -58,7 +58,7 @@ def refresh_summary(stored: KeyedTable, policies: DataFrame) -> DataFrame:
     else:
         arrived = stored.changes(summed + 1)
         replaced = stored.rows(summed, keys=arrived)
-        signed = stack([arrived.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+        signed = materialise(stack([arrived.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))]))
     increments = with_policy(paid(signed).dropna(subset="amount"), policies, ["product"], "inner").select(
         "product",
         month_start("payment_date").alias("payment_month"),

@@ -10,5 +10,6 @@ SELECT date_trunc('month', payment_date)::DATE AS payment_month, outcome AS book
             WHEN abs(amount - monthly_premium) <= 0.01 THEN 'matched' ELSE 'unverifiable' END AS as_of_outcome,
        count(*) AS payments, sum(amount - monthly_premium)::DECIMAL(24,2) AS total_difference
 FROM ({{plans/controls/reconciled_payments}}) AS payment
-LEFT JOIN versions ON versions.policy_id = payment.policy_id AND first_day <= payment_date AND payment_date < replaced_on
+LEFT JOIN versions
+    ON versions.policy_id = payment.policy_id AND first_day <= payment_date AND payment_date < replaced_on
 GROUP BY ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,10 @@ def figures(views: Mapping[str, DataFrame], into: str = "measure_value") -> Data
     """All views in one long table, with a row for each view row and measure."""
     long_views = {}
     for view, rows in views.items():
-        groups = dict(zip(_GROUPS, VIEWS[view].groups))
-        labels = [(F.col(groups[name]) if name in groups else F.lit(None)).cast("string").alias(name) for name in _GROUPS]
-        measures = [F.col(name).cast(FIGURE) for name in rows.columns if name not in groups.values()]
-        long_views[view] = rows.select(*labels, *measures).unpivot(_GROUPS, None, "measure", into)
+        groups = VIEWS[view].groups
+        labels = [f"STRING({group or 'NULL'}) AS {label}" for label, group in zip_longest(_GROUPS, groups)]
+        measures = [f"CAST({name} AS {FIGURE.simpleString()})" for name in rows.columns if name not in groups]
+        long_views[view] = rows.selectExpr(*labels, *measures).unpivot(_GROUPS, None, "measure", into)
     return stack_named(long_views, "view_name")
 
 

@@ -12,13 +12,14 @@ from bookwarden.functions.conditions import any_of
 from bookwarden.functions.dates import month_number
 from bookwarden.operators.sequences import in_sequence
 from bookwarden.plans.controls.capture import gate_policies
-from bookwarden.plans.terms import is_mismatch
+from bookwarden.plans.terms import has_mismatch, paid_extremes
 from bookwarden.sources.book import Book, read_book
 from bookwarden.sources.dictionary import PRODUCTS, VALUATION_DATE
 from bookwarden.sources.scratch import materialise
 
 # In a normal distribution, the 5th and 95th percentiles lie this many standard deviations from the median.
 _PERCENTILES, _DEVIATIONS = [0.05, 0.5, 0.95], 1.645
+_EXPLANATION = ("main_reason", "observed_value", "usual_value")
 
 
 @dataclass(frozen=True)
@@ -41,25 +42,22 @@ MEASURES = {
 
 def sound_policy_activity(book: Book, as_of: date) -> DataFrame:
     """The policies that fail no rule themselves or through their customer, payments or claims, with their totals."""
-    month, paid_amount = month_number("payment_date"), F.when(F.col("status") == "Paid", F.col("amount"))
+    month = month_number("payment_date")
     payments = book["premiums"].groupBy("policy_id").agg(
         F.count("*").alias("transactions"),
         F.count_if(F.col("status") == "Missed").alias("missed"),
         (F.max(month) - F.min(month) + 1).alias("months_billed"),
-        F.min(paid_amount).alias("lowest_paid"),
-        F.max(paid_amount).alias("highest_paid"),
+        *paid_extremes(),
     )
     claims = book["claims"].groupBy("policy_id").agg(
         F.count("*").alias("claims"), F.sum("claim_amount").alias("claimed"), F.max("claim_amount").alias("top_claim")
     )
-    faults = [is_mismatch(F.col(extreme) - F.col("monthly_premium")) for extreme in ("lowest_paid", "highest_paid")]
-    faults.append(F.col("top_claim") > F.col("sum_assured"))
     return (
         gate_policies(book, as_of)
         .where("failed_rules = '' AND policy_id IS NOT NULL")
         .join(payments, "policy_id", "left")
         .join(claims, "policy_id", "left")
-        .where(~any_of(faults))
+        .where(~any_of([has_mismatch(), F.col("top_claim") > F.col("sum_assured")]))
     )
 
 
@@ -69,15 +67,12 @@ def _oddness(name: str) -> Column:
     Values are compared as inverse hyperbolic sines, which act as logarithms but also take zero and negative amounts.
     Each side of the median has its own spread, because counts and amounts are lopsided.
     """
-    value, (low, middle, high) = F.asinh(name), (F.asinh(F.col(f"usual_{name}")[index]) for index in range(3))
+    usual = F.col(f"usual_{name}")
+    value, low, middle, high = map(F.asinh, (name, usual[0], usual[1], usual[2]))
     spread = F.when(value > middle, high - middle).otherwise(middle - low) / _DEVIATIONS
     distance = F.abs(value - middle) / F.greatest(spread, F.lit(MEASURES[name].least_spread))
-    return F.struct(
-        F.coalesce(distance, F.lit(0.0)).alias("distance"),
-        F.lit(name).alias("main_reason"),
-        F.col(name).alias("observed_value"),
-        F.col(f"usual_{name}")[1].alias("usual_value"),
-    )
+    explanation = [part.alias(label) for part, label in zip((F.lit(name), F.col(name), usual[1]), _EXPLANATION)]
+    return F.struct(F.coalesce(distance, F.lit(0.0)).alias("distance"), *explanation)
 
 
 def rank_anomalies(activity: DataFrame) -> DataFrame:
@@ -92,12 +87,12 @@ def rank_anomalies(activity: DataFrame) -> DataFrame:
     scored = (
         measured.join(F.broadcast(per_listed_product), "peers")
         .withColumn("oddities", F.array(*map(_oddness, MEASURES)))
-        .select("policy_id", "product", F.round(F.sqrt(squares), 4).alias("anomaly_score"), F.array_max("oddities").alias("oddest"))
+        .withColumns({"anomaly_score": F.round(F.sqrt(squares), 4), "oddest": F.array_max("oddities")})
+        .select("policy_id", "product", "anomaly_score", *[f"oddest.{name}" for name in _EXPLANATION])
     )
     one_queue = scored.withColumns({"queue": F.lit(0), "usualness": -F.col("anomaly_score")})
-    return in_sequence(one_queue, "queue", ["usualness", "policy_id"], F.lit(True)).select(
-        "policy_id", "product", F.col("position").alias("anomaly_rank"), "anomaly_score", "oddest.*"
-    ).drop("distance")
+    ranked = in_sequence(one_queue, "queue", ["usualness", "policy_id"])
+    return ranked.select(F.col("position").alias("anomaly_rank"), *scored.columns)
 
 
 def policy_anomaly_scores(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:

@@ -45,7 +45,8 @@ def balance_margins(cells: Sequence[Row]) -> list[float]:
     values = [(factor, value) for factor in FACTORS for value in FACTORS[factor]]
     member = np.array([[cell[factor] == value for factor, value in values] for cell in cells], dtype=float)
     member = member.reshape(len(cells), len(values))
-    policies, claims = (np.array([cell[name] for cell in cells], dtype=float) for name in ("policy_count", "claim_count"))
+    policies = np.array([cell.policy_count for cell in cells], dtype=float)
+    claims = np.array([cell.claim_count for cell in cells], dtype=float)
     margins = member.T @ claims
     can_claim = ~member[:, margins == 0].any(axis=1)
     fitted = can_claim * policies * claims.sum() / max(policies.sum(), 1)

@@ -1,7 +1,8 @@
 -- Claim frequency and severity by product, smoker status and age band.
 WITH segments AS (
     SELECT product, smoker_status,
-           if(year(date_of_birth) BETWEEN 1936 AND 2008, (2026 - year(date_of_birth)) // 10 * 10, NULL)::INT AS age_band,
+           if(year(date_of_birth) BETWEEN 1936 AND 2008, (2026 - year(date_of_birth)) // 10 * 10, NULL)::INT
+               AS age_band,
            count(DISTINCT policy_id) AS policy_count, count(claim_amount) AS claim_count,
            list(claim_amount ORDER BY claim_amount NULLS LAST) AS amounts
     FROM ({{plans/policy_least_rows}})

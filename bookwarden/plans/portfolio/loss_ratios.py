@@ -36,8 +36,8 @@ def loss_ratio_by_slice(book: Book) -> DataFrame:
         .groupBy(*axes)
         .agg(F.count("*").alias("policy_count"), *_both_totals())
         .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("policy_count").alias("policy_count"), *_both_totals())
-        .select("rolled_up", *axes, "policy_count", "earned_premium", "claims_paid")
+        .agg(F.grouping_id().alias("rolled_up"), F.sum("policy_count").alias("policy_count"), *_both_totals())
+        .select(F.col("rolled_up").cast("int"), *axes, "policy_count", "earned_premium", "claims_paid")
         .withColumn("loss_ratio_pct", loss_ratio_pct())
     )
 

@@ -57,7 +57,8 @@ def check_paths(steps: DataFrame, steps_per_stretch: int = _STEPS_PER_STRETCH) -
         "returned": F.col("last_step") == RETURN_STEP,
     }
     paths = _join_stretches(_join_stretches(checked, F.floor(F.col("position") / steps_per_stretch)))
-    return paths.select("claim_id", "path", F.col("deviation_at").cast("int"), first_label(verdicts, "open").alias("verdict"))
+    verdict = first_label(verdicts, "open").alias("verdict")
+    return paths.select("claim_id", "path", F.col("deviation_at").cast("int"), verdict)
 
 
 def time_moves(steps: DataFrame) -> DataFrame:

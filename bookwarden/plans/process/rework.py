@@ -29,9 +29,11 @@ def trace_corrections(submissions: DataFrame) -> DataFrame:
         .agg((F.count("*") + 1).alias("family_size"))
         .join(captures.selectExpr("submission_id AS root_id", "captured_at AS root_at"), "root_id")
     )
-    members = captures.join(descendants, "submission_id", "left").withColumn("root_id", F.coalesce("root_id", "submission_id"))
     return (
-        lookup(materialise(members), families, "root_id")
+        captures.join(lookup(descendants, families, "root_id"), "submission_id", "left")
+        .join(families.selectExpr("root_id AS submission_id", "family_size AS own_family"), "submission_id", "left")
+        .withColumn("root_id", F.coalesce("root_id", "submission_id"))
+        .withColumn("family_size", F.coalesce("family_size", "own_family"))
         .withColumn("seconds_since_root", seconds_between("root_at", "captured_at"))
         .select("submission_id", "root_id", F.col("depth").cast("int"), "seconds_since_root", "family_size")
         .fillna({"depth": 0, "seconds_since_root": 0, "family_size": 1})

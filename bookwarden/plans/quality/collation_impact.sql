@@ -1,6 +1,7 @@
 -- The rule counts under exact comparison, and with all text folded to lower ASCII case without trailing spaces.
 WITH spellings AS (
-    SELECT DISTINCT cell, translate(rtrim(cell, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    SELECT DISTINCT cell,
+           translate(rtrim(cell, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
     FROM ({{plans/book_cells}})
 ), folded_customers AS (
     SELECT (SELECT folded FROM spellings WHERE cell = customer_id) AS holder,

@@ -73,4 +73,5 @@ def dq_latest_run(
 ) -> DataFrame:
     """Add one run to the history under the next free id, as a scheduler would, and return the latest stored run."""
     warehouse = Warehouse(spark, target)
-    return latest_run(record_runs(read_book(spark, source), warehouse, {warehouse.next_number(HISTORY_TABLE): as_of}))
+    history = record_runs(read_book(spark, source), warehouse, {warehouse.next_number(HISTORY_TABLE): as_of})
+    return latest_run(history).select("run_id", "run_date", "rule_id", *COUNTS, pass_rate())

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwarden.functions.conditions import any_of
 from bookwarden.functions.money import RATIO, TOTAL, percent
 from bookwarden.operators.checks import calendar_age
 from bookwarden.operators.joins import lookup
@@ -36,6 +37,17 @@ def is_mismatch(difference: Column) -> Column:
     return F.abs(difference) > F.lit(PREMIUM_TOLERANCE)
 
 
+def paid_extremes() -> list[Column]:
+    """Aggregates over a policy's premiums: its lowest and highest paid amount, for :func:`has_mismatch`."""
+    amount = F.when(F.col("status") == "Paid", F.col("amount"))
+    return [F.min(amount).alias("lowest_paid"), F.max(amount).alias("highest_paid")]
+
+
+def has_mismatch() -> Column:
+    """Whether any payment of the row's policy is off, which is so exactly if one of its :func:`paid_extremes` is."""
+    return any_of(is_mismatch(F.col(end) - F.col("monthly_premium")) for end in ("lowest_paid", "highest_paid"))
+
+
 def instalments(count: Column) -> Column:
     """What so many of the row's ``monthly_premium`` come to; null unless the premium is positive."""
     return F.when(F.col("monthly_premium") > 0, count * F.col("monthly_premium")).cast(TOTAL)

@@ -24,8 +24,10 @@ FUTURE_BIRTH = date(2030, 1, 1)
 WRONG_PROVINCES = ("Unknown", "XX", "Gautng", "Cape Town")
 CLAIM_INFLATION = 3
 PAYMENT_EXCESS = 250
-ORPHAN_DETAILS = ("C99999", "Life Cover", "Broker", "In-Force", date(2023, 6, 1), Decimal(500_000), Decimal(350), "Monthly")
-ORPHAN_POLICIES = [(f"P{number}", *ORPHAN_DETAILS) for number in range(900_001, 900_013)]
+ORPHAN_POLICIES = [
+    (f"P{n}", "C99999", "Life Cover", "Broker", "In-Force", date(2023, 6, 1), Decimal(500_000), Decimal(350), "Monthly")
+    for n in range(900_001, 900_013)
+]
 
 # Each defect is labelled with the rule that should find it.
 DEFECTS: dict[str, list[Defect]] = {
@@ -80,9 +82,8 @@ def inject_amount_defects(
     book = read_book(spark, source, "claims", "premiums")
     remembered = {table: rows.withColumn("old_amount", F.col(AMOUNTS[table])) for table, rows in book.items()}
     damaged = _store_damaged(remembered, Warehouse(spark, target), seed)
-    return stack_named(
-        {
-            table: rows.selectExpr(f"{KEYS[table]} AS record_id", "old_amount", f"{AMOUNTS[table]} AS new_amount", PLANTED)
-            for table, rows in damaged.items()
-        }
-    )
+    listed = {}
+    for table, rows in damaged.items():
+        renamed = rows.withColumnsRenamed({KEYS[table]: "record_id", AMOUNTS[table]: "new_amount"})
+        listed[table] = renamed.select("record_id", "old_amount", "new_amount", PLANTED)
+    return stack_named(listed)

@@ -37,7 +37,8 @@ def generate_warehouse(
     Premiums and claims derive from the policies while those are still clean; ``source_policies`` says from how many.
     """
     warehouse, clean = Warehouse(spark, target), make_book(spark, customers, policies, seed)
-    stored = store_book(warehouse, {table: rows.to(BOOK_SCHEMAS[table]) for table, rows in plant_defects(clean, seed).items()})
+    damaged = {table: rows.to(BOOK_SCHEMAS[table]) for table, rows in plant_defects(clean, seed).items()}
+    stored = store_book(warehouse, damaged)
     warehouse.replace(RESULTS_TABLE, small_table(spark, [], RULE_RESULTS.toDDL()))
     origins = clean["policies"].agg(
         F.count_if(generators.pays_premiums()).alias("premiums"), F.count_if(generators.has_claim()).alias("claims")

@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression makes large rule sets slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and graph passes repeat the same plans. These two let them share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -24,7 +24,7 @@ from bookwarden.functions.money import MONEY
 
 TEXT, DAY, INSTANT, INTEGER, LONG = StringType(), DateType(), TimestampType(), IntegerType(), LongType()
 
-# The day on which the book is judged and the period that reports cover, for jobs that are given no others.
+# The day on which the book is checked and the period that reports cover, for jobs that are given no others.
 VALUATION_DATE = date(2026, 7, 1)
 PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2026, 6, 30)

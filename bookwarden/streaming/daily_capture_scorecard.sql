@@ -1,6 +1,7 @@
 -- The capture rules' counts for each day of capture.
 WITH records AS (
-    SELECT DISTINCT *, make_timestamp(epoch_us(captured_at))::DATE AS today, false AS id_is_taken FROM policy_submissions
+    SELECT DISTINCT *, make_timestamp(epoch_us(captured_at))::DATE AS today, false AS id_is_taken
+    FROM policy_submissions
 ), checked AS (
     SELECT *, unnest(['DQ01', 'DQ02', 'DQ03', 'DQ04', 'DQ05', 'DQ07', 'DQ08']) AS rule_id
     FROM ({{plans/controls/capture_verdicts}})

@@ -17,6 +17,7 @@ DEFAULT_BATCHES = 3
 
 # Spark's file source passes over files that are a week older than the newest unless it is told otherwise.
 _ANY_FILE_AGE = "36500d"
+_LEAST_ROWS_PER_FILE = 40_000
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*-c(\d+)\.")
 
 
@@ -33,20 +34,26 @@ def replay(warehouse: Warehouse, source: str, table: str, batches: int, order: S
     copied into the warehouse once, and a resumed stream goes on reading that copy.
     """
     spark = warehouse.spark
-    rows, home = read_table(spark, source, table), Location(spark, table_path(spark, source, table))
     copies = warehouse.root / f"_replays/{'-'.join([table, *order])}"
     folder = next((copies / name for name in copies.names() if (copies / name).is_complete()), None)
     if folder is None:
-        files = rows.inputFiles()
-        if not order and len(files) >= max(batches, 2):
-            return landing(spark, home.path, table, len(files) // batches)
+        rows = read_table(spark, source, table)
+        file_count = len(rows.inputFiles())
+        if not order and file_count >= max(batches, 2):
+            return landing(spark, table_path(spark, source, table), table, file_count // batches)
         folder = copies / f"attempt-{len(copies.names()) + 1}"
-        writer = (rows.orderBy(*order) if order else rows).write
-        writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder.path)
+        _write_in_files(rows.orderBy(*order) if order else rows, folder, math.ceil(rows.count() / batches))
     numbered = {name: found for name in folder.names() if (found := _TASK_AND_FILE_NUMBER.match(name))}
     if order:
         _date_in_order(folder, sorted(numbered, key=lambda name: tuple(map(int, numbered[name].groups()))))
-    return landing(spark, folder.path, table, max(1, len(numbered) // batches))
+    return landing(spark, folder.path, table, max(1, round(len(numbered) / batches)))
+
+
+def _write_in_files(rows: DataFrame, folder: Location, rows_per_batch: int) -> None:
+    """Write files so small that a batch has at least one, and a large batch one for each core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, rows_per_batch // _LEAST_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder.path)
 
 
 def _date_in_order(folder: Location, names: Sequence[str]) -> None:

@@ -29,13 +29,16 @@ def start_loss_ratio(
     products = materialise(least_rows(policies, "policy_id", ["product"]))
 
     def handle(batch: DataFrame, number: int) -> None:
-        increments = lookup(batch, products, "policy_id", "inner").select(
-            "product", F.trunc("day", "quarter").alias("quarter_start"), *[or_zero(name).alias(name) for name in _AMOUNTS]
-        )
+        increments = lookup(batch, products, "policy_id", "inner").drop("policy_id")
         totals = running_totals(warehouse, LOSS_RATIO_TABLE, increments, ["product", "quarter_start"], number)
         warehouse.replace(LOSS_RATIO_TABLE, totals.withColumn("loss_ratio_pct", loss_ratio_pct()), edition=number)
 
-    flows = cash_flows(premiums, claims).dropna("all", subset=_AMOUNTS)
+    amounts = [or_zero(name).alias(name) for name in _AMOUNTS]
+    flows = (
+        cash_flows(premiums, claims)
+        .dropna("all", subset=_AMOUNTS)
+        .select("policy_id", F.trunc("day", "quarter").alias("quarter_start"), *amounts)
+    )
     return start_batches(flows, warehouse, "loss_ratio", handle, every, stateless=True)
 
 

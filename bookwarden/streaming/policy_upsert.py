@@ -30,7 +30,8 @@ def start_policy_upsert(
 ) -> StreamingQuery:
     """Upsert usable submissions into a copy of the book's policies. One captured earlier never replaces a later."""
     never_submitted = {name: F.lit(None).cast(POLICY_SUBMISSIONS[name].dataType) for name in CAPTURE_ORDER}
-    policies = live_policies(warehouse).open_with(least_rows(book["policies"], "policy_id").withColumns(never_submitted))
+    opening = least_rows(book["policies"], "policy_id").withColumns(never_submitted)
+    policies = live_policies(warehouse).open_with(opening)
 
     def handle(batch: DataFrame, number: int) -> None:
         screened = materialise(screen_submissions(batch, book))
