@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _REGISTER_BITS = 16
 # A frequent-items sketch of n slots is off by at most 3.5 / n of the rows.
 _SLOTS_PER_HEAVY_KEY = 20
+_MERGE_BRANCHES = 1024
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
@@ -49,27 +50,38 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
 
 
+def _per_branch(rows: DataFrame, *sketches: Column) -> DataFrame:
+    """Merge the tasks' sketches in a fixed number of branches first, so that no one task has to read them all."""
+    return rows.groupBy(F.spark_partition_id() % _MERGE_BRANCHES).agg(F.count("*").alias("_rows"), *sketches)
+
+
 def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact rows and nulls, and an estimate of its distinct values."""
-    figures = [
-        F.struct(
+    partial = [F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")) for name in columns]
+    row_count = F.coalesce(F.sum("_rows"), F.lit(0))
+
+    def figures(name: str) -> Column:
+        filled = F.coalesce(F.sum(f"{name}.filled"), F.lit(0))
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(name)), F.count(name)).alias("distinct_estimate"),
+            row_count.alias("row_count"),
+            (row_count - filled).alias("null_count"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")), filled).alias("distinct_estimate"),
         )
-        for name in columns
-    ]
-    return rows.agg(F.array(*figures).alias("_columns")).select(F.inline("_columns"))
+
+    branches = _per_branch(rows, *[summary.alias(name) for summary, name in zip(partial, columns)])
+    return branches.agg(F.array(*map(figures, columns)).alias("_columns")).select(F.inline("_columns"))
 
 
 def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """All non-null keys that hold ``share`` of the keyed rows and none below half of that, with estimated counts."""
     most = math.ceil(2 / share)
-    commonest = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(most * _SLOTS_PER_HEAVY_KEY))
+    slots = most * _SLOTS_PER_HEAVY_KEY
+    branches = _per_branch(rows.dropna(subset=key), F.expr(f"APPROX_TOP_K_ACCUMULATE({key}, {slots}) AS sketch"))
+    commonest = F.expr(f"APPROX_TOP_K_ESTIMATE(APPROX_TOP_K_COMBINE(sketch, {slots}), {most})")
     return (
-        rows.dropna(subset=key)
-        .agg(commonest.alias("_commonest"), F.count("*").alias("keyed_rows"))
+        branches.groupBy(F.lit(key))
+        .agg(commonest.alias("_commonest"), F.sum("_rows").alias("keyed_rows"))
         .select(F.inline("_commonest").alias("key_value", "rows_estimate"), "keyed_rows")
         .where(F.col("rows_estimate") >= 0.75 * share * F.col("keyed_rows"))
     )

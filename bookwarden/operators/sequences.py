@@ -7,23 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bookwarden.operators.skew import SLICE, find_hot_keys, is_small
+from bookwarden.operators.skew import SLICE, find_hot_keys
 from bookwarden.sources.scratch import materialise
 
 
-def in_sequence(rows: DataFrame, key: str, order: Sequence[str], shown: Column | None = None) -> DataFrame:
+def in_sequence(
+    rows: DataFrame, key: str, order: Sequence[str], shown: Column | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Line up each non-null key's rows by ``order``, which must tell them apart, and add three columns.
 
     ``position`` counts from 1. ``previous`` and ``following`` are the nearest non-null value of ``shown`` among the
-    rows before and after. Ordinary keys take one window; hot keys are cut into consecutive ranges.
+    rows before and after. Ordinary keys take one window; hot keys are cut into consecutive ranges. Where ``rows`` is
+    costly to compute, ``keys_from`` names the table in which to look for those.
     """
-    rows = rows.where(F.col(key).isNotNull()).withColumn("_shown", F.lit(True) if shown is None else shown)
-    if not is_small(rows):
-        rows = materialise(rows)
-    if hot := find_hot_keys(rows, [key]):
-        ordinary = _within(rows.where(~hot.is_hot), [key], order)
-        return ordinary.unionByName(_across_ranges(rows.where(hot.is_hot), key, order)).drop("_shown")
-    return _within(rows, [key], order).drop("_shown")
+    rows = rows.dropna(subset=key).withColumn("_shown", F.lit(True) if shown is None else shown)
+    hot = find_hot_keys(rows if keys_from is None else keys_from.dropna(subset=key), [key])
+    if not hot:
+        return _within(rows, [key], order).drop("_shown")
+    rows = materialise(rows)
+    ordinary = _within(rows.where(~hot.is_hot), [key], order)
+    return ordinary.unionByName(_across_ranges(rows.where(hot.is_hot), key, order)).drop("_shown")
 
 
 def _nearest(direction: str, column: str, window: WindowSpec) -> Column:

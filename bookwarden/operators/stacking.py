@@ -1,4 +1,4 @@
-"""Putting several tables of the same shape under each other."""
+"""Putting tables of the same shape under each other, and taking them apart again."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def stack_named(tables: Mapping[str, DataFrame], label: str = "table_name") -> D
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def split(rows: DataFrame, column: str, names: Mapping[object, str]) -> dict[str, DataFrame]:
+    """The rows with each value of ``column``, under the name that ``names`` gives the value."""
+    return {name: rows.where(F.col(column) == value) for value, name in names.items()}
+
+
 def row_counts(tables: Mapping[str, DataFrame], into: str = "row_count") -> DataFrame:
     """One row per table with its name and its number of rows."""
     return stack_named({name: rows.agg(F.count("*").alias(into)) for name, rows in tables.items()})

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwarden.operators.rules import Rule, evaluate, failed_any, failed_rule_ids
-from bookwarden.operators.stacking import stack
+from bookwarden.operators.stacking import split, stack
 from bookwarden.plans.quality.catalogue import capture_rules, with_severity
 from bookwarden.sources.book import Book, read_book
 from bookwarden.sources.dictionary import VALUATION_DATE
-from bookwarden.sources.scratch import cached
+from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 
 BLOCKING = ("Critical",)
@@ -40,7 +40,6 @@ def capture_gate(
     block_on: Sequence[str] = BLOCKING,
 ) -> DataFrame:
     """Check each policy with its customer, store the accepted ones and quarantine those that are returned."""
-    with cached(gate_policies(read_book(spark, source, "customers", "policies"), as_of, block_on)) as gated:
-        sides = {table: gated.where(F.col("outcome") == outcome) for outcome, table in GATE_TABLES.items()}
-        stored = Warehouse(spark, target).replace_all(sides)
+    gated = materialise(gate_policies(read_book(spark, source, "customers", "policies"), as_of, block_on))
+    stored = Warehouse(spark, target).replace_all(split(gated, "outcome", GATE_TABLES))
     return stack(stored.values()).select("policy_id", "customer_id", "failed_rules", "outcome")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from bookwarden.plans.controls.capture import BLOCKING
 from bookwarden.plans.quality.catalogue import standing_rules, with_severity
 from bookwarden.sources.book import Book, read_book
 from bookwarden.sources.dictionary import AMOUNTS, BOOK_SCHEMAS, PARENTS, VALUATION_DATE
-from bookwarden.sources.scratch import cached
+from bookwarden.sources.scratch import materialise, scratch_scope
 from bookwarden.sources.warehouse import Warehouse
 
 VALIDATED_NAMESPACE = "validated"
@@ -47,11 +46,13 @@ def store_validated_book(
 ) -> tuple[Book, Book]:
     """Replace the validated tables and their quarantines, parents first, and return both as stored."""
     rules = with_severity(standing_rules(as_of), *block_on)
-    # Each table is written in two halves. A lookup in broadcast policies is cheaper to repeat than to keep.
-    reused = nullcontext if is_small(book["policies"]) else cached
     validated, left_out = {}, {}
     for table in BOOK_SCHEMAS:
-        with reused(with_disposition(table, book[table], rules, validated)) as disposed:
+        with scratch_scope():
+            disposed = with_disposition(table, book[table], rules, validated)
+            # Two writes read this. A lookup in a broadcast parent is cheaper to repeat than to store; a shuffle isn't.
+            if table in PARENTS and not is_small(validated[PARENTS[table]]):
+                disposed = materialise(disposed)
             sides = {
                 f"{VALIDATED_NAMESPACE}.{table}": kept_rows(disposed),
                 f"quarantine.unvalidated_{table}": disposed.where(F.col("disposition") != KEPT),

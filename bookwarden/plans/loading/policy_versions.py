@@ -50,9 +50,10 @@ def usable(screened: DataFrame) -> DataFrame:
 def policy_versions(policies: DataFrame, changes: DataFrame) -> DataFrame:
     """Line up each policy's book row and its :func:`usable` changes; every record that differs opens a version."""
     record = F.struct(*POLICIES.names)
-    lined_up = in_sequence(stack([least_rows(policies, "policy_id"), changes]), "policy_id", CAPTURE_ORDER, record)
+    records = stack([least_rows(policies, "policy_id"), changes])
+    lined_up = in_sequence(records, "policy_id", CAPTURE_ORDER, record, keys_from=changes)
     openers = lined_up.where(~record.eqNullSafe(F.col("previous"))).select(changes.columns)
-    return in_sequence(openers, "policy_id", CAPTURE_ORDER, F.col("captured_at")).select(
+    return in_sequence(openers, "policy_id", CAPTURE_ORDER, F.col("captured_at"), keys_from=changes).select(
         *POLICIES.names,
         F.col("position").cast("int").alias("version_no"),
         "submission_id",

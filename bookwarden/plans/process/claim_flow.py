@@ -22,7 +22,7 @@ _STEPS_PER_STRETCH = 10_000
 def _lined_up(steps: DataFrame) -> DataFrame:
     """Each delivered step once, with its ``position`` in its claim and the ``previous`` and ``following`` steps."""
     once = steps.select("claim_id", "step_name", *STEP_ORDER).distinct()
-    return in_sequence(once, "claim_id", STEP_ORDER, F.struct("step_name", "occurred_at"))
+    return in_sequence(once, "claim_id", STEP_ORDER, F.struct("step_name", "occurred_at"), keys_from=steps)
 
 
 def _join_stretches(stretches: DataFrame, *group: Column) -> DataFrame:

@@ -55,13 +55,3 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = f"{scratch_folder(spark).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes read them. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -12,14 +12,14 @@ from bookwarden.functions.dates import utc_day
 from bookwarden.operators.checks import UniqueCheck
 from bookwarden.operators.joins import lookup, mark_known
 from bookwarden.operators.rules import evaluate, failed_any
-from bookwarden.operators.stacking import stack
+from bookwarden.operators.stacking import split, stack
 from bookwarden.plans.controls.capture import BLOCKING, gate_verdict
 from bookwarden.plans.quality.catalogue import capture_rules, with_severity
 from bookwarden.sources.book import Book, read_book
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 GATE_TABLES = {"accepted": "capture.submissions", "returned": "quarantine.captured_submissions"}
 ARRIVAL_ORDER = ("received_at", "submission_id")
@@ -53,7 +53,7 @@ def gate_submissions(submissions: DataFrame, book: Book, id_holders: Sequence[Da
 
 
 def start_capture_gate(
-    submissions: DataFrame, book: Book, warehouse: Warehouse, every: str | None = None
+    submissions: DataFrame, book: Book, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each submission, once, to the accepted or the returned ones. The accepted table is the memory of ids."""
     accepted = GATE_TABLES["accepted"]
@@ -61,10 +61,9 @@ def start_capture_gate(
     def handle(batch: DataFrame, number: int) -> None:
         earlier = [warehouse.read(accepted, last=number - 1)] if warehouse.folders(accepted, last=number - 1) else []
         gated = materialise(gate_submissions(batch, book, [book["policies"], *earlier]))
-        sides = {table: gated.where(F.col("outcome") == outcome) for outcome, table in GATE_TABLES.items()}
-        warehouse.append_all(sides, number)
+        warehouse.append_all(split(gated, "outcome", GATE_TABLES), number)
 
-    return start_batches(submissions.dropDuplicates(["submission_id"]), warehouse, "capture_gate", handle, every)
+    return start_batches(first_deliveries(submissions, ["submission_id"]), warehouse, "capture_gate", handle, options)
 
 
 def stream_capture_gate(
@@ -73,6 +72,8 @@ def stream_capture_gate(
     """Check policy records in order of arrival, and return those that fail a Critical rule before they are booked."""
     warehouse = Warehouse(spark, target)
     submissions = replay(warehouse, source, "policy_submissions", batches, ARRIVAL_ORDER)
-    start_capture_gate(submissions, read_book(spark, source, "customers", "policies"), warehouse).awaitTermination()
+    book = read_book(spark, source, "customers", "policies")
+    options = replay_options(spark, source, "policy_submissions")
+    start_capture_gate(submissions, book, warehouse, options).awaitTermination()
     gated = stack(map(warehouse.read, GATE_TABLES.values()))
     return gated.select("submission_id", "policy_id", "failed_rules", "outcome")

@@ -13,20 +13,20 @@ from bookwarden.operators.upserts import KeyedTable
 from bookwarden.plans.process.design import FINAL_STEPS, RETURN_STEP, STEP_ORDER
 from bookwarden.sources.dictionary import VALUATION_DATE
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 STATUS_TABLE = "live.claim_status"
 
 
-def start_claim_status(steps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_claim_status(
+    steps: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Upsert the status of every claim that gets a new step. A claim's state is one row, however many steps it has."""
     statuses = KeyedTable(warehouse, STATUS_TABLE, "claim_id")
     name = F.col("step_name")
     changed = (
-        steps.select("claim_id", "step_name", *STEP_ORDER)
-        .dropna(subset="claim_id")
-        .dropDuplicates(["step_id"])
+        first_deliveries(steps.select("claim_id", "step_name", *STEP_ORDER).dropna(subset="claim_id"), ["step_id"])
         .groupBy("claim_id")
         .agg(
             F.max_by(name, F.struct(*STEP_ORDER)).alias("current_step"),
@@ -37,7 +37,7 @@ def start_claim_status(steps: DataFrame, warehouse: Warehouse, every: str | None
             (F.count_if(name.isin(*FINAL_STEPS)) > 0).alias("finished"),
         )
     )
-    return start_batches(changed, warehouse, "claim_status", statuses.upsert, every)
+    return start_batches(changed, warehouse, "claim_status", statuses.upsert, options)
 
 
 def claim_statuses(warehouse: Warehouse, as_of: date, stalled_after_days: int) -> DataFrame:
@@ -56,5 +56,6 @@ def stream_claim_status(
 ) -> DataFrame:
     """Track where each claim stands in the handling process and flag those that have stalled."""
     warehouse = Warehouse(spark, target)
-    start_claim_status(replay(warehouse, source, "claim_steps", batches), warehouse).awaitTermination()
+    steps = replay(warehouse, source, "claim_steps", batches)
+    start_claim_status(steps, warehouse, replay_options(spark, source, "claim_steps")).awaitTermination()
     return claim_statuses(warehouse, as_of, stalled_after_days)

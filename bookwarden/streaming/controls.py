@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookwarden.operators.stacking import stack
+from bookwarden.operators.stacking import split, stack
 from bookwarden.plans.controls.assessment import covers, enforce_cover
 from bookwarden.plans.controls.reconciliation import expected_amounts, reconcile
 from bookwarden.sources.book import read_table
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start_batches
 
 EXCEPTIONS_TABLE = "finance.premium_exceptions"
 CLAIM_TABLES = {True: "assessment.blocked_claims", False: "assessment.cleared_claims"}
 
 
 def start_premium_reconciliation(
-    premiums: DataFrame, policies: DataFrame, warehouse: Warehouse, every: str | None = None
+    premiums: DataFrame, policies: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append every paid premium that doesn't match its policy, or can't be verified, to the exceptions."""
     expected = materialise(expected_amounts(policies))
@@ -28,21 +28,20 @@ def start_premium_reconciliation(
     def handle(batch: DataFrame, number: int) -> None:
         warehouse.append(EXCEPTIONS_TABLE, reconcile(batch, expected).where(F.col("outcome") != "matched"), number)
 
-    return start_batches(premiums, warehouse, "premium_reconciliation", handle, every, stateless=True)
+    return start_batches(premiums, warehouse, "premium_reconciliation", handle, options, stateless=True)
 
 
 def start_cover_control(
-    claims: DataFrame, policies: DataFrame, warehouse: Warehouse, every: str | None = None
+    claims: DataFrame, policies: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each claim to the blocked ones if it exceeds its cover, and else to those cleared for assessment."""
     policy_covers = materialise(covers(policies))
 
     def handle(batch: DataFrame, number: int) -> None:
         checked = materialise(enforce_cover(batch, policy_covers))
-        sides = {table: checked.where(F.col("approval_blocked") == blocked) for blocked, table in CLAIM_TABLES.items()}
-        warehouse.append_all(sides, number)
+        warehouse.append_all(split(checked, "approval_blocked", CLAIM_TABLES), number)
 
-    return start_batches(claims, warehouse, "cover_control", handle, every, stateless=True)
+    return start_batches(claims, warehouse, "cover_control", handle, options, stateless=True)
 
 
 def stream_premium_reconciliation(

@@ -8,15 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookwarden.operators.skew import planned_bytes, shuffle_partitions
 from bookwarden.sources.book import read_table, table_path
 from bookwarden.sources.dictionary import SCHEMAS
 from bookwarden.sources.files import SUCCESS_MARKER, Location
 from bookwarden.sources.warehouse import Warehouse
+from bookwarden.streaming.runner import StreamOptions
 
 DEFAULT_BATCHES = 3
 
 # Spark's file source passes over files that are a week older than the newest unless it is told otherwise.
 _ANY_FILE_AGE = "36500d"
+_LEAST_BYTES_PER_STATE_PARTITION = 1024**2
 _LEAST_ROWS_PER_FILE = 40_000
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*-c(\d+)\.")
 
@@ -49,6 +52,16 @@ def replay(warehouse: Warehouse, source: str, table: str, batches: int, order: S
     return landing(spark, folder.path, table, max(1, round(len(numbered) / batches)))
 
 
+def replay_options(spark: SparkSession, source: str, table: str) -> StreamOptions:
+    """Options for replaying a table through a stateful job.
+
+    Every state partition costs a commit in every batch, so a small feed gets fewer than the session would give it.
+    """
+    rows = read_table(spark, source, table)
+    needed = 1 + math.ceil(planned_bytes(rows) / _LEAST_BYTES_PER_STATE_PARTITION)
+    return StreamOptions(state_partitions=min(needed, shuffle_partitions(rows)))
+
+
 def _write_in_files(rows: DataFrame, folder: Location, rows_per_batch: int) -> None:
     """Write files so small that a batch has at least one, and a large batch one for each core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

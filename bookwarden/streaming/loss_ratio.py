@@ -15,7 +15,7 @@ from bookwarden.sources.book import read_table
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start_batches
 
 LOSS_RATIO_TABLE = "live.quarterly_loss_ratio"
 
@@ -23,7 +23,11 @@ _AMOUNTS = ["earned_premium", "claims_paid"]
 
 
 def start_loss_ratio(
-    premiums: DataFrame, claims: DataFrame, policies: DataFrame, warehouse: Warehouse, every: str | None = None
+    premiums: DataFrame,
+    claims: DataFrame,
+    policies: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Add paid premiums and approved claims to the totals of their product and quarter, whenever they arrive."""
     products = materialise(least_rows(policies, "policy_id", ["product"]))
@@ -39,7 +43,7 @@ def start_loss_ratio(
         .dropna("all", subset=_AMOUNTS)
         .select("policy_id", F.trunc("day", "quarter").alias("quarter_start"), *amounts)
     )
-    return start_batches(flows, warehouse, "loss_ratio", handle, every, stateless=True)
+    return start_batches(flows, warehouse, "loss_ratio", handle, options, stateless=True)
 
 
 def stream_loss_ratio(

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from bookwarden.plans.loading.payment_files import loaded_lines, parse_lines, rejected_lines
 from bookwarden.sources.dictionary import PREMIUMS
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 JOURNAL_TABLE = "journal.payments"
 QUARANTINE_TABLE = "quarantine.unjournalled_payment_lines"
 
 
-def start_payment_journal(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_payment_journal(
+    lines: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Journal each payment whose typed fields are new, and quarantine every line that doesn't load."""
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -24,8 +26,8 @@ def start_payment_journal(lines: DataFrame, warehouse: Warehouse, every: str | N
         warehouse.append_all({JOURNAL_TABLE: payments, QUARANTINE_TABLE: rejected_lines(batch)}, number)
 
     parsed = parse_lines(lines).withColumn("bad_line_id", F.when(F.col("outcome") != "loaded", F.col("line_id")))
-    unseen = parsed.dropDuplicates([*PREMIUMS.names, "bad_line_id"])
-    return start_batches(unseen, warehouse, "payment_journal", handle, every)
+    unseen = first_deliveries(parsed, [*PREMIUMS.names, "bad_line_id"])
+    return start_batches(unseen, warehouse, "payment_journal", handle, options)
 
 
 def stream_payment_ingest(
@@ -33,5 +35,6 @@ def stream_payment_ingest(
 ) -> DataFrame:
     """Turn collectors' files, as they land, into a payment journal that holds each re-sent payment once."""
     warehouse = Warehouse(spark, target)
-    start_payment_journal(replay(warehouse, source, "payment_lines", batches), warehouse).awaitTermination()
+    lines = replay(warehouse, source, "payment_lines", batches)
+    start_payment_journal(lines, warehouse, replay_options(spark, source, "payment_lines")).awaitTermination()
     return warehouse.read(JOURNAL_TABLE)

@@ -14,8 +14,8 @@ from bookwarden.operators.sequences import in_sequence
 from bookwarden.operators.stacking import stack
 from bookwarden.operators.upserts import KeyedTable
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 CONFIRMATIONS_TABLE = "live.payout_confirmations"
 JOURNAL_TABLE = "journal.payouts_and_receipts"
@@ -62,7 +62,9 @@ def _reconsidered(journal: DataFrame, batch: DataFrame) -> DataFrame:
     return confirm_payouts(stack([nearby, batch.where(F.isnull("claim_id"))])).where(F.col("paid_at") <= last)
 
 
-def start_payout_confirmation(steps: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_payout_confirmation(
+    steps: DataFrame, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Store every payout at once, unconfirmed if need be, and revise it when its receipt arrives."""
     confirmations = KeyedTable(warehouse, CONFIRMATIONS_TABLE, "payout_step_id")
 
@@ -70,12 +72,9 @@ def start_payout_confirmation(steps: DataFrame, warehouse: Warehouse, every: str
         warehouse.append(JOURNAL_TABLE, batch, number)
         confirmations.upsert(_reconsidered(warehouse.read(JOURNAL_TABLE, last=number), batch), number)
 
-    events = (
-        steps.where(F.col("step_name").isin("Payout", "Receipt"))
-        .selectExpr("step_id", "claim_id", "occurred_at", "step_name = 'Receipt' AS is_receipt")
-        .dropDuplicates(["step_id"])
-    )
-    return start_batches(events, warehouse, "payout_confirmation", handle, every)
+    relevant = steps.where(F.col("step_name").isin("Payout", "Receipt"))
+    events = relevant.selectExpr("step_id", "claim_id", "occurred_at", "step_name = 'Receipt' AS is_receipt")
+    return start_batches(first_deliveries(events, ["step_id"]), warehouse, "payout_confirmation", handle, options)
 
 
 def stream_payout_confirmation(
@@ -83,5 +82,6 @@ def stream_payout_confirmation(
 ) -> DataFrame:
     """Match each claim payout with its receipt, and report the payouts that nobody confirmed within a week."""
     warehouse = Warehouse(spark, target)
-    start_payout_confirmation(replay(warehouse, source, "claim_steps", batches), warehouse).awaitTermination()
+    steps = replay(warehouse, source, "claim_steps", batches)
+    start_payout_confirmation(steps, warehouse, replay_options(spark, source, "claim_steps")).awaitTermination()
     return KeyedTable(warehouse, CONFIRMATIONS_TABLE, "payout_step_id").rows()

@@ -13,8 +13,8 @@ from bookwarden.sources.book import Book, read_book
 from bookwarden.sources.dictionary import POLICY_SUBMISSIONS
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 POLICIES_TABLE = "live.policies"
 QUARANTINE_TABLE = "quarantine.unapplied_submissions"
@@ -26,7 +26,7 @@ def live_policies(warehouse: Warehouse) -> KeyedTable:
 
 
 def start_policy_upsert(
-    submissions: DataFrame, book: Book, warehouse: Warehouse, every: str | None = None
+    submissions: DataFrame, book: Book, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Upsert usable submissions into a copy of the book's policies. One captured earlier never replaces a later."""
     never_submitted = {name: F.lit(None).cast(POLICY_SUBMISSIONS[name].dataType) for name in CAPTURE_ORDER}
@@ -38,7 +38,7 @@ def start_policy_upsert(
         warehouse.append(QUARANTINE_TABLE, screened.where(F.isnotnull("reason")), number)
         policies.upsert(policies.newer(usable(screened), CAPTURE_ORDER, number), number)
 
-    return start_batches(submissions.dropDuplicates(["submission_id"]), warehouse, "policy_upsert", handle, every)
+    return start_batches(first_deliveries(submissions, ["submission_id"]), warehouse, "policy_upsert", handle, options)
 
 
 def stream_policy_upsert(
@@ -47,5 +47,7 @@ def stream_policy_upsert(
     """Keep the policies current by upserting valid new and amended records as they arrive."""
     warehouse = Warehouse(spark, target)
     submissions = replay(warehouse, source, "policy_submissions", batches)
-    start_policy_upsert(submissions, read_book(spark, source, "customers", "policies"), warehouse).awaitTermination()
+    book = read_book(spark, source, "customers", "policies")
+    options = replay_options(spark, source, "policy_submissions")
+    start_policy_upsert(submissions, book, warehouse, options).awaitTermination()
     return live_policies(warehouse).rows().drop("captured_at")

@@ -14,8 +14,8 @@ from bookwarden.plans.quality.catalogue import capture_rules
 from bookwarden.plans.quality.scorecard import COUNTS, pass_or_fail, pass_rate
 from bookwarden.sources.book import Book, read_book
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 MONITOR_TABLE = "dq.capture_monitor"
 
@@ -23,7 +23,7 @@ _LINE = ["capture_day", "rule_id"]
 
 
 def start_quality_monitor(
-    submissions: DataFrame, book: Book, warehouse: Warehouse, every: str | None = None
+    submissions: DataFrame, book: Book, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Add each submission, once, to the counts of its day. Uniqueness is left to the gate, which knows the order."""
     rules = [rule for rule in capture_rules(F.col("capture_day")) if not isinstance(rule.check, UniqueCheck)]
@@ -33,8 +33,8 @@ def start_quality_monitor(
         totals = running_totals(warehouse, MONITOR_TABLE, counts, _LINE, number)
         warehouse.replace(MONITOR_TABLE, totals.select("*", pass_rate(), pass_or_fail()), edition=number)
 
-    captured = submissions.dropDuplicates(["submission_id"]).withColumn("capture_day", utc_day("captured_at"))
-    return start_batches(captured, warehouse, "quality_monitor", handle, every)
+    captured = first_deliveries(submissions, ["submission_id"]).withColumn("capture_day", utc_day("captured_at"))
+    return start_batches(captured, warehouse, "quality_monitor", handle, options)
 
 
 def stream_dq_monitor(
@@ -43,5 +43,7 @@ def stream_dq_monitor(
     """Keep a scorecard of the capture rules for each day of capture, which late records revise."""
     warehouse = Warehouse(spark, target)
     submissions = replay(warehouse, source, "policy_submissions", batches)
-    start_quality_monitor(submissions, read_book(spark, source, "customers"), warehouse).awaitTermination()
+    book = read_book(spark, source, "customers")
+    options = replay_options(spark, source, "policy_submissions")
+    start_quality_monitor(submissions, book, warehouse, options).awaitTermination()
     return warehouse.read(MONITOR_TABLE)

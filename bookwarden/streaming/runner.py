@@ -6,19 +6,22 @@ that is run again after a stop thus replaces whatever it had written, and sees o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookwarden.operators.skew import SLICE
+from bookwarden.session import overridden
 from bookwarden.sources.scratch import materialise, scratch_scope
 from bookwarden.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State that is never forgotten belongs on disk rather than on the executors' heaps.
-_STATE_SETTINGS = {
+# State that is never forgotten belongs on disk rather than on the executors' heaps. A session may choose otherwise.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,38 +29,55 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    It works off what has arrived and stops, or with ``every`` (such as ``"1 minute"``) keeps running.
+    ``state_partitions`` holds for the life of its checkpoint, and defaults to the session's shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+UNTIL_CAUGHT_UP = StreamOptions()
+
+
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each record of a stream once, however often and however late it is delivered again.
+
+    On a stream, Spark sends all copies of a key to one task. They are therefore first thinned out to one per input
+    partition, so that a sender caught in a loop can't stall the job.
+    """
+    thinned = stream.withColumn(SLICE, F.spark_partition_id()).dropDuplicates([*key, SLICE])
+    return thinned.drop(SLICE).dropDuplicates(key)
+
+
 def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
     handle: BatchHandler,
-    every: str | None = None,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
     stateless: bool = False,
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch to ``handle``, with the batch's number from 1.
 
-    The query works off what has arrived and stops, or with ``every`` (such as ``"1 minute"``) keeps running. Unless
-    the stream is ``stateless``, a batch is stored first, so that the state advances once however often it is read.
+    Unless the stream is ``stateless``, a batch is stored first, so that the state advances once however often the
+    handler reads it.
     """
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(rows if stateless else materialise(rows, warehouse.spark), batch_id + 1)
 
+    spark = stream.sparkSession
+    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if options.state_partitions and not stateless:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
+    # A query takes its own copy of the settings as it starts.
+    with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{warehouse.root.path}/_checkpoints/{job}").start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session hasn't chosen itself, for as long as a query takes to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

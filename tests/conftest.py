@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bookwarden.session import build_session
+from bookwarden.session import build_session, overridden
 from tests.odd_book import odd_tables
-from tests.support import settings, write_source
+from tests.support import write_source
 from tests.worked_book import WORKED_TABLES
 
 
@@ -31,13 +31,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def large_table_plans(spark: SparkSession) -> Iterator[None]:
     """No table counts as small, so a few rows take the same paths as a book that fills a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         yield
 
 

@@ -15,8 +15,9 @@ from bookwarden.operators.sampling import mark_lowest, stratified_sample
 from bookwarden.operators.sequences import in_sequence
 from bookwarden.operators.skew import find_hot_keys
 from bookwarden.operators.survivors import least_rows, mark_surplus, table_order, top_rows
+from bookwarden.session import overridden
 from bookwarden.sources.book import small_table
-from tests.support import bag, lines, physical_plan, settings
+from tests.support import bag, lines, physical_plan
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -28,7 +29,7 @@ def chance():
 
 @pytest.fixture
 def unmerged_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -83,7 +84,7 @@ def test_only_a_side_within_the_size_limit_is_broadcast(spark):
         return least_rows(spark.range(size).selectExpr("id % 999999 AS key", "-id AS found"), "key")
 
     few, many = spark.range(10).toDF("key"), spark.range(1_000_000).toDF("key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert "BroadcastHashJoin" in physical_plan(lookup(many, parents(100), "key"))
         assert "Broadcast" not in physical_plan(lookup(many, parents(1_000_000), "key"))
         picking = physical_plan(lookup(few, parents(1_000_000), "key"))
@@ -120,7 +121,7 @@ def test_top_rows_are_each_keys_first(spark, chance, limit_threshold):
         for place, value in enumerate(sorted(value for own, value in records if own == key)[:3], 1)
     )
     table = small_table(spark, records, "key int, n int")
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": limit_threshold}):
+    with overridden(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": limit_threshold}):
         assert bag(top_rows(table, ["key"], [F.asc("n")], 3, "place")) == expected
 
 

@@ -17,7 +17,7 @@ from bookwarden.streaming import (
     quality_monitor,
 )
 from bookwarden.streaming.feeds import landing, replay
-from bookwarden.streaming.runner import start_batches
+from bookwarden.streaming.runner import StreamOptions, start_batches
 from tests.support import assert_agrees, bag, lines, stopping_at, write_table
 
 # Each job with the statement of its result and a table that every batch writes.
@@ -86,7 +86,7 @@ def test_a_running_stream_revises_a_payout_as_receipts_arrive(spark, tmp_path, t
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     feed = landing(spark, str(inbox), "claim_steps", files_per_batch=1)
-    query = payouts.start_payout_confirmation(feed, Warehouse(spark, target), every="100 milliseconds")
+    query = payouts.start_payout_confirmation(feed, Warehouse(spark, target), StreamOptions("100 milliseconds", 2))
 
     def after(step_id, name, at):
         write_table(tmp_path / "arriving", "claim_steps", [(step_id, "L1", name, None, at, at)])
