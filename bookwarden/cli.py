@@ -30,15 +30,20 @@ def _utc_time(text: str) -> datetime:
 _PARSERS = {date: date.fromisoformat, datetime: _utc_time}
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame"
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, source, ...)`` by name, and the generator, which needs no source."""
+    """The public functions from ``(spark, source, ...)`` to a DataFrame, and the generator, which needs no source."""
     jobs: dict[str, Job] = {generate_warehouse.__name__: generate_warehouse}
     for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    jobs[name] = function
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = inspect.getmembers(importlib.import_module(module.name), _is_job)
+            jobs |= {name: job for name, job in members if job.__module__ == module.name}
     return dict(sorted(jobs.items()))
 
 

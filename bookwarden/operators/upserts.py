@@ -1,4 +1,4 @@
-"""Keeping stored tables current from numbered batches of changes. Applying a number again has no further effect."""
+"""Keeping stored tables current from batches of changes. Applying a batch again has no further effect."""
 
 from __future__ import annotations
 
@@ -85,16 +85,20 @@ class KeyedTable:
         self._viewed_base = self._folded()
         base, changes = self.warehouse.register(self._base), self.warehouse.catalog.qualified(self._changes)
         query = f"""
-            WITH changed AS (
-                SELECT {self._key}, MAX_BY(STRUCT({columns}), {_CHANGE_NO}) AS latest
-                FROM {changes} WHERE {PART_COLUMN} > {self._viewed_base} GROUP BY {self._key}
-            )
-            SELECT {columns} FROM {base} LEFT ANTI JOIN changed USING ({self._key})
+            WITH recent AS (SELECT * FROM {changes} WHERE {PART_COLUMN} > {self._viewed_base}),
+                 changed AS (SELECT MAX_BY(STRUCT({columns}), {_CHANGE_NO}) AS latest FROM recent GROUP BY {self._key})
+            SELECT {columns} FROM {base} LEFT ANTI JOIN recent USING ({self._key})
             UNION ALL SELECT latest.* FROM changed
         """
         self.warehouse.catalog.define_view(self._name, query)
 
 
+def append_new(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Add the rows whose unique ``key`` a table doesn't hold yet, and return the whole table."""
+    warehouse.append(name, keep_unknown(rows, warehouse.read(name), key) if warehouse.numbers(name) else rows)
+    return warehouse.read(name)
+
+
 def running_totals(warehouse: Warehouse, name: str, increments: DataFrame, by: Sequence[str], number: int) -> DataFrame:
     """The sums stored in ``name`` before edition ``number``, plus the increments. Store them as that edition."""
     sums = [F.sum(column).cast(kind).alias(column) for column, kind in increments.dtypes if column not in by]

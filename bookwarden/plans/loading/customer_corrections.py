@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookwarden.functions.conditions import first_label
 from bookwarden.functions.dates import strict_date
 from bookwarden.operators.joins import lookup, mark_known
+from bookwarden.operators.upserts import append_new
 from bookwarden.sources.book import read_table
 from bookwarden.sources.dictionary import CUSTOMERS
 from bookwarden.sources.scratch import materialise
@@ -57,8 +58,8 @@ def merge_corrections(customers: DataFrame, corrections: DataFrame, warehouse: W
     Because the whole journal decides, a correction that arrives late or twice never undoes a newer one.
     """
     screened = materialise(screen_corrections(corrections, customers))
-    warehouse.append_new(QUARANTINE_TABLE, screened.where(F.isnotnull("reason")), "correction_id")
-    journal = warehouse.append_new(JOURNAL_TABLE, screened.where(F.isnull("reason")).drop("reason"), "correction_id")
+    append_new(warehouse, QUARANTINE_TABLE, screened.where(F.isnotnull("reason")), "correction_id")
+    journal = append_new(warehouse, JOURNAL_TABLE, screened.where(F.isnull("reason")).drop("reason"), "correction_id")
     return warehouse.replace(CUSTOMERS_TABLE, apply_corrections(customers, journal))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bookwarden.functions.dates import month_start
 from bookwarden.functions.money import TOTAL, total
 from bookwarden.operators.stacking import stack
-from bookwarden.operators.upserts import KeyedTable, running_totals
+from bookwarden.operators.upserts import KeyedTable, append_new, running_totals
 from bookwarden.plans.loading.payment_files import loaded_lines, parse_lines, rejected_lines
 from bookwarden.plans.terms import paid, with_policy
 from bookwarden.sources.book import read_table
@@ -37,7 +37,7 @@ def merge_lines(stored: KeyedTable, lines: DataFrame) -> None:
     order and more than once. Only the changes are written.
     """
     parsed, number = materialise(parse_lines(lines)), stored.last_number() + 1
-    stored.warehouse.append_new(QUARANTINE_TABLE, rejected_lines(parsed), "line_id")
+    append_new(stored.warehouse, QUARANTINE_TABLE, rejected_lines(parsed), "line_id")
     winners = stored.newer(loaded_lines(parsed).select(*PREMIUMS.names, *_ARRIVAL), _ARRIVAL, number, recall=["origin"])
     origin = F.when(F.col("stored.origin") != "inserted", "updated").otherwise("inserted")
     stored.upsert(winners.withColumn("origin", origin), number)

@@ -13,6 +13,7 @@ from bookwarden.operators.rules import evaluate
 from bookwarden.operators.sequences import in_sequence
 from bookwarden.operators.stacking import stack
 from bookwarden.operators.survivors import latest_rows, least_rows
+from bookwarden.operators.upserts import append_new
 from bookwarden.plans.controls.reconciliation import reconciliation_outcome
 from bookwarden.plans.quality.catalogue import standing_rule
 from bookwarden.plans.terms import paid
@@ -68,8 +69,8 @@ def record_versions(book: Book, submissions: DataFrame, warehouse: Warehouse) ->
     The journal also keeps submissions that changed nothing, since a late one may turn them into versions.
     """
     screened = materialise(screen_submissions(submissions.distinct(), book))
-    warehouse.append_new(QUARANTINE_TABLE, screened.where(F.isnotnull("reason")), "submission_id")
-    journal = warehouse.append_new(JOURNAL_TABLE, usable(screened), "submission_id")
+    append_new(warehouse, QUARANTINE_TABLE, screened.where(F.isnotnull("reason")), "submission_id")
+    journal = append_new(warehouse, JOURNAL_TABLE, usable(screened), "submission_id")
     return warehouse.replace(HISTORY_TABLE, policy_versions(book["policies"], journal))
 
 

@@ -19,7 +19,6 @@ from bookwarden.sources.scratch import materialise
 
 # In a normal distribution, the 5th and 95th percentiles lie this many standard deviations from the median.
 _PERCENTILES, _DEVIATIONS = [0.05, 0.5, 0.95], 1.645
-_EXPLANATION = ("main_reason", "observed_value", "usual_value")
 
 
 @dataclass(frozen=True)
@@ -61,18 +60,28 @@ def sound_policy_activity(book: Book, as_of: date) -> DataFrame:
     )
 
 
+def _magnitude(name: str) -> Column:
+    """A measure's inverse hyperbolic sine, which acts as a logarithm but also takes zero and negative amounts.
+
+    At three decimals, the widest amounts give fewer than 100,000 different values, so exact percentiles stay small.
+    """
+    return F.rint(F.asinh(name) * 1000) / 1000
+
+
 def _oddness(name: str) -> Column:
     """How many robust standard deviations a measure lies from its peers' median, with both values.
 
-    Values are compared as inverse hyperbolic sines, which act as logarithms but also take zero and negative amounts.
     Each side of the median has its own spread, because counts and amounts are lopsided.
     """
-    usual = F.col(f"usual_{name}")
-    value, low, middle, high = map(F.asinh, (name, usual[0], usual[1], usual[2]))
+    value, (low, middle, high) = _magnitude(name), (F.col(f"usual_{name}")[index] for index in range(3))
     spread = F.when(value > middle, high - middle).otherwise(middle - low) / _DEVIATIONS
     distance = F.abs(value - middle) / F.greatest(spread, F.lit(MEASURES[name].least_spread))
-    explanation = [part.alias(label) for part, label in zip((F.lit(name), F.col(name), usual[1]), _EXPLANATION)]
-    return F.struct(F.coalesce(distance, F.lit(0.0)).alias("distance"), *explanation)
+    return F.struct(
+        F.coalesce(distance, F.lit(0.0)).alias("distance"),
+        F.lit(name).alias("main_reason"),
+        F.col(name).alias("observed_value"),
+        F.round(F.sinh(middle), 2).alias("usual_value"),
+    )
 
 
 def rank_anomalies(activity: DataFrame) -> DataFrame:
@@ -81,14 +90,15 @@ def rank_anomalies(activity: DataFrame) -> DataFrame:
     values = [F.expr(measure.value).cast("double").alias(name) for name, measure in MEASURES.items()]
     measured = materialise(activity.select("policy_id", "product", peers.alias("peers"), *values))
     per_listed_product = measured.groupBy("peers").agg(
-        *[F.percentile_approx(name, _PERCENTILES).alias(f"usual_{name}") for name in MEASURES]
+        *[F.percentile(_magnitude(name), _PERCENTILES).alias(f"usual_{name}") for name in MEASURES]
     )
     squares = sum(F.pow(F.col("oddities")[index]["distance"], 2) for index in range(len(MEASURES)))
-    scored = (
+    scored = materialise(
         measured.join(F.broadcast(per_listed_product), "peers")
         .withColumn("oddities", F.array(*map(_oddness, MEASURES)))
         .withColumns({"anomaly_score": F.round(F.sqrt(squares), 4), "oddest": F.array_max("oddities")})
-        .select("policy_id", "product", "anomaly_score", *[f"oddest.{name}" for name in _EXPLANATION])
+        .select("policy_id", "product", "anomaly_score", "oddest.*")
+        .drop("distance")
     )
     one_queue = scored.withColumns({"queue": F.lit(0), "usualness": -F.col("anomaly_score")})
     ranked = in_sequence(one_queue, "queue", ["usualness", "policy_id"])

@@ -1,6 +1,7 @@
 """Names in Spark's catalog for stored tables and for views, so that SQL and reporting tools can read them.
 
-Every table is registered as an external one, so changing or dropping a name never touches data.
+Every table is registered as an external one, so changing or dropping a name never touches data. A table that somebody
+else has registered is never changed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 PART_COLUMN = "part_no"
 
+_OWN_COMMENT = "Registered by bookwarden"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -25,6 +28,7 @@ class Catalog:
         self._spark = spark
         self._root = root
         self._prefix = prefix
+        self._partitioned_in_full: set[str] = set()
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view."""
@@ -44,25 +48,30 @@ class Catalog:
             self._spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(folder)}")
 
     def point_part(self, name: str, schema: StructType, parts: Mapping[int, str], changed: int) -> None:
-        """Make each of a table's ``parts`` a partition of ``name``. A known table needs only the changed one."""
-        table = self.qualified(name)
-        is_new = self._create(name, schema, f"{self._root}/{name.replace('.', '/')}", partitioned=True)
-        for number in parts if is_new else [changed]:
-            partition, folder = f"PARTITION ({PART_COLUMN} = {number})", _quoted(parts[number])
-            self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {folder}")
-            if not is_new:
-                self._spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {folder}")
+        """Make each of a table's ``parts`` a partition of ``name``, and have the ``changed`` one read its folder.
+
+        The first call lists all parts, since an earlier job may have been stopped between a write and this step.
+        """
+        table, home = self.qualified(name), f"{self._root}/{name.replace('.', '/')}"
+        is_new = self._create(name, schema, home, partitioned=True)
+        listed = parts if is_new or name not in self._partitioned_in_full else [changed]
+        clauses = [f"PARTITION ({PART_COLUMN} = {number}) LOCATION {_quoted(parts[number])}" for number in listed]
+        self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self._partitioned_in_full.add(name)
+        if not is_new:
+            folder = _quoted(parts[changed])
+            self._spark.sql(f"ALTER TABLE {table} PARTITION ({PART_COLUMN} = {changed}) SET LOCATION {folder}")
 
     def _create(self, name: str, schema: StructType, folder: str, partitioned: bool = False) -> bool:
         """Create the table unless this warehouse has registered it with this schema; say whether it was created."""
         table, columns = self.qualified(name), schema.toNullable().toDDL()
-        comment = f"Kept in the warehouse at {self._root} (layout {zlib.crc32(columns.encode()):08x})"
+        comment = f"{_OWN_COMMENT} for {self._root} (layout {zlib.crc32(columns.encode()):08x})"
         if self._spark.catalog.tableExists(table):
             known = self._spark.catalog.getTable(table)
             if known.description == comment:
                 return False
-            if known.tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table; rename it or use a prefix.")
+            if known.tableType != "EXTERNAL" or not (known.description or "").startswith(_OWN_COMMENT):
+                raise ValueError(f"{table} exists and belongs to somebody else; rename it or use a prefix.")
             self._spark.sql(f"DROP TABLE {table}")
         self.ensure_namespace(name.split(".")[0])
         partitioning = f"PARTITIONED BY ({PART_COLUMN} BIGINT)" if partitioned else ""

@@ -66,13 +66,6 @@ class Warehouse:
         """Add the same part to several tables side by side."""
         return self._side_by_side(self.append, tables, part)
 
-    def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose unique ``key`` the table doesn't hold yet, and return the whole table."""
-        if self.numbers(name):
-            rows = rows.join(self.read(name).select(key), key, "left_anti").select(rows.columns)
-        self.append(name, rows)
-        return self.read(name)
-
     def read(self, name: str, *, first: int = 0, last: int | None = None) -> DataFrame:
         """A table's content, counting only the editions or parts numbered ``first`` to ``last``."""
         folders = self.folders(name, first=first, last=last)

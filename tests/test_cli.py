@@ -1,5 +1,7 @@
 import csv
+import re
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -16,6 +18,11 @@ def test_every_job_is_a_command_with_a_description():
     assert "read_table" not in find_jobs()
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"\[`(\w+)`\]", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text())
+    assert sorted(documented) == list(find_jobs())
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     history = build_parser().parse_args(["dq_history", "book", "--run-dates", "2026-01-01", "--first-run-id", "4"])
     assert (history.run_dates, history.first_run_id, history.target) == ([date(2026, 1, 1)], 4, None)

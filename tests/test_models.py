@@ -171,9 +171,11 @@ def test_planted_oddities_that_no_rule_sees_rank_first(spark):
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_exactly_the_policies_that_pass_every_rule_are_ranked(spark, sample_book):
-    ranking = sorted(policy_anomaly_scores(spark, sample_book).collect(), key=lambda row: row.anomaly_rank)
-    sound = duck(sample_book).sql(
+@pytest.mark.parametrize("book", ["sample_book", "odd_book"])
+def test_exactly_the_policies_that_pass_every_rule_are_ranked(spark, request, book):
+    folder = request.getfixturevalue(book)
+    ranking = sorted(policy_anomaly_scores(spark, folder).collect(), key=lambda row: row.anomaly_rank)
+    sound = duck(folder).sql(
         f"""SELECT policy_id FROM ({statement("plans/controls/capture_gate")}) WHERE failed_rules = ''
         EXCEPT SELECT policy_id FROM ({statement("plans/controls/claim_approval_control")}) WHERE approval_blocked
         EXCEPT SELECT policy_id FROM ({statement("plans/controls/premium_reconciliation")}) WHERE outcome = 'mismatched'

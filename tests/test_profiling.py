@@ -13,6 +13,7 @@ from bookwarden.plans.profiling import estimates
 from bookwarden.plans.profiling.audit_sample import audit_sample
 from bookwarden.plans.profiling.rule_suggestion import as_custom_rules, rule_suggestion
 from bookwarden.plans.quality.custom_rules import run_custom_rules
+from bookwarden.plans.quality.scorecard import COUNTS
 from bookwarden.sources.book import read_book
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
@@ -27,11 +28,6 @@ def book(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
-def suggested(spark, sample_book):
-    return materialise(rule_suggestion(spark, sample_book))
-
-
 def close_to(exact):
     return pytest.approx(exact, rel=0.03, abs=3)
 
@@ -121,7 +117,9 @@ def test_the_audit_sample_depends_on_the_seed_alone(spark, odd_book, reordered_o
     assert bag(audit_sample(spark, odd_book, seed=43)) != sample
 
 
-def test_suggestions_recover_the_data_dictionary_from_a_dirty_book(suggested):
+def test_suggestions_recover_the_data_dictionary_from_a_dirty_book(spark, sample_book):
+    suggested = materialise(rule_suggestion(spark, sample_book))
+
     def rules(kind):
         return lines(suggested.where(F.col("check_kind") == kind).select("table_name", "rule_name"))
 
@@ -140,14 +138,24 @@ def test_suggestions_recover_the_data_dictionary_from_a_dirty_book(suggested):
     assert "premiums|payment_id is written like PAY999999999" in rules("format")
     assert "premiums|payment_date lies from 2024-01-01 to 2026-06-30" in rules("period")
     assert "premiums|amount is 0.00 where status is Missed" in rules("dependency")
-
-
-def test_suggested_rules_run_as_custom_rules_fail_as_many_rows_as_promised(spark, sample_book, suggested):
-    results = run_custom_rules(read_book(spark, sample_book), as_custom_rules(suggested))
+    assert as_custom_rules(suggested).count() > 40
+
+
+@pytest.mark.parametrize(
+    "book, least_conforming, kinds",
+    [
+        ("sample_book", 0.95, {"filled", "unique", "listed", "length", "range"}),
+        ("odd_book", 0.75, {"filled", "listed", "range"}),
+    ],
+    indirect=["book"],
+)
+def test_suggested_rules_run_as_custom_rules_fail_as_many_rows_as_promised(spark, book, least_conforming, kinds):
+    suggested = materialise(rule_suggestion(spark, book, least_conforming))
+    results = run_custom_rules(read_book(spark, book), as_custom_rules(suggested))
     rule_id = F.concat_ws("_", "table_name", "column_name", "check_kind")
-    rerun = bag(results.select("rule_id", "records_checked", "records_failed"))
-    assert rerun.total() > 40
-    assert rerun <= bag(suggested.select(rule_id, "records_checked", "records_failed"))
+    runnable = suggested.where(F.col("check_kind").isin("filled", "unique", "listed", "length", "range"))
+    assert set(lines(runnable.select("check_kind"))) == kinds
+    assert bag(results.select("rule_id", *COUNTS)) == bag(runnable.select(rule_id, *COUNTS))
 
 
 def test_an_empty_book_suggests_nothing(spark, empty_book):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bookwarden.operators.upserts import KeyedTable, running_totals
+from bookwarden.operators.upserts import KeyedTable, append_new, running_totals
 from bookwarden.sources.book import read_table, small_table
 from bookwarden.sources.scratch import materialise, scratch_scope, shared_folder
 from bookwarden.sources.warehouse import Warehouse
@@ -50,8 +50,8 @@ def test_writing_a_part_again_replaces_only_that_part(spark, warehouse, table):
 
 def test_stored_tables_can_be_entered_in_another_catalog(spark, warehouse, target, table):
     warehouse.replace("t.totals", table(("a", 1)))
-    warehouse.append_new("t.log", table(("a", 1)), "key")
-    warehouse.append_new("t.log", table(("a", 1), ("b", 2)), "key")
+    append_new(warehouse, "t.log", table(("a", 1)), "key")
+    append_new(warehouse, "t.log", table(("a", 1), ("b", 2)), "key")
     elsewhere = Warehouse(spark, target, prefix="copy_")
     assert lines(spark.table(elsewhere.register("t.totals"))) == ["a|1"]
     assert lines(spark.table(elsewhere.register("t.log"))) == ["a|1|1", "b|2|2"]
@@ -66,11 +66,21 @@ def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path, table):
     assert lines(spark.table("t.log")) == ["a|1|1", "a|2|2"]
 
 
-def test_somebody_elses_managed_table_is_never_taken_over(spark, warehouse, table):
-    table(("theirs", 1)).write.saveAsTable("default.owned_elsewhere")
-    with pytest.raises(ValueError, match="not an external table"):
-        warehouse.replace("default.owned_elsewhere", table(("ours", 2)))
-    assert lines(spark.table("default.owned_elsewhere")) == ["theirs|1"]
+@pytest.mark.parametrize("kind", ["managed", "external"])
+def test_somebody_elses_table_is_never_taken_over(spark, warehouse, tmp_path, table, kind):
+    name = f"default.their_{kind}_table"
+    table(("theirs", 1)).write.saveAsTable(name, **({"path": str(tmp_path / kind)} if kind == "external" else {}))
+    with pytest.raises(ValueError, match="belongs to somebody else"):
+        warehouse.replace(name, table(("ours", 2)))
+    assert lines(spark.table(name)) == ["theirs|1"]
+
+
+def test_a_part_written_just_before_a_stop_reaches_the_catalog_with_the_next(spark, warehouse, target, table):
+    warehouse.append("t.log", table(("a", 1)))
+    with stopping_at("t.log", finished=True):
+        warehouse.append("t.log", table(("b", 2)))
+    Warehouse(spark, target).append("t.log", table(("c", 3)))
+    assert lines(spark.table("t.log")) == ["a|1|1", "b|2|2", "c|3|3"]
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_its_changes_are_folded_in(spark, warehouse, table):

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from bookwarden.crosscheck import statement
 from bookwarden.functions.conditions import any_of
 from bookwarden.operators.rules import count_failures
 from bookwarden.plans.loading.book_tables import over_wide
@@ -195,3 +196,12 @@ def test_every_rule_finds_its_defect_in_the_cleaned_book(spark, sample_book):
     assert {row.failed_before for row in report.values()} == {0}
     assert report.pop("DQ09").detected <= PLANTED["DQ09"]
     assert all(row.detected == row.planted for row in report.values())
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_cleaning_an_odd_book_leaves_exactly_its_sound_rows(spark, odd_book):
+    clean_rows = dict(duck(odd_book).sql(statement("plans/testbook/clean_row_counts")).fetchall())
+    report = inject_and_detect(spark, odd_book).collect()
+    expected = {rule.rule_id: (clean_rows[rule.table], 0) for rule in standing_rules()}
+    assert {row.rule_id: (row.clean_rows, row.failed_before) for row in report} == expected
+    assert all(row.detected <= row.planted <= PLANTED[row.rule_id] for row in report)
