@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from bookwarden import plans, streaming
 from bookwarden.plans.testbook.generation import generate_warehouse
 from bookwarden.session import build_session
+from bookwarden.sources.book import SchemaMismatch
 
 Job = Callable[..., DataFrame]
 
@@ -29,6 +30,14 @@ def _utc_time(text: str) -> datetime:
 
 _PARSERS = {date: date.fromisoformat, datetime: _utc_time}
 
+# What the parameters that many jobs share stand for.
+_HELP = {
+    "source": "a folder that holds each table as <table>.parquet, or the root of a warehouse",
+    "target": "the warehouse folder in which tables are stored; without one, none is kept",
+    "as_of": "the day that counts as today, as yyyy-mm-dd; default: today in UTC",
+    "checked_at": "the time to stamp the results with; default: now",
+}
+
 
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
@@ -55,12 +64,13 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     parsing = {"type": _PARSERS.get(kind, kind), "nargs": "+" if get_origin(parameter.annotation) is Sequence else None}
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, **parsing)
-    else:
-        from_the_clock = {"as_of": datetime.now(UTC).date(), "checked_at": None}
-        default = from_the_clock.get(parameter.name, parameter.default)
-        option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=default, help="default: %(default)s", **parsing)
+        command.add_argument(parameter.name, help=_HELP.get(parameter.name), **parsing)
+        return
+    from_the_clock = {"as_of": datetime.now(UTC).date(), "checked_at": None}
+    default = from_the_clock.get(parameter.name, parameter.default)
+    shown = " ".join(map(str, default)) if parsing["nargs"] else default
+    option = "--" + parameter.name.replace("_", "-")
+    command.add_argument(option, default=default, help=_HELP.get(parameter.name, f"default: {shown}"), **parsing)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -81,7 +91,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
-    result = options.job(build_session(), **values)
+    try:
+        result = options.job(build_session(), **values)
+    except (FileNotFoundError, SchemaMismatch) as bad_source:
+        raise SystemExit(f"bookwarden: {bad_source}") from None
     if options.output:
         as_it_is = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.save(options.output, options.format, **(as_it_is if options.format == "csv" else {}))

@@ -48,18 +48,3 @@ def numbered_month(number: Column | str) -> Column:
 def strict_date(text: Column) -> Column:
     """The day that ``text`` spells as exactly yyyy-mm-dd; null for any other text and for impossible days."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
-
-
-def month_runs(months: Column | str) -> Column:
-    """Split an ascending array of distinct month numbers into its unbroken runs.
-
-    Each run is a struct of ``first_month`` and ``last_month``, as first days, and ``month_count``.
-    """
-
-    def run(first: Column, last: Column) -> Column:
-        ends = numbered_month(first).alias("first_month"), numbered_month(last).alias("last_month")
-        return F.struct(*ends, (last - first + 1).alias("month_count"))
-
-    firsts = F.array_except(months, F.transform(months, lambda month: month + 1))
-    lasts = F.array_except(months, F.transform(months, lambda month: month - 1))
-    return F.zip_with(firsts, lasts, run)

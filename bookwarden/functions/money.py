@@ -21,8 +21,8 @@ RATIO = DecimalType(18, 2)
 def quotient_sql(numerator: str, denominator: str, result: DecimalType, times: int = 1) -> str:
     """SQL for ``times * numerator / denominator``, halves away from zero, null if the denominator is 0.
 
-    Decimal division rounds once by itself, and a cast would round that again. Whole-number division cuts the
-    quotient off one digit past the wanted scale instead, which leaves the only rounding to the cast.
+    A decimal quotient is already rounded, and a cast would be a second rounding. Whole-number division cuts it off
+    one digit past the wanted scale instead, which leaves the only rounding to the cast.
     """
     digits = result.scale + 1
     cut_off = f"CAST({numerator} AS DECIMAL(26,2)) * {times * 10**digits} DIV NULLIF({denominator}, 0)"

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwarden.functions.dates import month_number, month_runs
+from bookwarden.functions.dates import month_number
+from bookwarden.operators.months import month_runs, months_seen
 from bookwarden.operators.survivors import least_rows
 from bookwarden.plans.terms import instalments
 from bookwarden.sources.book import Book, read_book
@@ -15,13 +16,10 @@ from bookwarden.sources.dictionary import PERIOD_END, PERIOD_START
 
 
 def unbilled_runs(book: Book, start: date, end: date) -> DataFrame:
-    """For in-force monthly policies, each unbroken run of months in the period without a transaction.
-
-    A policy's transactions shrink to the set of their months, which the period bounds, before they are shuffled.
-    """
+    """For in-force monthly policies, each unbroken run of months in the period without a transaction."""
     first, last = month_number(start), month_number(end)
     in_period = book["premiums"].where(F.col("payment_date").between(start.replace(day=1), F.last_day(F.lit(end))))
-    billed = in_period.groupBy("policy_id").agg(F.collect_set(month_number("payment_date")).alias("billed"))
+    billed = months_seen(in_period, "policy_id", "payment_date", {"billed": F.lit(True)})
     due = (
         least_rows(book["policies"], "policy_id")
         .where("status = 'In-Force' AND payment_frequency = 'Monthly'")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwarden.functions.dates import month_number, month_runs, numbered_month
+from bookwarden.functions.dates import month_number, numbered_month
 from bookwarden.functions.money import percent
+from bookwarden.operators.months import month_runs, months_seen
 from bookwarden.operators.survivors import least_rows
 from bookwarden.plans.terms import instalments, paid
 from bookwarden.sources.book import Book, read_book
@@ -42,16 +43,11 @@ def payment_triangle(book: Book, start: date, end: date) -> DataFrame:
     )
 
 
-def _months_with(status: str) -> Column:
-    """An aggregate: the months in which there is a transaction of this status. The calendar bounds the set."""
-    return F.collect_set(F.when(F.col("status") == status, month_number("payment_date")))
-
-
 def find_arrears(book: Book) -> DataFrame:
     """Each policy's unbroken runs of months with a missed premium and no paid one."""
-    months = book["premiums"].groupBy("policy_id").agg(
-        F.sort_array(F.array_except(_months_with("Missed"), _months_with("Paid"))).alias("in_arrears"),
-        numbered_month(F.array_max(_months_with("Paid"))).alias("last_paid_month"),
+    kinds = {"missed": F.col("status") == "Missed", "paid": F.col("status") == "Paid"}
+    months = months_seen(book["premiums"], "policy_id", "payment_date", kinds).withColumns(
+        {"in_arrears": F.array_except("missed", "paid"), "last_paid_month": numbered_month(F.array_max("paid"))}
     )
     return (
         months.join(least_rows(book["policies"], "policy_id", ["monthly_premium"]), "policy_id")

@@ -22,9 +22,19 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    A single machine gets one shuffle partition per core, unless a number has been chosen.
+    """
     builder = SparkSession.builder.appName("bookwarden").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 @contextmanager

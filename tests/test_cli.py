@@ -48,3 +48,8 @@ def test_an_export_keeps_text_as_it_is_and_never_overwrites(source, tmp_path):
         main(command)
     [exported] = output.glob("*.csv")
     assert list(csv.reader(exported.read_text().splitlines()))[1:] == [[' "Gauteng ', "1", "Gauteng", "1"]]
+
+
+def test_a_bad_source_is_reported_in_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="holds no table policies"):
+        main(["lapse_rate", str(tmp_path)])

@@ -11,7 +11,6 @@ from bookwarden.functions.draws import Draws
 from bookwarden.functions.money import RATIO, percent
 from bookwarden.functions.text import loose
 from bookwarden.sources.book import small_table
-from tests.support import lines
 
 
 def value_of(spark, column):
@@ -47,14 +46,6 @@ def test_days_are_those_of_utc_in_any_session(spark, micros, day):
     assert value_of(spark, dates.utc_day(F.timestamp_micros(F.lit(micros)))) == date.fromisoformat(day)
 
 
-def test_months_split_into_runs_across_the_turn_of_the_year(spark):
-    months = F.array(*[dates.month_number(date(*month, 15)) for month in [(2024, 12), (2025, 1), (2025, 3)]])
-    assert lines(spark.range(1).select(F.inline(dates.month_runs(months)))) == [
-        "2024-12-01|2025-01-01|2",
-        "2025-03-01|2025-03-01|1",
-    ]
-
-
 def test_loose_spelling_touches_only_ascii_letters_and_plain_spaces(spark):
     assert value_of(spark, loose(F.lit("  ÉCOLE İ\u00a0 "))) == "École İ\u00a0"
 

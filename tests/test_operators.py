@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import date
 from itertools import groupby
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bookwarden.operators.graphs import connected_components, trace_roots
 from bookwarden.operators.joins import as_of_lookup, lookup
+from bookwarden.operators.months import month_runs, months_seen
 from bookwarden.operators.quantiles import exact_quantiles
 from bookwarden.operators.sampling import mark_lowest, stratified_sample
 from bookwarden.operators.sequences import in_sequence
@@ -140,6 +142,20 @@ def test_neighbours_are_found_across_the_ranges_of_a_hot_key(spark, chance, shar
     assert bag(in_sequence(table, "key", ["at"], F.col("value"))) == expected
 
 
+def test_runs_of_months_go_on_across_years_and_any_span_of_time(spark):
+    every_month = [date(year, month, 28) for year in range(1965, 1981) for month in range(1, 13)]
+    days = [*every_month, date(1, 1, 1), date(9999, 12, 31), date(1970, 1, 1), None]
+    days.remove(date(1972, 6, 28))
+    rows = small_table(spark, [("k", day) for day in days], "key string, day date")
+    seen = months_seen(rows, "key", "day", {"any": F.lit(True), "none": F.lit(False)})
+    assert lines(seen.select(F.inline(month_runs("any")), F.size("none"))) == [
+        "0001-01-01|0001-01-01|1|0",
+        "1965-01-01|1972-05-01|89|0",
+        "1972-07-01|1980-12-01|102|0",
+        "9999-12-01|9999-12-01|1|0",
+    ]
+
+
 @pytest.mark.parametrize("band_width", [1, 7, 1000])
 def test_quantiles_are_exact_for_any_band_width(spark, chance, band_width):
     records = [(skewed_key(chance), chance.choice([None, 0, chance.randint(-40, 40)])) for _ in range(400)]
