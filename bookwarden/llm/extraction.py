@@ -26,8 +26,8 @@ from bookwarden.llm.suffix_arrays import repeat_support
 from bookwarden.llm.tables import stored
 from bookwarden.operators.joins import lookup
 
-# How widely a block's text is spread over its host.
-_UNIQUE, _REPEATED, _TEMPLATE = 0, 1, 2
+# How widely a block's text is spread over its host; merely repeated text lies in between.
+_UNIQUE, _TEMPLATE = 0, 2
 
 _BLOCKS = pa.list_(pa.struct(list(zip(Block._fields, [pa.string(), *[pa.int32()] * 4, *[pa.bool_()] * 4]))))
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"

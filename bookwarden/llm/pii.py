@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from bookwarden.llm.batches import per_text, per_worker, strings
+from bookwarden.llm.batches import per_text, per_worker
 from bookwarden.llm.pii_examples import iban_remainder, made_up_examples
 from bookwarden.llm.pii_patterns import Span, digits_of, is_card_number, standard_spans
 from bookwarden.llm.segment_crf import Candidate, SegmentCrf, fit_segment_crf
@@ -35,6 +35,7 @@ _CUE_REACH = 3
 _CUE_WORDS = r"\b(?:Mrs?|Ms|Dr|Prof|name is|(?i:dot|password|passwd|secret|token|api_?key|access_token))\b|[\[(]at[\])]"
 _CUE = re.compile(f"({_CUE_WORDS})|[0-9@]+", re.ASCII)
 _TOKEN = re.compile(r"""[^\W\d]{3,}(?=:)|[\[(]\w+[\])](?!\S)|[\w+](?:[^\s=,;"'<>]*\w)?|\S""")
+_ADDRESS_MARK = re.compile(r"(?i)[\[(]at[\])]|\bat\b|@|\bdot\b|\.(?=[a-z]{2,3}$)")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_standard": pa.bool_()}))
 
@@ -183,6 +184,7 @@ class _Passage:
         symbols, size = "".join(sorted(set(shape))), min(len(text) // 4, 12)
         lead = next((word for word in reversed(before) if len(word) > 1), "")
         has_checksum = "a" not in symbols.lower() and is_card_number(digits)
+        marks = _ADDRESS_MARK.findall(text.lower())
         is_iban = bool(_IBAN.fullmatch(compact)) and iban_remainder(compact) == 1
         return [
             "span",
@@ -193,6 +195,9 @@ class _Passage:
             f"symbols {symbols} digits {len(digits)}",
             f"tokens {len(words)}",
             f"card {has_checksum} iban {is_iban}",
+            f"marks {' '.join(marks)}",
+            f"marks {len(marks)} tokens {len(words)}",
+            f"marks {len(marks)} at {[place for place, word in enumerate(words) if word in marks]} of {len(words)}",
             f"begins {text[:4]} tokens {len(words)}",
             f"first {self._outlines[start + 3]}",
             f"last {self._outlines[stop + 2]}",

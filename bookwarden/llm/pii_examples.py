@@ -23,7 +23,10 @@ _PHRASES = {
     ],
     "loose_card": ["{|card }«{4|5}{#<15>|### #### #### ####|###-####-####-####|###.####.####.####}»", "«37#<13>»"],
     "ipv6": ["«{2001|2a02|fe80|2607}:{^<4>:^<3>:^<4>:^<4>:^<2>:^<4>:^<4>|^<3>::^<4>:^<3>:^<4>|^<4>:^<4>::^<2>}»"],
-    "national_id": ["{|SSN |SSN: |social security number }«###-##-####»", "{passport|ID} {number|no.|number:} «{|&}#<9>»"],
+    "national_id": [
+        "{|SSN |SSN: |social security number }«###-##-####»",
+        "{passport|ID} {number|no.|number:} «{|&}#<9>»",
+    ],
     "iban": ["{|IBAN |IBAN: |account }«{DE|FR|ES|GB|NL}00{#<18>|#<20>|&<4>#<14>| #### #### #### #### ##}»"],
     "birth_date": [
         "{born|born on|DOB:|date of birth:|birthday} «{1#/0%/19##|19##-0%-2#|2#.0%.19##|1# {May|March|June} 19##}»"

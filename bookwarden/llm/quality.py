@@ -35,8 +35,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels``, which gives some keys a ``label`` of 0 or 1.
 
-    The network sees at most ``most_examples`` labelled documents, chosen by a hash of their keys. Null keys, null labels
-    and labels of absent documents teach nothing; a repeated label counts once, and contradicting ones both count.
+    The network sees at most ``most_examples`` labelled documents, chosen by a hash of their keys. Null keys, null
+    labels and labels of absent documents teach nothing; a repeated label counts once, and contradicting ones both do.
     Without any example every score is 0.5, and with one class only it is that class's smoothed share.
     """
     vectors = learn_word_vectors(docs, seed=seed, text=text)
