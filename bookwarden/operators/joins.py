@@ -24,8 +24,9 @@ def lookup(
     """Join ``rows`` to ``parents``, which has at most one row per key. A null key matches nothing.
 
     Small parents are broadcast. Few rows, such as a micro-batch, first pick their parents out of the large table,
-    which is then scanned but not shuffled. Otherwise both sides are shuffled, with hot keys cut into slices,
-    and sorted only if a partition of the parents is too large for a hash table.
+    which is then scanned but not shuffled; adaptive execution joins those by their real size. Otherwise both sides
+    are shuffled, with hot keys cut into slices, and sorted only if a partition of the parents is too large for a hash
+    table.
 
     ``how`` is left, inner, left_semi or left_anti. Where ``rows`` is costly to compute, ``keys_from`` names the
     table that all its keys come from, which is then measured in its place.
@@ -36,7 +37,7 @@ def lookup(
         joined = rows.join(F.broadcast(parents), key, how)
     elif is_small(origin):
         wanted = parents.join(F.broadcast(origin.select(key).distinct()), key, "left_semi")
-        joined = rows.join(F.broadcast(wanted), key, how)
+        joined = rows.join(wanted, key, how)
     else:
         left, right, columns = rows, parents, key
         if hot := find_hot_keys(origin, key):
