@@ -9,6 +9,7 @@ features as its shape, its checksums and its surroundings.
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -55,7 +56,7 @@ def fit_pii_model(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
     for text, spans in examples:
         truth = {(span.start, span.end): kinds.index(span.kind) + 1 for span in spans}
         for passage in _passages(text, []):
-            candidates = list(passage.candidates())
+            candidates = [(*segment, tuple(map(sys.intern, names))) for *segment, names in passage.candidates()]
             labels = [truth.get(passage.extent(start, stop), 0) for start, stop, _ in candidates]
             sequences.append((candidates, labels))
     return PiiModel(kinds, fit_segment_crf(sequences, len(kinds) + 1))
