@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from bookwarden import plans, streaming
 from bookwarden.plans.testbook.generation import generate_warehouse
-from bookwarden.session import build_session
+from bookwarden.session import build_session, overridden
 from bookwarden.sources.book import SchemaMismatch
+from bookwarden.sources.catalog import PREFIX_SETTING, NameTaken
 
 Job = Callable[..., DataFrame]
 
@@ -35,6 +36,8 @@ _HELP = {
     "source": "a folder that holds each table as <table>.parquet, or the root of a warehouse",
     "target": "the warehouse folder in which tables are stored; without one, none is kept",
     "as_of": "the day that counts as today, as yyyy-mm-dd; default: today in UTC",
+    "prior": "the source of the earlier load; default: the tables <table>_prior in the source",
+    "prior_as_of": "the day on which the earlier load is judged; default: one reporting cycle before",
     "checked_at": "the time to stamp the results with; default: now",
 }
 
@@ -66,8 +69,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, help=_HELP.get(parameter.name), **parsing)
         return
-    from_the_clock = {"as_of": datetime.now(UTC).date(), "checked_at": None}
-    default = from_the_clock.get(parameter.name, parameter.default)
+    default = parameter.default
     shown = " ".join(map(str, default)) if parsing["nargs"] else default
     option = "--" + parameter.name.replace("_", "-")
     command.add_argument(option, default=default, help=_HELP.get(parameter.name, f"default: {shown}"), **parsing)
@@ -82,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_argument(command, parameter)
+        command.add_argument("--prefix", help="put before the target's namespaces, so that it can share a catalog")
         command.add_argument("--output", help="a new folder for the whole result, which is otherwise printed")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="of the output")
         command.add_argument("--show", type=int, default=50, help="how many rows to print; default: %(default)s")
@@ -91,10 +94,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
+    spark = build_session()
     try:
-        result = options.job(build_session(), **values)
-    except (FileNotFoundError, SchemaMismatch) as bad_source:
-        raise SystemExit(f"bookwarden: {bad_source}") from None
+        with overridden(spark, {PREFIX_SETTING: options.prefix} if options.prefix else {}):
+            result = options.job(spark, **values)
+    except (FileNotFoundError, NameTaken, SchemaMismatch) as refusal:
+        raise SystemExit(f"bookwarden: {refusal}") from None
     if options.output:
         as_it_is = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.save(options.output, options.format, **(as_it_is if options.format == "csv" else {}))

@@ -10,10 +10,14 @@ import re
 from importlib.resources import files
 from string import Template
 
-_INCLUDED = re.compile(r"\{\{([\w/]+)\}\}")
+_INCLUDED = re.compile(r"\{\{([\w/]+)(?: on ([\d-]+))?\}\}")
 
 
-def statement(path: str, **values: str) -> str:
-    """The text of ``<path>.sql`` in this package, with ``$name`` and ``{{other/path}}`` replaced by what they name."""
-    text = Template(files(__package__).joinpath(f"{path}.sql").read_text(encoding="utf-8")).substitute(values)
-    return _INCLUDED.sub(lambda included: f"\n{statement(included[1])}", text)
+def statement(path: str, today: str = "2026-07-01", **values: str) -> str:
+    """The text of ``<path>.sql`` in this package, with ``$name`` and ``{{other/path}}`` replaced by what they name.
+
+    ``{{other/path on yyyy-mm-dd}}`` takes that day for ``$today``.
+    """
+    template = Template(files(__package__).joinpath(f"{path}.sql").read_text(encoding="utf-8"))
+    text = template.substitute(values, today=today)
+    return _INCLUDED.sub(lambda included: f"\n{statement(included[1], included[2] or today)}", text)

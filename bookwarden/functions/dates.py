@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -19,6 +20,12 @@ def start_of_day(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def months_after(day: date, months: int) -> date:
+    """The same day so many months later, or the last day of that month if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

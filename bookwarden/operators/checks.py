@@ -29,13 +29,15 @@ class ValueCheck:
 class ParentCheck:
     """Needs the row's parent: the least row with the same ``key`` in the table ``parent``.
 
-    ``fails`` is given a struct of the parent's ``columns``, which is null for a row without a parent.
+    ``fails`` is given a struct of the parent's ``columns``, which is null for a row without a parent. ``reads``
+    names the row's own columns that it uses; where that is stated, rows that agree in them are counted as one.
     """
 
     parent: str
     key: str
     columns: tuple[str, ...]
     fails: Callable[[Column], Column]
+    reads: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def unique(*key: str) -> UniqueCheck:
 
 def refers_to(parent: str, key: str) -> ParentCheck:
     """The row's key occurs in the parent table. Null fails."""
-    return ParentCheck(parent, key, (), F.isnull)
+    return ParentCheck(parent, key, (), F.isnull, reads=())
 
 
 def on_parent(check: ValueCheck, parent: str, key: str) -> ParentCheck:

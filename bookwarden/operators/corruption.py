@@ -55,13 +55,14 @@ def corrupt(rows: DataFrame, defects: Sequence[Defect], seed: int) -> DataFrame:
     needs no key. Edits choose independently and may overlap. The table is not shuffled.
     """
     draws = Draws.of_whole_row(seed, rows.columns)
-    marked, values, hits = rows, {name: F.col(name) for name in rows.columns}, {}
+    choices, values, hits = {}, {name: F.col(name) for name in rows.columns}, {}
     for edit in sorted((defect for defect in defects if isinstance(defect, Edit)), key=lambda edit: edit.label):
         mark = f"_hit_{len(hits)}"
-        marked = mark_lowest(marked, F.when(F.expr(edit.among), draws.ticket(edit.label)), edit.count, mark)
+        choices[mark] = (F.when(F.expr(edit.among), draws.ticket(edit.label)), edit.count)
         hits[edit.label], before = F.col(mark), values[edit.column]
         values[edit.column] = F.when(F.col(mark), edit.change(before, draws)).otherwise(before)
 
+    marked = mark_lowest(rows, choices)
     edited = [value.alias(name) for name, value in values.items()]
     pieces = [marked.select(*edited, labels_where(hits).alias(PLANTED))]
     for defect in defects:

@@ -1,7 +1,8 @@
 """Running rules over tables, row by row or as counts.
 
 However many rules there are, a table is scanned once for all its value and parent checks and joined once to each
-parent table. Counting a uniqueness check reads just its key columns.
+parent table. For counting, a large parent is reduced to one stored row per key, which also tells its extra copies, and
+its children are reduced to their distinct checked values before they meet it.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 from bookwarden.functions.conditions import any_of, labels_where
 from bookwarden.operators.checks import Check, ParentCheck, UniqueCheck, ValueCheck
 from bookwarden.operators.joins import lookup
+from bookwarden.operators.skew import is_small
 from bookwarden.operators.stacking import stack
-from bookwarden.operators.survivors import least_rows, mark_surplus, table_order
+from bookwarden.operators.survivors import least_rows, least_values, mark_surplus, table_order
+from bookwarden.sources.scratch import materialise
 
+_COPIES = "_copies"
 _LABEL_TYPES = {str: "string", int: "int", date: "date"}
 
 
@@ -88,15 +92,18 @@ def evaluate(
     ``parent_columns`` are fetched by the lookups that the rules need anyway, for use through :func:`parent_of`.
     ``keys_from`` is passed on to those lookups.
     """
-    order = table_order(rows.columns)
-    rows = _with_parents(rows, rules, tables, parent_columns, keys_from)
-    verdicts = {}
+    origin, marked, verdicts = rows if keys_from is None else keys_from, rows, {}
     for rule in rules:
         if isinstance(rule.check, UniqueCheck):
-            rows = mark_surplus(rows, rule.check.key, order, rule.verdict_column)
+            marked = _mark_extra_copies(marked, rule, table_order(rows.columns))
         else:
             verdicts[rule.verdict_column] = _fails(rule.check)
-    return rows.withColumns(verdicts)
+    return _with_parents(marked, rules, _parent_tables(rules, tables, parent_columns), origin).withColumns(verdicts)
+
+
+def stored_parents(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Just what the rules need of their parents, stored once. It stands in for ``tables`` in :func:`evaluate`."""
+    return {name: materialise(parents) for name, parents in _parent_tables(rules, tables).items()}
 
 
 def tally(evaluated: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
@@ -112,15 +119,47 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
             by_key[rule.table, rule.check.key].append(rule)
         else:
             by_table[rule.table].append(rule)
-    return stack(
-        [_count_failing_rows(tables[table], group, tables) for table, group in by_table.items()]
-        + [_count_extra_copies(tables[table], key, group) for (table, key), group in by_key.items()]
-    )
-
-
-def _count_failing_rows(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
-    figures = [(rule, _seen(rule), _seen(rule, _fails(rule.check))) for rule in rules]
-    return _counts(_with_parents(rows, rules, tables), figures)
+    parents, per_key = {}, {}
+    for (parent, key), names in _needed_columns(rules).items():
+        columns = [name for name in tables[parent].columns if name in names]
+        if columns and not is_small(tables[parent]):
+            summary = tables[parent].groupBy(key).agg(F.count("*"), least_values(tables[parent], key, columns))
+            per_key[parent, (key,)] = summary = materialise(summary.toDF(key, _COPIES, _parent_column(parent, key)))
+            parents[_parent_column(parent, key)] = summary.drop(_COPIES)
+    parents = _parent_tables(rules, {**tables, **parents})
+    counts = [_count_failing_rows(tables[table], group, parents) for table, group in by_table.items()]
+    for (table, key), group in by_key.items():
+        if (table, key) in per_key and all(rule.scope is None for rule in group):
+            checked = F.coalesce(F.sum(_COPIES), F.lit(0))
+            counts.append(_counts(per_key[table, key], [(rule, checked, checked - F.count("*")) for rule in group]))
+        else:
+            counts.append(_count_extra_copies(tables[table], key, group))
+    return stack(counts)
+
+
+def _count_failing_rows(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
+    linked = [rule.check for rule in rules if isinstance(rule.check, ParentCheck)]
+    needs_shuffle = any(not is_small(parents[_parent_column(check.parent, check.key)]) for check in linked)
+    if not needs_shuffle or any(check.reads is None for check in linked):
+        figures = [(rule, _seen(rule), _seen(rule, _fails(rule.check))) for rule in rules]
+        return _counts(_with_parents(rows, rules, parents), figures)
+    partial, figures = [], []
+    for index, rule in enumerate(rules):
+        seen, failed = F.col(f"_seen_{index}"), F.col(f"_failed_{index}")
+        partial.append(_seen(rule).alias(f"_seen_{index}"))
+        if isinstance(rule.check, ParentCheck):
+            failed = F.when(_fails(rule.check), seen)
+        else:
+            partial.append(_seen(rule, _fails(rule.check)).alias(f"_failed_{index}"))
+        figures.append((rule, *[F.coalesce(F.sum(part), F.lit(0)) for part in (seen, failed)]))
+    values = list(dict.fromkeys(name for check in linked for name in (check.key, *check.reads)))
+    reduced = rows.groupBy(*values).agg(*partial)
+    if len(values) > 1:
+        return _counts(_with_parents(materialise(reduced), rules, parents), figures)
+    # With one row per key, no key is hot.
+    for name in dict.fromkeys(_parent_column(check.parent, check.key) for check in linked):
+        reduced = reduced.join(parents[name], values, "left")
+    return _counts(reduced, figures)
 
 
 def _count_extra_copies(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
@@ -167,20 +206,45 @@ def _parent_column(parent: str, key: str) -> str:
     return f"_{parent}_by_{key}"
 
 
-def _with_parents(
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    tables: Mapping[str, DataFrame],
-    extra: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
+def _mark_extra_copies(rows: DataFrame, rule: Rule, order: Sequence[Column]) -> DataFrame:
+    """Add a uniqueness verdict. Of a large table, only the rows whose key is repeated are sorted."""
+    if is_small(rows):
+        return mark_surplus(rows, rule.check.key, order, rule.verdict_column)
+    keyed = rows.withColumn("_key", F.struct(*rule.check.key))
+    repeated = materialise(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    alone, rivals = (lookup(keyed, repeated, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    ranked = mark_surplus(rivals, rule.check.key, order, rule.verdict_column)
+    return alone.withColumn(rule.verdict_column, F.lit(False)).unionByName(ranked)
+
+
+def _needed_columns(rules: Sequence[Rule], extra: Sequence[str] = ()) -> dict[tuple[str, str], set[str]]:
+    """The columns that the rules need of each (parent, key)."""
     needed = defaultdict(set)
     for rule in rules:
         if isinstance(rule.check, ParentCheck):
             needed[rule.check.parent, rule.check.key].update(rule.check.columns, extra)
-    for (parent, key), names in needed.items():
-        columns = [name for name in tables[parent].columns if name in names]
-        found = F.struct(*columns) if columns else F.lit(True)
-        parents = least_rows(tables[parent], key, columns).select(key, found.alias(_parent_column(parent, key)))
-        rows = lookup(rows, parents, key, keys_from=keys_from)
+    return needed
+
+
+def _parent_tables(
+    rules: Sequence[Rule], tables: Mapping[str, DataFrame], extra: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Each parent as one row per key, under the name of the column that holds it, unless ``tables`` has it so."""
+    prepared = {}
+    for (parent, key), names in _needed_columns(rules, extra).items():
+        name = _parent_column(parent, key)
+        if name in tables:
+            prepared[name] = tables[name]
+        else:
+            columns = [column for column in tables[parent].columns if column in names]
+            found = F.struct(*columns) if columns else F.lit(True)
+            prepared[name] = least_rows(tables[parent], key, columns).select(key, found.alias(name))
+    return prepared
+
+
+def _with_parents(
+    rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame], keys_from: DataFrame | None = None
+) -> DataFrame:
+    for parent, key in _needed_columns(rules):
+        rows = lookup(rows, parents[_parent_column(parent, key)], key, keys_from=keys_from)
     return rows

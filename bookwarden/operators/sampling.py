@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwarden.functions.draws import Draws
 from bookwarden.operators.survivors import mark_surplus, table_order, top_rows
+from bookwarden.sources.scratch import materialise
 
 
-def mark_lowest(rows: DataFrame, ticket: Column, count: int, into: str) -> DataFrame:
-    """Add the column ``into``, true for exactly the ``count`` rows with the lowest non-null ``ticket``.
+def mark_lowest(rows: DataFrame, choices: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    """Add a column for each ``(ticket, count)``, true for exactly the ``count`` rows with the lowest non-null ticket.
 
-    One pass finds the first ticket that misses the cut, and marking is then a comparison with it. Only where copies
-    of a row lie on both sides of the cut are those copies numbered, to take just as many as are missing.
+    One pass finds, for all choices, the first ticket that misses the cut, and marking is then a comparison with it.
+    Only where copies of a row lie on both sides of the cut are those copies numbered, to take as many as are missing.
     """
-    lowest = [row[0] for row in rows.select(ticket.alias("ticket")).dropna().orderBy("ticket").head(count + 1)]
+    if not choices:
+        return rows
+    tickets, counts = zip(*choices.values())
+    drawn = rows.select(F.posexplode(F.array(*tickets)).alias("choice", "ticket")).dropna()
+    if len(choices) == 1:
+        leaders = drawn.orderBy("ticket").head(max(counts) + 1)
+    else:
+        leaders = top_rows(drawn, ["choice"], [F.asc("ticket")], max(counts) + 1, "place").collect()
+    for number, (into, (ticket, count)) in enumerate(choices.items()):
+        rows = _mark_below_cut(rows, ticket, count, sorted(row.ticket for row in leaders if row.choice == number), into)
+    return rows
+
+
+def _mark_below_cut(rows: DataFrame, ticket: Column, count: int, lowest: list[int], into: str) -> DataFrame:
     if len(lowest) <= count:
         return rows.withColumn(into, ticket.isNotNull())
     cut = lowest[count]
@@ -41,7 +55,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     def add_next_wait(waited: Column, copy: Column) -> Column:
         return waited - F.log(Draws(seed, row_ticket, copy).fraction("wait")) / (copies - copy + 1)
 
-    distinct = (
+    distinct = materialise(
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumns({"_stratum": F.struct(*strata), "_ticket": Draws.of_whole_row(seed, rows.columns).ticket("row")})

@@ -1,13 +1,15 @@
-"""Putting tables of the same shape under each other, and taking them apart again."""
+"""Putting tables under or beside each other, and taking them apart again."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_SHARE = 100_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
@@ -27,3 +29,22 @@ def split(rows: DataFrame, column: str, names: Mapping[object, str]) -> dict[str
 def row_counts(tables: Mapping[str, DataFrame], into: str = "row_count") -> DataFrame:
     """One row per table with its name and its number of rows."""
     return stack_named({name: rows.agg(F.count("*").alias(into)) for name, rows in tables.items()})
+
+
+def beside(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of all the given tables, each of which has one row."""
+    first, *others = single_rows
+    parts = {f"_part_{index}": row.select(F.struct("*")).scalar() for index, row in enumerate(others)}
+    return first.withColumns(parts).select(*first.columns, *[f"{name}.*" for name in parts])
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` times. The copies of a row that has very many are made in many tasks."""
+
+    def copies(some: DataFrame, count: Column) -> DataFrame:
+        return some.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), count.cast("int")))).select(rows.columns)
+
+    starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_SHARE)))
+    shares = rows.where(times > _COPIES_PER_SHARE).withColumn("_start", starts).repartition("_start")
+    few = copies(rows.where(times <= _COPIES_PER_SHARE), times)
+    return few.unionByName(copies(shares, F.least(times - F.col("_start"), F.lit(_COPIES_PER_SHARE))))

@@ -27,19 +27,23 @@ def least_of(columns: Sequence[str]) -> Column:
     return F.min(F.struct(*nulls_last))
 
 
-def least_rows(rows: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per non-null key, with the given columns (all by default) of its least row.
+def least_values(rows: DataFrame, key: str, columns: Sequence[str]) -> Column:
+    """An aggregate over the ``rows`` of a key: a struct of some columns of its least row.
 
     Columns after the last wanted one can't change the answer, so they are neither read nor shuffled.
     """
     others = [name for name in rows.columns if name != key]
-    wanted = others if columns is None else columns
+    least = least_of(others[: max(map(others.index, columns)) + 1])
+    return F.struct(*[least[name].alias(name) for name in columns])
+
+
+def least_rows(rows: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-null key, with the given columns (all by default) of its least row."""
+    wanted = [name for name in rows.columns if name != key] if columns is None else columns
     keyed = rows.where(F.col(key).isNotNull())
     if not wanted:
         return keyed.select(key).distinct()
-    deciding = others[: max(map(others.index, wanted)) + 1]
-    least = keyed.groupBy(key).agg(least_of(deciding).alias("_least"))
-    return least.select(key, *[f"_least.{name}" for name in wanted])
+    return keyed.groupBy(key).agg(least_values(rows, key, wanted).alias("_least")).select(key, "_least.*")
 
 
 def latest_rows(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,42 +6,48 @@ vanish if their product is null or has earned nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookwarden.functions.money import TOTAL, total
+from bookwarden.operators.stacking import stack
 from bookwarden.plans.metrics.definitions import LOSS_RATIO
-from bookwarden.plans.terms import cash_flows
+from bookwarden.plans.terms import approved, paid
 from bookwarden.sources.book import Book, read_book
 
 _MEASURES = ("earned_premium", "claims_paid")
 
 
 def _steps(measure: str) -> Column:
-    amount, copies = F.col(measure), F.col("copies")
+    """An aggregate over the products: one measure's row of the bridge."""
+    once, per_copy, is_orphan = F.col(f"{measure}_once"), F.col(f"{measure}_per_copy"), F.col("is_orphan")
+    is_dropped = (F.isnull("product") | ~F.col("has_earned")) & F.lit(measure == "claims_paid")
     return F.struct(
         F.lit(measure).alias("measure"),
-        total(amount).alias("headline_total"),
-        total(F.when(copies.isNull(), amount)).alias("orphan_amount"),
-        total(amount * (copies - 1)).alias("duplicate_amount"),
+        total(once).alias("headline_total"),
+        total(F.when(is_orphan, once)).alias("orphan_amount"),
+        (total(per_copy) - total(F.when(~is_orphan, once))).cast(TOTAL).alias("duplicate_amount"),
+        total(F.when(is_dropped, per_copy)).alias("dropped_amount"),
+        total(F.when(~is_dropped, per_copy)).alias("product_total"),
     )
 
 
 def bridge(book: Book) -> DataFrame:
     """For premiums and for claims: the headline total, what is taken off and added, and the total by product."""
-    sums = [F.sum(measure).alias(measure) for measure in _MEASURES]
-    per_policy = cash_flows(book["premiums"], book["claims"]).groupBy("policy_id").agg(*sums)
-    copies = book["policies"].groupBy("policy_id").agg(F.count("*").alias("copies"))
-    steps = (
-        per_policy.join(copies, "policy_id", "left")
-        .agg(F.array(*map(_steps, _MEASURES)).alias("steps"))
-        .select(F.inline("steps"))
-    )
-    by_product = LOSS_RATIO.on(book).agg(*[total(measure).alias(measure) for measure in _MEASURES])
-    matched = F.col("headline_total") - F.col("orphan_amount") + F.col("duplicate_amount")
-    return steps.join(by_product.unpivot([], None, "measure", "product_total"), "measure").select(
-        *steps.columns, (matched - F.col("product_total")).cast(TOTAL).alias("dropped_amount"), "product_total"
-    )
+    income = paid(book["premiums"]).selectExpr("policy_id", "amount AS earned_premium", "true AS has_earned")
+    outgo = approved(book["claims"]).selectExpr("policy_id", "claim_amount AS claims_paid", "false AS has_earned")
+    has_earned = F.bool_or("has_earned").alias("has_earned")
+    per_policy = stack([income, outgo]).groupBy("policy_id").agg(has_earned, *[F.sum(m).alias(m) for m in _MEASURES])
+    # Copies of a policy may name several products. One of those rows carries the amounts that count once.
+    is_first = F.row_number().over(Window.partitionBy("policy_id").orderBy("product")) == 1
+    copies = book["policies"].groupBy("policy_id", "product").count().withColumn("is_first", is_first)
+    sums = [has_earned]
+    for measure in _MEASURES:
+        sums.append(F.sum(F.when(F.coalesce("is_first", F.lit(True)), F.col(measure))).alias(f"{measure}_once"))
+        sums.append(F.sum((F.col(measure) * F.col("count")).cast(TOTAL)).alias(f"{measure}_per_copy"))
+    matched = per_policy.join(copies, "policy_id", "left")
+    per_product = matched.groupBy(F.isnull("count").alias("is_orphan"), "product").agg(*sums)
+    return per_product.agg(F.array(*map(_steps, _MEASURES)).alias("steps")).select(F.inline("steps"))
 
 
 def loss_ratio_bridge(spark: SparkSession, source: str) -> DataFrame:

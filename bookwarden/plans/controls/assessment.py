@@ -13,7 +13,7 @@ from bookwarden.operators.survivors import least_rows
 from bookwarden.plans.controls.capture import BLOCKING
 from bookwarden.plans.quality.catalogue import capture_rules, with_severity
 from bookwarden.plans.terms import has_mismatch, paid, paid_extremes
-from bookwarden.sources.book import Book, read_book, read_table
+from bookwarden.sources.book import Book, read_checked
 
 CLAIMABLE_STATUSES = ("In-Force", "Claimed")
 
@@ -72,10 +72,11 @@ def route_claims(book: Book) -> DataFrame:
 
 def claim_approval_control(spark: SparkSession, source: str) -> DataFrame:
     """Block the approval of any claim that exceeds its policy's cover, whatever was decided about it."""
-    checked = enforce_cover(read_table(spark, source, "claims"), covers(read_table(spark, source, "policies")))
+    book = read_checked(spark, source, "claims", "policies")
+    checked = enforce_cover(book["claims"], covers(book["policies"]))
     return checked.drop("claim_date", "claim_type")
 
 
 def claim_routing(spark: SparkSession, source: str) -> DataFrame:
     """Send every claim through the capture, assessment and reconciliation controls and say where it ends."""
-    return route_claims(read_book(spark, source))
+    return route_claims(read_checked(spark, source))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from bookwarden.operators.rules import Rule, evaluate, failed_any, failed_rule_ids
 from bookwarden.operators.stacking import split, stack
 from bookwarden.plans.quality.catalogue import capture_rules, with_severity
-from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 
@@ -26,7 +25,7 @@ def gate_verdict(rules: Sequence[Rule], block_on: Sequence[str] = BLOCKING) -> l
     return [failed_rule_ids(rules).alias("failed_rules"), outcome.alias("outcome")]
 
 
-def gate_policies(book: Book, as_of: date, block_on: Sequence[str] = BLOCKING) -> DataFrame:
+def gate_policies(book: Book, as_of: date | None, block_on: Sequence[str] = BLOCKING) -> DataFrame:
     """Every policy row, whole, with the capture rules that it or its customer fails and its outcome."""
     rules = capture_rules(as_of)
     return evaluate(book["policies"], rules, book).select(*book["policies"].columns, *gate_verdict(rules, block_on))
@@ -36,10 +35,10 @@ def capture_gate(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = VALUATION_DATE,
+    as_of: date | None = None,
     block_on: Sequence[str] = BLOCKING,
 ) -> DataFrame:
     """Check each policy with its customer, store the accepted ones and quarantine those that are returned."""
-    gated = materialise(gate_policies(read_book(spark, source, "customers", "policies"), as_of, block_on))
+    gated = materialise(gate_policies(read_checked(spark, source, "customers", "policies"), as_of, block_on))
     stored = Warehouse(spark, target).replace_all(split(gated, "outcome", GATE_TABLES))
     return stack(stored.values()).select("policy_id", "customer_id", "failed_rules", "outcome")

@@ -9,7 +9,7 @@ from bookwarden.functions.conditions import first_label
 from bookwarden.operators.joins import lookup
 from bookwarden.operators.survivors import least_rows
 from bookwarden.plans.terms import is_mismatch, paid
-from bookwarden.sources.book import read_table
+from bookwarden.sources.book import read_checked
 
 
 def reconciliation_outcome(difference: Column) -> Column:
@@ -33,5 +33,5 @@ def reconcile(premiums: DataFrame, expected: DataFrame) -> DataFrame:
 
 def premium_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile every paid premium against its policy's premium, to within a cent."""
-    expected = expected_amounts(read_table(spark, source, "policies"))
-    return reconcile(read_table(spark, source, "premiums"), expected).drop("payment_date")
+    book = read_checked(spark, source, "premiums", "policies")
+    return reconcile(book["premiums"], expected_amounts(book["policies"])).drop("payment_date")

@@ -16,8 +16,8 @@ from bookwarden.operators.skew import is_small
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.plans.controls.capture import BLOCKING
 from bookwarden.plans.quality.catalogue import standing_rules, with_severity
-from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import AMOUNTS, BOOK_SCHEMAS, PARENTS, VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked
+from bookwarden.sources.dictionary import AMOUNTS, BOOK_SCHEMAS, PARENTS
 from bookwarden.sources.scratch import materialise, scratch_scope
 from bookwarden.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def kept_rows(disposed: DataFrame) -> DataFrame:
 
 
 def store_validated_book(
-    book: Book, warehouse: Warehouse, as_of: date = VALUATION_DATE, block_on: Sequence[str] = BLOCKING
+    book: Book, warehouse: Warehouse, as_of: date | None = None, block_on: Sequence[str] = BLOCKING
 ) -> tuple[Book, Book]:
     """Replace the validated tables and their quarantines, parents first, and return both as stored."""
     rules = with_severity(standing_rules(as_of), *block_on)
@@ -65,11 +65,11 @@ def validated_book_publish(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = VALUATION_DATE,
+    as_of: date | None = None,
     block_on: Sequence[str] = BLOCKING,
 ) -> DataFrame:
     """Publish a book of validated records only, and account for the rows and the money kept and left out."""
-    validated, left_out = store_validated_book(read_book(spark, source), Warehouse(spark, target), as_of, block_on)
+    validated, left_out = store_validated_book(read_checked(spark, source), Warehouse(spark, target), as_of, block_on)
     accounts = {}
     for table, kept in validated.items():
         amount = F.col(AMOUNTS[table]) if table in AMOUNTS else F.lit(None).cast(MONEY)

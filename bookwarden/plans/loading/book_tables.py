@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import ChainMap
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bookwarden.functions.conditions import any_of, labels_where
-from bookwarden.operators.stacking import row_counts, stack
-from bookwarden.sources.book import Book, read_book, verify_schemas
-from bookwarden.sources.dictionary import WIDTHS
-from bookwarden.sources.warehouse import Warehouse
+from bookwarden.operators.stacking import row_counts
+from bookwarden.session import overridden, side_by_side
+from bookwarden.sources.book import Book, read_book, read_checked, small_table
+from bookwarden.sources.dictionary import BOOK_SCHEMAS, WIDTHS
+from bookwarden.sources.warehouse import Content, Warehouse
+
+_COUNTS_SCHEMA = "table_name string, rows_read long, rows_loaded long, rows_quarantined long"
+_WRITE_BOTH_SIDES_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def over_wide(table: str) -> dict[str, Column]:
@@ -21,28 +27,32 @@ def load_book(book: Book, warehouse: Warehouse) -> DataFrame:
     """Replace the ``dw`` tables, and count the rows read, loaded and quarantined.
 
     A row with an over-wide value is quarantined whole rather than cut. No key is enforced, since the rules are there
-    to report on what else is wrong.
+    to report on what else is wrong. Each table is read once, and its rows are counted as they are written.
     """
-    writes = {}
-    for table, rows in book.items():
-        too_wide = over_wide(table)
-        rejected = rows.where(any_of(too_wide.values())).withColumn("over_wide_columns", labels_where(too_wide))
-        writes[f"dw.{table}"] = rows.where(~any_of(too_wide.values()))
-        writes[f"quarantine.over_wide_{table}"] = rejected
-    stored = warehouse.replace_all(writes)
-    counted = {
-        "rows_read": book,
-        "rows_loaded": {table: stored[f"dw.{table}"] for table in book},
-        "rows_quarantined": {table: stored[f"quarantine.over_wide_{table}"] for table in book},
-    }
-    counts = stack(row_counts(tables, name) for name, tables in counted.items())
-    return counts.groupBy("table_name").agg(*[F.max(name).alias(name) for name in counted])
+
+    def sift(table: str) -> tuple[dict[str, Content], tuple[str, int, int, int]]:
+        too_wide, seen = over_wide(table), Observation()
+        is_rejected = any_of(too_wide.values())
+        rows = book[table].observe(seen, F.count("*").alias("read"), F.count_if(is_rejected).alias("rejected"))
+        fitting, rejected = warehouse.sift(rows, is_rejected)
+        quarantined = rejected.withColumn("over_wide_columns", labels_where(too_wide))
+        read, left_out = seen.get.get("read", 0), seen.get.get("rejected", 0)
+        contents = {f"dw.{table}": fitting, f"quarantine.over_wide_{table}": quarantined}
+        return contents, (table, read, read - left_out, left_out)
+
+    with overridden(warehouse.spark, _WRITE_BOTH_SIDES_UNSORTED):
+        contents, counts = zip(*side_by_side(warehouse.spark, sift, book).values())
+    warehouse.replace_all(dict(ChainMap(*contents)))
+    return small_table(warehouse.spark, counts, _COUNTS_SCHEMA)
+
+
+def loaded_book(warehouse: Warehouse) -> Book:
+    return {table: warehouse.read(f"dw.{table}") for table in BOOK_SCHEMAS}
 
 
 def book_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the ``dw`` tables from the raw book. A missing or wrongly typed column stops it before any write."""
-    verify_schemas(spark, source)
-    return load_book(read_book(spark, source), Warehouse(spark, target))
+    return load_book(read_checked(spark, source), Warehouse(spark, target))
 
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:

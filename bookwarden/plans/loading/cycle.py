@@ -9,23 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.operators.stacking import row_counts
-from bookwarden.plans.loading.book_tables import load_book
+from bookwarden.plans.loading.book_tables import load_book, loaded_book
 from bookwarden.plans.metrics.views import publish_views
-from bookwarden.plans.quality.scorecard import RESULTS_TABLE, check_book
-from bookwarden.sources.book import read_book, table_path, verify_schemas
-from bookwarden.sources.dictionary import BOOK_SCHEMAS, VALUATION_DATE
+from bookwarden.plans.quality.scorecard import RESULTS_TABLE, check_book, publish_scorecard
+from bookwarden.sources.book import read_checked, table_files
+from bookwarden.sources.dictionary import BOOK_SCHEMAS
 from bookwarden.sources.files import Location
 from bookwarden.sources.warehouse import Warehouse
 
-_LOADED_TABLES = {table: f"dw.{table}" for table in BOOK_SCHEMAS}
-
 
 def _source_fingerprint(spark: SparkSession, source: str) -> int:
     """Changes whenever a file of the book is added, removed or rewritten. No file's content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = files.load([table_path(spark, source, table) for table in BOOK_SCHEMAS])
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return table_files(spark, source).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
 
 
 def _run_stage(warehouse: Warehouse, inputs: object, outputs: Sequence[str], work: Callable[[], object]) -> None:
@@ -44,22 +41,22 @@ def _run_stage(warehouse: Warehouse, inputs: object, outputs: Sequence[str], wor
 
 
 def reporting_cycle_run(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = VALUATION_DATE
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Load the book, check it and publish the metric views, then sum up the cycle in one row.
+    """Load the book, check it and publish the scorecard and metric views, then sum up the cycle in one row.
 
     Started again with the same source, target and date, it goes on after the last stage that finished. Failed rules
     are reported but don't stop it; ``release_gate`` is the job that acts on them.
     """
-    verify_schemas(spark, source)
-    warehouse, names = Warehouse(spark, target), list(_LOADED_TABLES.values())
-    raw = read_book(spark, source)
+    raw, as_of = read_checked(spark, source), as_of or clock.today()
+    warehouse, names = Warehouse(spark, target), [f"dw.{table}" for table in BOOK_SCHEMAS]
     _run_stage(warehouse, _source_fingerprint(spark, source), names, lambda: load_book(raw, warehouse))
 
-    loaded = {table: warehouse.read(name) for table, name in _LOADED_TABLES.items()}
+    loaded = loaded_book(warehouse)
     checked = (as_of, [warehouse.folders(name) for name in names])
     _run_stage(warehouse, checked, [RESULTS_TABLE], lambda: check_book(loaded, warehouse, as_of))
 
+    publish_scorecard(warehouse)
     results = warehouse.read(RESULTS_TABLE)
     return publish_views(warehouse)["vw_exec_summary"].select(
         row_counts(loaded).agg(F.sum("row_count")).scalar().alias("rows_loaded"),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from bookwarden.functions.dates import month_start
 from bookwarden.functions.money import TOTAL, total
+from bookwarden.operators.joins import lookup
 from bookwarden.operators.stacking import stack
-from bookwarden.operators.upserts import KeyedTable, append_new, running_totals
+from bookwarden.operators.survivors import least_rows
+from bookwarden.operators.upserts import KeyedTable, append_new
 from bookwarden.plans.loading.payment_files import loaded_lines, parse_lines, rejected_lines
-from bookwarden.plans.terms import paid, with_policy
+from bookwarden.plans.terms import paid
 from bookwarden.sources.book import read_table
 from bookwarden.sources.dictionary import PREMIUMS
 from bookwarden.sources.scratch import materialise
@@ -18,9 +20,10 @@ from bookwarden.sources.warehouse import Warehouse
 
 PREMIUMS_TABLE = "live.premiums"
 SUMMARY_TABLE = "live.earned_premium"
+PRODUCTS_TABLE = "live.earned_premium_products"
 QUARANTINE_TABLE = "quarantine.unmerged_payment_lines"
+ARRIVAL = ("received_at", "line_id")
 
-_ARRIVAL = ("received_at", "line_id")
 _SUMMARY_KEY = ("product", "payment_month")
 
 
@@ -38,42 +41,68 @@ def merge_lines(stored: KeyedTable, lines: DataFrame) -> None:
     """
     parsed, number = materialise(parse_lines(lines)), stored.last_number() + 1
     append_new(stored.warehouse, QUARANTINE_TABLE, rejected_lines(parsed), "line_id")
-    winners = stored.newer(loaded_lines(parsed).select(*PREMIUMS.names, *_ARRIVAL), _ARRIVAL, number, recall=["origin"])
+    winners = stored.newer(loaded_lines(parsed).select(*PREMIUMS.names, *ARRIVAL), ARRIVAL, number, recall=["origin"])
     origin = F.when(F.col("stored.origin") != "inserted", "updated").otherwise("inserted")
     stored.upsert(winners.withColumn("origin", origin), number)
 
 
+def _earnings(premiums: DataFrame, products: DataFrame, state: str) -> DataFrame:
+    """What the premiums add to the summary's columns for ``state``, each as often as its policy's ``weight`` says."""
+    per_policy = (
+        paid(premiums)
+        .dropna(subset="amount")
+        .groupBy("policy_id", month_start("payment_date").alias("payment_month"))
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+    )
+    shares = products.groupBy("policy_id").agg(F.collect_list(F.struct("product", "weight")).alias("shares"))
+    return (
+        lookup(per_policy, shares, "policy_id", "inner", keys_from=premiums)
+        .select("*", F.inline("shares"))
+        .select(
+            *_SUMMARY_KEY,
+            (F.col("weight") * F.col("payments")).alias(f"{state}payments"),
+            (F.col("weight") * F.col("amount")).cast(TOTAL).alias(f"{state}earned_premium"),
+        )
+    )
+
+
 def refresh_summary(stored: KeyedTable, policies: DataFrame) -> DataFrame:
     """Bring the stored earned premium by product and month up to date with the stored premiums, and return it.
 
     The first call sums the whole table. Later ones add the payments merged since and take off the rows that those
-    replaced. A summary carries the number of the last merge in it, so no merge is counted twice or missed.
+    replaced. A summary carries the number of the last merge in it, so no merge is counted twice or missed. It is stored
+    with the product that it assumed for each policy, so that the amounts of a policy that has since changed its
+    product, arrived or gone can be moved. The ``opening_`` columns are the same figures before any merge.
     """
+
+    def weighted(products: DataFrame, weight: int) -> DataFrame:
+        return products.withColumn("weight", F.lit(weight))
+
     warehouse, merged = stored.warehouse, stored.last_number()
     summed = max(warehouse.numbers(SUMMARY_TABLE), default=None)
-    if summed == merged:
-        return warehouse.read(SUMMARY_TABLE)
-    if summed is None:
-        signed = stored.rows().withColumn("sign", F.lit(1))
-    else:
-        arrived = stored.changes(summed + 1)
-        replaced = stored.rows(summed, keys=arrived)
-        signed = materialise(stack([arrived.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))]))
-    increments = with_policy(paid(signed).dropna(subset="amount"), policies, ["product"], "inner").select(
-        "product",
-        month_start("payment_date").alias("payment_month"),
-        F.col("sign").cast("long").alias("payments"),
-        (F.col("sign") * F.col("amount")).cast(TOTAL).alias("earned_premium"),
-    )
-    totals = running_totals(warehouse, SUMMARY_TABLE, increments, _SUMMARY_KEY, merged)
-    return warehouse.replace(SUMMARY_TABLE, totals.where(F.col("payments") != 0), edition=merged)
+    products = materialise(least_rows(policies, "policy_id", ["product"]))
+    assumed = products.limit(0) if summed is None else warehouse.read(PRODUCTS_TABLE)
+    moves = materialise(weighted(products.subtract(assumed), 1).union(weighted(assumed.subtract(products), -1)))
+    parts = [] if summed is None else [warehouse.read(SUMMARY_TABLE)]
+    if summed not in (None, merged):
+        arrived = materialise(stored.changes(summed + 1))
+        replaced = materialise(stored.rows(summed, keys=arrived))
+        parts += [_earnings(arrived, weighted(assumed, 1), ""), _earnings(replaced, weighted(assumed, -1), "")]
+    if summed is None or not moves.isEmpty():
+        parts += [_earnings(stored.rows(), moves, ""), _earnings(stored.rows(0), moves, "opening_")]
+    if len(parts) == 1:
+        return parts[0]
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("payments", "opening_payments")]
+    amounts = [total(name).alias(name) for name in ("earned_premium", "opening_earned_premium")]
+    totals = stack(parts).groupBy(*_SUMMARY_KEY).agg(*counts, *amounts).where("payments + opening_payments > 0")
+    return warehouse.replace_all({SUMMARY_TABLE: totals, PRODUCTS_TABLE: products}, edition=merged)[SUMMARY_TABLE]
 
 
 def premiums_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert new and restated payments into the stored premiums, and return those with each row's ``origin``."""
     stored = stored_premiums(Warehouse(spark, target), read_table(spark, source, "premiums"))
     merge_lines(stored, read_table(spark, source, "payment_lines"))
-    return stored.rows().drop(*_ARRIVAL)
+    return stored.rows().drop(*ARRIVAL)
 
 
 def earned_premium_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -82,11 +111,7 @@ def earned_premium_refresh(spark: SparkSession, source: str, target: str | None
     stored = stored_premiums(warehouse, read_table(spark, source, "premiums"))
     refresh_summary(stored, policies)
     merge_lines(stored, read_table(spark, source, "payment_lines"))
-    after = refresh_summary(stored, policies).withColumnRenamed("earned_premium", "after")
-    before = warehouse.read(SUMMARY_TABLE, last=warehouse.numbers(SUMMARY_TABLE)[0])
-    return (
-        stack([before, after])
-        .groupBy(*_SUMMARY_KEY)
-        .agg(total("earned_premium").alias("earned_before"), total("after").alias("earned_after"))
-        .withColumn("earned_change", (F.col("earned_after") - F.col("earned_before")).cast(TOTAL))
-    )
+    before, after = F.col("opening_earned_premium"), F.col("earned_premium")
+    change = (after - before).cast(TOTAL).alias("earned_change")
+    summary = refresh_summary(stored, policies)
+    return summary.select(*_SUMMARY_KEY, before.alias("earned_before"), after.alias("earned_after"), change)

@@ -9,7 +9,7 @@ from bookwarden.functions.conditions import first_label
 from bookwarden.functions.dates import month_start, utc_day
 from bookwarden.functions.money import TOTAL
 from bookwarden.operators.joins import as_of_lookup, mark_known
-from bookwarden.operators.rules import evaluate
+from bookwarden.operators.rules import evaluate, stored_parents
 from bookwarden.operators.sequences import in_sequence
 from bookwarden.operators.stacking import stack
 from bookwarden.operators.survivors import latest_rows, least_rows
@@ -29,6 +29,12 @@ QUARANTINE_TABLE = "quarantine.unversioned_submissions"
 CAPTURE_ORDER = ("captured_at", "submission_id")
 
 
+def screening_tables(book: Book) -> Book:
+    """Just the ids that :func:`screen_submissions` needs of the book, stored once for a stream of many batches."""
+    policy_ids = materialise(book["policies"].select("policy_id").distinct())
+    return stored_parents([standing_rule("DQ07")], book) | {"policies": policy_ids}
+
+
 def screen_submissions(submissions: DataFrame, book: Book) -> DataFrame:
     """Add the ``reason`` why a submission can't change the book, or null if it can."""
     premium_rule, customer_rule = standing_rule("DQ03"), standing_rule("DQ07")

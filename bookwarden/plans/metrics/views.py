@@ -12,23 +12,25 @@ from pyspark.sql.types import DecimalType
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.plans.controls.validation import VALIDATED_NAMESPACE, store_validated_book
 from bookwarden.plans.metrics.definitions import VIEWS
-from bookwarden.sources.book import read_book, table_path
+from bookwarden.sources.book import read_checked, table_path
 from bookwarden.sources.dictionary import SCHEMAS
 from bookwarden.sources.warehouse import Warehouse
 
+RAW_NAMESPACE = "raw"
 FIGURE = DecimalType(30, 6)
 
 _GROUPS = ("group_1", "group_2")
+FIGURE_KEY = ("view_name", *_GROUPS, "measure")
 
 
-def publish_views(warehouse: Warehouse, namespace: str = "dw") -> dict[str, DataFrame]:
-    """Create or replace the views over a namespace's book tables, and read each back by its name.
+def publish_views(warehouse: Warehouse, namespace: str = "dw", over: str | None = None) -> dict[str, DataFrame]:
+    """Create or replace a namespace's views over its book tables, or those of ``over``, and read each back by name.
 
     The views store no figures. They name the tables, so they show whatever those hold when they are read.
     """
     catalog, published = warehouse.catalog, {}
     for view, metric in VIEWS.items():
-        tables = {table: catalog.qualified(f"{namespace}.{table}") for table in metric.tables}
+        tables = {table: catalog.qualified(f"{over or namespace}.{table}") for table in metric.tables}
         catalog.define_view(f"{namespace}.{view}", metric.query.format(**tables))
         published[view] = warehouse.spark.table(catalog.qualified(f"{namespace}.{view}"))
     return published
@@ -46,22 +48,32 @@ def figures(views: Mapping[str, DataFrame], into: str = "measure_value") -> Data
 
 
 def metric_views_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the six metrics as ``dw.vw_*`` over the book where it lies, without a copy, and list their figures."""
-    warehouse = Warehouse(spark, target)
-    for table in sorted({table for metric in VIEWS.values() for table in metric.tables}):
-        warehouse.catalog.point_table(f"dw.{table}", SCHEMAS[table], table_path(spark, source, table))
-    return figures(publish_views(warehouse))
+    """Publish the six metrics as ``dw.vw_*`` over the book where it lies, without a copy, and list their figures.
+
+    If the source is the target warehouse, the views follow its ``dw`` tables. Any other source gets names of its own,
+    ``raw.<table>``, whose files are listed anew by every query, and the ``dw`` tables are left alone.
+    """
+    warehouse, tables = Warehouse(spark, target), sorted({table for view in VIEWS.values() for table in view.tables})
+    paths = {table: table_path(spark, source, table) for table in tables}
+    if all([path] == warehouse.folders(f"dw.{table}") for table, path in paths.items()):
+        for table in tables:
+            warehouse.register(f"dw.{table}")
+        return figures(publish_views(warehouse))
+    for table, path in paths.items():
+        query = f"SELECT {', '.join(SCHEMAS[table].names)} FROM parquet.`{path.replace('`', '``')}`"
+        warehouse.catalog.define_view(f"{RAW_NAMESPACE}.{table}", query)
+    return figures(publish_views(warehouse, over=RAW_NAMESPACE))
 
 
 def validated_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the metrics over validated records only, and show beside the raw figures what the defects distort."""
-    book, warehouse = read_book(spark, source), Warehouse(spark, target)
+    book, warehouse = read_checked(spark, source), Warehouse(spark, target)
     store_validated_book(book, warehouse)
     raw = figures({view: metric.on(book) for view, metric in VIEWS.items()}, "raw_value")
     validated = figures(publish_views(warehouse, VALIDATED_NAMESPACE), "validated_value")
     return (
         stack([raw, validated])
-        .groupBy("view_name", *_GROUPS, "measure")
+        .groupBy(*FIGURE_KEY)
         .agg(F.max("raw_value").alias("raw_value"), F.max("validated_value").alias("validated_value"))
         .withColumn("value_change", (F.col("validated_value") - F.col("raw_value")).cast(FIGURE))
     )

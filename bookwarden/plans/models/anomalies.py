@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.functions.conditions import any_of
 from bookwarden.functions.dates import month_number
 from bookwarden.operators.sequences import in_sequence
 from bookwarden.plans.controls.capture import gate_policies
 from bookwarden.plans.terms import has_mismatch, paid_extremes
 from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import PRODUCTS, VALUATION_DATE
+from bookwarden.sources.dictionary import PRODUCTS
 from bookwarden.sources.scratch import materialise
 
 # In a normal distribution, the 5th and 95th percentiles lie this many standard deviations from the median.
@@ -105,6 +106,6 @@ def rank_anomalies(activity: DataFrame) -> DataFrame:
     return ranked.select(F.col("position").alias("anomaly_rank"), *scored.columns)
 
 
-def policy_anomaly_scores(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def policy_anomaly_scores(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Rank the policies that pass all ten rules by how unusual they are, each with the measure that stands out most."""
-    return rank_anomalies(sound_policy_activity(read_book(spark, source), as_of))
+    return rank_anomalies(sound_policy_activity(read_book(spark, source), as_of or clock.today()))

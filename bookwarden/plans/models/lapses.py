@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.operators.linear_models import fit_logistic, indicator, scale
 from bookwarden.plans.models.rating_factors import business_terms, life_terms, rated_policies, years_in_force
 from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import VALUATION_DATE
 from bookwarden.sources.scratch import materialise
 
 
@@ -34,7 +34,7 @@ def score_lapses(book: Book, as_of: date, held_out_from: date) -> DataFrame:
 
 
 def lapse_model(
-    spark: SparkSession, source: str, as_of: date = VALUATION_DATE, held_out_from: date = date(2024, 1, 1)
+    spark: SparkSession, source: str, as_of: date | None = None, held_out_from: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Learn from policy and customer attributes which policies lapse, and score the book."""
-    return score_lapses(read_book(spark, source, "customers", "policies"), as_of, held_out_from)
+    return score_lapses(read_book(spark, source, "customers", "policies"), as_of or clock.today(), held_out_from)

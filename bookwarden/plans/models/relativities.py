@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.plans.terms import approved, insurable_age, insured_policies
 from bookwarden.sources.book import Book, read_book, small_table
-from bookwarden.sources.dictionary import GENDERS, PRODUCTS, SMOKER_STATUSES, VALUATION_DATE
+from bookwarden.sources.dictionary import GENDERS, PRODUCTS, SMOKER_STATUSES
 
 AGE_BANDS = (18, 35, 50, 65)
 FACTORS = {"product": PRODUCTS, "smoker_status": SMOKER_STATUSES, "gender": GENDERS, "age_band": AGE_BANDS}
@@ -73,6 +74,7 @@ def fit_relativities(cells: DataFrame) -> DataFrame:
     return small_table(cells.sparkSession, results, schema)
 
 
-def rating_relativities(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def rating_relativities(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Fit claim frequency as a product of factors for product, smoking, gender and age."""
-    return fit_relativities(rating_cells(read_book(spark, source, "customers", "policies", "claims"), as_of))
+    book = read_book(spark, source, "customers", "policies", "claims")
+    return fit_relativities(rating_cells(book, as_of or clock.today()))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from bookwarden import clock
 from bookwarden.functions.money import MONEY, RATIO, percent, quotient
 from bookwarden.operators.joins import join_groups, lookup
 from bookwarden.operators.quantiles import exact_quantiles
 from bookwarden.operators.survivors import least_rows, top_rows
 from bookwarden.plans.terms import approved, insurable_age, insured_policies
 from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import VALUATION_DATE
 from bookwarden.sources.scratch import materialise
 
 _SEGMENT = ["product", "smoker_status", "age_band"]
@@ -61,9 +61,9 @@ def largest_exposures(book: Book, per_province: int) -> DataFrame:
     return join_groups(largest, provinces, ["province"]).select("province", "exposure_rank", *exposures.columns, share)
 
 
-def claims_frequency_severity(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def claims_frequency_severity(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Claim frequency and severity by product, smoker status and ten-year age band."""
-    return frequency_and_severity(read_book(spark, source, "customers", "policies", "claims"), as_of)
+    return frequency_and_severity(read_book(spark, source, "customers", "policies", "claims"), as_of or clock.today())
 
 
 def top_exposure_customers(spark: SparkSession, source: str, per_province: int = 10) -> DataFrame:

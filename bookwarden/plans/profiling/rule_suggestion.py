@@ -51,6 +51,15 @@ def as_custom_rules(candidates: DataFrame, severity: str = "Medium") -> DataFram
     return runnable.withColumns(definition).select(CUSTOM_RULES.names)
 
 
-def rule_suggestion(spark: SparkSession, source: str, least_conforming: float = 0.95) -> DataFrame:
+def rule_suggestion(
+    spark: SparkSession,
+    source: str,
+    least_conforming: float = Evidence.least_conforming,
+    least_value_share: float = Evidence.least_value_share,
+    most_listed_values: int = Evidence.most_listed_values,
+    range_tail: float = Evidence.range_tail,
+    least_rows: int = Evidence.least_rows,
+) -> DataFrame:
     """Learn value lists, ranges, formats, keys, links and dependencies that nearly all of the book obeys."""
-    return candidate_rules(read_book(spark, source), Evidence(least_conforming))
+    evidence = Evidence(least_conforming, least_value_share, most_listed_values, range_tail, least_rows)
+    return candidate_rules(read_book(spark, source), evidence)

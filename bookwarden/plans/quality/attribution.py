@@ -14,8 +14,7 @@ from bookwarden.operators.stacking import stack
 from bookwarden.plans.quality.catalogue import standing_rules
 from bookwarden.plans.quality.row_flags import failing_rows
 from bookwarden.plans.quality.scorecard import COUNTS
-from bookwarden.sources.book import Book, read_book, small_table
-from bookwarden.sources.dictionary import VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked, small_table
 from bookwarden.sources.scratch import materialise
 
 _AXES = ("control_point", "dimension", "severity")
@@ -68,11 +67,11 @@ def failures_by_channel(book: Book, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def dq_by_control_point(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def dq_by_control_point(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Attribute failures to the process step that lets them in, by dimension and severity, with all subtotals."""
-    return failures_by_control_point(read_book(spark, source), standing_rules(as_of))
+    return failures_by_control_point(read_checked(spark, source), standing_rules(as_of))
 
 
-def dq_failure_origins(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def dq_failure_origins(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Show which sales channels each rule's failures come from. Premiums and claims take their policy's channel."""
-    return failures_by_channel(read_book(spark, source), standing_rules(as_of))
+    return failures_by_channel(read_checked(spark, source), standing_rules(as_of))

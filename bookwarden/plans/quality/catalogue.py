@@ -13,10 +13,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.operators import checks
 from bookwarden.operators.rules import Rule
 from bookwarden.plans.terms import is_mismatch
-from bookwarden.sources.dictionary import OLDEST_AGE, PROVINCES, VALUATION_DATE, YOUNGEST_AGE
+from bookwarden.sources.dictionary import OLDEST_AGE, PROVINCES, YOUNGEST_AGE
 
 SEVERITIES = ("Critical", "High", "Medium")
 
@@ -26,8 +27,9 @@ _ASSESSMENT = {"control_point": "assessment"}
 _RECONCILIATION = {"control_point": "reconciliation"}
 
 
-def standing_rules(today: date | Column = VALUATION_DATE, spelled: Callable[[str], str] = str) -> list[Rule]:
+def standing_rules(today: date | Column | None = None, spelled: Callable[[str], str] = str) -> list[Rule]:
     """The rules as they apply on ``today``. ``spelled`` adapts their text values to a book in another spelling."""
+    today = clock.today() if today is None else today
 
     def exceeds_cover(policy: Column) -> Column:
         return F.col("claim_amount") > policy["sum_assured"]
@@ -114,7 +116,7 @@ def standing_rules(today: date | Column = VALUATION_DATE, spelled: Callable[[str
             dimension="Accuracy",
             severity="Critical",
             table="claims",
-            check=checks.ParentCheck("policies", "policy_id", ("sum_assured",), exceeds_cover),
+            check=checks.ParentCheck("policies", "policy_id", ("sum_assured",), exceeds_cover, reads=("claim_amount",)),
             tags=_ASSESSMENT,
         ),
         Rule(
@@ -123,13 +125,15 @@ def standing_rules(today: date | Column = VALUATION_DATE, spelled: Callable[[str
             dimension="Accuracy",
             severity="Medium",
             table="premiums",
-            check=checks.ParentCheck("policies", "policy_id", ("monthly_premium",), paid_another_amount),
+            check=checks.ParentCheck(
+                "policies", "policy_id", ("monthly_premium",), paid_another_amount, reads=("amount", "status")
+            ),
             tags=_RECONCILIATION,
         ),
     ]
 
 
-def standing_rule(rule_id: str, today: date | Column = VALUATION_DATE) -> Rule:
+def standing_rule(rule_id: str, today: date | Column | None = None) -> Rule:
     return {rule.rule_id: rule for rule in standing_rules(today)}[rule_id]
 
 
@@ -137,7 +141,7 @@ def with_severity(rules: Iterable[Rule], *severities: str) -> list[Rule]:
     return [rule for rule in rules if rule.severity in severities]
 
 
-def capture_rules(today: date | Column = VALUATION_DATE) -> list[Rule]:
+def capture_rules(today: date | Column | None = None) -> list[Rule]:
     """The rules for a policy record at capture. Those about customers apply to the record's customer."""
     return [
         replace(rule, table="policies", check=checks.on_parent(rule.check, "customers", "customer_id"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from bookwarden.functions.text import ascii_lower
 from bookwarden.operators.rules import count_failures
 from bookwarden.plans.quality.catalogue import standing_rules
-from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked
 
 
 def folded(rows: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def folded(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: ascii_lower(F.rtrim(name)) for name, kind in rows.dtypes if kind == "string"})
 
 
-def compare_collations(book: Book, as_of: date) -> DataFrame:
+def compare_collations(book: Book, as_of: date | None) -> DataFrame:
     """Each standing rule's failures under exact comparison and on the folded book."""
     folded_book = {table: folded(rows) for table, rows in book.items()}
     exact = count_failures(book, standing_rules(as_of))
@@ -31,6 +30,6 @@ def compare_collations(book: Book, as_of: date) -> DataFrame:
     )
 
 
-def collation_impact(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def collation_impact(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Show how the rule counts change when text ignores case and trailing spaces, as it does in many databases."""
-    return compare_collations(read_book(spark, source), as_of)
+    return compare_collations(read_checked(spark, source), as_of)

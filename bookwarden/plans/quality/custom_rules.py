@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,13 +12,13 @@ from bookwarden.operators import checks
 from bookwarden.operators.rules import Rule, count_failures
 from bookwarden.operators.stacking import stack
 from bookwarden.plans.quality.scorecard import COUNTS, pass_or_fail
-from bookwarden.sources.book import Book, read_book, read_table, small_table
+from bookwarden.sources.book import Book, read_checked, read_table, small_table
+from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 
 CUSTOM_RESULTS_TABLE = "dq.custom_results"
 
-# Rules become expressions of a query plan. A longer list is taken for a mistake, such as the wrong table.
-MOST_RULES = 10_000
+# Rules become expressions of a query plan, which this keeps to a workable size.
 _RULES_PER_PASS = 200
 _RESULT_SCHEMA = "rule_id string, severity string, records_checked long, records_failed long, result string"
 
@@ -43,21 +44,24 @@ def _described_check(row: Row, book: Book) -> checks.Check | None:
 
 def run_custom_rules(book: Book, definitions: DataFrame) -> DataFrame:
     """One result per defined rule. A rule that can't be run reads INVALID and doesn't stop the others."""
-    described = definitions.head(MOST_RULES + 1)
-    if len(described) > MOST_RULES:
-        raise ValueError(f"The table of custom rules has more than {MOST_RULES} rows.")
+    spark = definitions.sparkSession
+    passes = batched(definitions.orderBy("table_name").toLocalIterator(), _RULES_PER_PASS)
+    results = [materialise(_run_pass(spark, book, described)) for described in passes]
+    return stack([small_table(spark, [], _RESULT_SCHEMA), *results])
+
+
+def _run_pass(spark: SparkSession, book: Book, described: Sequence[Row]) -> DataFrame:
     rules, invalid = [], []
     for row in described:
         if check := _described_check(row, book):
             rules.append(Rule(row.rule_id, row.rule_name, row.dimension, row.severity, row.table_name, check))
         else:
             invalid.append((row.rule_id, row.severity, None, None, "INVALID"))
-    passes = batched(sorted(rules, key=lambda rule: rule.table), _RULES_PER_PASS)
-    results = [count_failures(book, some).select("rule_id", "severity", *COUNTS, pass_or_fail()) for some in passes]
-    return stack([small_table(definitions.sparkSession, invalid, _RESULT_SCHEMA), *results])
+    counted = [count_failures(book, rules).select("rule_id", "severity", *COUNTS, pass_or_fail())] if rules else []
+    return stack([small_table(spark, invalid, _RESULT_SCHEMA), *counted])
 
 
 def dq_custom_rules(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run the rules in the table ``custom_rules`` over the book and store their results."""
-    results = run_custom_rules(read_book(spark, source), read_table(spark, source, "custom_rules"))
+    results = run_custom_rules(read_checked(spark, source), read_table(spark, source, "custom_rules"))
     return Warehouse(spark, target).replace(CUSTOM_RESULTS_TABLE, results)

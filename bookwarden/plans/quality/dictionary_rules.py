@@ -8,7 +8,7 @@ from bookwarden.operators import checks
 from bookwarden.operators.rules import Rule, count_failures
 from bookwarden.plans.quality.scorecard import COUNTS, pass_or_fail
 from bookwarden.sources import dictionary
-from bookwarden.sources.book import read_book
+from bookwarden.sources.book import read_checked
 
 _VALUE_LISTS = {
     ("customers", "gender"): dictionary.GENDERS,
@@ -41,5 +41,5 @@ def dictionary_rules() -> list[Rule]:
 
 def dq_dictionary_rules(spark: SparkSession, source: str) -> DataFrame:
     """Check the keys, links and value lists of the data dictionary that the ten rules don't cover."""
-    counts = count_failures(read_book(spark, source), dictionary_rules())
+    counts = count_failures(read_checked(spark, source), dictionary_rules())
     return counts.select("table_name", "column_name", "check_kind", *COUNTS, pass_or_fail())

@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.functions.money import RATE
 from bookwarden.operators.rules import Rule, count_failures
 from bookwarden.plans.quality.catalogue import standing_rules
 from bookwarden.plans.quality.scorecard import COUNTS, RESULTS_TABLE, latest_run, pass_rate, stamped
-from bookwarden.sources.book import Book, read_book
+from bookwarden.sources.book import Book, read_checked
 from bookwarden.sources.dictionary import RULE_RESULTS
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
@@ -65,13 +66,19 @@ def dq_history(
 ) -> DataFrame:
     """Record a run of the rules for each date, and track the pass rates over all runs in the history."""
     runs = dict(enumerate(run_dates, first_run_id))
-    return pass_rate_trend(record_runs(read_book(spark, source), Warehouse(spark, target), runs))
+    return pass_rate_trend(record_runs(read_checked(spark, source), Warehouse(spark, target), runs))
 
 
 def dq_latest_run(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = QUARTERLY_RUNS[-1]
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Add one run to the history under the next free id, as a scheduler would, and return the latest stored run."""
-    warehouse = Warehouse(spark, target)
-    history = record_runs(read_book(spark, source), warehouse, {warehouse.next_number(HISTORY_TABLE): as_of})
+    """Add one run to the history under the next free id, as a scheduler would, and return the latest stored run.
+
+    A retry for the date of the latest run replaces that run.
+    """
+    warehouse, as_of = Warehouse(spark, target), as_of or clock.today()
+    last = max(warehouse.numbers(HISTORY_TABLE), default=None)
+    is_retry = last is not None and warehouse.read(HISTORY_TABLE, first=last).first().run_date == as_of
+    run_id = last if is_retry else warehouse.next_number(HISTORY_TABLE)
+    history = record_runs(read_checked(spark, source), warehouse, {run_id: as_of})
     return latest_run(history).select("run_id", "run_date", "rule_id", *COUNTS, pass_rate())

@@ -15,13 +15,16 @@ from bookwarden.plans.audit.repairs import suggest_provinces
 from bookwarden.plans.loading.customer_corrections import apply_corrections, screen_corrections
 from bookwarden.plans.loading.deduplication import survivors
 from bookwarden.plans.quality.catalogue import capture_rules, standing_rules
-from bookwarden.sources.book import Book, read_book, read_table
-from bookwarden.sources.dictionary import AMOUNTS, CUSTOMERS, POLICIES, VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked, read_table
+from bookwarden.sources.dictionary import AMOUNTS, CUSTOMERS, POLICIES
 from bookwarden.sources.scratch import materialise
 
+# A rule that fails a row for lacking its table's amount is weighed by another one.
+_OTHER_MEASURES = {"DQ01": "monthly_premium"}
+
 
 def _money_behind(rule: Rule) -> Column:
-    measure = AMOUNTS[rule.table]
+    measure = _OTHER_MEASURES.get(rule.rule_id, AMOUNTS[rule.table])
     return F.struct(
         F.lit(rule.rule_id).alias("rule_id"),
         F.lit(rule.severity).alias("severity"),
@@ -32,7 +35,7 @@ def _money_behind(rule: Rule) -> Column:
     )
 
 
-def value_at_fault(book: Book, as_of: date) -> DataFrame:
+def value_at_fault(book: Book, as_of: date | None) -> DataFrame:
     """Per rule, the money on the rows that it fails, whatever its sign. A customer's fault touches their policies."""
     rules = {table: rules_on(table, standing_rules(as_of)) for table in AMOUNTS} | {"policies": capture_rules(as_of)}
     per_table = (
@@ -53,7 +56,7 @@ def remediated(book: Book, corrections: DataFrame) -> Book:
     return {"customers": customers.select(CUSTOMERS.names), "policies": materialise(policies.select(POLICIES.names))}
 
 
-def remediation_effect(book: Book, corrections: DataFrame, as_of: date) -> DataFrame:
+def remediation_effect(book: Book, corrections: DataFrame, as_of: date | None) -> DataFrame:
     """The failures of the rules on customers and policies before and after :func:`remediated`."""
     mended = remediated(book, corrections)
     rules = [rule for rule in standing_rules(as_of) if rule.table in mended]
@@ -62,11 +65,11 @@ def remediation_effect(book: Book, corrections: DataFrame, as_of: date) -> DataF
     return before.join(after, "rule_id").withColumn("failed_change", F.col("failed_after") - F.col("failed_before"))
 
 
-def dq_value_at_fault(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def dq_value_at_fault(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Weigh each rule's failures by the cover, premium or claim amount involved instead of counting them."""
-    return value_at_fault(read_book(spark, source), as_of)
+    return value_at_fault(read_checked(spark, source), as_of)
 
 
-def remediation_impact(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def remediation_impact(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Show, without changing the book, which failures the bulk repairs would remove and which need a person."""
-    return remediation_effect(read_book(spark, source), read_table(spark, source, "customer_corrections"), as_of)
+    return remediation_effect(read_checked(spark, source), read_table(spark, source, "customer_corrections"), as_of)

@@ -7,11 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.functions.conditions import first_label
 from bookwarden.operators.rules import count_failures
+from bookwarden.operators.stacking import beside, row_counts
+from bookwarden.plans.controls.validation import store_validated_book
+from bookwarden.plans.loading.book_tables import load_book, loaded_book
+from bookwarden.plans.metrics.views import publish_views
 from bookwarden.plans.quality.catalogue import SEVERITIES, standing_rules
-from bookwarden.sources.book import Book, read_book, store_book
-from bookwarden.sources.dictionary import BOOK_SCHEMAS, VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked
+from bookwarden.sources.dictionary import BOOK_SCHEMAS
 from bookwarden.sources.warehouse import Warehouse
 
 DECISIONS_TABLE = "dq.release_decisions"
@@ -39,18 +44,24 @@ def release_decision(counts: DataFrame) -> DataFrame:
     )
 
 
-def release_book(book: Book, warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Record the decision on the book, publish the book if it allows that, and return it.
+def book_verdict(decision: DataFrame) -> DataFrame:
+    """The one row of a decision that is about the whole book: its failures by severity and its verdict."""
+    return decision.where(F.col("scope") == _WHOLE_BOOK).drop("scope", "releasable")
 
-    The release note is written last, so a release that is stopped half-way never becomes the current one.
+
+def release_book(book: Book, warehouse: Warehouse, as_of: date | None) -> DataFrame:
+    """Record and return the decision on the book, and if it allows that, publish the book with its metric views.
+
+    All tables are written before any name moves, so a release that is stopped half-way leaves the earlier one whole.
     """
-    number = warehouse.next_number(DECISIONS_TABLE)
+    number, as_of = warehouse.next_number(DECISIONS_TABLE), as_of or clock.today()
     decision = release_decision(count_failures(book, standing_rules(as_of)))
     audit = {"release_no": F.lit(number), "as_of": F.lit(as_of), "decided_at": F.current_timestamp()}
     recorded = warehouse.append(DECISIONS_TABLE, decision.withColumns(audit), number)
     if recorded.where(~F.col("releasable")).isEmpty():
-        store_book(warehouse, book, RELEASE_NAMESPACE, number)
-        warehouse.replace(RELEASE_NOTE_TABLE, recorded, number)
+        tables = {f"{RELEASE_NAMESPACE}.{table}": rows for table, rows in book.items()}
+        warehouse.replace_all(tables | {RELEASE_NOTE_TABLE: recorded}, number)
+        publish_views(warehouse, RELEASE_NAMESPACE)
     return recorded.drop(*audit)
 
 
@@ -63,7 +74,28 @@ def current_release(warehouse: Warehouse) -> Book | None:
 
 
 def release_gate(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = VALUATION_DATE
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Decide from the severities of failed rules whether the book may be released, and release it if so."""
-    return release_book(read_book(spark, source), Warehouse(spark, target), as_of)
+    return release_book(read_checked(spark, source), Warehouse(spark, target), as_of)
+
+
+def validated_release_run(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Load and validate the raw book and release what is left, so that management sees validated records only.
+
+    Every row that is left out lies in a quarantine with its reason. The release has the six metric views of its own,
+    ``released.vw_*``, and ``<target>/released`` is a source for any other report.
+    """
+    warehouse, as_of = Warehouse(spark, target), as_of or clock.today()
+    load_counts = load_book(read_checked(spark, source), warehouse)
+    validated, withheld = store_validated_book(loaded_book(warehouse), warehouse, as_of)
+    decision = release_book(validated, warehouse, as_of)
+    return beside(
+        load_counts.agg(F.sum("rows_quarantined").alias("rows_quarantined")),
+        row_counts(withheld).agg(F.sum("row_count").alias("rows_withheld")),
+        row_counts(current_release(warehouse)).agg(F.sum("row_count").alias("rows_released")),
+        book_verdict(decision),
+        spark.table(warehouse.catalog.qualified(f"{RELEASE_NAMESPACE}.vw_exec_summary")),
+    )

@@ -1,15 +1,15 @@
--- Every row of the book with the list of standing rules that it fails on 2026-07-01.
+-- Every row of the book with the list of standing rules that it fails on $today.
 WITH policy AS ({{plans/policy_least_rows}}), verdicts AS (
     SELECT 'customers' AS table_name, customer_id AS record_id, NULL AS channel, date_of_birth AS dated,
            [if(gender IS NULL, 'DQ02', NULL),
-            if(2026 - year(date_of_birth) BETWEEN 18 AND 90, NULL, 'DQ05'),
+            if(year(DATE '$today') - year(date_of_birth) BETWEEN 18 AND 90, NULL, 'DQ05'),
             if(province NOT IN ({{plans/valid_provinces}}), 'DQ08', NULL)] AS failed
     FROM customers
     UNION ALL
     SELECT 'policies', policy_id, channel, start_date,
            [if(sum_assured IS NULL, 'DQ01', NULL),
             if(monthly_premium > 0, NULL, 'DQ03'),
-            if(start_date > DATE '2026-07-01', 'DQ04', NULL),
+            if(start_date > DATE '$today', 'DQ04', NULL),
             if(row_number() OVER (PARTITION BY policy_id ORDER BY whole_row) > 1, 'DQ06', NULL),
             if(customer_id IN (SELECT customer_id FROM customers), NULL, 'DQ07')]
     FROM policies AS whole_row

@@ -12,8 +12,8 @@ from bookwarden.functions.conditions import first_label
 from bookwarden.operators.rules import Rule, evaluate, failed_any, failed_rule_ids, rules_on
 from bookwarden.operators.stacking import stack_named
 from bookwarden.plans.quality.catalogue import SEVERITIES, standing_rules, with_severity
-from bookwarden.sources.book import Book, read_book, store_book
-from bookwarden.sources.dictionary import KEYS, VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked, store_book
+from bookwarden.sources.dictionary import KEYS
 from bookwarden.sources.warehouse import Warehouse
 
 CORRECTION_NAMESPACE = "correction"
@@ -34,10 +34,10 @@ def failing_rows(book: Book, rules: Sequence[Rule]) -> dict[str, DataFrame]:
 
 
 def dq_row_flags(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = VALUATION_DATE
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Write every failing record to ``correction.<table>`` with the rules it fails, and list those records."""
-    failing = failing_rows(read_book(spark, source), standing_rules(as_of))
+    failing = failing_rows(read_checked(spark, source), standing_rules(as_of))
     stored = store_book(Warehouse(spark, target), failing, CORRECTION_NAMESPACE)
     return stack_named(
         {

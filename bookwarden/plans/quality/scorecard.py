@@ -2,42 +2,59 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwarden.functions.dates import start_of_day
-from bookwarden.functions.money import percent
+from bookwarden import clock
+from bookwarden.functions.dates import months_after, start_of_day
+from bookwarden.functions.money import percent_sql
 from bookwarden.operators.rules import count_failures
 from bookwarden.plans.quality.catalogue import standing_rules
-from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import RULE_RESULTS, VALUATION_DATE
+from bookwarden.sources.book import Book, read_checked, read_prior
+from bookwarden.sources.dictionary import CYCLE_MONTHS, RULE_RESULTS
+from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 
 RESULTS_TABLE = "dq.results"
+SCORECARD_VIEW = "dq.vw_scorecard"
 COUNTS = ("records_checked", "records_failed")
 
+_PASS_RATE = percent_sql("records_checked - records_failed", "records_checked")
+_RESULT = "IF(records_failed = 0, 'PASS', 'FAIL')"
+_SCORECARD = f"""
+    SELECT run_id, checked_at,
+           ROW_NUMBER() OVER (
+               PARTITION BY run_id
+               ORDER BY severity = 'Critical' DESC, severity = 'High' DESC, records_failed DESC, rule_id
+           ) AS list_position,
+           rule_id, rule_name, dimension, severity, records_checked, records_failed,
+           {_PASS_RATE} AS pass_rate_pct, {_RESULT} AS result
+    FROM {{results}}
+    WHERE run_id = (SELECT MAX(run_id) FROM {{results}})
+"""
+
 
 def pass_rate() -> Column:
     """The share of checked records that passed; null if none was checked."""
-    return percent("records_checked - records_failed", "records_checked").alias("pass_rate_pct")
+    return F.expr(_PASS_RATE).alias("pass_rate_pct")
 
 
 def pass_or_fail() -> Column:
     """One failing record fails a rule, even where the pass rate shows as 100.00."""
-    return F.when(F.col("records_failed") == 0, "PASS").otherwise("FAIL").alias("result")
+    return F.expr(_RESULT).alias("result")
 
 
 def stamped(counts: DataFrame, checked_at: datetime | None = None) -> DataFrame:
     """Counts as they are stored: with the warehouse's name for the table and the time of the check, now by default."""
     return counts.withColumns(
-        {"table_name": F.concat(F.lit("dw."), "table_name"), "checked_at": F.lit(checked_at or datetime.now(UTC))}
+        {"table_name": F.concat(F.lit("dw."), "table_name"), "checked_at": F.lit(checked_at or clock.now())}
     )
 
 
 def check_book(
-    book: Book, warehouse: Warehouse, as_of: date, run_id: int = 1, checked_at: datetime | None = None
+    book: Book, warehouse: Warehouse, as_of: date | None, run_id: int = 1, checked_at: datetime | None = None
 ) -> DataFrame:
     """Run the standing rules and make their counts the whole content of ``dq.results``, which is returned."""
     counts = count_failures(book, standing_rules(as_of)).withColumn("run_id", F.lit(run_id).cast("int"))
@@ -51,30 +68,52 @@ def latest_run(results: DataFrame) -> DataFrame:
 
 def scorecard(results: DataFrame) -> DataFrame:
     """The latest run, worst first: Critical rules, then High ones, then the rest, each by their failures."""
-    graver_first = [(F.col("severity") == severity).desc() for severity in ("Critical", "High")]
-    worst_first = Window.partitionBy("run_id").orderBy(*graver_first, F.desc("records_failed"), "rule_id")
-    position = F.row_number().over(worst_first).alias("list_position")
-    return (
-        latest_run(results)
-        .select(position, "rule_id", "rule_name", "dimension", "severity", *COUNTS, pass_rate(), pass_or_fail())
-        .orderBy("list_position")
-    )
+    card = results.sparkSession.sql(_SCORECARD, results=results)
+    return card.drop("run_id", "checked_at").orderBy("list_position")
+
+
+def publish_scorecard(warehouse: Warehouse) -> str:
+    """Create or replace the view of the stored results as a scorecard, and return its name in the catalog."""
+    warehouse.catalog.define_view(SCORECARD_VIEW, _SCORECARD.format(results=warehouse.register(RESULTS_TABLE)))
+    return warehouse.catalog.qualified(SCORECARD_VIEW)
 
 
 def dq_results(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: date = VALUATION_DATE,
+    as_of: date | None = None,
     run_id: int = 1,
-    checked_at: datetime | None = start_of_day(VALUATION_DATE),
+    checked_at: datetime | None = None,
 ) -> DataFrame:
-    """Run the ten rules over the book and rebuild ``dq.results``. ``checked_at=None`` stamps it with the time now."""
-    return check_book(read_book(spark, source), Warehouse(spark, target), as_of, run_id, checked_at)
+    """Run the ten rules over the book and rebuild ``dq.results``."""
+    return check_book(read_checked(spark, source), Warehouse(spark, target), as_of, run_id, checked_at)
 
 
 def dq_scorecard(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = VALUATION_DATE
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Check the book, store the results and show them as a scorecard, worst first."""
-    return scorecard(check_book(read_book(spark, source), Warehouse(spark, target), as_of))
+    return scorecard(check_book(read_checked(spark, source), Warehouse(spark, target), as_of))
+
+
+def scorecard_view_publish(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    prior: str | None = None,
+    prior_as_of: date | None = None,
+) -> DataFrame:
+    """Publish ``dq.vw_scorecard`` for dashboards, and list what it shows for the earlier load and then for this one.
+
+    The view is published once, after the first run. It follows the second, as it does every later ``dq_results``.
+    """
+    warehouse, as_of = Warehouse(spark, target), as_of or clock.today()
+    prior_as_of = prior_as_of or months_after(as_of, -CYCLE_MONTHS)
+    earlier, current = read_prior(spark, source, prior), read_checked(spark, source)
+    check_book(earlier, warehouse, prior_as_of, 1, start_of_day(prior_as_of))
+    view = publish_scorecard(warehouse)
+    first_reading = materialise(spark.table(view))
+    check_book(current, warehouse, as_of, 2, start_of_day(as_of))
+    return first_reading.unionByName(spark.table(view))

@@ -10,15 +10,14 @@ from bookwarden.operators.checks import ParentCheck
 from bookwarden.operators.rules import count_failures
 from bookwarden.plans.quality.catalogue import standing_rule
 from bookwarden.plans.quality.scorecard import COUNTS, pass_or_fail, pass_rate
-from bookwarden.sources.book import read_book
-from bookwarden.sources.dictionary import VALUATION_DATE
+from bookwarden.sources.book import read_checked
 
 
-def check_rule(spark: SparkSession, source: str, rule_id: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def check_rule(spark: SparkSession, source: str, rule_id: str, as_of: date | None = None) -> DataFrame:
     """One rule's line of the scorecard, from just the tables and columns that the rule needs."""
     rule = standing_rule(rule_id, as_of)
     parents = [rule.check.parent] if isinstance(rule.check, ParentCheck) else []
-    counts = count_failures(read_book(spark, source, rule.table, *parents), [rule])
+    counts = count_failures(read_checked(spark, source, rule.table, *parents), [rule])
     return counts.select("rule_id", "rule_name", "dimension", "severity", *COUNTS, pass_rate(), pass_or_fail())
 
 
@@ -37,12 +36,12 @@ def check_premium_positive(spark: SparkSession, source: str) -> DataFrame:
     return check_rule(spark, source, "DQ03")
 
 
-def check_start_not_future(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def check_start_not_future(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Count the policies that start after ``as_of``."""
     return check_rule(spark, source, "DQ04", as_of)
 
 
-def check_age_range(spark: SparkSession, source: str, as_of: date = VALUATION_DATE) -> DataFrame:
+def check_age_range(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Count the customers whose age is unknown or not insurable."""
     return check_rule(spark, source, "DQ05", as_of)
 

@@ -3,22 +3,28 @@ WITH records AS (
     SELECT *, DATE '2026-07-01' AS today,
            row_number() OVER (PARTITION BY policy_id ORDER BY whole_row) > 1 AS id_is_taken
     FROM policies AS whole_row
-), amounts(control_point, amount, failed_rules) AS (
-    SELECT 'capture', sum_assured, failed_rules FROM ({{plans/controls/capture_verdicts}})
+), verdicts AS ({{plans/controls/capture_verdicts}}), amounts(measure, amount, failed_rules) AS (
+    SELECT 'policies.sum_assured', sum_assured, failed_rules FROM verdicts
     UNION ALL
-    SELECT 'assessment', claim_amount, if(approval_blocked, 'DQ09', '') FROM ({{plans/controls/claim_approval_control}})
+    SELECT 'policies.monthly_premium', monthly_premium, failed_rules FROM verdicts
     UNION ALL
-    SELECT 'reconciliation', amount, if(premiums.status = 'Paid' AND abs(amount - monthly_premium) > 0.01, 'DQ10', '')
+    SELECT 'claims.claim_amount', claim_amount, if(approval_blocked, 'DQ09', '')
+    FROM ({{plans/controls/claim_approval_control}})
+    UNION ALL
+    SELECT 'premiums.amount', amount, if(premiums.status = 'Paid' AND abs(amount - monthly_premium) > 0.01, 'DQ10', '')
     FROM premiums LEFT JOIN ({{plans/policy_least_rows}}) USING (policy_id)
-), fractions AS (
+), measures AS (
     SELECT rule_id, severity,
-           CASE rule_id WHEN 'DQ09' THEN 'claims.claim_amount' WHEN 'DQ10' THEN 'premiums.amount'
-                        ELSE 'policies.sum_assured' END AS measure,
+           CASE rule_id WHEN 'DQ01' THEN 'policies.monthly_premium' WHEN 'DQ09' THEN 'claims.claim_amount'
+                        WHEN 'DQ10' THEN 'premiums.amount' ELSE 'policies.sum_assured' END AS measure
+    FROM ({{plans/quality/rule_labels}})
+), fractions AS (
+    SELECT rule_id, severity, measure,
            count(*) FILTER (contains(failed_rules, rule_id)) AS rows_affected,
            coalesce(sum(abs(amount)), 0)::DECIMAL(24,2) AS amount_checked,
            coalesce(sum(abs(amount)) FILTER (contains(failed_rules, rule_id)), 0)::DECIMAL(24,2) AS amount_at_fault,
            100 * amount_at_fault AS num, amount_checked AS den
-    FROM ({{plans/quality/rule_labels}}) LEFT JOIN amounts USING (control_point)
-    GROUP BY rule_id, severity
+    FROM measures LEFT JOIN amounts USING (measure)
+    GROUP BY rule_id, severity, measure
 )
 SELECT * EXCLUDE (ratio), ratio::DECIMAL(5,2) AS at_fault_pct FROM ({{plans/exact_ratios}})

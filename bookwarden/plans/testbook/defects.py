@@ -12,6 +12,7 @@ from bookwarden.functions.money import WIDE_MONEY
 from bookwarden.operators.corruption import PLANTED, Addition, Defect, Duplication, Edit, corrupt
 from bookwarden.operators.stacking import stack_named
 from bookwarden.plans.testbook.generators import DEFAULT_SEED
+from bookwarden.session import side_by_side
 from bookwarden.sources.book import Book, read_book, store_book
 from bookwarden.sources.dictionary import AMOUNTS, KEYS
 from bookwarden.sources.warehouse import Warehouse
@@ -54,7 +55,8 @@ DEFECTS: dict[str, list[Defect]] = {
 
 def plant_defects(book: Book, seed: int = DEFAULT_SEED) -> Book:
     """The given tables with all of their defects, each row saying in ``planted`` which it got."""
-    return {table: corrupt(rows, DEFECTS[table], seed) for table, rows in book.items()}
+    spark = next(iter(book.values())).sparkSession
+    return side_by_side(spark, lambda table: corrupt(book[table], DEFECTS[table], seed), book)
 
 
 def _store_damaged(book: Book, warehouse: Warehouse, seed: int) -> Book:

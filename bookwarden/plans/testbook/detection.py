@@ -15,7 +15,7 @@ from bookwarden.plans.quality.catalogue import standing_rules
 from bookwarden.plans.testbook.defects import DEFECTS
 from bookwarden.plans.testbook.generators import DEFAULT_SEED
 from bookwarden.sources.book import Book, read_book
-from bookwarden.sources.dictionary import BOOK_SCHEMAS
+from bookwarden.sources.dictionary import BOOK_SCHEMAS, VALUATION_DATE
 from bookwarden.sources.scratch import materialise
 
 
@@ -46,5 +46,5 @@ def inject_and_detect(spark: SparkSession, source: str, seed: int = DEFAULT_SEED
 
     A tripled claim may still lie within its cover, so that rule can rightly find fewer than were planted.
     """
-    rules = standing_rules()
+    rules = standing_rules(VALUATION_DATE)
     return detection_report(cleaned(read_book(spark, source), rules), rules, seed)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -51,3 +53,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[Result](spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Do ``work`` for all names at once, so that the Spark jobs of small tables don't wait for those of large ones."""
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: job.result() for name, job in running.items()}

@@ -1,7 +1,8 @@
 """Reading the book and its feeds under their declared schemas.
 
 A *source* is a folder that holds each table as ``<table>.parquet``, a file or a folder of files. The root of a
-warehouse is a source too, and stands for the current content of its ``dw`` tables.
+warehouse is a source too, and stands for the current content of its ``dw`` tables; ``<root>/validated`` and
+``<root>/released`` stand for those of the other two books that it may hold.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bookwarden.sources.dictionary import BOOK_SCHEMAS, SCHEMAS
+from bookwarden.session import side_by_side
+from bookwarden.sources.dictionary import BOOK_SCHEMAS, PRIOR_TABLES, SCHEMAS
 from bookwarden.sources.files import Location
 from bookwarden.sources.warehouse import Warehouse
 
@@ -29,7 +32,8 @@ def table_path(spark: SparkSession, source: str, table: str) -> str:
     plain = Location(spark, f"{source}/{table}.parquet")
     if plain.exists():
         return plain.absolute()
-    stored = Warehouse(spark, source).folders(f"dw.{table}")
+    root, _, namespace = Location(spark, source).absolute().rpartition("/")
+    stored = Warehouse(spark, source).folders(f"dw.{table}") or Warehouse(spark, root).folders(f"{namespace}.{table}")
     if not stored:
         raise FileNotFoundError(f"{source} holds no table {table}")
     return stored[-1]
@@ -45,21 +49,42 @@ def read_book(spark: SparkSession, source: str, *tables: str) -> dict[str, DataF
     return {table: read_table(spark, source, table) for table in tables or BOOK_SCHEMAS}
 
 
-def verify_schemas(spark: SparkSession, source: str, *tables: str) -> None:
-    """Raise unless the stored tables have every declared column, which Spark would otherwise read as all null."""
-    faults = []
-    for table in tables or BOOK_SCHEMAS:
+def read_checked(spark: SparkSession, source: str, *tables: str) -> dict[str, DataFrame]:
+    """Like :func:`read_book`, but raise if a declared column is missing or has another type.
+
+    Spark would read a missing column as all null, and a null passes most rules. Whatever judges records reads them so.
+    """
+
+    def faults_of(table: str) -> list[str]:
         stored = dict(spark.read.option("mergeSchema", "true").parquet(table_path(spark, source, table)).dtypes)
-        for field in SCHEMAS[table]:
-            declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-            if found != declared:
-                faults.append(f"{table}.{field.name} is {found}, declared as {declared}")
-    if faults:
+        declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
+        return [
+            f"{table}.{name} is {stored.get(name, 'missing')}, declared as {kind}"
+            for name, kind in declared.items()
+            if stored.get(name) != kind
+        ]
+
+    if faults := sum(side_by_side(spark, faults_of, tables or BOOK_SCHEMAS).values(), []):
         raise SchemaMismatch("; ".join(faults))
+    return read_book(spark, source, *tables)
+
+
+def read_prior(spark: SparkSession, source: str, prior: str | None = None) -> dict[str, DataFrame]:
+    """An earlier load of the book: the source ``prior``, or else the tables ``<table>_prior`` in ``source``."""
+    if prior:
+        return read_checked(spark, prior)
+    return dict(zip(PRIOR_TABLES, read_checked(spark, source, *PRIOR_TABLES.values()).values()))
+
+
+def table_files(spark: SparkSession, source: str, *tables: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``file_modification_time`` of the tables' files. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load([table_path(spark, source, table) for table in tables or BOOK_SCHEMAS])
+    return files.select(*[F.col(f"_metadata.file_{fact}") for fact in ("path", "size", "modification_time")])
 
 
 def store_book(warehouse: Warehouse, book: Book, namespace: str = "dw", edition: int | None = None) -> Book:
-    """Replace the book's tables in one namespace and return them as stored."""
+    """Replace the book's tables in one namespace, all or none, and return them as stored."""
     stored = warehouse.replace_all({f"{namespace}.{table}": rows for table, rows in book.items()}, edition)
     return dict(zip(book, stored.values()))
 

@@ -1,45 +1,64 @@
 """Names in Spark's catalog for stored tables and for views, so that SQL and reporting tools can read them.
 
 Every table is registered as an external one, so changing or dropping a name never touches data. A table that somebody
-else has registered is never changed.
+else has registered is never changed, and a namespace belongs to the first lasting warehouse that uses it.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from bookwarden.sources.files import Location
+
 PART_COLUMN = "part_no"
+PREFIX_SETTING = "spark.bookwarden.catalogPrefix"
 
 _OWN_COMMENT = "Registered by bookwarden"
+_HOLDER_PROPERTY = "bookwarden_root"
+_TRIAL_PREFIX = "trial_"
+
+
+class NameTaken(ValueError):
+    """A catalog name belongs to somebody else or to another warehouse."""
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def release_namespace(spark: SparkSession, namespace: str) -> None:
+    """Let the next warehouse that uses a namespace take it over, as when a warehouse has moved."""
+    spark.sql(f"ALTER NAMESPACE {namespace} SET PROPERTIES ({_HOLDER_PROPERTY} = '')")
+
+
 class Catalog:
-    """Registers ``namespace.table`` names. A ``prefix`` on the namespaces lets warehouses share a metastore."""
+    """Registers ``namespace.table`` names. A ``prefix`` on the namespaces lets warehouses share a metastore.
+
+    A trial holds no namespace. On a lasting metastore, or where a warehouse holds it, it uses ``trial_<namespace>``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None, is_trial: bool = False) -> None:
         self._spark = spark
         self._root = root
-        self._prefix = prefix
+        self._prefix = spark.conf.get(PREFIX_SETTING, "") if prefix is None else prefix
+        self._is_trial = is_trial
+        self._namespaces: dict[str, str] = {}
         self._partitioned_in_full: set[str] = set()
 
     def qualified(self, name: str) -> str:
-        """The name under which SQL finds a table or view."""
-        return self._prefix + name
-
-    def ensure_namespace(self, namespace: str) -> None:
-        folder = _quoted(f"{self._root}/{namespace}")
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.qualified(namespace)} LOCATION {folder}")
+        """The name under which SQL finds a table or view. Its namespace is claimed, so this may raise NameTaken."""
+        namespace, table = name.split(".")
+        if namespace not in self._namespaces:
+            self._namespaces[namespace] = self._claim(namespace)
+        return f"{self._namespaces[namespace]}.{table}"
 
     def define_view(self, name: str, query: str) -> None:
-        self.ensure_namespace(name.split(".")[0])
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def point_table(self, name: str, schema: StructType, folder: str) -> None:
@@ -62,6 +81,29 @@ class Catalog:
             folder = _quoted(parts[changed])
             self._spark.sql(f"ALTER TABLE {table} PARTITION ({PART_COLUMN} = {changed}) SET LOCATION {folder}")
 
+    def _claim(self, namespace: str) -> str:
+        claimed = self._prefix + namespace
+        holder = self._holder(claimed)
+        if self._is_trial:
+            if holder or self._spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+                claimed = _TRIAL_PREFIX + claimed
+        elif holder not in (None, self._root):
+            raise NameTaken(f"The namespace {claimed} belongs to the warehouse {holder}; give this one a prefix.")
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {claimed} LOCATION {_quoted(f'{self._root}/{namespace}')}")
+        if not self._is_trial and holder is None:
+            Location(self._spark, f"{self._root}/_namespaces/{claimed}").touch()
+            self._spark.sql(f"ALTER NAMESPACE {claimed} SET PROPERTIES ({_HOLDER_PROPERTY} = '{quote(self._root)}')")
+        return claimed
+
+    def _holder(self, namespace: str) -> str | None:
+        """The root of the warehouse that holds a namespace, as long as that warehouse exists."""
+        if not self._spark.catalog.databaseExists(namespace):
+            return None
+        properties = dict(self._spark.sql(f"DESCRIBE NAMESPACE EXTENDED {namespace}").collect()).get("Properties")
+        held = re.search(rf"\({_HOLDER_PROPERTY},([^)]+)\)", properties or "")
+        root = held and unquote(held[1])
+        return root if root and Location(self._spark, f"{root}/_namespaces/{namespace}").exists() else None
+
     def _create(self, name: str, schema: StructType, folder: str, partitioned: bool = False) -> bool:
         """Create the table unless this warehouse has registered it with this schema; say whether it was created."""
         table, columns = self.qualified(name), schema.toNullable().toDDL()
@@ -71,9 +113,8 @@ class Catalog:
             if known.description == comment:
                 return False
             if known.tableType != "EXTERNAL" or not (known.description or "").startswith(_OWN_COMMENT):
-                raise ValueError(f"{table} exists and belongs to somebody else; rename it or use a prefix.")
+                raise NameTaken(f"{table} exists and belongs to somebody else; rename it or use a prefix.")
             self._spark.sql(f"DROP TABLE {table}")
-        self.ensure_namespace(name.split(".")[0])
         partitioning = f"PARTITIONED BY ({PART_COLUMN} BIGINT)" if partitioned else ""
         self._spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} "

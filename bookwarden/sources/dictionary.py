@@ -24,11 +24,14 @@ from bookwarden.functions.money import MONEY
 
 TEXT, DAY, INSTANT, INTEGER, LONG = StringType(), DateType(), TimestampType(), IntegerType(), LongType()
 
-# The day on which the book is checked and the period that reports cover, for jobs that are given no others.
+# The day on which generated books are valued, and the period that reports cover unless they are given another.
 VALUATION_DATE = date(2026, 7, 1)
 PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2026, 6, 30)
 
+# The months from one load of the book to the next.
+CYCLE_MONTHS = 3
+
 # The ages, in calendar years, at which a life can be insured.
 YOUNGEST_AGE, OLDEST_AGE = 18, 90
 
@@ -115,7 +118,10 @@ RULE_RESULTS = _schema(
 )
 
 BOOK_SCHEMAS = {"customers": CUSTOMERS, "policies": POLICIES, "premiums": PREMIUMS, "claims": CLAIMS}
+# The names under which a source may keep the load before its current one.
+PRIOR_TABLES = {table: f"{table}_prior" for table in BOOK_SCHEMAS}
 SCHEMAS = BOOK_SCHEMAS | {
+    **{prior: BOOK_SCHEMAS[table] for table, prior in PRIOR_TABLES.items()},
     "policy_submissions": POLICY_SUBMISSIONS,
     "payment_lines": PAYMENT_LINES,
     "claim_steps": CLAIM_STEPS,

@@ -38,12 +38,6 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
-    def modified_millis(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-
-    def set_modified_millis(self, millis: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, millis, -1)
-
     def touch(self) -> None:
         """Create an empty file here unless there is one."""
         self._file_system.createNewFile(self._hadoop_path)
@@ -61,3 +55,9 @@ class OwnFolder(Location):
         """Remove the folder now instead of when the application ends."""
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+    def hand_over(self, name: str, destination: Location) -> None:
+        """Move a subfolder of this one to a new place on the same file system, where it stays."""
+        self._file_system.mkdirs(destination._hadoop_path.getParent())
+        if destination.exists() or not self._file_system.rename((self / name)._hadoop_path, destination._hadoop_path):
+            raise OSError(f"Can't move {self.path}/{name} to {destination.path}")

@@ -5,24 +5,40 @@ therefore leaves each table as it was, a table can be rebuilt from itself, and n
 
     <root>/dw/policies/edition-000002-1/   a table that is replaced whole: the highest edition is current
     <root>/dq/history/part-000005-2/       a table that grows: all parts count, each by its last attempt
+
+The folders of tables that are written together end in a shared token, and count only once ``<root>/_commits/<token>``
+exists. Their catalog names move after that.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bookwarden.session import side_by_side
 from bookwarden.sources.catalog import Catalog
-from bookwarden.sources.files import Location
+from bookwarden.sources.files import SUCCESS_MARKER, Location, OwnFolder
 from bookwarden.sources.scratch import scratch_folder
 
 _EDITION, _PART = "edition", "part"
-_FOLDER_NAME = re.compile(rf"({_EDITION}|{_PART})-(\d+)-(\d+)")
+_FOLDER_NAME = re.compile(rf"({_EDITION}|{_PART})-(\d+)-(\d+)(?:-(\w+))?")
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that lie written in the warehouse already, and become a table without being written again."""
+
+    rows: DataFrame
+    folder: OwnFolder
+    name: str
+
+
+Content = DataFrame | Staged
 
 
 def _is_edition(folder: str) -> bool:
@@ -32,39 +48,49 @@ def _is_edition(folder: str) -> bool:
 class Warehouse:
     """Tables named ``namespace.table`` under one root, each with one writer at a time.
 
-    Without a root it is a trial warehouse in scratch space, gone when the application ends. On a lasting metastore
-    its namespaces then start with ``trial_``, so that a trial can't take over the names of real tables.
+    Without a root it is a trial warehouse in scratch space, gone when the application ends. ``prefix`` goes before its
+    namespaces in the catalog, and defaults to the setting ``spark.bookwarden.catalogPrefix``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = "") -> None:
-        if root is None and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            prefix = prefix or "trial_"
+    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, (scratch_folder(spark) if root is None else Location(spark, root)).absolute())
-        self.catalog = Catalog(spark, self.root.path, prefix)
+        self.catalog = Catalog(spark, self.root.path, prefix, is_trial=root is None)
         self._schemas: dict[str, StructType] = {}
         self._complete: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, edition: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as stored."""
-        folder = self._write(name, rows, _EDITION, self.next_number(name) if edition is None else edition)
-        self.catalog.point_table(name, rows.schema, folder)
-        return self._read(name, [folder])
+        return self.replace_all({name: rows}, edition)[name]
 
-    def replace_all(self, tables: Mapping[str, DataFrame], edition: int | None = None) -> dict[str, DataFrame]:
-        """Replace several tables side by side, so that small ones don't wait for large ones."""
-        return self._side_by_side(self.replace, tables, edition)
+    def replace_all(self, tables: Mapping[str, Content], edition: int | None = None) -> dict[str, DataFrame]:
+        """Replace several tables side by side. A stop during any write leaves all of them as they were."""
+        folders = self._write_all(tables, _EDITION, edition)
+        for name, folder in folders.items():
+            self.catalog.point_table(name, self._schemas[name], folder)
+        return {name: self._read(name, [folder]) for name, folder in folders.items()}
 
     def append(self, name: str, rows: DataFrame, part: int | None = None) -> DataFrame:
         """Add ``rows`` to a table and return them as stored. Writing a part again replaces just that part."""
-        part = self.next_number(name) if part is None else part
-        folder = self._write(name, rows, _PART, part)
-        self.catalog.point_part(name, rows.schema, self._written(name), part)
-        return self._read(name, [folder])
-
-    def append_all(self, tables: Mapping[str, DataFrame], part: int) -> dict[str, DataFrame]:
-        """Add the same part to several tables side by side."""
-        return self._side_by_side(self.append, tables, part)
+        return self.append_all({name: rows}, part)[name]
+
+    def append_all(self, tables: Mapping[str, Content], part: int | None) -> dict[str, DataFrame]:
+        """Add the same part to several tables, as :meth:`replace_all` replaces them."""
+        folders = self._write_all(tables, _PART, part)
+        for name in folders:
+            written = self._written(name)
+            self.catalog.point_part(name, self._schemas[name], written, max(written) if part is None else part)
+        return {name: self._read(name, [folder]) for name, folder in folders.items()}
+
+    def sift(self, rows: DataFrame, is_rejected: Column) -> tuple[Content, DataFrame]:
+        """Read ``rows`` once, and return those that pass, ready to be stored, and the few that are rejected."""
+        staging = OwnFolder(self.spark, f"{self.root.path}/_staging")
+        rows.withColumn("rejected", is_rejected).write.partitionBy("rejected").parquet(f"{staging.path}/rows")
+        passed, rejected = "rows/rejected=false", "rows/rejected=true"
+        present = [name for name in (passed, rejected) if (staging / name).exists()]
+        sides = {name: self.spark.read.schema(rows.schema).parquet((staging / name).path) for name in present}
+        kept = Staged(sides[passed], staging, passed) if passed in sides else rows.limit(0)
+        return kept, sides.get(rejected, rows.limit(0))
 
     def read(self, name: str, *, first: int = 0, last: int | None = None) -> DataFrame:
         """A table's content, counting only the editions or parts numbered ``first`` to ``last``."""
@@ -86,6 +112,12 @@ class Warehouse:
     def next_number(self, name: str) -> int:
         return max(self.numbers(name), default=0) + 1
 
+    def written_together(self, one: str, other: str) -> bool:
+        """Whether the latest content of two tables comes from the same write."""
+        latest = [folder.rsplit("/", 1)[1] for name in (one, other) for folder in self.folders(name)[-1:]]
+        tokens = [_FOLDER_NAME.fullmatch(folder)[4] for folder in latest]
+        return len(tokens) == 2 and tokens[0] is not None and tokens[0] == tokens[1]
+
     def register(self, name: str) -> str:
         """Enter a table that an earlier application stored in this one's catalog, and return its name there."""
         written, schema = self._written(name), self.read(name).schema
@@ -100,42 +132,53 @@ class Warehouse:
         home, current = self._home(name), set(self.folders(name))
         return [path for entry in home.names() if (path := f"{home.path}/{entry}") not in current]
 
-    def _side_by_side(
-        self, write: Callable[..., DataFrame], tables: Mapping[str, DataFrame], number: int | None
-    ) -> dict[str, DataFrame]:
-        with ThreadPoolExecutor() as pool:
-            running = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name, rows, number)
-                for name, rows in tables.items()
-            }
-        return {name: job.result() for name, job in running.items()}
-
     def _home(self, name: str) -> Location:
         return self.root / name.replace(".", "/")
 
-    def _attempts(self, name: str) -> list[tuple[int, int, str]]:
-        """Every write of the table, complete or not, as (number, attempt, folder) in that order."""
+    def _attempts(self, name: str) -> list[tuple[int, int, str, str | None]]:
+        """Every write of the table, complete or not, as (number, attempt, folder, token) in that order."""
         home = self._home(name)
         matches = filter(None, map(_FOLDER_NAME.fullmatch, home.names()))
-        return sorted((int(match[2]), int(match[3]), f"{home.path}/{match[0]}") for match in matches)
+        return sorted((int(match[2]), int(match[3]), f"{home.path}/{match[0]}", match[4]) for match in matches)
 
     def _written(self, name: str) -> dict[int, str]:
         """The folder of the last complete attempt at each number."""
         written = {}
-        for number, _, folder in self._attempts(name):
-            if folder in self._complete or Location(self.spark, folder).is_complete():
+        for number, _, folder, token in self._attempts(name):
+            if folder in self._complete or self._is_complete(folder, token):
                 self._complete.add(folder)
                 written[number] = folder
         return written
 
-    def _write(self, name: str, rows: DataFrame, kind: str, number: int) -> str:
-        if number < 0:
+    def _is_complete(self, folder: str, token: str | None) -> bool:
+        return self._commit(token).exists() if token else Location(self.spark, folder).is_complete()
+
+    def _commit(self, token: str) -> Location:
+        return self.root / f"_commits/{token}"
+
+    def _write_all(self, tables: Mapping[str, Content], kind: str, number: int | None) -> dict[str, str]:
+        if number is not None and number < 0:
             raise ValueError(f"{kind} numbers start at 0, got {number}")
-        attempt = 1 + max((tried for known, tried, _ in self._attempts(name) if known == number), default=0)
-        folder = self._home(name) / f"{kind}-{number:06d}-{attempt}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
-        self._schemas[name] = rows.schema
-        self._complete.add(folder.path)
+        # A namespace that another warehouse holds stops the job before any write.
+        for name in tables:
+            self.catalog.qualified(name)
+        token = uuid.uuid4().hex[:16] if len(tables) > 1 else None
+        folders = side_by_side(self.spark, lambda name: self._write(name, tables[name], kind, number, token), tables)
+        if token:
+            self._commit(token).touch()
+        self._complete.update(folders.values())
+        return folders
+
+    def _write(self, name: str, content: Content, kind: str, number: int | None, token: str | None) -> str:
+        number = self.next_number(name) if number is None else number
+        attempt = 1 + max((tried for known, tried, *_ in self._attempts(name) if known == number), default=0)
+        folder = self._home(name) / (f"{kind}-{number:06d}-{attempt}" + (f"-{token}" if token else ""))
+        if isinstance(content, Staged):
+            content.folder.hand_over(content.name, folder)
+            (folder / SUCCESS_MARKER).touch()
+        else:
+            content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        self._schemas[name] = (content.rows if isinstance(content, Staged) else content).schema
         return folder.path
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The controls and reports as Structured Streaming jobs.
 
 Each module has a ``start_*`` function that takes any streaming DataFrame and returns the running query, and a
-``stream_*`` job that replays a stored feed through it and returns the result. No job has a watermark: a record counts
-however late it arrives, and a repeated delivery is recognised however long after the first.
+``stream_*`` job that replays through it what a stored feed has gained since the last run, and returns the result. A
+record counts however late it arrives, and a repeated delivery is recognised however long after the first.
 """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,59 +9,85 @@ from pyspark.sql.streaming import StreamingQuery
 from bookwarden.functions.dates import utc_day
 from bookwarden.operators.checks import UniqueCheck
 from bookwarden.operators.joins import lookup, mark_known
-from bookwarden.operators.rules import evaluate, failed_any
+from bookwarden.operators.rules import evaluate, failed_any, stored_parents
 from bookwarden.operators.stacking import split, stack
 from bookwarden.plans.controls.capture import BLOCKING, gate_verdict
 from bookwarden.plans.quality.catalogue import capture_rules, with_severity
-from bookwarden.sources.book import Book, read_book
+from bookwarden.sources.book import Book, read_checked
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
-from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
+from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay_in_order, replay_options
 from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
 
 GATE_TABLES = {"accepted": "capture.submissions", "returned": "quarantine.captured_submissions"}
+TAKEN_IDS_TABLE = "capture.taken_ids"
 ARRIVAL_ORDER = ("received_at", "submission_id")
 
+_JOB = "capture_gate"
+_ID_BUCKETS = 256
+
 
 def _claimed_id() -> Column:
     """The policy id as a key under which null is an id like any other."""
     return F.coalesce(F.concat(F.lit("="), "policy_id"), F.lit("")).alias("claimed_id")
 
 
-def gate_submissions(submissions: DataFrame, book: Book, id_holders: Sequence[DataFrame]) -> DataFrame:
-    """Each submission with its failed rules and outcome, as of the day of its capture.
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("claimed_id"), _ID_BUCKETS).cast("int").alias("bucket")
+
+
+def _id_index(policies: DataFrame) -> DataFrame:
+    """The ids of policy records, laid out by hash bucket so that a lookup can skip most files."""
+    ids = policies.select(_claimed_id()).select(_bucket(), "claimed_id")
+    return ids.distinct().repartition("bucket").sortWithinPartitions("bucket")
+
+
+class CaptureGate:
+    """Checks submissions as of the day of their capture. What it needs of the book is prepared once."""
 
-    A new policy's id must be free: not in any of the ``id_holders``, and not taken by an earlier submission here.
-    Whichever submission is the first to pass the other blocking rules takes a free id, so one aggregate settles that.
-    """
-    rules = capture_rules(utc_day("captured_at"))
-    uniqueness = next(rule for rule in rules if isinstance(rule.check, UniqueCheck))
-    others = [rule for rule in rules if rule is not uniqueness]
-    evaluated = materialise(evaluate(submissions, others, book).select("*", _claimed_id()))
+    def __init__(self, book: Book, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self._rules = capture_rules(utc_day("captured_at"))
+        self._uniqueness = next(rule for rule in self._rules if isinstance(rule.check, UniqueCheck))
+        self._others = [rule for rule in self._rules if rule is not self._uniqueness]
+        self._parents = stored_parents(self._others, book)
+        self._book_ids = materialise(_id_index(book["policies"]))
 
-    arrival = F.struct(*ARRIVAL_ORDER)
-    sound = evaluated.where(~failed_any(with_severity(others, *BLOCKING)))
-    takers = sound.groupBy("claimed_id").agg(F.min(arrival).alias("taken_at"))
-    held = stack(rows.select(_claimed_id()) for rows in id_holders)
-    marked = mark_known(lookup(evaluated, takers, "claimed_id"), held, "claimed_id", "was_held", keys_from=evaluated)
-    is_taken = F.col("was_held") | F.coalesce(F.col("taken_at") < arrival, F.lit(False))
-    return marked.withColumn(uniqueness.verdict_column, (F.col("request_type") == "New") & is_taken).select(
-        *submissions.columns, *gate_verdict(rules)
-    )
+    def start(self, submissions: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        once = first_deliveries(submissions, ["submission_id"])
+        return start_batches(once, self._warehouse, _JOB, self._handle, options)
+
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        held = self._book_ids
+        if self._warehouse.folders(TAKEN_IDS_TABLE, last=number - 1):
+            held = held.unionByName(self._warehouse.read(TAKEN_IDS_TABLE, last=number - 1))
+        tables = split(materialise(self._judge(batch, held)), "outcome", GATE_TABLES)
+        self._warehouse.append_all(tables | {TAKEN_IDS_TABLE: _id_index(tables[GATE_TABLES["accepted"]])}, number)
+
+    def _judge(self, submissions: DataFrame, held: DataFrame) -> DataFrame:
+        """Each submission with its failed rules and outcome.
+
+        A new policy's id must be free: not ``held``, and not taken by an earlier submission here. Whichever submission
+        is the first to pass the other blocking rules takes a free id, so one aggregate settles that.
+        """
+        evaluated = materialise(evaluate(submissions, self._others, self._parents).select("*", _claimed_id()))
+        buckets = evaluated.agg(F.collect_set(_bucket())).first()[0]
+        arrival = F.struct(*ARRIVAL_ORDER)
+        sound = evaluated.where(~failed_any(with_severity(self._others, *BLOCKING)))
+        timed = lookup(evaluated, sound.groupBy("claimed_id").agg(F.min(arrival).alias("taken_at")), "claimed_id")
+        nearby = held.where(F.col("bucket").isin(buckets))
+        marked = mark_known(timed, nearby, "claimed_id", "was_held", keys_from=evaluated)
+        is_taken = F.col("was_held") | F.coalesce(F.col("taken_at") < arrival, F.lit(False))
+        return marked.withColumn(self._uniqueness.verdict_column, (F.col("request_type") == "New") & is_taken).select(
+            *submissions.columns, *gate_verdict(self._rules)
+        )
 
 
 def start_capture_gate(
     submissions: DataFrame, book: Book, warehouse: Warehouse, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append each submission, once, to the accepted or the returned ones. The accepted table is the memory of ids."""
-    accepted = GATE_TABLES["accepted"]
-
-    def handle(batch: DataFrame, number: int) -> None:
-        earlier = [warehouse.read(accepted, last=number - 1)] if warehouse.folders(accepted, last=number - 1) else []
-        gated = materialise(gate_submissions(batch, book, [book["policies"], *earlier]))
-        warehouse.append_all(split(gated, "outcome", GATE_TABLES), number)
-
-    return start_batches(first_deliveries(submissions, ["submission_id"]), warehouse, "capture_gate", handle, options)
+    """Append each submission, once, to the accepted or the returned ones, and remember the accepted ids for good."""
+    return CaptureGate(book, warehouse).start(submissions, options)
 
 
 def stream_capture_gate(
@@ -71,9 +95,9 @@ def stream_capture_gate(
 ) -> DataFrame:
     """Check policy records in order of arrival, and return those that fail a Critical rule before they are booked."""
     warehouse = Warehouse(spark, target)
-    submissions = replay(warehouse, source, "policy_submissions", batches, ARRIVAL_ORDER)
-    book = read_book(spark, source, "customers", "policies")
+    gate = CaptureGate(read_checked(spark, source, "customers", "policies"), warehouse)
     options = replay_options(spark, source, "policy_submissions")
-    start_capture_gate(submissions, book, warehouse, options).awaitTermination()
+    for submissions in replay_in_order(warehouse, source, "policy_submissions", batches, ARRIVAL_ORDER, _JOB):
+        gate.start(submissions, options).awaitTermination()
     gated = stack(map(warehouse.read, GATE_TABLES.values()))
     return gated.select("submission_id", "policy_id", "failed_rules", "outcome")

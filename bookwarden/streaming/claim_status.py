@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookwarden import clock
 from bookwarden.functions.dates import start_of_day
 from bookwarden.operators.upserts import KeyedTable
 from bookwarden.plans.process.design import FINAL_STEPS, RETURN_STEP, STEP_ORDER
-from bookwarden.sources.dictionary import VALUATION_DATE
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
 from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
@@ -51,11 +51,11 @@ def stream_claim_status(
     source: str,
     target: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    as_of: date = VALUATION_DATE,
+    as_of: date | None = None,
     stalled_after_days: int = 30,
 ) -> DataFrame:
     """Track where each claim stands in the handling process and flag those that have stalled."""
     warehouse = Warehouse(spark, target)
     steps = replay(warehouse, source, "claim_steps", batches)
     start_claim_status(steps, warehouse, replay_options(spark, source, "claim_steps")).awaitTermination()
-    return claim_statuses(warehouse, as_of, stalled_after_days)
+    return claim_statuses(warehouse, as_of or clock.today(), stalled_after_days)

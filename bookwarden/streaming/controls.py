@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bookwarden.operators.stacking import split, stack
 from bookwarden.plans.controls.assessment import covers, enforce_cover
 from bookwarden.plans.controls.reconciliation import expected_amounts, reconcile
-from bookwarden.sources.book import read_table
+from bookwarden.sources.book import read_checked
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
@@ -48,9 +48,9 @@ def stream_premium_reconciliation(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Reconcile payments as they arrive and feed the exceptions to finance."""
-    warehouse = Warehouse(spark, target)
+    warehouse, policies = Warehouse(spark, target), read_checked(spark, source, "policies")["policies"]
     premiums = replay(warehouse, source, "premiums", batches)
-    start_premium_reconciliation(premiums, read_table(spark, source, "policies"), warehouse).awaitTermination()
+    start_premium_reconciliation(premiums, policies, warehouse).awaitTermination()
     return warehouse.read(EXCEPTIONS_TABLE)
 
 
@@ -58,8 +58,8 @@ def stream_claim_cover_control(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stop claims above their cover as they arrive, and pass the others on to assessment."""
-    warehouse = Warehouse(spark, target)
+    warehouse, policies = Warehouse(spark, target), read_checked(spark, source, "policies")["policies"]
     claims = replay(warehouse, source, "claims", batches)
-    start_cover_control(claims, read_table(spark, source, "policies"), warehouse).awaitTermination()
+    start_cover_control(claims, policies, warehouse).awaitTermination()
     checked = stack(map(warehouse.read, CLAIM_TABLES.values()))
     return checked.select("claim_id", "policy_id", "claim_amount", "sum_assured", "approval_blocked")

@@ -1,55 +1,66 @@
-"""Reading a feed as a stream: as its files land, or as a replay of a stored table."""
+"""Reading a feed as a stream: as its files land, or as a replay of whatever a stored table has gained."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookwarden.operators.skew import planned_bytes, shuffle_partitions
-from bookwarden.sources.book import read_table, table_path
+from bookwarden.sources.book import read_checked, read_table, table_files
 from bookwarden.sources.dictionary import SCHEMAS
-from bookwarden.sources.files import SUCCESS_MARKER, Location
+from bookwarden.sources.files import Location
+from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.runner import StreamOptions
 
 DEFAULT_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.bookwarden.maxBatchBytes"
 
+_DEFAULT_BATCH_BYTES = 16 * 1024**3
 # Spark's file source passes over files that are a week older than the newest unless it is told otherwise.
 _ANY_FILE_AGE = "36500d"
 _LEAST_BYTES_PER_STATE_PARTITION = 1024**2
-_LEAST_ROWS_PER_FILE = 40_000
-_TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*-c(\d+)\.")
+_LEAST_BYTES_PER_FILE = 1024**2
+_RANGE = "range_no"
 
 
 def landing(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files in a folder, oldest first, as a stream under the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(folder)
+    return _file_stream(spark, folder, table, maxFilesPerTrigger=files_per_batch)
 
 
-def replay(warehouse: Warehouse, source: str, table: str, batches: int, order: Sequence[str] = ()) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def replay(warehouse: Warehouse, source: str, table: str, batches: int) -> DataFrame:
+    """A stored table as a stream. What it has gained since the last replay arrives in about ``batches`` batches.
 
-    A table of enough files is streamed where it lies. One with too few, or one that must arrive in ``order``, is
-    copied into the warehouse once, and a resumed stream goes on reading that copy.
+    There are more of them where one would exceed the bytes that the setting ``spark.bookwarden.maxBatchBytes`` allows.
     """
-    spark = warehouse.spark
-    copies = warehouse.root / f"_replays/{'-'.join([table, *order])}"
-    folder = next((copies / name for name in copies.names() if (copies / name).is_complete()), None)
-    if folder is None:
-        rows = read_table(spark, source, table)
-        file_count = len(rows.inputFiles())
-        if not order and file_count >= max(batches, 2):
-            return landing(spark, table_path(spark, source, table), table, file_count // batches)
-        folder = copies / f"attempt-{len(copies.names()) + 1}"
-        _write_in_files(rows.orderBy(*order) if order else rows, folder, math.ceil(rows.count() / batches))
-    numbered = {name: found for name in folder.names() if (found := _TASK_AND_FILE_NUMBER.match(name))}
-    if order:
-        _date_in_order(folder, sorted(numbered, key=lambda name: tuple(map(int, numbered[name].groups()))))
-    return landing(spark, folder.path, table, max(1, round(len(numbered) / batches)))
+    inbox = _Inbox(warehouse, table, batches)
+    inbox.take_in(source)
+    names = [delivery.path.rsplit("/", 1)[1] for delivery in inbox.deliveries()]
+    batch_bytes = inbox.batch_bytes(planned_bytes(inbox.rows(inbox.deliveries()[-1:])))
+    files = f"{inbox.home.path}/{{{','.join(names)}}}/rows/*.parquet"
+    return _file_stream(warehouse.spark, files, table, maxBytesPerTrigger=batch_bytes)
+
+
+def replay_in_order(
+    warehouse: Warehouse, source: str, table: str, batches: int, order: Sequence[str], job: str
+) -> Iterator[DataFrame]:
+    """Like :func:`replay`, as one stream per consecutive range of ``order`` that ``job`` has yet to work off.
+
+    Run each to its end, on the job's one checkpoint, before asking for the next.
+    """
+    inbox = _Inbox(warehouse, table, batches, order)
+    inbox.take_in(source)
+    for delivery in inbox.deliveries():
+        ranges = [f"rows/{name}" for name in (delivery / "rows").names() if name.startswith(_RANGE)]
+        for number, folder in enumerate(ranges or ["rows"]):
+            receipt = delivery / f"worked-off/{job}-{number}"
+            if not receipt.exists():
+                yield _file_stream(warehouse.spark, f"{delivery.path}/{folder}/*.parquet", table)
+                receipt.touch()
 
 
 def replay_options(spark: SparkSession, source: str, table: str) -> StreamOptions:
@@ -62,18 +73,63 @@ def replay_options(spark: SparkSession, source: str, table: str) -> StreamOption
     return StreamOptions(state_partitions=min(needed, shuffle_partitions(rows)))
 
 
-def _write_in_files(rows: DataFrame, folder: Location, rows_per_batch: int) -> None:
-    """Write files so small that a batch has at least one, and a large batch one for each core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, rows_per_batch // _LEAST_ROWS_PER_FILE))
-    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder.path)
+def _file_stream(spark: SparkSession, files: str, table: str, **limits: int) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge=_ANY_FILE_AGE, **limits).parquet(files)
 
 
-def _date_in_order(folder: Location, names: Sequence[str]) -> None:
-    """Make the files' modification times rise in the given order, since a file stream goes by those."""
-    whole_second = (folder / SUCCESS_MARKER).modified_millis() // 1000
-    for position, name in enumerate(names):
-        file, millis = folder / name, (whole_second - len(names) + position) * 1000
-        file.set_modified_millis(millis)
-        if file.modified_millis() != millis:
-            raise OSError(f"{folder.path} can't keep the order of a replay; land the feed's files in order instead.")
+class _Inbox:
+    """The rows that have been taken from a source table, as numbered deliveries that never change.
+
+    A delivery holds its ``rows`` and, written last, the ``files`` that the source had at the time.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str, batches: int, order: Sequence[str] = ()) -> None:
+        self.home = warehouse.root / f"_inbox/{'-'.join([table, *order])}"
+        self._spark, self._table, self._batches, self._order = warehouse.spark, table, batches, order
+
+    def deliveries(self) -> list[Location]:
+        return [self.home / name for name in self.home.names() if (self.home / name / "files").is_complete()]
+
+    def rows(self, deliveries: Sequence[Location]) -> DataFrame:
+        reader = self._spark.read.schema(SCHEMAS[self._table]).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{delivery.path}/rows" for delivery in deliveries])
+
+    def batch_bytes(self, delivery_bytes: int) -> int:
+        most = int(self._spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+        return max(1, min(most, math.ceil(delivery_bytes / self._batches)))
+
+    def take_in(self, source: str) -> None:
+        """Deliver the rows of the source's new files.
+
+        If an earlier file is gone or has changed, the table has been replaced, and the rows that it holds beyond those
+        taken so far are delivered instead. Rows that it has lost stay delivered, as a stream takes nothing back.
+        """
+        files = materialise(table_files(self._spark, source, self._table))
+        rows, earlier = read_checked(self._spark, source, self._table)[self._table], self.deliveries()
+        known = self._spark.read.parquet(f"{earlier[-1].path}/files") if earlier else files.limit(0)
+        is_replaced = bool(earlier) and not known.exceptAll(files).isEmpty()
+        fresh = files if is_replaced else files.join(known, files.columns, "left_anti")
+        size, oldest = fresh.agg(F.sum("file_size"), F.min(F.unix_micros("file_modification_time"))).first()
+        if earlier and size is None:
+            return
+        # The bound on time keeps Spark from opening most of the files that were read before.
+        recent = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest or 0)))
+        new = recent.select("*", "_metadata.file_path").join(fresh, "file_path", "left_semi").select(rows.columns)
+        if is_replaced:
+            new = materialise(new.exceptAll(self.rows(earlier)))
+            size = planned_bytes(new)
+        delivery = self.home / f"delivery-{len(self.home.names()) + 1:06d}"
+        self._write(new, size or 0, f"{delivery.path}/rows")
+        files.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{delivery.path}/files")
+
+    def _write(self, rows: DataFrame, size: int, folder: str) -> None:
+        """Write files so small that a batch has at least one, and a large batch one for each core."""
+        batch_bytes, count = self.batch_bytes(size), rows.count()
+        files_per_batch = max(1, min(self._spark.sparkContext.defaultParallelism, batch_bytes // _LEAST_BYTES_PER_FILE))
+        files = max(self._batches, math.ceil(size / batch_bytes)) * files_per_batch
+        if self._order and count:
+            number = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_batch))
+            ranged = rows.repartitionByRange(files, *self._order).withColumn(_RANGE, number)
+            ranged.write.partitionBy(_RANGE).parquet(folder)
+        else:
+            rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(folder)

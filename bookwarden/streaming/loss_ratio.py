@@ -11,7 +11,7 @@ from bookwarden.operators.joins import lookup
 from bookwarden.operators.survivors import least_rows
 from bookwarden.operators.upserts import running_totals
 from bookwarden.plans.terms import cash_flows, loss_ratio_pct
-from bookwarden.sources.book import read_table
+from bookwarden.sources.book import read_checked
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay
@@ -50,7 +50,7 @@ def stream_loss_ratio(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the quarterly loss ratio by product current from the payment and claim streams."""
-    warehouse = Warehouse(spark, target)
+    warehouse, policies = Warehouse(spark, target), read_checked(spark, source, "policies")["policies"]
     premiums, claims = (replay(warehouse, source, table, batches) for table in ("premiums", "claims"))
-    start_loss_ratio(premiums, claims, read_table(spark, source, "policies"), warehouse).awaitTermination()
+    start_loss_ratio(premiums, claims, policies, warehouse).awaitTermination()
     return warehouse.read(LOSS_RATIO_TABLE)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookwarden.operators.survivors import least_rows
 from bookwarden.operators.upserts import KeyedTable
-from bookwarden.plans.loading.policy_versions import CAPTURE_ORDER, screen_submissions, usable
-from bookwarden.sources.book import Book, read_book
+from bookwarden.plans.loading.policy_versions import CAPTURE_ORDER, screen_submissions, screening_tables, usable
+from bookwarden.sources.book import Book, read_checked
 from bookwarden.sources.dictionary import POLICY_SUBMISSIONS
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
@@ -32,9 +32,10 @@ def start_policy_upsert(
     never_submitted = {name: F.lit(None).cast(POLICY_SUBMISSIONS[name].dataType) for name in CAPTURE_ORDER}
     opening = least_rows(book["policies"], "policy_id").withColumns(never_submitted)
     policies = live_policies(warehouse).open_with(opening)
+    known = screening_tables(book)
 
     def handle(batch: DataFrame, number: int) -> None:
-        screened = materialise(screen_submissions(batch, book))
+        screened = materialise(screen_submissions(batch, known))
         warehouse.append(QUARANTINE_TABLE, screened.where(F.isnotnull("reason")), number)
         policies.upsert(policies.newer(usable(screened), CAPTURE_ORDER, number), number)
 
@@ -47,7 +48,7 @@ def stream_policy_upsert(
     """Keep the policies current by upserting valid new and amended records as they arrive."""
     warehouse = Warehouse(spark, target)
     submissions = replay(warehouse, source, "policy_submissions", batches)
-    book = read_book(spark, source, "customers", "policies")
+    book = read_checked(spark, source, "customers", "policies")
     options = replay_options(spark, source, "policy_submissions")
     start_policy_upsert(submissions, book, warehouse, options).awaitTermination()
     return live_policies(warehouse).rows().drop("captured_at")

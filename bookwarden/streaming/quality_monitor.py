@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookwarden.functions.dates import utc_day
 from bookwarden.operators.checks import UniqueCheck
-from bookwarden.operators.rules import evaluate, tally
+from bookwarden.operators.rules import evaluate, stored_parents, tally
 from bookwarden.operators.upserts import running_totals
 from bookwarden.plans.quality.catalogue import capture_rules
 from bookwarden.plans.quality.scorecard import COUNTS, pass_or_fail, pass_rate
-from bookwarden.sources.book import Book, read_book
+from bookwarden.sources.book import Book, read_checked
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.feeds import DEFAULT_BATCHES, replay, replay_options
 from bookwarden.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, first_deliveries, start_batches
@@ -27,9 +27,10 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Add each submission, once, to the counts of its day. Uniqueness is left to the gate, which knows the order."""
     rules = [rule for rule in capture_rules(F.col("capture_day")) if not isinstance(rule.check, UniqueCheck)]
+    parents = stored_parents(rules, book)
 
     def handle(batch: DataFrame, number: int) -> None:
-        counts = tally(evaluate(batch, rules, book), rules, by=["capture_day"]).select(*_LINE, *COUNTS)
+        counts = tally(evaluate(batch, rules, parents), rules, by=["capture_day"]).select(*_LINE, *COUNTS)
         totals = running_totals(warehouse, MONITOR_TABLE, counts, _LINE, number)
         warehouse.replace(MONITOR_TABLE, totals.select("*", pass_rate(), pass_or_fail()), edition=number)
 
@@ -43,7 +44,7 @@ def stream_dq_monitor(
     """Keep a scorecard of the capture rules for each day of capture, which late records revise."""
     warehouse = Warehouse(spark, target)
     submissions = replay(warehouse, source, "policy_submissions", batches)
-    book = read_book(spark, source, "customers")
+    book = read_checked(spark, source, "customers")
     options = replay_options(spark, source, "policy_submissions")
     start_quality_monitor(submissions, book, warehouse, options).awaitTermination()
     return warehouse.read(MONITOR_TABLE)

@@ -26,6 +26,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch without rows would only move the watermark, which the next real one does as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -48,10 +50,12 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each record of a stream once, however often and however late it is delivered again.
 
     On a stream, Spark sends all copies of a key to one task. They are therefore first thinned out to one per input
-    partition, so that a sender caught in a loop can't stall the job.
+    partition, so that a sender caught in a loop can't stall the job. That step forgets a batch a day after it was
+    processed. Its watermark is on the time of processing, by which no record is ever late.
     """
-    thinned = stream.withColumn(SLICE, F.spark_partition_id()).dropDuplicates([*key, SLICE])
-    return thinned.drop(SLICE).dropDuplicates(key)
+    place = {SLICE: F.spark_partition_id(), "_processed_at": F.current_timestamp()}
+    thinned = stream.withColumns(place).withWatermark("_processed_at", "1 day").dropDuplicates([*key, *place])
+    return thinned.drop(*place).dropDuplicates(key)
 
 
 def start_batches(

@@ -7,7 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from bookwarden import clock
+from bookwarden.functions.dates import start_of_day
 from bookwarden.session import build_session, overridden
+from bookwarden.sources.catalog import release_namespace
+from bookwarden.sources.dictionary import VALUATION_DATE
 from tests.odd_book import odd_tables
 from tests.support import write_source
 from tests.worked_book import WORKED_TABLES
@@ -28,6 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_clock() -> None:
+    """The sample books show the day of their valuation."""
+    clock.pin(start_of_day(VALUATION_DATE))
+
+
 @pytest.fixture
 def large_table_plans(spark: SparkSession) -> Iterator[None]:
     """No table counts as small, so a few rows take the same paths as a book that fills a cluster."""
@@ -41,14 +51,20 @@ def far_time_zone(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _sample(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_book() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_book() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,5 +96,8 @@ def source(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 
 @pytest.fixture
-def target(tmp_path: Path) -> str:
-    return str(tmp_path / "warehouse")
+def target(spark: SparkSession, tmp_path: Path) -> Iterator[str]:
+    """A new warehouse. Afterwards it gives up its namespaces, so that the next test's can have them."""
+    yield str(tmp_path / "warehouse")
+    for (namespace,) in spark.sql("SHOW NAMESPACES").collect():
+        release_namespace(spark, namespace)

@@ -141,9 +141,9 @@ class _Maker:
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all nine tables."""
+    """The rows of all tables. The earlier load has two thirds of the book's rows and some others."""
     make = _Maker(seed)
-    return {
+    tables = {
         "customers": make.with_copies([make.customer() for _ in range(150)]),
         "policies": make.with_copies([make.policy() for _ in range(200)]),
         "premiums": make.with_copies([make.premium() for _ in range(1000)]),
@@ -154,3 +154,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "customer_corrections": make.with_copies([make.correction(number) for number in range(150)]),
         "custom_rules": [make.custom_rule(number) for number in range(50)],
     }
+    makers = (make.customer, make.policy, make.premium, make.claim)
+    for (table, prior), another in zip(dictionary.PRIOR_TABLES.items(), makers):
+        kept = [row for row in tables[table] if make.random.random() < 2 / 3]
+        tables[prior] = kept + [another() for _ in range(40)]
+    return tables

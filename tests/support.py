@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bookwarden.sources.dictionary import SCHEMAS
-from bookwarden.sources.files import SUCCESS_MARKER
+from bookwarden.sources.files import SUCCESS_MARKER, Location, OwnFolder
 
 Record = Mapping[str, object] | Sequence[object]
 
@@ -94,14 +94,35 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at(table: str, write: int = 1, finished: bool = False) -> Iterator[None]:
     """Stop the job in the block at the given write of a table: half-way through it, or just after it has finished."""
-    real_write, writes = DataFrameWriter.parquet, count(1)
+    real_write, real_move, writes = DataFrameWriter.parquet, OwnFolder.hand_over, count(1)
 
-    def write_or_stop(writer: DataFrameWriter, path: str) -> None:
-        real_write(writer, path)
+    def stop_if_due(path: str) -> None:
         if f"/{table.replace('.', '/')}/" in path and next(writes) == write:
             if not finished:
-                Path(path.removeprefix("file:"), SUCCESS_MARKER).unlink()
+                Path(path.removeprefix("file:"), SUCCESS_MARKER).unlink(missing_ok=True)
             raise Stopped(f"stopped at {table}")
 
-    with patch.object(DataFrameWriter, "parquet", write_or_stop), pytest.raises(Exception, match=f"stopped at {table}"):
-        yield
+    def write_or_stop(writer: DataFrameWriter, path: str) -> None:
+        real_write(writer, path)
+        stop_if_due(path)
+
+    def move_or_stop(staging: OwnFolder, name: str, destination: Location) -> None:
+        real_move(staging, name, destination)
+        stop_if_due(destination.path)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_stop), patch.object(OwnFolder, "hand_over", move_or_stop):
+        with pytest.raises(Exception, match=f"stopped at {table}"):
+            yield
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is written inside the block."""
+    real_write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        real_write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans

@@ -19,6 +19,7 @@ from bookwarden.plans.loading import (
     deduplication,
     payment_files,
     payment_merge,
+    period_close,
     policy_versions,
 )
 from bookwarden.plans.metrics import reports, views
@@ -36,6 +37,7 @@ from bookwarden.plans.quality import (
     row_flags,
     scorecard,
     timeliness,
+    tracking,
 )
 from tests.support import assert_agrees, physical_plan
 
@@ -43,6 +45,7 @@ STATEMENTS = {
     book_tables.book_load: "plans/loading/load_counts",
     book_tables.table_row_counts: "plans/loading/row_counts",
     cycle.reporting_cycle_run: "plans/loading/cycle_summary",
+    period_close.book_roll_forward: "plans/loading/opening_and_closing",
     payment_files.payment_file_ingest: "plans/loading/parsed_payment_lines",
     payment_merge.premiums_merge: "plans/loading/merged_premiums",
     payment_merge.earned_premium_refresh: "plans/loading/earned_premium_changes",
@@ -56,6 +59,9 @@ STATEMENTS = {
     history.dq_latest_run: "plans/quality/latest_run",
     row_flags.dq_row_flags: "plans/quality/row_flags",
     release.release_gate: "plans/quality/release_decision",
+    release.validated_release_run: "plans/quality/release_summary",
+    scorecard.scorecard_view_publish: "plans/quality/scorecard_readings",
+    tracking.dq_failure_tracking: "plans/quality/tracked_failures",
     attribution.dq_by_control_point: "plans/quality/failures_by_control_point",
     attribution.dq_failure_origins: "plans/quality/failures_by_channel",
     dictionary_rules.dq_dictionary_rules: "plans/quality/dictionary_rule_counts",

@@ -1,5 +1,7 @@
 """What the loading jobs leave in the warehouse when they are repeated, stopped, or given their input in pieces."""
 
+from datetime import date
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from bookwarden.crosscheck import statement
 from bookwarden.plans.loading import customer_corrections, deduplication, payment_files, payment_merge, policy_versions
 from bookwarden.plans.loading.book_tables import book_load
 from bookwarden.plans.loading.cycle import reporting_cycle_run
+from bookwarden.plans.loading.period_close import close_period
 from bookwarden.sources.book import SchemaMismatch, read_book, read_table
 from bookwarden.sources.dictionary import POLICIES, PREMIUMS
 from bookwarden.sources.warehouse import Warehouse
@@ -124,3 +127,39 @@ def test_a_late_submission_can_turn_one_that_changed_nothing_into_a_version(spar
     assert history_after(2, "2026-03-01", "10") == ["1|10.00||"]
     assert history_after(1, "2026-02-01", "20") == ["1|10.00||2", "2|20.00|2|3", "3|10.00|3|"]
     assert history_after(1, "2026-02-01", "20") == ["1|10.00||2", "2|20.00|2|3", "3|10.00|3|"]
+
+
+def test_the_summary_follows_a_policy_that_changes_its_product_and_one_that_arrives_late(spark, source, target):
+    premiums = [("Y1", "P1", "2026-01-05", "100", "Paid"), ("Y2", "P2", "2026-02-05", "7", "Paid")]
+    first = source(policies=[("P1", "C1", "A")], premiums=premiums)
+    assert lines(payment_merge.earned_premium_refresh(spark, first, target)) == ["A|2026-01-01|100.00|100.00|0.00"]
+
+    restated = [(1, "a.csv", "2026-07-01", "Y1,P1,2026-01-05,120,Paid")]
+    second = source(policies=[("P1", "C1", "B"), ("P2", "C1", "A")], premiums=premiums, payment_lines=restated)
+    expected = ["A|2026-02-01|7.00|7.00|0.00", "B|2026-01-01|100.00|120.00|20.00"]
+    assert lines(payment_merge.earned_premium_refresh(spark, second, target)) == expected
+    assert lines(payment_merge.earned_premium_refresh(spark, second)) == expected
+
+
+def test_a_warehouse_closes_a_period_on_itself_once_however_often_it_is_stopped(spark, source, target):
+    def submission(number, request, day, premium):
+        return (number, None, request, day, day, "P2", "C1", "Life Cover", None, "Lapsed", "2026-07-15", "50", premium)
+
+    feeds = source(
+        customer_corrections=[(1, "C1", "gender", None, "2026-07-02"), (2, "C9", "gender", "F", "2026-07-02")],
+        policy_submissions=[submission(1, "Amend", "2026-07-03", "4"), submission(2, "New", "2026-07-04", "5")],
+        payment_lines=[(1, "a.csv", "2026-07-05", "Y2,P2,2026-07-05,5,Paid"), (2, "a.csv", "2026-07-05", "")],
+    )
+    book_load(spark, source(**CLEAN_TABLES), target)
+    with stopping_at("dw.premiums"):
+        close_period(spark, target, feeds, target, date(2026, 8, 1))
+    assert [spark.table(f"dw.{table}").count() for table in CLEAN_TABLES] == [1, 1, 1, 1]
+    with stopping_at("dq.results"):
+        close_period(spark, target, feeds, target, date(2026, 8, 1))
+
+    assert lines(close_period(spark, target, feeds, target, date(2026, 8, 1))) == [
+        "closing|1|2|2|1|0|0|1|1|100000.00|1200.00|50.00|952.38",
+        "opening|1|1|1|1|0|0|0|1|100000.00|1200.00|0.00|1000.00",
+    ]
+    assert lines(spark.table("quarantine.period_customer_corrections").select("reason")) == ["unknown_customer"]
+    assert lines(spark.table("dw.vw_lapse_rate")) == ["Life Cover|2|1|50.00"]

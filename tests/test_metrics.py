@@ -1,11 +1,16 @@
+from pathlib import Path
+
 import pytest
 
+from bookwarden.plans.loading.book_tables import book_load
 from bookwarden.plans.metrics import reports
 from bookwarden.plans.metrics.views import metric_views_publish
+from bookwarden.session import overridden
 from bookwarden.sources.book import read_book, store_book
+from bookwarden.sources.catalog import PREFIX_SETTING, NameTaken
 from bookwarden.sources.warehouse import Warehouse
-from tests.support import bag, lines, physical_plan
-from tests.worked_book import CLEAN_TABLES
+from tests.support import bag, lines, physical_plan, write_table
+from tests.worked_book import CLEAN_TABLES, WORKED_TABLES
 
 WORKED_FIGURES = {
     reports.annualised_premium: ["Life Cover|Broker|3|6600.00", "Life Cover|Direct|1|200.00"],
@@ -55,10 +60,42 @@ def test_filters_and_column_choice_reach_the_files(spark, worked_book):
     assert "ReadSchema: struct<policy_id:string,product:string>" in plan
 
 
-def test_published_views_follow_the_tables(spark, worked_book, source, target):
-    first = bag(metric_views_publish(spark, worked_book, target))
-    assert bag(metric_views_publish(spark, worked_book, target)) == first
+def policies_in_view(spark, namespace="dw"):
+    return spark.sql(f"SELECT SUM(total_policies) FROM {namespace}.vw_lapse_rate").first()[0]
+
+
+def test_published_views_show_a_file_that_lands_in_their_source(spark, source, target):
+    book = source(**WORKED_TABLES)
+    first = bag(metric_views_publish(spark, book, target))
+    assert bag(metric_views_publish(spark, book, target)) == first
     assert lines(spark.sql("SELECT * FROM dw.vw_lapse_rate")) == WORKED_FIGURES[reports.lapse_rate]
 
+    write_table(Path(book, "policies.parquet", "later.parquet"), "policies", WORKED_TABLES["policies"][:3])
+    assert policies_in_view(spark) == 11
+
+
+def test_views_over_a_warehouse_follow_its_tables(spark, worked_book, source, target):
+    book_load(spark, worked_book, target)
+    metric_views_publish(spark, target, target)
+    assert policies_in_view(spark) == 8
+
     store_book(Warehouse(spark, target), read_book(spark, source(**CLEAN_TABLES), "policies"))
     assert lines(spark.sql("SELECT * FROM dw.vw_lapse_rate")) == ["Life Cover|1|0|0.00"]
+
+
+def test_publishing_leaves_the_loaded_tables_alone(spark, source, target):
+    book = source(policies=[("P1",), ("an id that is too wide",)])
+    book_load(spark, book, target)
+    metric_views_publish(spark, book, target)
+    assert (spark.table("dw.policies").count(), policies_in_view(spark)) == (1, 2)
+
+
+def test_neither_another_warehouse_nor_a_trial_changes_the_published_views(spark, worked_book, source, target):
+    metric_views_publish(spark, worked_book, target)
+    other_book, elsewhere = source(**CLEAN_TABLES), f"{target}-other"
+    with pytest.raises(NameTaken, match="dw belongs to the warehouse"):
+        book_load(spark, other_book, elsewhere)
+    with overridden(spark, {PREFIX_SETTING: "demo_"}):
+        metric_views_publish(spark, other_book, elsewhere)
+    metric_views_publish(spark, other_book)
+    assert [policies_in_view(spark, namespace) for namespace in ("dw", "demo_dw", "trial_dw")] == [8, 1, 1]

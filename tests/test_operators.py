@@ -16,6 +16,7 @@ from bookwarden.operators.quantiles import exact_quantiles
 from bookwarden.operators.sampling import mark_lowest, stratified_sample
 from bookwarden.operators.sequences import in_sequence
 from bookwarden.operators.skew import find_hot_keys
+from bookwarden.operators.stacking import repeat_rows
 from bookwarden.operators.survivors import least_rows, mark_surplus, table_order, top_rows
 from bookwarden.session import overridden
 from bookwarden.sources.book import small_table
@@ -171,7 +172,7 @@ def test_quantiles_are_exact_for_any_band_width(spark, chance, band_width):
 @pytest.mark.parametrize("count, chosen", [(0, {}), (2, {1: 2}), (5, {1: 2, 2: 3}), (99, {1: 2, 2: 40, 3: 1})])
 def test_exactly_so_many_rows_are_marked_even_among_copies(spark, count, chosen):
     rows = small_table(spark, [(n,) for n in [2] * 40 + [1, None, 3, 1]], "n int")
-    marked = bag(mark_lowest(rows, F.col("n"), count, "hit"))
+    marked = bag(mark_lowest(rows, {"hit": (F.col("n"), count)}))
     assert marked.total() == 44
     assert {n: times for (n, hit), times in marked.items() if hit} == chosen
 
@@ -212,3 +213,19 @@ def test_components_are_named_after_their_least_node(spark, chance):
         groups.update(dict.fromkeys(merged, merged))
     found = connected_components(small_table(spark, links, "a int, b int"))
     assert bag(found) == Counter((node, min(group)) for node, group in groups.items())
+
+
+def test_a_few_rows_do_not_force_their_wide_parents_into_a_broadcast(spark):
+    parents = spark.range(100_000).selectExpr("id AS key", "repeat(sha2(string(id), 256), 100) AS wide")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        joined = lookup(spark.range(1_000).toDF("key"), parents, "key")
+        assert len(joined.collect()) == 1_000
+    broadcast_joins = [step for step in physical_plan(joined).splitlines() if "BroadcastHashJoin" in step]
+    assert broadcast_joins
+    assert all("LeftSemi" in step for step in broadcast_joins)
+
+
+def test_rows_are_repeated_any_number_of_times(spark):
+    rows = small_table(spark, [(0,), (2,), (100_000,), (250_001,)], "times long")
+    counts = repeat_rows(rows, F.col("times")).groupBy("times").count()
+    assert lines(counts) == ["100000|100000", "250001|250001", "2|2"]

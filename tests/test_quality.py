@@ -1,22 +1,34 @@
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bookwarden import clock
 from bookwarden.crosscheck import statement
 from bookwarden.operators import checks
 from bookwarden.operators.rules import Rule, count_failures
+from bookwarden.plans.controls.assessment import claim_approval_control
+from bookwarden.plans.metrics.reports import exec_summary
 from bookwarden.plans.quality import single_rules
 from bookwarden.plans.quality.catalogue import standing_rules
 from bookwarden.plans.quality.custom_rules import CUSTOM_RESULTS_TABLE, dq_custom_rules
-from bookwarden.plans.quality.history import HISTORY_TABLE, dq_history
-from bookwarden.plans.quality.release import DECISIONS_TABLE, current_release, release_gate
+from bookwarden.plans.quality.history import HISTORY_TABLE, dq_history, dq_latest_run
+from bookwarden.plans.quality.release import DECISIONS_TABLE, current_release, release_gate, validated_release_run
 from bookwarden.plans.quality.row_flags import dq_row_flags
-from bookwarden.plans.quality.scorecard import RESULTS_TABLE, dq_results, dq_scorecard, scorecard
-from bookwarden.sources.book import read_book, small_table
+from bookwarden.plans.quality.scorecard import (
+    RESULTS_TABLE,
+    SCORECARD_VIEW,
+    dq_results,
+    dq_scorecard,
+    scorecard,
+    scorecard_view_publish,
+)
+from bookwarden.sources.book import SchemaMismatch, read_book, small_table
 from bookwarden.sources.dictionary import RULE_RESULTS
 from bookwarden.sources.warehouse import Warehouse
-from tests.support import assert_agrees, bag, lines, physical_plan, stopping_at
+from bookwarden.streaming.controls import stream_claim_cover_control
+from tests.support import assert_agrees, bag, lines, physical_plan, recorded_plans, stopping_at
 from tests.worked_book import CLEAN_TABLES, WORKED_TABLES
 
 SINGLE_RULE_JOBS = {
@@ -66,9 +78,25 @@ def test_a_rule_run_alone_gives_its_line_of_the_scorecard(spark, odd_book, rule_
     assert_agrees(line, odd_book, statement("plans/quality/rule_line", rule_id=rule_id))
 
 
+@pytest.fixture
+def real_clock():
+    pinned = clock.now()
+    clock.pin(None)
+    yield
+    clock.pin(pinned)
+
+
+@pytest.mark.usefixtures("real_clock")
+def test_without_a_date_the_rules_go_by_the_clock(spark, source):
+    today = datetime.now(UTC).date()
+    book = source(policies=[{"start_date": today}, {"start_date": today + timedelta(days=2)}])
+    assert lines(dq_scorecard(spark, book).where("rule_id = 'DQ04'").select("records_failed")) == ["1"]
+
+
+@pytest.mark.usefixtures("real_clock")
 def test_checking_again_replaces_the_results_and_follows_the_date(spark, worked_book, target):
     dq_results(spark, worked_book, target)
-    dq_results(spark, worked_book, target, as_of=date(2027, 3, 1), run_id=2, checked_at=None)
+    dq_results(spark, worked_book, target, as_of=date(2027, 3, 1), run_id=2)
     stored = spark.table(RESULTS_TABLE)
     assert lines(stored.groupBy("run_id").count()) == ["2|10"]
     assert lines(stored.where("rule_id = 'DQ04'").select("records_failed")) == ["0"]
@@ -114,13 +142,16 @@ def test_neither_a_blocked_nor_a_stopped_release_displaces_the_earlier_one(spark
     to_be_fixed = source(**CLEAN_TABLES | {"customers": WORKED_TABLES["customers"][:3]})
     assert "book|0|1|2|fix|True" in lines(release_gate(spark, to_be_fixed, target))
     assert "book|6|5|4|block|False" in lines(release_gate(spark, worked_book, target))
-    with stopping_at("released.premiums"):
-        release_gate(spark, source(**CLEAN_TABLES), target)
+    released = {table: bag(spark.table(f"released.{table}")) for table in CLEAN_TABLES}
+    for stopped in CLEAN_TABLES:
+        with stopping_at(f"released.{stopped}"):
+            release_gate(spark, source(), target)
+        assert {table: bag(spark.table(f"released.{table}")) for table in CLEAN_TABLES} == released
     assert released_customers() == ["C1", "C2", "C3"]
     assert lines(spark.table(DECISIONS_TABLE).where("scope = 'book'").select("release_no", "verdict")) == [
         "1|fix",
         "2|block",
-        "3|clean",
+        *[f"{number}|clean" for number in range(3, 7)],
     ]
 
 
@@ -141,3 +172,71 @@ def test_a_custom_rule_that_cannot_run_does_not_stop_the_others(spark, source, t
         "U3|||INVALID",
         "U4|||INVALID",
     ]
+
+
+def test_custom_rules_run_in_as_many_passes_as_they_need(spark, source):
+    rules = [(f"U{n}", "A rule", "Validity", "High", "claims", "claim_amount", "range", str(n)) for n in range(99, 310)]
+    results = dq_custom_rules(spark, source(**WORKED_TABLES, custom_rules=rules))
+    assert lines(results.groupBy("records_failed").count()) == ["0|2", "1|209"]
+
+
+@pytest.mark.parametrize(
+    "job", [release_gate, validated_release_run, dq_results, claim_approval_control, stream_claim_cover_control]
+)
+def test_a_missing_column_stops_whatever_judges_records(spark, source, job):
+    book = source(**WORKED_TABLES)
+    file = f"{book}/claims.parquet/0.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"claim_amount": "amount"}), file)
+    with pytest.raises(SchemaMismatch, match="claims.claim_amount is missing"):
+        job(spark, book)
+
+
+def test_a_run_takes_the_next_free_id_and_a_retry_takes_none(spark, worked_book, target):
+    dq_history(spark, worked_book, target, [date(2024, 2, 1)], first_run_id=7)
+    for _ in ("first attempt", "retry"):
+        latest = dq_latest_run(spark, worked_book, target)
+    assert lines(latest.where("rule_id = 'DQ10'")) == ["8|2026-07-01|DQ10|7|2|71.43"]
+    assert lines(spark.table(HISTORY_TABLE).groupBy("run_id").count()) == ["7|10", "8|10"]
+
+
+def test_the_scorecard_view_follows_every_later_run(spark, source, target):
+    book = source(**WORKED_TABLES, policies_prior=WORKED_TABLES["policies"])
+    readings = scorecard_view_publish(spark, book, target).where("rule_id IN ('DQ04', 'DQ07')")
+    shown = ["run_id", "rule_id", "records_failed", "pass_rate_pct", "result"]
+    assert lines(readings.select(shown)) == [
+        "1|DQ04|2|75.00|FAIL",
+        "1|DQ07|8|0.00|FAIL",
+        "2|DQ04|1|87.50|FAIL",
+        "2|DQ07|1|87.50|FAIL",
+    ]
+    dq_results(spark, book, target, date(2027, 3, 1), run_id=3)
+    assert lines(spark.table(SCORECARD_VIEW).where("rule_id = 'DQ04'").select(shown)) == ["3|DQ04|0|100.00|PASS"]
+
+
+def test_the_validated_book_is_released_and_is_a_source_for_reports(spark, source, target):
+    book = source(**WORKED_TABLES | {"claims": [*WORKED_TABLES["claims"], ("an id that is too wide",)]})
+    with stopping_at("released.claims"):
+        validated_release_run(spark, book, target)
+    summary = "2|100000.00|1400.00|25.00|138.88"
+    assert lines(validated_release_run(spark, book, target)) == [f"1|8|18|0|4|4|fix|{summary}"]
+    assert lines(exec_summary(spark, f"{target}/released")) == [summary]
+    assert "book|0|4|4|fix|True" in lines(release_gate(spark, f"{target}/validated"))
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_counting_a_large_book_scans_policies_twice_and_shrinks_premiums_before_they_move(spark, worked_book):
+    with recorded_plans() as plans:
+        dq_results(spark, worked_book)
+    scans = [step for plan in plans for step in plan.splitlines() if "FileScan" in step]
+    assert sum("start_date" in scan for scan in scans) == 2
+    [over_premiums] = [plan for plan in plans if "struct<policy_id:string,amount:decimal(14,2),status:string>" in plan]
+    assert "partial_count" in over_premiums
+    assert "Join" not in over_premiums
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_only_repeated_ids_of_a_large_table_enter_a_window(spark, worked_book):
+    with recorded_plans() as plans:
+        dq_row_flags(spark, worked_book)
+    [windowed] = [plan for plan in plans if "Window" in plan]
+    assert "LeftSemi" in windowed[windowed.rindex("Window") :]

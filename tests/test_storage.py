@@ -41,6 +41,13 @@ def test_a_write_that_fails_or_is_stopped_leaves_the_table_as_it_was(spark, ware
     assert lines(Warehouse(spark, target).replace("t.totals", table(("d", 4)))) == ["d|4"]
 
 
+def test_tables_that_are_replaced_together_change_together_or_not_at_all(spark, warehouse, target, table):
+    warehouse.replace_all({"t.one": table(("a", 1)), "t.other": table(("b", 1))})
+    with stopping_at("t.other"):
+        warehouse.replace_all({"t.one": table(("a", 2)), "t.other": table(("b", 2))})
+    assert lines(Warehouse(spark, target).read("t.one")) == lines(spark.table("t.one")) == ["a|1"]
+
+
 def test_writing_a_part_again_replaces_only_that_part(spark, warehouse, table):
     for part, row in [(1, ("a", 1)), (2, ("b", 2)), (1, ("c", 3))]:
         warehouse.append("t.log", table(row), part)
@@ -57,6 +64,7 @@ def test_stored_tables_can_be_entered_in_another_catalog(spark, warehouse, targe
     assert lines(spark.table(elsewhere.register("t.log"))) == ["a|1|1", "b|2|2"]
 
 
+@pytest.mark.usefixtures("target")
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path, table):
     warehouse = Warehouse(spark, str(tmp_path / "o'neill & sons 100%"))
     for number in (1, 2):

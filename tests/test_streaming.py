@@ -1,9 +1,13 @@
 """Each stream against the plain SQL statement of its final result, also after a stop in the middle of a batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from bookwarden.crosscheck import statement
+from bookwarden.plans.loading.book_tables import book_load
+from bookwarden.session import overridden
 from bookwarden.sources.book import read_book, read_table
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming import (
@@ -16,9 +20,11 @@ from bookwarden.streaming import (
     policy_upsert,
     quality_monitor,
 )
-from bookwarden.streaming.feeds import landing, replay
+from bookwarden.streaming.feeds import BATCH_BYTES_SETTING, landing, replay_in_order
 from bookwarden.streaming.runner import StreamOptions, start_batches
-from tests.support import assert_agrees, bag, lines, stopping_at, write_table
+from tests.odd_book import odd_tables
+from tests.support import assert_agrees, bag, lines, stopping_at, write_source, write_table
+from tests.worked_book import WORKED_TABLES
 
 # Each job with the statement of its result and a table that every batch writes.
 STREAMS = {
@@ -52,14 +58,56 @@ def test_odd_feed_stopped_between_a_write_and_its_checkpoint(spark, odd_book, ta
     assert_agrees(job(spark, odd_book, target), odd_book, statement(result))
 
 
+@each_stream
+def test_a_feed_that_grows_between_runs_ends_as_if_it_had_been_whole(spark, tmp_path, target, job):
+    tables, later = odd_tables(seed=1), {}
+    tables["policy_submissions"].sort(key=lambda submission: (submission[4], submission[0]))
+    for feed in ("policy_submissions", "payment_lines", "claim_steps", "premiums", "claims"):
+        tables[feed], later[feed] = tables[feed][:100], tables[feed][100:]
+    files = [1, 4][list(STREAMS).index(job) % 2]
+    book = write_source(tmp_path / "book", files, **tables)
+    job(spark, book, target, batches=1)
+    for feed, rows in later.items():
+        write_table(Path(book, f"{feed}.parquet", "later.parquet"), feed, rows)
+    assert_agrees(job(spark, book, target, batches=1), book, statement(STREAMS[job][0]))
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_new_rows_are_read_after_any_number_of_files_though_they_repeat_old_ones(spark, tmp_path, target, files):
+    book = write_source(tmp_path / "a book", files, **WORKED_TABLES)
+    assert controls.stream_claim_cover_control(spark, book, target, batches=1).count() == 5
+    write_table(Path(book, "claims.parquet", "later.parquet"), "claims", WORKED_TABLES["claims"][:2])
+    assert controls.stream_claim_cover_control(spark, book, target, batches=1).count() == 7
+
+
+def test_of_a_reloaded_warehouse_only_the_new_rows_are_streamed(spark, worked_book, source, target):
+    grown = source(**WORKED_TABLES | {"claims": [*WORKED_TABLES["claims"], WORKED_TABLES["claims"][0], ("L6", "P1")]})
+    for book in (worked_book, worked_book, grown):
+        book_load(spark, book, target)
+        checked = controls.stream_claim_cover_control(spark, target, target, batches=1)
+        assert_agrees(checked, book, statement("streaming/cover_verdicts"))
+
+
+def test_a_batch_is_bounded_in_bytes(spark, odd_book, target):
+    with overridden(spark, {BATCH_BYTES_SETTING: "3000"}):
+        checked = controls.stream_claim_cover_control(spark, odd_book, target, batches=1)
+    assert_agrees(checked, odd_book, statement("streaming/cover_verdicts"))
+    assert len(Warehouse(spark, target).numbers("assessment.blocked_claims")) >= 3
+
+
+@pytest.mark.parametrize("job", [capture_gate.stream_capture_gate, loss_ratio.stream_loss_ratio])
+def test_an_empty_feed_gives_an_empty_result(spark, empty_book, job):
+    assert job(spark, empty_book).isEmpty()
+
+
 def test_an_ordered_replay_delivers_every_row_in_order(spark, odd_book, target):
     warehouse, batches = Warehouse(spark, target), []
-    stream = replay(warehouse, odd_book, "policy_submissions", 5, ["submission_id"]).select("submission_id")
 
     def note(rows, number):
         batches.append(sorted(bag(rows).elements()))
 
-    start_batches(stream, warehouse, "noting", note, stateless=True).awaitTermination()
+    for stream in replay_in_order(warehouse, odd_book, "policy_submissions", 5, ["submission_id"], "noting"):
+        start_batches(stream.select("submission_id"), warehouse, "noting", note, stateless=True).awaitTermination()
     stored = read_table(spark, odd_book, "policy_submissions").select("submission_id")
     assert len(batches) == 5
     assert [row for batch in batches for row in batch] == sorted(bag(stored).elements())
