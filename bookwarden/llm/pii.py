@@ -35,6 +35,7 @@ _FAR, _NEAR, _AFTER_CUE, _IS_CUE = range(4)
 _CUE_REACH = 3
 _CUE_WORDS = r"\b(?:Mrs?|Ms|Dr|Prof|name is|(?i:dot|password|passwd|secret|token|api_?key|access_token))\b|[\[(]at[\])]"
 _CUE = re.compile(f"({_CUE_WORDS})|[0-9@]+", re.ASCII)
+_TELLING_WORD = re.compile(_CUE_WORDS)
 _TOKEN = re.compile(r"""[^\W\d]{3,}(?=:)|[\[(]\w+[\])](?!\S)|[\w+](?:[^\s=,;"'<>]*\w)?|\S""")
 _ADDRESS_MARK = re.compile(r"(?i)[\[(]at[\])]|\bat\b|@|\bdot\b|\.(?=[a-z]{2,3}$)")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
@@ -195,6 +196,7 @@ class _Passage:
             f"symbols {symbols} size {size}",
             f"symbols {symbols} digits {len(digits)}",
             f"tokens {len(words)}",
+            f"size {size} announced {self._roles[start] == _AFTER_CUE or bool(_TELLING_WORD.search(lead))}",
             f"card {has_checksum} iban {is_iban}",
             f"marks {' '.join(marks)}",
             f"marks {len(marks)} tokens {len(words)}",
@@ -208,5 +210,6 @@ class _Passage:
             f"after {before[1]} {before[2]}",
             f"after {self._outlines[start + 2]}",
             f"before {self._outlines[stop + 3]}",
+            *(f"has {symbol}" for symbol in symbols),
             *(f"holds {word}" for word in words[:-1] if not word[0].isdigit()),
         ]

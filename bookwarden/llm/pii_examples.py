@@ -49,6 +49,9 @@ _PHRASES = {
         "{%#|%|%##} {`|` `|~|km|kg|years} ~",
         "{#|##} {#|##} {##|###} {#|####} ##",
         "{the|a|your|The} {password|secret|token|dot|name is} {~|`|~ ~|is ~|of the}",
+        "{&#|&&##|#&|0x^^|0x#&|*<3>#|*<6>#|#*<10>|~-#|&<3>-##|#{st|nd|th|px|GB|k}}",
+        "{~(~#)|~(#|~#_~|~_#|~[#]|&<4>#.&<4>#|#.##{/|+|x}#.#|~#(~)(`#|~#.~|`#}",
+        "{~/##_~_~.~:#-##|~/~_~/~#.~|~.~(##)~|~.__~_~__[#|~_~_~_##|~-~-~-####.~}",
         "{@~|~ @ %#|https://~.com/~/####|~#|~##|`_#|%##.%##.9##.9##|#.#.#.#.#}",
     ],
 }
@@ -70,10 +73,10 @@ def iban_remainder(text: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in text[4:] + text[:4])) % 97
 
 
-def made_up_examples(count: int = 2_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 2_400, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Sentences of invented words around one or two phrases, many of which are harmless look-alikes."""
     draw, examples = random.Random(seed), []
-    kinds = [*KINDS, "secret", "secret", "loose_phone", *[""] * 9]
+    kinds = [*KINDS, "secret", "secret", "loose_phone", *[""] * 12]
     for _ in range(count):
         text, spans = _filler(draw), []
         for kind in draw.choices(kinds, k=draw.choice([1, 1, 2])):
