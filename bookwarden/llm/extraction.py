@@ -31,7 +31,7 @@ _UNIQUE, _TEMPLATE = 0, 2
 
 _BLOCKS = pa.list_(pa.struct(list(zip(Block._fields, [pa.string(), *[pa.int32()] * 4, *[pa.bool_()] * 4]))))
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_BYTES_PER_PAGE = 200
+_SHARD_BYTES = 8_000_000
 _LONGEST_NOTICE = 400
 
 
@@ -58,16 +58,16 @@ DEFAULT_REPEATS = Repeats()
 def extract_main_text(
     pages: DataFrame,
     repeats: Repeats = DEFAULT_REPEATS,
-    shard_bytes: int = 1_000_000,
+    shard_pages: int = 300,
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
     """For each row its ``key``, ``url`` and main ``text``: the kept blocks in page order, one on each line.
 
-    A host with more than ``shard_bytes`` of html is dealt by a hash into shards of about that size, each with
-    a suffix array of its own, so that no host overfills a task. Boilerplate is measured in shares of the pages, which
-    a shard has in common with its host.
+    A large host is dealt by a hash into shards of about ``shard_pages`` pages, or fewer where they are very long. Each
+    has a suffix array of its own, so that no host overfills a task. Boilerplate is measured in shares of the pages,
+    which a shard has in common with its host.
 
     Null or empty html gives an empty text. Pages without a readable host form one host. Repeated rows each give a row,
     and pages with the same blocks count as one page. Other columns are ignored.
@@ -83,9 +83,8 @@ def extract_main_text(
     blocks = per_text(visible_blocks, from_arrow_type(_BLOCKS).simpleString(), html)
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
     parsed = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), blocks.alias("blocks"))
-    sizes = pages.groupBy(host.alias("host")).agg(
-        F.ceil(F.sum(F.coalesce(F.octet_length(html), F.lit(0)) + _BYTES_PER_PAGE) / shard_bytes).alias("shards")
-    )
+    shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length(html)) / _SHARD_BYTES))
+    sizes = pages.groupBy(host.alias("host")).agg(shards.alias("shards"))
     dealt = lookup(parsed, stored(sizes.where("shards > 1")), "host", keys_from=pages.select(host.alias("host")))
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("key", "url"), F.coalesce("shards", F.lit(1))))
     returned = f"key {pages.schema[key].dataType.simpleString()}, url string, text string"

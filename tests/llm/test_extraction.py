@@ -70,15 +70,15 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(length):
     assert repeat_support(np.array(tokens), np.cumsum([0, *map(len, streams)]), length).tolist() == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [1_000_000, 20_000])
-def test_only_the_article_is_left_of_every_layout(extract, shard_bytes):
+@pytest.mark.parametrize("shard_pages", [300, 25])
+def test_only_the_article_is_left_of_every_layout(extract, shard_pages):
     draw, pages, expected = random.Random(0), [], []
     for site, layout in enumerate(LAYOUTS.values()):
         for number in range(60):
             parts = story(draw)
             pages.append((f"https://site{site}.example/{number}", layout.format(number=number, **parts)))
             expected.append("{title}\n{first}\n{second}".format(**parts))
-    assert extract(pages, shard_bytes=shard_bytes) == expected
+    assert extract(pages, shard_pages=shard_pages) == expected
 
 
 def test_text_is_boilerplate_only_on_the_host_that_repeats_it(extract):
