@@ -26,8 +26,8 @@ def test_every_job_is_documented():
 def test_options_take_the_types_of_the_jobs_parameters():
     history = build_parser().parse_args(["dq_history", "book", "--run-dates", "2026-01-01", "--first-run-id", "4"])
     assert (history.run_dates, history.first_run_id, history.target) == ([date(2026, 1, 1)], 4, None)
-    results = build_parser().parse_args(["dq_results", "book", "--checked-at", "2026-07-01T08:00"])
-    assert (results.checked_at, results.as_of) == (datetime(2026, 7, 1, 8, tzinfo=UTC), datetime.now(UTC).date())
+    results = build_parser().parse_args(["dq_results", "book", "--checked-at=2026-07-01T08:00", "--as-of=2026-07-02"])
+    assert (results.checked_at, results.as_of) == (datetime(2026, 7, 1, 8, tzinfo=UTC), date(2026, 7, 2))
 
 
 def test_generate_then_check_then_publish(target, capsys):
