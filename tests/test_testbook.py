@@ -16,6 +16,7 @@ from bookwarden.plans.testbook.detection import inject_and_detect
 from bookwarden.plans.testbook.generation import book_generate, make_book
 from bookwarden.sources import dictionary
 from bookwarden.sources.book import read_book, read_table
+from bookwarden.sources.warehouse import Warehouse
 from tests.support import bag, duck, lines, stopping_at
 
 PLANTED = dict(zip((rule.rule_id for rule in standing_rules()), (15, 20, 18, 10, 15, 1, 12, 18, 8, 30)))
@@ -173,7 +174,8 @@ def test_the_largest_amounts_can_be_inflated(spark, source):
 def test_a_generated_warehouse_fails_just_the_planted_defects(spark, sample_book, target):
     with stopping_at("dw.claims"):
         book_generate(spark, sample_book, target)
-    first_policies = bag(spark.table("dw.policies"))
+    assert not Warehouse(spark, target).numbers("dw.policies")
+    first_policies = bag(spark.read.parquet(*Warehouse(spark, target).superseded("dw.policies")))
     counts = {row.table_name: row for row in book_generate(spark, sample_book, target).collect()}
 
     given = read_book(spark, sample_book)
