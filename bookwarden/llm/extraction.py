@@ -121,9 +121,10 @@ def _spreads(pages: list[tuple[Block, ...]], repeats: Repeats) -> np.ndarray:
 
 def _keep(blocks: tuple[Block, ...], spreads: list[int]) -> str:
     """One page's main text."""
-    # A page that seems to be all furniture has a misleading wrapper, such as a form around everything.
     usable = [at for at, block in enumerate(blocks) if not block.is_furniture]
-    usable = usable or [at for at, block in enumerate(blocks) if block.zone == ARTICLE and block.is_prose]
+    # A page with nothing of its own outside its furniture has a misleading wrapper, such as a form around everything.
+    if all(blocks[at].is_link or (spreads[at] > _UNIQUE and not blocks[at].is_prose) for at in usable):
+        usable = [at for at, block in enumerate(blocks) if block.zone == ARTICLE and block.is_prose] or usable
     # An article that the host shows under several addresses has no unique block, so its rarest ones stand in.
     rarest = min((spreads[at] for at in usable if not blocks[at].is_link), default=_UNIQUE)
     own = {at for at in usable if spreads[at] == rarest and (blocks[at].is_heading or not blocks[at].is_link)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections import Counter
 from html.parser import HTMLParser
@@ -48,7 +49,7 @@ _CONTENT_WORDS = frozenset("content main".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _LINK_SHARE = 0.7
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -157,7 +158,7 @@ class _BlockReader(HTMLParser):
             # A heading's id is made from its text, and says nothing about its role.
             sources = ("class", "role") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
             for name in " ".join(attributes.get(source, "") for source in sources).split():
-                parts = {part.lower() for part in _NAME_WORD.findall(name)}
+                parts = {part.lower().rstrip(string.digits) for part in _WORD_BREAK.split(name)}
                 words |= parts if parts.isdisjoint(_QUALIFIERS) else set()
         if tag in ("article", "main"):
             is_furniture = bool(words & _COMMENT_WORDS)
@@ -176,7 +177,7 @@ class _BlockReader(HTMLParser):
             self._elements,
             attributes.get("class", ""),
             max(zone, outer.zone),
-            is_furniture or outer.is_furniture,
+            is_furniture or (outer.is_furniture and tag != "main"),
             bool(is_hidden) or outer.is_hidden,
             len(self._open) if tag in _BREAKS else outer.box_depth,
         )

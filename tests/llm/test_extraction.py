@@ -35,6 +35,11 @@ LAYOUTS = {
         "<p>Subscribe today for more stories like this one</p><aside>{other}</aside><ul><li>{second}</ul>"
         '</article><section class="comment-list"><article><p>{other}</p></article></section></main>'
     ),
+    "misleading names": (
+        '<div>Skip to the story</div><div class="sidebar-layout"><div class="story x7ad3"><h1>{title}</h1>'
+        "<p>{first}</p><p>{second}</p></div><div>{other}</div></div>"
+    ),
+    "generated names": '<div class="q1ad9z"><h1>{title}</h1><p>{first}<p>{second}</div><div class="ad2">{other}</div>',
     "nameless comments": "<div><h1>{title}</h1><p>{first}</p><p>{second}</p></div><div><p>{other}</p></div>",
 }
 
