@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,7 +57,13 @@ def read_checked(spark: SparkSession, source: str, *tables: str) -> dict[str, Da
     """
 
     def faults_of(table: str) -> list[str]:
-        stored = dict(spark.read.option("mergeSchema", "true").parquet(table_path(spark, source, table)).dtypes)
+        try:
+            stored = dict(spark.read.option("mergeSchema", "true").parquet(table_path(spark, source, table)).dtypes)
+        except AnalysisException as error:
+            # A folder in which no file has landed yet is an empty table.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return []
+            raise
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
         return [
             f"{table}.{name} is {stored.get(name, 'missing')}, declared as {kind}"

@@ -6,6 +6,7 @@ from bookwarden.crosscheck import statement
 from bookwarden.plans.audit import (
     consistency,
     double_payments,
+    load_comparison,
     loss_ratio_bridge,
     mismatch_alerts,
     missing_months,
@@ -92,6 +93,7 @@ STATEMENTS = {
     missing_months.missing_premium_months: "plans/audit/unbilled_months",
     loss_ratio_bridge.loss_ratio_bridge: "plans/audit/loss_ratio_bridge",
     mismatch_alerts.mismatch_spike_alerts: "plans/audit/mismatch_spikes",
+    load_comparison.book_reconciliation: "plans/audit/change_effects",
     ledger.policy_ledger: "plans/portfolio/policy_ledger",
     loss_ratios.loss_ratio_cube: "plans/portfolio/loss_ratio_cube",
     loss_ratios.loss_ratio_rolling: "plans/portfolio/trailing_loss_ratio",

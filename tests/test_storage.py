@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bookwarden.operators.upserts import KeyedTable, append_new, running_totals
-from bookwarden.sources.book import read_table, small_table
+from bookwarden.sources.book import read_checked, read_table, small_table
 from bookwarden.sources.scratch import materialise, scratch_scope, shared_folder
 from bookwarden.sources.warehouse import Warehouse
 from tests.support import lines, stopping_at
@@ -130,3 +130,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table claims"):
         read_table(spark, str(tmp_path), "claims")
+
+
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "claims.parquet").mkdir()
+    assert read_checked(spark, str(tmp_path), "claims")["claims"].isEmpty()
