@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bookwarden.llm.overlaps import tile_links
 from bookwarden.llm.prefix_index import candidate_families
 from bookwarden.llm.shingles import contenders, set_identity
-from bookwarden.llm.tables import stored
+from bookwarden.llm.tables import stored, without_keys
 from bookwarden.operators.graphs import connected_components
 from bookwarden.operators.joins import lookup
 
@@ -77,7 +77,7 @@ def drop_near_copies(
     groups = similarity_groups(rows.withColumn("text", F.col("row")[text]), threshold, width, key="id")
     verdicts = groups.groupBy("id").agg(F.expr("bool_or(id = component_id) AS stays"), F.count("*").alias("n"))
     exceptions = stored(verdicts.where("NOT stays OR n > 1").select("id", "stays"))
-    kept, repeated = lookup(rows, exceptions, "id", "left_anti"), exceptions.where("stays")
+    kept, repeated = without_keys(rows, exceptions, "id"), exceptions.where("stays")
     if not repeated.isEmpty():
         copies = lookup(rows, repeated, "id", "left_semi")
         kept = kept.unionByName(copies.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")))

@@ -1,16 +1,21 @@
-"""Reading the corpus, storing intermediate tables and drawing bounded training samples."""
+"""Reading the corpus, storing intermediate tables and removing rows without moving the others."""
 
 from __future__ import annotations
 
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden.operators.joins import lookup
 from bookwarden.session import overridden
 from bookwarden.sources.scratch import materialise
 
+_KEYS_PER_WORD = 2
+_MOST_BITMAP_WORDS = 2**22
 _FRUGAL_WITH_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -28,6 +33,29 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among the distinct ones of the stored table ``unwanted``.
+
+    A bitmap of the unwanted keys' hashes, of at most 32 MB, clears most rows where they are. Only those that it can't
+    clear go through the join, so a fuller bitmap costs time and never changes the result.
+    """
+    words = min(unwanted.count() // _KEYS_PER_WORD + 1, _MOST_BITMAP_WORDS)
+    slot = F.pmod(F.xxhash64(key), 64 * words)
+    by_word = unwanted.select(slot.alias("slot")).groupBy(F.expr("slot DIV 64 AS word"))
+    used = by_word.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_marked(slots: pa.Array) -> pa.Array:
+        word, bit = np.divmod(slots.to_numpy(), 64)
+        return pa.array(shared.value[word] >> bit & 1 == 1)
+
+    doubtful = lookup(rows.where(is_marked(slot)), unwanted, key, "left_anti", keys_from=rows)
+    return rows.where(~is_marked(slot)).unionByName(doubtful)
+
+
 def fold(key: str, folds: int) -> Column:
     """A lasting assignment of ids to folds: the CRC-32 of the id as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string")) % folds
