@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,10 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings(words.cast(pa.binary()))), np.uint64, len(words))
+
+
 def per_worker[Tool](spark: SparkSession, build: Callable[..., Tool], *ingredients: object) -> Callable[[], Tool]:
     """Broadcast plain data of bounded size. The returned function builds a tool from it once per Python worker."""
     shared = spark.sparkContext.broadcast({"ingredients": ingredients})
@@ -105,18 +110,26 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 1_500_000) -> None:
         self._compute, self._capacity = compute, capacity
-        self._words, self._values = pa.array([], pa.string()), compute([])
+        # The empty word is there from the start, so that every search finds something to compare with.
+        self._words, self._values = pa.array([""]), compute([""])
+        self._sorted_hashes, self._places = word_hashes(self._words), np.zeros(1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's value for each of some distinct words."""
-        wanted_at = pc.index_in(self._words, value_set=words)
-        known = wanted_at.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(words)), known)
-        new_words = words.take(missing).cast(pa.string())
+        hashes = word_hashes(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order).cast(pa.string()), hashes[order]
+        slots = np.searchsorted(self._sorted_hashes, hashes)
+        places = self._places.take(slots, mode="clip")
+        is_known = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(~is_known)
         new_values = pa.concat_arrays([self._compute(strings(chunk)) for chunk in chunks(new_words, 100_000)])
-        values = pa.concat_arrays([self._values.filter(wanted_at.is_valid()), new_values])
+        values = pa.concat_arrays([self._values.take(places[is_known]), new_values])
         short = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= self._LONGEST_KEPT_BYTES)
-        if len(kept := short[: self._capacity - len(self._words)]):
+        if len(kept := short[: self._capacity + 1 - len(self._words)]):
+            new_slots, new_places = slots[~is_known][kept], len(self._words) + np.arange(len(kept))
+            self._sorted_hashes = np.insert(self._sorted_hashes, new_slots, hashes[~is_known][kept])
+            self._places = np.insert(self._places, new_slots, new_places)
             self._words = pa.concat_arrays([self._words, new_words.take(kept)])
             self._values = pa.concat_arrays([self._values, new_values.take(kept)])
-        return values.take(np.argsort(np.concatenate([known, missing])))
+        return values.take(np.argsort(np.concatenate([order[is_known], order[~is_known]])))

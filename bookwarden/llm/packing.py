@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -125,12 +126,27 @@ class _Encoder:
         self._tokenizer.no_padding()
         probe = " It's  42,\tor\n\n(so)\x0b\x0c\r\nthey say. "
         by_word = self._ids([probe]).flatten().equals(self._ids(probe.split()).flatten())
-        self._word_ids = WordMemo(self._ids) if by_word else None
+        plain = ["a", "the", "qzxjkv", "tokenisations"]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        is_bare = self._ids(plain).to_pylist() == self._merged(plain)
+        self._skips_preparation = is_bare and not any(token.isalpha() for token in added)
+        self._word_ids = WordMemo(self._ids_of_words) if by_word else None
 
     def _ids(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
+    def _merged(self, words: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in words]
+
+    def _ids_of_words(self, words: list[str]) -> pa.Array:
+        """Normalising and splitting cost more than merging, and leave a word of only the letters a-z as it is."""
+        is_plain = [self._skips_preparation and word.isascii() and word.isalpha() and word.islower() for word in words]
+        prepared = self._ids([word for word, plain in zip(words, is_plain) if not plain])
+        merged = pa.array(self._merged(list(compress(words, is_plain))), prepared.type)
+        return pa.concat_arrays([prepared, merged]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
         if self._word_ids is None:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwarden.llm.arrays import distinct, list_sums, offsets_of, run_starts, scramble
-from bookwarden.llm.batches import Words, chunks, lists_of, per_text, records, strings, unpack, whole_text
+from bookwarden.llm.batches import Words, chunks, lists_of, per_text, records, unpack, whole_text, word_hashes
 from bookwarden.operators.skew import shuffle_partitions
 
 _BLOCK_BYTES = 8_000_000
@@ -34,8 +34,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for chunk in chunks(texts):
         words = Words.of_texts(pc.ascii_lower(chunk))
-        vocabulary = map(xxhash.xxh3_64_intdigest, strings(words.vocabulary.cast(pa.binary())))
-        hashes = np.fromiter(vocabulary, np.uint64)[words.ids]
+        hashes = word_hashes(words.vocabulary)[words.ids]
         shingles = _runs(hashes, width)
         for start, stop in pairwise(words.offsets.tolist()):
             if stop - start >= width:
