@@ -9,117 +9,84 @@ nearly the whole host has it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from bookwarden.llm.arrays import list_sums, offsets_of
-from bookwarden.llm.batches import Words, per_text, strings
-from bookwarden.llm.html_blocks import ARTICLE, CONTENT, Block, read_blocks
-from bookwarden.llm.suffix_arrays import repeat_support
+from bookwarden.llm.batches import per_text, strings
+from bookwarden.llm.host_repeats import SHARD, Repeats, TokenStream, count_repeats
+from bookwarden.llm.html_blocks import ARTICLE, CONTENT, Block, pack_blocks, read_blocks, unpack_blocks
 from bookwarden.llm.tables import stored
 from bookwarden.operators.joins import lookup
 
+DEFAULT_REPEATS = Repeats()
+
 # How widely a block's text is spread over its host; merely repeated text lies in between.
 _UNIQUE, _TEMPLATE = 0, 2
 
-_BLOCKS = pa.list_(pa.struct(list(zip(Block._fields, [pa.string(), *[pa.int32()] * 4, *[pa.bool_()] * 4]))))
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_SHARD_BYTES = 8_000_000
+_SHARD_BYTES = 24_000_000
 _LONGEST_NOTICE = 400
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """A repeat is ``length`` tokens or more, and a block counts as covered when ``coverage`` of its words are.
-
-    Text is *repeated* if three pages (both of two) and ``repeated_share`` of them have it. It belongs to the *template*
-    if five pages and ``template_share`` of them do.
-    """
-
-    length: int = 8
-    coverage: float = 0.8
-    repeated_share: float = 0.01
-    template_share: float = 0.8
-
-    def least_pages(self, pages: int) -> tuple[float, float]:
-        return max(2, min(3, pages), self.repeated_share * pages), max(5, self.template_share * pages)
-
-
-DEFAULT_REPEATS = Repeats()
-
-
 def extract_main_text(
     pages: DataFrame,
     repeats: Repeats = DEFAULT_REPEATS,
-    shard_pages: int = 300,
+    shard_pages: int = 1_000,
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
     """For each row its ``key``, ``url`` and main ``text``: the kept blocks in page order, one on each line.
 
-    A large host is dealt by a hash into shards of about ``shard_pages`` pages, or fewer where they are very long. Each
-    has a suffix array of its own, so that no host overfills a task. Boilerplate is measured in shares of the pages,
-    which a shard has in common with its host.
+    A large host is dealt by a hash into shards of about ``shard_pages`` pages, or fewer where they are very long, so
+    that it overfills no task. Repeats are still counted over all of its pages: the shards have no effect on the result.
 
     Null or empty html gives an empty text. Pages without a readable host form one host. Repeated rows each give a row,
     and pages with the same blocks count as one page. Other columns are ignored.
     """
 
     def visible_blocks(documents: pa.Array) -> pa.Array:
-        return pa.array([read_blocks(document) for document in strings(documents)], _BLOCKS)
+        return pa.array([pack_blocks(read_blocks(document)) for document in strings(documents)], pa.binary())
+
+    def extract_host(host: pa.Table) -> pa.Table:
+        return _main_texts(host, repeats)
 
-    def extract_shard(shard: pa.Table) -> pa.Table:
-        texts = _main_texts(shard["blocks"].combine_chunks(), repeats)
-        return pa.table({"key": shard["key"], "url": shard["url"], "text": pa.array(texts, shard["url"].type)})
+    def extract_shard(shard: pa.Table, host_counts: pa.Table) -> pa.Table:
+        return _main_texts(shard, repeats, host_counts)
 
-    blocks = per_text(visible_blocks, from_arrow_type(_BLOCKS).simpleString(), html)
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
-    parsed = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), blocks.alias("blocks"))
-    shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length(html)) / _SHARD_BYTES))
-    sizes = pages.groupBy(host.alias("host")).agg(shards.alias("shards"))
-    dealt = lookup(parsed, stored(sizes.where("shards > 1")), "host", keys_from=pages.select(host.alias("host")))
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("key", "url"), F.coalesce("shards", F.lit(1))))
+    rows = pages.select(key, url, host, html).toDF("key", "url", "host", "html")
+    blocks = per_text(visible_blocks, "binary", "html").alias("blocks")
     returned = f"key {pages.schema[key].dataType.simpleString()}, url string, text string"
-    return dealt.groupBy("host", "shard").applyInArrow(extract_shard, returned).toDF(key, url, "text")
-
-
-def _main_texts(pages: pa.ListArray, repeats: Repeats) -> list[str]:
-    flat, borders = pc.list_flatten(pages), offsets_of(pc.list_value_length(pages).to_numpy()).tolist()
-    blocks = list(map(Block._make, zip(*[field.to_numpy(zero_copy_only=False).tolist() for field in flat.flatten()])))
-    contents = [tuple(blocks[start:stop]) for start, stop in pairwise(borders)]
-    different = list(dict.fromkeys(contents))
-    spreads = iter(_spreads(different, repeats).tolist())
-    texts = {page: _keep(page, [next(spreads) for _ in page]) for page in different}
-    return [texts[page] for page in contents]
-
-
-def _spreads(pages: list[tuple[Block, ...]], repeats: Repeats) -> np.ndarray:
-    """Whether each block is unique, repeated or part of the template.
-
-    A block's words follow a token for its markup. In a short block that token is repeated, so that the block as a whole
-    is long enough to be found again.
-    """
-    blocks = [block for page in pages for block in page]
-    words = Words.of_texts(pa.array([block.text for block in blocks], pa.string()))
-    counts = np.diff(words.offsets)
-    markers = np.maximum(repeats.length - counts, 1)
-    kinds = len(words.vocabulary) + np.unique([block.kind for block in blocks], return_inverse=True)[1]
-    tokens = np.insert(words.ids, np.repeat(words.offsets[:-1], markers), np.repeat(kinds, markers))
-    page_offsets = offsets_of(counts + markers)[offsets_of([len(page) for page in pages])]
-    support = repeat_support(tokens, page_offsets, repeats.length)[tokens < len(words.vocabulary)]
-    covered = [list_sums(support >= least, words.offsets) for least in repeats.least_pages(len(pages))]
-    return (np.array(covered) >= repeats.coverage * counts).sum(axis=0)
-
-
-def _keep(blocks: tuple[Block, ...], spreads: list[int]) -> str:
+    needed = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / _SHARD_BYTES))
+    large_hosts = stored(rows.groupBy("host").agg(needed.alias("shards")).where("shards > 1"))
+
+    whole = lookup(rows, large_hosts, "host", "left_anti").select("key", "url", "host", blocks)
+    texts = whole.groupBy("host").applyInArrow(extract_host, returned)
+    if not large_hosts.isEmpty():
+        shard = F.pmod(F.xxhash64("key", "url", "html"), "shards").alias("shard")
+        dealt = lookup(rows, large_hosts, "host", "inner").select("key", "url", "host", shard, "shards", blocks)
+        shards = dealt.groupBy(*SHARD)
+        with_counts = shards.cogroup(count_repeats(shards, repeats).groupBy(*SHARD))
+        texts = texts.unionByName(with_counts.applyInArrow(extract_shard, returned))
+    return texts.toDF(key, url, "text")
+
+
+def _main_texts(rows: pa.Table, repeats: Repeats, host_counts: pa.Table | None = None) -> pa.Table:
+    """The texts of a whole host, or those of a shard by the counts of its host."""
+    contents = strings(rows["blocks"])
+    pages = {packed: unpack_blocks(packed) for packed in dict.fromkeys(contents)}
+    stream = TokenStream(list(pages.values()), repeats)
+    spreads = iter((stream.spreads() if host_counts is None else stream.spreads_in(host_counts)).tolist())
+    texts = {packed: _keep(page, [next(spreads) for _ in page]) for packed, page in pages.items()}
+    text = pa.array([texts[packed] for packed in contents], rows["url"].type)
+    return pa.table({"key": rows["key"], "url": rows["url"], "text": text})
+
+
+def _keep(blocks: list[Block], spreads: list[int]) -> str:
     """One page's main text."""
     usable = [at for at, block in enumerate(blocks) if not block.is_furniture]
     # A page with nothing of its own outside its furniture has a misleading wrapper, such as a form around everything.
@@ -141,7 +108,7 @@ def _keep(blocks: tuple[Block, ...], spreads: list[int]) -> str:
     return "\n".join(blocks[at].text for at in region if stays(at))
 
 
-def _region(blocks: tuple[Block, ...], usable: list[int], own: set[int]) -> tuple[list[int], bool]:
+def _region(blocks: list[Block], usable: list[int], own: set[int]) -> tuple[list[int], bool]:
     """The usable blocks of the element that holds the article, and whether one was found; else all of them."""
     weights = [len(block.text) if at in own else 0 for at, block in enumerate(blocks)]
     title = next((at for at in usable if at in own and blocks[at].is_heading), None)

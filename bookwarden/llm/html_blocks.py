@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import string
 import zlib
@@ -86,6 +87,15 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def pack_blocks(blocks: list[Block]) -> bytes:
+    """A page's blocks in a compact form for the shuffle. Equal blocks give equal bytes."""
+    return zlib.compress(json.dumps(blocks, ensure_ascii=False, separators=(",", ":")).encode(), level=4)
+
+
+def unpack_blocks(packed: bytes) -> list[Block]:
+    return list(map(Block._make, json.loads(zlib.decompress(packed))))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)

@@ -25,8 +25,13 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return ordered & 0xFFFFFFFF, run_starts(ordered >> 32)
 
 
-def repeat_support(tokens: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most streams that share a substring of ``length`` tokens covering it; at least 1.
+def fits_stream(offsets: np.ndarray, length: int) -> np.ndarray:
+    """Whether ``length`` tokens from each place on lie in one stream."""
+    return np.arange(offsets[-1]) + length <= np.repeat(offsets[1:], np.diff(offsets))
+
+
+def starting_support(tokens: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """For each place, how many streams have the ``length`` tokens that start there; 0 if its stream ends sooner.
 
     Stream ``i`` is ``tokens[offsets[i]:offsets[i + 1]]``. Each is closed by a token of its own, so that no repeat
     reaches into the next.
@@ -38,7 +43,17 @@ def repeat_support(tokens: np.ndarray, offsets: np.ndarray, length: int) -> np.n
     interval = np.cumsum(opens_interval) - 1
     starting = np.empty(len(joined), np.int32)
     starting[suffixes] = np.bincount(interval[opens_interval | run_starts(owners)])[interval]
-    covering = starting.copy()
+    return np.delete(starting, offsets[1:] + streams) * fits_stream(offsets, length)
+
+
+def covering_support(starting: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest support among the substrings of ``length`` tokens that cover it; at least 1."""
+    covering = np.maximum(starting, 1)
     for step in range(1, length):
         np.maximum(covering[step:], starting[:-step], out=covering[step:])
-    return np.delete(covering, offsets[1:] + streams)
+    return covering
+
+
+def repeat_support(tokens: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the most streams that share a substring of ``length`` tokens covering it; at least 1."""
+    return covering_support(starting_support(tokens, offsets, length), length)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bookwarden.llm import jobs
 from bookwarden.llm.extraction import extract_main_text
+from bookwarden.llm.host_repeats import Repeats
 from bookwarden.llm.suffix_arrays import repeat_support, suffix_array
 from bookwarden.llm.tables import read
 from bookwarden.sources.book import small_table
@@ -104,6 +105,35 @@ def test_shared_paragraphs_and_copied_articles_stay(extract):
     assert extract(pages) == ["{title}\n{first}\n{second}".format(**parts) for parts in stories]
 
 
+@pytest.mark.parametrize("shard_pages", [1_000, 70, 3])
+def test_a_repeat_is_counted_over_the_whole_host_however_it_is_dealt(extract, shard_pages):
+    draw = random.Random(3)
+    stories = [story(draw)["first"] for _ in range(200)]
+    often = "this line is on exactly a tenth of the pages"
+    seldom = "one page too few has these words to make them a repeat"
+    notes = [often] * 20 + [seldom] * 19 + [""] * 161
+    bodies = [f"<div>{note}</div><p>{text}</p>" for note, text in zip(notes, stories)]
+    expected = [f"{seldom}\n{text}" if note == seldom else text for note, text in zip(notes, stories)]
+    copies = [25] * 60
+    pages = [(f"http://a.example/{number}", bodies[at]) for number, at in enumerate([*range(200), *copies])]
+    found = extract(pages, repeats=Repeats(repeated_share=0.1), shard_pages=shard_pages)
+    assert found == expected + [expected[at] for at in copies]
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_shards_that_are_empty_or_have_no_text_or_no_repeats(extract):
+    pages = [(None, None)] * 3 + [(f"http://a.example/{at}", f"<p>text {at}</p>") for at in range(5)]
+    assert extract(pages, shard_pages=1) == [""] * 3 + [f"text {at}" for at in range(5)]
+
+
+def test_all_steps_share_one_parse_of_a_large_host(spark, sample_book):
+    texts = extract_main_text(read(spark, sample_book, "pages"), shard_pages=5)
+    assert sorted(texts.collect()) == sorted(extract_main_text(read(spark, sample_book, "pages")).collect())
+    final_plan = texts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Once for the hosts that fit a task and once for the others.
+    assert final_plan.count("ArrowEvalPython [visible_blocks") == 2
+
+
 def test_odd_markup(extract):
     cases = {
         None: "",
