@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.plans.controls.validation import VALIDATED_NAMESPACE, store_validated_book
 from bookwarden.plans.metrics.definitions import VIEWS
+from bookwarden.session import side_by_side
 from bookwarden.sources.book import read_checked, table_path
 from bookwarden.sources.dictionary import SCHEMAS
 from bookwarden.sources.warehouse import Warehouse
@@ -19,6 +20,7 @@ from bookwarden.sources.warehouse import Warehouse
 RAW_NAMESPACE = "raw"
 FIGURE = DecimalType(30, 6)
 
+_TABLES = sorted({table for view in VIEWS.values() for table in view.tables})
 _GROUPS = ("group_1", "group_2")
 FIGURE_KEY = ("view_name", *_GROUPS, "measure")
 
@@ -28,12 +30,10 @@ def publish_views(warehouse: Warehouse, namespace: str = "dw", over: str | None
 
     The views store no figures. They name the tables, so they show whatever those hold when they are read.
     """
-    catalog, published = warehouse.catalog, {}
-    for view, metric in VIEWS.items():
-        tables = {table: catalog.qualified(f"{over or namespace}.{table}") for table in metric.tables}
-        catalog.define_view(f"{namespace}.{view}", metric.query.format(**tables))
-        published[view] = warehouse.spark.table(catalog.qualified(f"{namespace}.{view}"))
-    return published
+    spark, catalog = warehouse.spark, warehouse.catalog
+    tables = {table: catalog.qualified(f"{over or namespace}.{table}") for table in _TABLES}
+    catalog.define_views({f"{namespace}.{view}": metric.query.format(**tables) for view, metric in VIEWS.items()})
+    return side_by_side(spark, lambda view: spark.table(catalog.qualified(f"{namespace}.{view}")), VIEWS)
 
 
 def figures(views: Mapping[str, DataFrame], into: str = "measure_value") -> DataFrame:
@@ -47,21 +47,22 @@ def figures(views: Mapping[str, DataFrame], into: str = "measure_value") -> Data
     return stack_named(long_views, "view_name")
 
 
+def _files_query(table: str, path: str) -> str:
+    return f"SELECT {', '.join(SCHEMAS[table].names)} FROM parquet.`{path.replace('`', '``')}`"
+
+
 def metric_views_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the six metrics as ``dw.vw_*`` over the book where it lies, without a copy, and list their figures.
 
     If the source is the target warehouse, the views follow its ``dw`` tables. Any other source gets names of its own,
     ``raw.<table>``, whose files are listed anew by every query, and the ``dw`` tables are left alone.
     """
-    warehouse, tables = Warehouse(spark, target), sorted({table for view in VIEWS.values() for table in view.tables})
-    paths = {table: table_path(spark, source, table) for table in tables}
+    warehouse, paths = Warehouse(spark, target), {table: table_path(spark, source, table) for table in _TABLES}
     if all([path] == warehouse.folders(f"dw.{table}") for table, path in paths.items()):
-        for table in tables:
+        for table in _TABLES:
             warehouse.register(f"dw.{table}")
         return figures(publish_views(warehouse))
-    for table, path in paths.items():
-        query = f"SELECT {', '.join(SCHEMAS[table].names)} FROM parquet.`{path.replace('`', '``')}`"
-        warehouse.catalog.define_view(f"{RAW_NAMESPACE}.{table}", query)
+    warehouse.catalog.define_views({f"{RAW_NAMESPACE}.{table}": _files_query(table, paths[table]) for table in paths})
     return figures(publish_views(warehouse, over=RAW_NAMESPACE))
 
 

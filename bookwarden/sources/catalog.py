@@ -14,6 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from bookwarden.session import side_by_side
 from bookwarden.sources.files import Location
 
 PART_COLUMN = "part_no"
@@ -61,6 +62,13 @@ class Catalog:
     def define_view(self, name: str, query: str) -> None:
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def define_views(self, queries: Mapping[str, str]) -> None:
+        """Define views that don't read each other all at once, as resolving one may mean waiting for its files."""
+        # Namespaces are claimed before the threads start, so that these don't race for them.
+        for name in queries:
+            self.qualified(name)
+        side_by_side(self._spark, lambda name: self.define_view(name, queries[name]), queries)
+
     def point_table(self, name: str, schema: StructType, folder: str) -> None:
         """Make ``name`` read ``folder`` from now on. Views over the table follow by themselves."""
         if not self._create(name, schema, folder):
