@@ -24,7 +24,7 @@ from bookwarden.plans.loading import (
     policy_versions,
 )
 from bookwarden.plans.metrics import reports, views
-from bookwarden.plans.portfolio import ledger, loss_ratios, payment_standing, retention, risk
+from bookwarden.plans.portfolio import development, ledger, loss_ratios, payment_standing, retention, risk
 from bookwarden.plans.process import backlog, claim_flow, rework
 from bookwarden.plans.profiling import columns
 from bookwarden.plans.quality import (
@@ -40,7 +40,7 @@ from bookwarden.plans.quality import (
     timeliness,
     tracking,
 )
-from tests.support import assert_agrees, physical_plan
+from tests.support import assert_agrees, bag, duck, physical_plan
 
 STATEMENTS = {
     book_tables.book_load: "plans/loading/load_counts",
@@ -125,3 +125,14 @@ def test_odd_book_planned_as_a_large_one(spark, odd_book, job):
     assert_agrees(result, odd_book, statement(STATEMENTS[job]))
     plan = physical_plan(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.mark.parametrize("book", ["sample_book", "odd_book"])
+def test_development_triangle_up_to_the_rounding_of_its_estimates(spark, request, book):
+    source = request.getfixturevalue(book)
+    actual = development.claims_development_triangle(spark, source).toArrow()
+    expected = duck(source).sql(statement("plans/portfolio/development_triangle")).to_arrow_table()
+    assert actual.column_names == expected.column_names and actual.num_rows > 0
+    for found, wanted in zip(sorted(bag(actual).elements()), sorted(bag(expected).elements()), strict=True):
+        assert found[:-2] == wanted[:-2]
+        assert found[-2:] == pytest.approx(wanted[-2:], rel=1e-9, abs=1e-6)
