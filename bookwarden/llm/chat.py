@@ -1,6 +1,7 @@
 """Chat training examples by prefix-target expansion: one example per reply, with all earlier turns as its context.
 
 Everything here is a column expression. A conversation is rendered once, and its examples are prefixes of that text.
+A very long one is rendered in parts of a bounded number of turns, so that no row and no task holds all of it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,13 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EXAMPLES_PER_SHARE = 32
+from bookwarden.llm.tables import stored
+from bookwarden.operators.joins import lookup
+from bookwarden.operators.sequences import in_sequence
+from bookwarden.operators.skew import shuffle_partitions
+
+_EXAMPLES_PER_SHARE = 512
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -60,61 +67,127 @@ DEFAULT_TEMPLATE = Template()
 
 
 def expand_replies(
-    turns: DataFrame, template: Template = DEFAULT_TEMPLATE, assistant: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    template: Template = DEFAULT_TEMPLATE,
+    assistant: str = "assistant",
+    keep_unanswered: bool = False,
+    part_turns: int = 512,
 ) -> DataFrame:
     """From rows of ``(conv_id, turn, role, text)``, one example for each turn of the role ``assistant``.
 
-    An example is ``(conv_id, example_no, is_whole, text, loss_start, loss_end)``. Its text ends with the reply, and
-    only the reply's own code points, ``loss_start`` up to ``loss_end``, are trainable. ``is_whole`` says that the text
-    holds the entire conversation. With ``keep_unanswered``, a conversation that doesn't end in a reply gets one more
-    example, whole and with nothing trainable, so that no turn is lost.
+    A row is ``(conv_id, example_no, is_whole, text, loss_start, loss_end, part_no, is_last_part)``. An example's text
+    ends with the reply, and only the reply's own code points, ``loss_start`` up to ``loss_end``, are trainable.
+    ``is_whole`` says that the example holds the entire conversation. With ``keep_unanswered``, a conversation that
+    doesn't end in a reply gets one more example, whole and with nothing trainable, so that no turn is lost.
+
+    An example of up to ``part_turns`` turns is one row. A longer one has a row for each so many turns, whose texts join
+    up in the order of ``part_no``; its reply lies in the last part, and the loss offsets count within that.
 
     Null roles and texts are empty. Turns are ordered by number (null last), then role, then text, and a repeated row is
-    one more turn. Rows with a null ``conv_id`` form one conversation. Other columns are ignored. The examples of a long
-    conversation are shared out over many tasks, but like any value the longest of them must fit one row.
+    one more turn. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
-    shares = _transcripts(turns, template, assistant, keep_unanswered).select(
-        "*", F.explode(F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_EXAMPLES_PER_SHARE)))
-    )
-    shares = shares.select(
-        "conv_id",
-        F.col("col").alias("first"),
-        F.slice("cuts", F.col("col"), _EXAMPLES_PER_SHARE).alias("cuts"),
-        F.length("transcript").alias("whole_length"),
-        "transcript",
-    ).withColumn("transcript", F.left("transcript", F.array_max("cuts.end")))
-    # Nearly every conversation has only a first share, which stays where it is.
-    spread = shares.where("first = 1").unionByName(shares.where("first > 1").repartition("conv_id", "first"))
-    return spread.select("*", F.posexplode("cuts").alias("index", "cut")).select(
-        "conv_id",
-        (F.col("first") + F.col("index") - 1).alias("example_no"),
-        (F.col("cut.end") == F.col("whole_length")).alias("is_whole"),
-        F.left("transcript", "cut.end").alias("text"),
-        "cut.loss_start",
-        "cut.loss_end",
-    )
-
-
-def _transcripts(turns: DataFrame, template: Template, assistant: str, keep_unanswered: bool) -> DataFrame:
-    """Each conversation's whole formatted text, and the ``cuts`` at which its examples end."""
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    if part_turns < 1:
+        raise ValueError(f"part_turns must be at least 1, got {part_turns}")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # Inside a struct, a null id is a key like any other.
+    key = F.struct("conv_id").alias("key")
+    rows = turns.select("conv_id", key, F.isnull("turn").alias("is_unnumbered"), "turn", role, text)
+    lengthy = stored(rows.groupBy("conv_id").count().where(F.col("count") > part_turns).select(key, "count"))
+
+    short = lookup(rows, lengthy, "key", "left_anti").withColumn("is_final", F.lit(True))
+    zero, whole_no = F.lit(0).cast("long"), F.when(F.col("closes"), F.size("cuts") - 1)
+    transcripts = _transcripts(short, ["conv_id"], template, assistant, keep_unanswered)
+    examples = _last_parts(transcripts.withColumns({"part_no": zero, "first": zero, "whole_no": whole_no}))
+    if lengthy.isEmpty():
+        return examples
+    dealt = _dealt_into_parts(rows, lengthy, part_turns)
+    parts = _numbered(stored(_transcripts(dealt, ["key", "part_no"], template, assistant, keep_unanswered)))
+    return examples.unionByName(_last_parts(parts)).unionByName(_context_parts(parts))
+
+
+def _dealt_into_parts(rows: DataFrame, lengthy: DataFrame, part_turns: int) -> DataFrame:
+    """The turns of the long conversations, with their ``part_no`` and whether that part ``is_final``."""
+    # The id only orders identical rows, which are interchangeable, and lets a mass of them be cut into ranges.
+    wanted = lookup(rows, lengthy, "key", "inner").withColumn("copy", F.monotonically_increasing_id())
+    numbered = in_sequence(wanted, "key", [*_TURN_ORDER, "copy"], keys_from=rows)
+    part_no, final_no = (F.expr(f"({name} - 1) DIV {part_turns}") for name in ("position", "count"))
+    return numbered.withColumns({"part_no": part_no, "is_final": part_no == final_no})
+
+
+def _transcripts(
+    turns: DataFrame, part: list[str], template: Template, assistant: str, keep_unanswered: bool
+) -> DataFrame:
+    """Each part's formatted text, the ``cuts`` at which examples end, and whether one ``closes`` the conversation."""
+    in_order = Window.partitionBy(*part).orderBy(*_TURN_ORDER)
     body = template.escape(F.col("text"))
     piece = F.concat(template.header(F.col("role")), body, F.lit(template.turn_end))
-    placed = turns.select("conv_id", "turn", role, text).withColumns(
+    placed = turns.withColumns(
         {
             "end": F.sum(F.length(piece)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
-            "is_last": F.lead("role").over(in_order).isNull(),
+            "is_last": F.lead("role").over(in_order).isNull() & F.col("is_final"),
         }
     )
     is_reply = F.col("role") == assistant
+    is_cut = is_reply | (F.col("is_last") & keep_unanswered)
     loss_end = F.col("end") - len(template.turn_end)
     loss_start = loss_end - F.when(is_reply, F.length(body)).otherwise(0)
     cut = F.struct("end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
     pieces = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*part).agg(
         F.array_join(pieces["piece"], "").alias("transcript"),
-        F.sort_array(F.collect_list(F.when(is_reply | (F.col("is_last") & keep_unanswered), cut))).alias("cuts"),
+        F.sort_array(F.collect_list(F.when(is_cut, cut))).alias("cuts"),
+        F.bool_or(is_cut & F.col("is_last")).alias("closes"),
+    )
+
+
+def _numbered(parts: DataFrame) -> DataFrame:
+    """Add the ``first`` example to end in each part, and the conversation's ``examples`` and ``whole_no``."""
+    conversation, ending = Window.partitionBy("key"), F.col("ending")
+    examples = F.sum(ending).over(conversation)
+    counts = parts.select("key", "part_no", "closes", F.size("cuts").alias("ending")).select(
+        "key",
+        "part_no",
+        (F.sum(ending).over(conversation.orderBy("part_no")) - ending).alias("first"),
+        examples.alias("examples"),
+        F.when(F.bool_or("closes").over(conversation), examples - 1).alias("whole_no"),
+    )
+    # A part grows manifold from here on, so its small size must not be taken as a reason to merge partitions.
+    spread = parts.repartition(shuffle_partitions(parts), "key", "part_no")
+    return spread.join(counts, ["key", "part_no"], "left").withColumn("conv_id", F.col("key.conv_id"))
+
+
+def _last_parts(parts: DataFrame) -> DataFrame:
+    """For each example, the part in which it ends, up to that end."""
+    cuts = parts.select("*", F.posexplode("cuts").alias("index", "cut"))
+    example_no = F.col("first") + F.col("index")
+    return cuts.select(
+        "conv_id",
+        example_no.alias("example_no"),
+        example_no.eqNullSafe(F.col("whole_no")).alias("is_whole"),
+        F.left("transcript", "cut.end").alias("text"),
+        "cut.loss_start",
+        "cut.loss_end",
+        "part_no",
+        F.lit(True).alias("is_last_part"),
+    )
+
+
+def _context_parts(parts: DataFrame) -> DataFrame:
+    """A copy of each part for every example that ends after it, made in two steps so that many tasks share them."""
+    following, last = F.col("first") + F.size("cuts"), F.col("examples") - 1
+    share_starts = F.sequence(following, last, F.lit(_EXAMPLES_PER_SHARE))
+    shares = parts.where(following <= last).withColumn("share", F.explode(share_starts))
+    numbers = F.sequence("share", F.least(F.col("share") + _EXAMPLES_PER_SHARE - 1, last))
+    spread = shares.repartition(shuffle_partitions(parts), "conv_id", "part_no", "share")
+    return spread.withColumn("example_no", F.explode(numbers)).select(
+        "conv_id",
+        "example_no",
+        F.col("example_no").eqNullSafe(F.col("whole_no")).alias("is_whole"),
+        F.col("transcript").alias("text"),
+        F.lit(0).alias("loss_start"),
+        F.lit(0).alias("loss_end"),
+        "part_no",
+        F.lit(False).alias("is_last_part"),
     )
 
 

@@ -1,6 +1,7 @@
 """All conversations here are made up."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ def test_each_reply_is_the_only_trainable_text_of_its_example(turns):
     first = "<s>[INST]user[/INST]Hi</s><s>[INST]assistant[/INST]Yo</s>"
     second = first + "<s>[INST]user[/INST]So?</s><s>[INST]assistant[/INST]Bye</s>"
     examples = expand_replies(rows)
-    assert sorted(map(tuple, examples.collect())) == [(1, 0, False, first, 51, 53), (1, 1, True, second, 109, 112)]
+    assert sorted(map(tuple, examples.collect())) == [
+        (1, 0, False, first, 51, 53, 0, True),
+        (1, 1, True, second, 109, 112, 0, True),
+    ]
     assert "Python" not in physical_plan(examples)
 
 
@@ -67,6 +71,43 @@ def test_a_long_conversation_with_a_long_turn_loses_no_example(turns):
     assert read_back(examples) == [(1, at, said[: 2 * at + 2], str(2 * at + 1)) for at in range(100)]
 
 
+def joined_up(examples):
+    """Each example as one text, with its loss offsets counted from the start of that."""
+    parts, joined = defaultdict(list), {}
+    for row in sorted(examples.collect(), key=lambda row: row.part_no):
+        parts[row.conv_id, row.example_no, row.is_whole].append(row)
+    for example, (*context, last) in parts.items():
+        assert [(row.part_no, row.is_last_part, row.loss_end) for row in context] == [
+            (number, False, 0) for number in range(last.part_no)
+        ]
+        assert last.is_last_part
+        before = "".join(row.text for row in context)
+        joined[example] = (before + last.text, len(before) + last.loss_start, len(before) + last.loss_end)
+    return joined
+
+
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_parts_join_up_to_the_examples_that_one_row_would_hold(turns, keep_unanswered):
+    draw = random.Random(1)
+    rows = [
+        (conv_id, draw.choice([None, -5, 2**40, *range(9)]), draw.choice(["user", "assistant", None]), text)
+        for conv_id, size in {None: 20, 1: 3, 2: 4, 3: 6, 4: 31, 5: 1}.items()
+        for text in draw.choices(["a", "</s>😀", "", None], k=size)
+    ]
+    table = turns(*rows, *[(6, 0, "user", "anybody?")] * 7, *[(7, 0, "assistant", "again")] * 7)
+    in_parts = expand_replies(table, keep_unanswered=keep_unanswered, part_turns=3)
+    assert joined_up(in_parts) == joined_up(expand_replies(table, keep_unanswered=keep_unanswered))
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_conversation_that_fills_the_table_is_never_held_in_one_row(turns):
+    table = turns(*[(1, 0, "assistant", "x")] * 1_200, (2, 0, "assistant", "y"))
+    sized = expand_replies(table, part_turns=100).withColumn("turns", F.size(DEFAULT_TEMPLATE.parse(F.col("text"))))
+    examples = sized.groupBy("conv_id", "example_no").agg(F.sum("turns"), F.max("turns"), F.count_if("is_last_part"))
+    expected = [(1, number, number + 1, min(number + 1, 100), 1) for number in range(1_200)]
+    assert sorted(map(tuple, examples.collect())) == [*expected, (2, 0, 1, 1, 1)]
+
+
 def test_a_template_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control string"):
         Template(turn_start="##")
