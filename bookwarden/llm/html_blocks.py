@@ -40,10 +40,10 @@ _IMPLIED_ENDS = {
 _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
 _HEADER_WORDS = frozenset("head header masthead".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies copyright foot footer gdpr login menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alertdialog aside banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies copyright crumbs disclaimer foot footer gdpr login menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar trending widget widgets""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = frozenset("content main".split())
@@ -51,6 +51,12 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _LINK_SHARE = 0.7
 _WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])")
+# How the heading above readers' comments reads in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |no |reader |user |leave a )?(comments?|commentaires?|kommentare?|comentarios?)( \(\d+\))?:?"
+    r"|(\d+|leave a) (reply|replies|responses?)",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -104,6 +110,8 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._elements = self._link_chars = self._joint_depth = 0
+        self._has_title = False
+        self._last_prose = -1
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Treat ``<![...>`` as browsers do, as a comment; the base class would raise on unknown keywords."""
@@ -135,14 +143,29 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             depth = self._open[-1].box_depth
+            if self._opens_comments(depth, text):
+                self._open[depth - 1 :] = [element._replace(is_furniture=True) for element in self._open[depth - 1 :]]
             box = self._open[depth]
             kind = zlib.crc32(f"{box.tag} {box.name}".encode(errors="replace")) >> 1
             place = (kind, self._open[max(depth - 1, 0)].number, self._joint_depth, box.zone, box.is_furniture)
             is_link = self._link_chars > _LINK_SHARE * len(text)
             self.blocks.append(Block(text, *place, box.tag in _PROSE, box.tag in _HEADINGS, is_link))
             self._joint_depth = depth + 1
+            self._has_title |= box.tag in _HEADINGS and not box.is_furniture
+            if not (box.is_furniture or is_link or box.tag in _HEADINGS):
+                self._last_prose = box.number
         self._parts, self._link_chars = [], 0
 
+    def _opens_comments(self, depth: int, text: str) -> bool:
+        """Whether a block is a heading, below the title, which says that the rest of its parent is comments."""
+        return self._has_title and self._open[depth].tag in _HEADINGS and bool(_COMMENTS_HEADING.fullmatch(text))
+
+    def _follows_article_text(self) -> bool:
+        """Whether an open ``article`` element has text already. One that it then holds is a comment or a teaser."""
+        if not self._open_tags["article"]:
+            return False
+        return self._last_prose >= next(element.number for element in reversed(self._open) if element.tag == "article")
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name and everything inside it."""
         while self._open_tags[tag]:
@@ -171,7 +194,7 @@ class _BlockReader(HTMLParser):
                 parts = {part.lower().rstrip(string.digits) for part in _WORD_BREAK.split(name)}
                 words |= parts if parts.isdisjoint(_QUALIFIERS) else set()
         if tag in ("article", "main"):
-            is_furniture = bool(words & _COMMENT_WORDS)
+            is_furniture = bool(words & _COMMENT_WORDS) or (tag == "article" and self._follows_article_text())
         elif words & _FURNITURE_WORDS:
             is_furniture = True
         elif tag == "header" or words & _HEADER_WORDS:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bookwarden.llm import jobs
 from bookwarden.llm.extraction import extract_main_text
 from bookwarden.llm.host_repeats import Repeats
+from bookwarden.llm.html_blocks import read_blocks
 from bookwarden.llm.suffix_arrays import repeat_support, suffix_array
 from bookwarden.llm.tables import read
 from bookwarden.sources.book import small_table
@@ -42,6 +43,9 @@ LAYOUTS = {
     ),
     "generated names": '<div class="q1ad9z"><h1>{title}</h1><p>{first}<p>{second}</div><div class="ad2">{other}</div>',
     "nameless comments": "<div><h1>{title}</h1><p>{first}</p><p>{second}</p></div><div><p>{other}</p></div>",
+    "comments under a heading": "<div><h1>{title}</h1><p>{first}<p>{second}<h3>{number} Comments</h3><p>{other}</div>",
+    "nested comments": "<article><h1>{title}</h1><p>{first}<p>{second}<div><article><p>{other}</article></article>",
+    "article in an article": "<article><h1>{title}</h1><article><p>{first}<p>{second}</article></article>",
 }
 
 
@@ -161,3 +165,11 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_book):
         parts = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", row.html)[0])
         assert row.text == "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         assert row.n_chars == len(row.text)
+
+
+def test_a_heading_of_comments_reaches_to_the_end_of_its_parent_and_is_never_the_title():
+    page = (
+        "<h1>Comments</h1><p>a<h2>Discussion</h2><p>b<h2>Comments on the method</h2><p>c"
+        "<section><h2><b>Kommentare</b> (2)</h2><p>d</p>e</section><p>f"
+    )
+    assert [block.text for block in read_blocks(page) if block.is_furniture] == ["Kommentare (2)", "d", "e"]
