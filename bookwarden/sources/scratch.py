@@ -16,14 +16,17 @@ _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a new one, which lasts until the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bookwarden-"))
+    context.setCheckpointDir(OwnFolder(spark, f"file:{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 

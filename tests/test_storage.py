@@ -1,5 +1,8 @@
 """The warehouse, its catalog names, keyed tables, scratch space and the reading of sources."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -121,6 +124,21 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark, table):
     assert lines(outside) == ["a|1"]
 
 
+def test_a_single_machine_leaves_no_scratch_folder_behind(tmp_path):
+    job = (
+        "from bookwarden.session import build_session\n"
+        "from bookwarden.sources.scratch import materialise\n"
+        "print(materialise(build_session('local[1]').range(1)).inputFiles()[0])"
+    )
+    # An empty folder of settings keeps the machine's own from naming a checkpoint folder.
+    environment = os.environ | {"TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path)}
+    root = Path(__file__).parents[1]
+    # The output ends only when the JVM, which shares the pipes and does the removing, has ended too.
+    done = subprocess.run([sys.executable, "-c", job], env=environment, cwd=root, capture_output=True, timeout=300)
+    assert f"{tmp_path}/bookwarden-" in done.stdout.decode()
+    assert not list(tmp_path.glob("bookwarden-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
