@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from bookwarden.llm.tables import stored
 from bookwarden.operators.joins import lookup
 
-# From terms in a fifth of the documents to terms in one of ten thousand.
-DEFAULT_IDF_BAND = (math.log(5), math.log(10_000))
+# From terms in half of the documents to terms in one of ten thousand. A text whose copies fill a third of the corpus
+# thus keeps every term that is in at most a quarter of the other documents.
+DEFAULT_IDF_BAND = (math.log(2), math.log(10_000))
 
+_LEAST_LEXICON_SHARE = 1 / 3
 _LEVELS = 5
 _SUBSET_BITS = 3
 _MOST_BROADCAST_TERMS = 2_000_000
@@ -47,20 +49,30 @@ def fingerprint(
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each text: its hashes in hex between dots, empty where a subset is.
 
-    Equal texts have equal fingerprints. A text without lexicon terms is hashed as a whole, so it resembles only its
-    copies; a null text is empty. Rows that agree in keys and text give one row, null keys are keys like any other,
-    and other columns are ignored. Rows that are already partitioned by one of the keys are not shuffled again.
+    Equal texts have equal fingerprints. Where the lexicon holds under a third of a text's distinct terms, as when its
+    near copies fill most of the corpus, all its terms are hashed: the few in the lexicon may be just the edits. A text
+    without any term is hashed as a whole, and a null text is empty.
+
+    Rows that agree in keys and text give one row, null keys are keys like any other, and other columns are ignored.
+    Rows that are already partitioned by one of the keys are not shuffled again.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     hashed = F.array_distinct(F.transform(_terms(whole), lambda term: F.xxhash64(term)))
     terms = docs.select(*keys, F.xxhash64(whole).alias("_whole"), hashed.alias("_terms"))
     terms = terms.select(*keys, "_whole", F.explode_outer("_terms").alias("_term"))
-    drawn = lexicon.select(F.col("term").alias("_term"), F.xxhash64(F.lit(seed), "term").alias("_draw"))
+    known = lexicon.select(F.col("term").alias("_term"), F.lit(True).alias("_is_known"))
     if lexicon.count() <= _MOST_BROADCAST_TERMS:
-        matched = terms.join(F.broadcast(drawn), "_term", "left")
+        matched = terms.join(F.broadcast(known), "_term", "left")
     else:
-        matched = lookup(terms, drawn, "_term")
-    kept = matched.groupBy(*keys, "_whole").agg(F.sort_array(F.collect_set("_draw")).alias("_draws"))
+        matched = lookup(terms, known, "_term")
+    draw = F.when(F.col("_term").isNotNull(), F.xxhash64(F.lit(seed), "_term"))
+    drawn = matched.groupBy(*keys, "_whole").agg(
+        F.collect_set(F.when(F.col("_is_known"), draw)).alias("_known"),
+        F.collect_set(F.when(F.col("_is_known").isNull(), draw)).alias("_others"),
+    )
+    is_covered = F.size("_known") >= _LEAST_LEXICON_SHARE * (F.size("_known") + F.size("_others"))
+    chosen = F.when(is_covered, F.col("_known")).otherwise(F.concat("_known", "_others"))
+    kept = drawn.select(*keys, "_whole", F.sort_array(chosen).alias("_draws"))
     overall = F.when(F.size("_draws") > 0, F.xxhash64("_draws")).otherwise(F.col("_whole"))
     return kept.select(*keys, F.concat_ws(".", F.hex(overall), _subset_hashes(F.col("_draws"))).alias("fingerprint"))
 

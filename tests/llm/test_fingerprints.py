@@ -43,6 +43,30 @@ def test_an_edited_text_stays_closer_than_another_text(spark, documents, sample_
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
 
 
+@pytest.mark.parametrize("group_size", [100, 400], ids=["a third", "two thirds"])
+def test_near_copies_stay_alike_when_they_fill_much_of_the_corpus(spark, documents, sample_texts, group_size):
+    # Made-up near copies: in other case and spacing, with a word added, and with the end of another text.
+    original, others = sample_texts[0], sample_texts[1:201]
+    respelled, quarter = original.title().replace(" ", "  "), len(original) // 4
+    longer = [f"{original} {other.split()[0]}" for other in others[:40]]
+    edited = [original[:-quarter] + other[:quarter] for other in others[:20]]
+    group = [respelled, *longer, *edited]
+    texts = [*[original] * (group_size - len(group)), *group, *others]
+    docs = documents(texts)
+    crowded, alone = (
+        {texts[at]: own for at, own in bag(fingerprint(docs, build_lexicon(corpus)))}
+        for corpus in (docs, documents([original, *others]))
+    )
+
+    def to_original(prints, compared):
+        return likenesses(spark, [(prints[original], prints[text]) for text in compared])
+
+    assert crowded[respelled] == crowded[original]
+    assert min(to_original(crowded, longer)) > 0.7
+    assert to_original(crowded, edited) == pytest.approx(to_original(alone, edited), abs=0.1)
+    assert sum(to_original(crowded, others)) < 0.02 * len(others)
+
+
 def test_likeness_is_the_share_of_equal_hashes_among_those_present(spark):
     assert likenesses(spark, [("A.1..2.", "A.1..2."), ("A.1..2.", "B.1...3"), ("A....", "B....")]) == [1.0, 0.25, 0.0]
 
