@@ -2,8 +2,8 @@
 
 The patterns find the standard forms, and their spans always stay. The model adds what they can't describe: loosely
 written addresses and numbers, credentials, names and more. Its candidates are the runs of up to seven tokens that hold
-a *cue* (a digit, an at sign or a telling word) or closely follow a telling word. Each is scored as a whole, by such
-features as its shape, its checksums and its surroundings.
+a *cue* (a digit, an at sign, a long unbroken token or a telling word, also one within an identifier) or closely follow
+a telling word. Each is scored as a whole, by such features as its shape, its checksums and its surroundings.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ LONGEST_ENTITY = 7
 _FAR, _NEAR, _AFTER_CUE, _IS_CUE = range(4)
 
 _CUE_REACH = 3
-_CUE_WORDS = r"\b(?:Mrs?|Ms|Dr|Prof|name is|(?i:dot|password|passwd|secret|token|api_?key|access_token))\b|[\[(]at[\])]"
-_CUE = re.compile(f"({_CUE_WORDS})|[0-9@]+", re.ASCII)
-_TELLING_WORD = re.compile(_CUE_WORDS)
+_CREDENTIAL = re.compile(r"((?i:password|passwd|secret|token|api[_-]?key))(?:\b|[A-Z0-9_])", re.ASCII)
+_TELLING_WORD = re.compile(rf"\b(?:Mrs?|Ms|Dr|Prof|name is|(?i:dot))\b|[\[(]at[\])]|{_CREDENTIAL.pattern}", re.ASCII)
+_TELLING_SIGN = re.compile(r"[0-9@]+|[A-Za-z][A-Za-z_+/-]{15,}")
+_CUE = f"{_TELLING_WORD.pattern}|{_TELLING_SIGN.pattern}"
 _TOKEN = re.compile(r"""[^\W\d]{3,}(?=:)|[\[(]\w+[\])](?!\S)|[\w+](?:[^\s=,;"'<>]*\w)?|\S""")
 _ADDRESS_MARK = re.compile(r"(?i)[\[(]at[\])]|\bat\b|@|\bdot\b|\.(?=[a-z]{2,3}$)")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
@@ -94,7 +95,7 @@ def _per_cued_text(
 
     def personal_data(texts: pa.Array) -> pa.Array:
         local_model = PiiModel(kinds, crf())
-        is_cued = pc.match_substring_regex(texts, _CUE.pattern).to_pylist()
+        is_cued = pc.match_substring_regex(texts, _CUE).to_pylist()
         results = [work(whole.as_py(), local_model) if cued else None for whole, cued in zip(texts, is_cued)]
         return pa.array(results, returns)
 
@@ -130,7 +131,8 @@ def _passages(text: str, taken: Sequence[Span]) -> Iterator[_Passage]:
     is_taken = bytearray(len(text))
     for _, start, end in taken:
         is_taken[start:end] = b"\1" * (end - start)
-    cues = [(cue.start(), bool(cue[1])) for cue in _CUE.finditer(text) if not is_taken[cue.start()]]
+    found = [*_TELLING_WORD.finditer(text), *_TELLING_SIGN.finditer(text)]
+    cues = [(cue.start(), cue.re is _TELLING_WORD) for cue in found if not is_taken[cue.start()]]
     if not cues:
         return
     tokens = [token.span() for token in _TOKEN.finditer(text)]
@@ -154,6 +156,12 @@ def _outline(shape: str) -> str:
     return "".join(symbol for symbol, _ in groupby(shape))
 
 
+def _gist(word: str) -> str:
+    """The word in lower case. An identifier such as ``DB_PASSWORD`` stands for the credential that it names."""
+    credential = _CREDENTIAL.search(word)
+    return (credential[1] if credential else word).lower()
+
+
 class _Passage:
     """Consecutive tokens of a text, with three before and one after them for context."""
 
@@ -162,6 +170,7 @@ class _Passage:
         around = range(own[0] - 3, own[-1] + 2)
         words = [text[slice(*tokens[at])] if 0 <= at < len(tokens) else "" for at in around]
         self._words, self._outlines = [word.lower() for word in words], [_outline(_shape(word)) for word in words]
+        self._gists = [_gist(word) for word in words]
         self._origin = self.tokens[0][0]
         self._text = text[self._origin : self.tokens[-1][1]]
         self._shape = _shape(self._text)
@@ -181,7 +190,7 @@ class _Passage:
     def _features(self, start: int, stop: int) -> list[str]:
         inside = slice(*(position - self._origin for position in self.extent(start, stop)))
         text, shape = self._text[inside], self._shape[inside]
-        words, before = self._words[start + 3 : stop + 3], self._words[start : start + 3]
+        words, before = self._words[start + 3 : stop + 3], self._gists[start : start + 3]
         outline, digits, compact = _outline(shape), digits_of(text), text.replace(" ", "")
         symbols, size = "".join(sorted(set(shape))), min(len(text) // 4, 12)
         lead = next((word for word in reversed(before) if len(word) > 1), "")

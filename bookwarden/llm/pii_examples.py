@@ -9,7 +9,8 @@ import string
 from bookwarden.llm.pii_patterns import Span, digits_of, is_card_number
 
 # Per kind, phrases in which the span lies between « and ». In them # is a digit, % a digit from 2 to 9, ^ a hex digit,
-# & a capital or digit, * a letter or digit, ~ a word, ` a capitalised word and {a|b} a choice; x<n> repeats x n times.
+# § a capital, & a capital or digit, * a letter or digit, ~ a word, ` a capitalised word and {a|b} a choice; x<n>
+# repeats x n times.
 _PHRASES = {
     "loose_email": [
         "«~ {at|[at]|(at)|AT} ~ {dot|[dot]|(dot)|DOT} {com|org|net|de|fr|es}»",
@@ -38,6 +39,8 @@ _PHRASES = {
         "«{ghp_*<36>|sk-*<32>|xoxb-#<11>-*<24>|AIza*<35>}»",
         "{password|passwd|Password|secret|token|api_key|apikey}{=|: | = }«{^<18>|^<32>|*<10>#|~##|*<24>}»",
         '{password|secret|token|api_key|access_token}{=|: | = }"«{^<40>|^<32>|*<12>#|*<28>}»"',
+        "{DB_PASSWORD|PGPASSWORD|~_password|~Password|SECRET_KEY|~_secret|AUTH_TOKEN|~Token|~_api_key}=«{~~|``|*<14>}»",
+        "«{AKIA|ASIA}§<16>»",
     ],
     "": [
         "{version|Version|v|release|section|page|table|GPL|CC BY-SA|Apache}{| | }{#|#.#|#.##.#|###|#.#.###}",
@@ -53,6 +56,7 @@ _PHRASES = {
         "{~(~#)|~(#|~#_~|~_#|~[#]|&<4>#.&<4>#|#.##{/|+|x}#.#|~#(~)(`#|~#.~|`#}",
         "{~/##_~_~.~:#-##|~/~_~/~#.~|~.~(##)~|~.__~_~__[#|~_~_~_##|~-~-~-####.~}",
         "{@~|~ @ %#|https://~.com/~/####|~#|~##|`_#|%##.%##.9##.9##|#.#.#.#.#}",
+        "{~~~~|`~~~|~```|````|~_~_~_~|~-~-~-~|~/~/~/~|§<7>_§<5>_§<6>|{~_token_~|~Password`|secret_~|TOKEN_§<5>} ~ ~}",
     ],
 }
 
@@ -62,6 +66,7 @@ _ALPHABETS = {
     "#": string.digits,
     "%": "23456789",
     "^": "0123456789abcdef",
+    "§": string.ascii_uppercase,
     "&": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
 }
@@ -108,7 +113,7 @@ def _expand(phrase: str, draw: random.Random) -> str:
 
     while "{" in phrase:
         phrase = re.sub(r"\{([^{}]*)\}", lambda found: draw.choice(found[1].split("|")), phrase)
-    return re.sub(r"[#%^&*~`]", symbol, re.sub(r"(.)<(\d+)>", lambda found: found[1] * int(found[2]), phrase))
+    return re.sub(r"[#%^§&*~`]", symbol, re.sub(r"(.)<(\d+)>", lambda found: found[1] * int(found[2]), phrase))
 
 
 def _with_check_digits(kind: str, value: str) -> str:
