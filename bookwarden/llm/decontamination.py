@@ -4,7 +4,7 @@ If a window of ``w`` characters occurs with at most ``k`` edits, the two share a
 and those lie on ``k + 1`` neighbouring diagonals (document position less item position). Shared q-grams are therefore
 counted in overlapping bands of diagonals, the windows that reach the bound in a band are retained, and a banded
 alignment decides on each. The filter loses nothing. The benchmark is indexed in blocks of bounded size, and the
-corpus streams past each block without being shuffled.
+corpus streams past each block without being shuffled. Items too short to allow edits are matched exactly, in a trie.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from bookwarden.llm.batches import (
 from bookwarden.llm.tables import stored
 
 _SPACE, _GAP = ord(" "), 0
+_SYMBOL_BITS = 21
 _STRETCH = 250_000
 _HITS_AT_ONCE = 500_000
 _WINDOWS_AT_ONCE = 50_000
@@ -44,8 +45,9 @@ _ROWS_AT_ONCE = 12
 class EditBudget:
     """What counts as a leak: ``window`` characters of an item with at most ``error_rate`` edits per character.
 
-    An item shorter than the window must occur whole. One of fewer than ``shortest`` characters is not looked for, as
-    it would occur by chance. Where ``q`` leaves no q-gram intact at the error rate, the most edits that do are allowed.
+    An item shorter than the window must occur whole. One of fewer than ``shortest`` characters must occur without edits
+    and as whole words, since looser matches would arise by chance. Where ``q`` leaves no q-gram intact at the error
+    rate, the most edits that do are allowed.
     """
 
     window: int = 64
@@ -110,6 +112,39 @@ def _leaks_of_block(items: DataFrame, budget: EditBudget, text: str) -> Column:
     return per_text(leaks, f"array<struct<item_id: {item_type}, start: long, end: long, edits: long>>", text)
 
 
+class _Trie:
+    """Short items by their symbols. A level has its sorted edges, one per node, and the items that end at each node."""
+
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray) -> None:
+        self.levels, nodes = [], np.zeros(len(items), np.int64)
+        for depth in range(lengths[items].max(initial=0)):
+            edges, nodes = np.unique((nodes << _SYMBOL_BITS) | symbols[starts[items] + depth], return_inverse=True)
+            is_done = lengths[items] == depth + 1
+            sizes = np.bincount(nodes[is_done], minlength=len(edges))
+            self.levels.append((edges, offsets_of(sizes), sizes, items[is_done][np.argsort(nodes[is_done])]))
+            items, nodes = items[~is_done], nodes[~is_done]
+
+    def search(self, symbols: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (document, item, end, edits) for an item's first match in a document. All words advance together."""
+        if not self.levels:
+            return
+        is_visible = symbols > _SPACE
+        at = np.flatnonzero(is_visible & run_starts(is_visible))
+        nodes = np.zeros(len(at), np.int64)
+        for edges, firsts, sizes, items in self.levels:
+            steps = (nodes << _SYMBOL_BITS) | symbols[at]
+            nodes = np.searchsorted(edges, steps)
+            is_alive = edges.take(nodes, mode="clip") == steps
+            at, nodes = at[is_alive] + 1, nodes[is_alive]
+            is_whole = (sizes[nodes] > 0) & ~is_visible[at]
+            end, node = at[is_whole], nodes[is_whole]
+            doc = np.searchsorted(borders, end - 1, "right") - 1
+            once = np.unique(doc * len(edges) + node, return_index=True)[1]
+            match = np.repeat(once, sizes[node[once]])
+            item = items[ranges(firsts[node[once]], sizes[node[once]])]
+            yield np.stack([doc[match], item, end[match], np.zeros_like(item)])
+
+
 class _Index:
     """The q-grams of one block of items, which lie end to end in ``symbols``."""
 
@@ -132,6 +167,8 @@ class _Index:
         self.edits = budget.edits(self.windows)
         self.needed = self.windows + 1 - self.q * (self.edits + 1)
 
+        short = np.flatnonzero((self.lengths > 0) & (self.lengths < budget.shortest))
+        self.short_items = _Trie(symbols, self.starts, self.lengths, short)
         sought = np.flatnonzero(self.lengths >= budget.shortest)
         self.least_needed = int(self.needed[sought].min(initial=budget.window))
         places = ranges(self.starts[sought], self.lengths[sought] - self.q + 1)
@@ -162,7 +199,7 @@ class _Index:
     def search(self, texts: pa.Array) -> pa.Array:
         symbols, origins, starts = self._normalise(texts)
         borders = np.searchsorted(origins, starts)
-        found = [np.zeros((4, 0), np.int64)]
+        found = [np.zeros((4, 0), np.int64), *self.short_items.search(symbols, borders)]
         for base, hits in self._hits(symbols):
             for item, place, diagonal, shared, anchor in self._retained_windows(hits):
                 doc = np.searchsorted(borders, base + anchor, "right") - 1

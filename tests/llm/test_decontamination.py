@@ -56,7 +56,7 @@ def test_the_filter_loses_nothing_that_brute_force_finds(documents, benchmark, m
         noise(draw.randrange(6)) + corrupted(draw.choice(items), draw.randrange(7), draw) + noise(draw.randrange(6))
         for _ in range(250)
     ]
-    expected = set()
+    expected = {(doc_id, 0) for doc_id, text in enumerate(texts) if text == items[0]}
     for item_id, item in list(enumerate(items))[1:]:
         width = min(len(item), 20)
         for doc_id, text in enumerate(texts):
@@ -68,6 +68,28 @@ def test_the_filter_loses_nothing_that_brute_force_finds(documents, benchmark, m
     assert 60 < len(expected) < 200
 
 
+@pytest.mark.parametrize("error_rate", [0, 0.08])
+def test_short_items_are_found_exactly_where_they_stand_as_whole_words(documents, benchmark, error_rate):
+    draw, words = random.Random(0), ["a", "ab", "B", "é", "mill", "mills", "42", "𝒳"]
+
+    def phrase(most):
+        return draw.choice([" ", ", ", "\n"]).join(draw.choices(words, k=draw.randint(1, most)))
+
+    items = ["The old mill", "Who built the old mills?", "?!", *(phrase(3) for _ in range(40))]
+    texts = [*items[:3], "who built the old", "mills", *(phrase(12) for _ in range(150))]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(map(normalised, texts))
+        for item_id, item in enumerate(map(normalised, items))
+        if item.strip() and f" {item.strip()} " in f" {text} "
+    ]
+    found = find_leaks(documents(texts), benchmark(*enumerate(items)), EditBudget(error_rate=error_rate)).collect()
+    assert sorted((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == expected
+    for row in found:
+        for item_id, start, end, edits in row.leaks:
+            assert (normalised(row.text[start:end]), edits) == (normalised(items[item_id]).strip(), 0)
+
+
 def test_case_spacing_and_punctuation_are_no_disguise(documents, benchmark):
     disguised = QUESTION.upper().replace(" ", " ,\n ")
     text = "😀 padding. " * 30_000 + disguised + " The end."
@@ -95,8 +117,9 @@ def test_odd_rows_on_both_sides(documents, benchmark):
     docs = documents([*ODD_TEXTS, QUESTION, QUESTION], [*range(len(ODD_TEXTS)), None, None])
     docs = docs.withColumns({"leaks": F.lit("theirs"), "row": F.lit(0)})
     found = find_leaks(docs, items).where("size(leaks) > 0").selectExpr("doc_id", "string(leaks.item_id)")
-    assert lines(found) == [f"{ODD_TEXTS.index('a' * 20_000)}|[5]", "|[null, 1]", "|[null, 1]"]
-    assert lines(drop_leaks(docs, items).select("leaks", "row")) == ["theirs|0"] * (len(ODD_TEXTS) - 1)
+    with_ids = [f"{ODD_TEXTS.index('a' * 20_000)}|[5]", f"{ODD_TEXTS.index('x')}|[4]"]
+    assert lines(found) == [*with_ids, "|[null, 1]", "|[null, 1]"]
+    assert lines(drop_leaks(docs, items).select("leaks", "row")) == ["theirs|0"] * (len(ODD_TEXTS) - 2)
 
 
 def test_either_side_may_be_empty(documents, benchmark):
