@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwarden.operators.skew import SLICE, find_hot_keys, has_small_partitions, is_small
+from bookwarden.operators.skew import SLICE, find_hot_keys, fits_broadcast, has_small_partitions, is_small
 
 
 def lookup(
@@ -23,7 +23,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``parents``, which has at most one row per key. A null key matches nothing.
 
-    Small parents are broadcast. Few rows, such as a micro-batch, first pick their parents out of the large table,
+    Few parents are broadcast. Few rows, such as a micro-batch, first pick their parents out of the large table,
     which is then scanned but not shuffled; adaptive execution joins those by their real size. Otherwise both sides
     are shuffled, with hot keys cut into slices, and sorted only if a partition of the parents is too large for a hash
     table.
@@ -33,16 +33,21 @@ def lookup(
     """
     key = [on] if isinstance(on, str) else list(on)
     origin = rows if keys_from is None else keys_from
-    if is_small(parents):
+    if fits_broadcast(parents):
         joined = rows.join(F.broadcast(parents), key, how)
-    elif is_small(origin):
+    elif fits_broadcast(origin):
         wanted = parents.join(F.broadcast(origin.select(key).distinct()), key, "left_semi")
         joined = rows.join(wanted, key, how)
     else:
         left, right, columns = rows, parents, key
         if hot := find_hot_keys(origin, key):
             left, right, columns = hot.scatter(rows), hot.replicate(parents), [*key, SLICE]
-        joined = left.join(right.hint("shuffle_hash") if has_small_partitions(parents) else right, columns, how)
+        # Without a hint, Spark would itself broadcast a side whose files are small.
+        if has_small_partitions(parents):
+            right = right.hint("shuffle_hash")
+        elif is_small(rows):
+            right = right.hint("merge")
+        joined = left.join(right, columns, how)
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in (*rows.columns, SLICE)])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bookwarden.functions.conditions import any_of, labels_where
 from bookwarden.operators.checks import Check, ParentCheck, UniqueCheck, ValueCheck
 from bookwarden.operators.joins import lookup
-from bookwarden.operators.skew import is_small
+from bookwarden.operators.skew import fits_broadcast, is_small
 from bookwarden.operators.stacking import stack
 from bookwarden.operators.survivors import least_rows, least_values, mark_surplus, table_order
 from bookwarden.sources.scratch import materialise
@@ -122,7 +122,7 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     parents, per_key = {}, {}
     for (parent, key), names in _needed_columns(rules).items():
         columns = [name for name in tables[parent].columns if name in names]
-        if columns and not is_small(tables[parent]):
+        if columns and not fits_broadcast(tables[parent]):
             summary = tables[parent].groupBy(key).agg(F.count("*"), least_values(tables[parent], key, columns))
             per_key[parent, (key,)] = summary = materialise(summary.toDF(key, _COPIES, _parent_column(parent, key)))
             parents[_parent_column(parent, key)] = summary.drop(_COPIES)
@@ -139,7 +139,7 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
 
 def _count_failing_rows(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
     linked = [rule.check for rule in rules if isinstance(rule.check, ParentCheck)]
-    needs_shuffle = any(not is_small(parents[_parent_column(check.parent, check.key)]) for check in linked)
+    needs_shuffle = any(not fits_broadcast(parents[_parent_column(check.parent, check.key)]) for check in linked)
     if not needs_shuffle or any(check.reads is None for check in linked):
         figures = [(rule, _seen(rule), _seen(rule, _fails(rule.check))) for rule in rules]
         return _counts(_with_parents(rows, rules, parents), figures)

@@ -17,6 +17,9 @@ SLICE = "_slice"
 _SAMPLED_BYTES_PER_PARTITION = 64 * 1024
 _LEAST_SAMPLED_SHARE = 0.001
 _SLICES_PER_PARTITION = 4
+# A row of ids takes two or three bytes in a compressed file, and over a hundred in a join's hash table.
+_MOST_BROADCAST_ROWS = 100_000
+_MOST_UNCOUNTED_BYTES = 256 * 1024
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -39,6 +42,15 @@ def is_small(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= _small_bytes(rows)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is small also as a hash table, which the driver has to build and every executor to keep.
+
+    The planned size is that of compressed files and says little about that, so all but tiny tables are counted.
+    """
+    size = planned_bytes(rows)
+    return size <= _small_bytes(rows) and (size <= _MOST_UNCOUNTED_BYTES or rows.count() <= _MOST_BROADCAST_ROWS)
+
+
 def has_small_partitions(rows: DataFrame) -> bool:
     """Whether ``rows``, spread evenly over the shuffle partitions, is small in each of them."""
     return planned_bytes(rows) <= _small_bytes(rows) * shuffle_partitions(rows)

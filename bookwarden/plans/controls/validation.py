@@ -12,7 +12,7 @@ from bookwarden.functions.conditions import first_label
 from bookwarden.functions.money import MONEY
 from bookwarden.operators import checks
 from bookwarden.operators.rules import Rule, evaluate, failed_any, rules_on
-from bookwarden.operators.skew import is_small
+from bookwarden.operators.skew import fits_broadcast
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.plans.controls.capture import BLOCKING
 from bookwarden.plans.quality.catalogue import standing_rules, with_severity
@@ -51,7 +51,7 @@ def store_validated_book(
         with scratch_scope():
             disposed = with_disposition(table, book[table], rules, validated)
             # Two writes read this. A lookup in a broadcast parent is cheaper to repeat than to store; a shuffle isn't.
-            if table in PARENTS and not is_small(validated[PARENTS[table]]):
+            if table in PARENTS and not fits_broadcast(validated[PARENTS[table]]):
                 disposed = materialise(disposed)
             sides = {
                 f"{VALIDATED_NAMESPACE}.{table}": kept_rows(disposed),

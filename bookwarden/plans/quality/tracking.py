@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookwarden import clock
 from bookwarden.functions.conditions import first_label
 from bookwarden.functions.dates import months_after
-from bookwarden.operators.joins import mark_known
+from bookwarden.operators.joins import keep_known, mark_known
 from bookwarden.operators.rules import evaluate, rules_on
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.plans.quality.catalogue import standing_rules
@@ -40,7 +40,10 @@ def track_failures(prior: Book, prior_as_of: date, current: Book, as_of: date) -
         loads = {"prior": _failures(prior, table, prior_as_of), "current": _failures(current, table, as_of)}
         counts = [F.count_if(F.col("load") == load).alias(f"{load}_failures") for load in loads]
         failing = materialise(stack_named(loads, "load").groupBy("rule_id", "record", "severity").agg(*counts))
-        marked = mark_known(failing, current[table].select(F.struct(KEYS[table]).alias("record")), "record", "is_there")
+        # Only the ids that no longer fail are looked for, so no task has to hold the table's own ids.
+        records = current[table].select(F.struct(KEYS[table]).alias("record"))
+        cleared = materialise(keep_known(records, failing.where("current_failures = 0"), "record").distinct())
+        marked = mark_known(failing, cleared, "record", "is_there")
         return marked.withColumn("record", F.col("record")[KEYS[table]]).withColumnRenamed("record", "record_id")
 
     failed_then, fails_now = F.col("prior_failures") > 0, F.col("current_failures") > 0

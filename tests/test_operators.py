@@ -20,6 +20,7 @@ from bookwarden.operators.stacking import repeat_rows
 from bookwarden.operators.survivors import least_rows, mark_surplus, table_order, top_rows
 from bookwarden.session import overridden
 from bookwarden.sources.book import small_table
+from bookwarden.sources.scratch import materialise
 from tests.support import bag, lines, physical_plan
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
@@ -94,6 +95,15 @@ def test_only_a_side_within_the_size_limit_is_broadcast(spark):
     assert picking.index("partial_min") < picking.index("LeftSemi"), "parents are thinned out before their shuffle"
 
 
+def test_many_rows_are_not_broadcast_however_small_their_files_are(spark):
+    compact = materialise(spark.range(300_000).selectExpr("format_string('P%09d', id) AS key"))
+    large = spark.range(1_000_000_000).selectExpr("format_string('P%09d', id) AS key")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in physical_plan(lookup(large, compact, "key", "left_semi"))
+        assert "Broadcast" not in physical_plan(lookup(compact, large, "key", "inner"))
+        assert "Broadcast" in physical_plan(lookup(large, compact.where("key < 'P000001'"), "key", "left_semi"))
+
+
 def test_as_of_lookup_finds_the_last_entry_not_after_the_row(spark, chance):
     times = [None, *range(12)]
     rows = [(skewed_key(chance), chance.choice(times)) for _ in range(300)]

@@ -24,8 +24,10 @@ from bookwarden.plans.quality.scorecard import (
     scorecard,
     scorecard_view_publish,
 )
+from bookwarden.plans.quality.tracking import track_failures
 from bookwarden.sources.book import SchemaMismatch, read_book, small_table
 from bookwarden.sources.dictionary import RULE_RESULTS
+from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
 from bookwarden.streaming.controls import stream_claim_cover_control
 from tests.support import assert_agrees, bag, lines, physical_plan, recorded_plans, stopping_at
@@ -240,3 +242,19 @@ def test_only_repeated_ids_of_a_large_table_enter_a_window(spark, worked_book):
         dq_row_flags(spark, worked_book)
     [windowed] = [plan for plan in plans if "Window" in plan]
     assert "LeftSemi" in windowed[windowed.rindex("Window") :]
+
+
+def test_failures_are_tracked_without_broadcasting_a_large_table_that_compresses_well(spark, source):
+    policies = [("P1", "C7"), ("P2", "gone")]
+    prior = read_book(spark, source(customers=[("C7",), ("gone",)], policies=policies))
+    sound = prior["customers"].limit(1).withColumns({"date_of_birth": F.lit(date(1980, 1, 1)), "gender": F.lit("F")})
+    customers = sound.withColumn("customer_id", F.expr("explode(transform(sequence(1, 400000), n -> 'C' || n))"))
+    current = prior | {"customers": materialise(customers)}
+
+    with recorded_plans() as plans:
+        tracked = track_failures(prior, date(2026, 4, 1), current, date(2026, 7, 1))
+    states = tracked.where("rule_id IN ('DQ02', 'DQ07')").select("rule_id", "record_id", "state")
+    assert lines(states) == ["DQ02|C7|cleared", "DQ02|gone|removed", "DQ07|P2|new"]
+    assert not set(tracked.inputFiles()) & set(current["customers"].inputFiles())
+    [over_policies] = [plan for plan in plans if "Window" in plan]
+    assert "LeftSemi" in over_policies, "the few policies pick their customers"
