@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwarden.operators.counting import value_counts
+from bookwarden.operators.stacking import stack
+
 # 2^16 HyperLogLog registers give a standard error of 0.4%.
 _REGISTER_BITS = 16
 # A frequent-items sketch of n slots is off by at most 3.5 / n of the rows.
@@ -18,12 +21,14 @@ _MERGE_BRANCHES = 1024
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column: its rows, nulls and distinct values, its extremes, and its commonest value, ties to the least.
 
-    One scan counts the values of all columns, so a frequent value is a single row from each task on. Values are
-    compared in their own type and only shown as text.
+    All of it is read off the counts of the values, which are compared in their own type and only shown as text.
     """
+    return stack(_profiles(counts, names) for names, counts in value_counts(rows).items())
+
+
+def _profiles(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     times, zero = F.col("_times"), F.lit(0)
-    counts = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(F.count("*").alias("_times"))
-    row_count = F.call_function("div", F.coalesce(F.sum(times), zero), F.lit(len(rows.columns)))
+    row_count = F.call_function("div", F.coalesce(F.sum(times), zero), F.lit(len(names)))
 
     def profile(name: str) -> Column:
         value = F.col(name)
@@ -39,7 +44,7 @@ def exact_profile(rows: DataFrame) -> DataFrame:
             F.coalesce(-commonest["rarity"], zero).alias("top_count"),
         )
 
-    return counts.agg(F.array(*map(profile, rows.columns)).alias("_columns")).select(F.inline("_columns"))
+    return counts.agg(F.array(*map(profile, names)).alias("_columns")).select(F.inline("_columns"))
 
 
 def distinct_sketch(column: str) -> Column:

@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from bookwarden.operators.counting import value_counts
 from bookwarden.operators.graphs import connected_components, trace_roots
 from bookwarden.operators.joins import as_of_lookup, lookup
 from bookwarden.operators.months import month_runs, months_seen
@@ -104,6 +105,19 @@ def test_many_rows_are_not_broadcast_however_small_their_files_are(spark):
         assert "Broadcast" in physical_plan(lookup(large, compact.where("key < 'P000001'"), "key", "left_semi"))
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_values_are_counted_exactly_in_as_many_tasks_as_they_need(spark, hot_key):
+    rows = a_third_on_one_key(spark, hot_key).withColumns({"code": F.col("id") % 3, "blank": F.lit(None).cast("date")})
+    groups = value_counts(rows, values_per_task=2_000)
+    assert set(groups) == {("id",), ("key",), ("code", "blank")}
+    for names, counts in groups.items():
+        found = counts.withColumn("task", F.spark_partition_id()).collect()
+        assert max(Counter(row.task for row in found).values()) < 2_500
+        for name in names:
+            counted = Counter(((row[name],), row["_times"]) for row in found if row["_column"] == name)
+            assert counted == Counter(bag(rows.select(name)).items())
+
+
 def test_as_of_lookup_finds_the_last_entry_not_after_the_row(spark, chance):
     times = [None, *range(12)]
     rows = [(skewed_key(chance), chance.choice(times)) for _ in range(300)]

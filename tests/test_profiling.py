@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookwarden.crosscheck import statement
+from bookwarden.operators.profiling import exact_profile
 from bookwarden.plans.profiling import estimates
 from bookwarden.plans.profiling.audit_sample import audit_sample
 from bookwarden.plans.profiling.rule_suggestion import as_custom_rules, rule_suggestion
@@ -17,7 +18,7 @@ from bookwarden.plans.quality.scorecard import COUNTS
 from bookwarden.sources.book import read_book
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
-from tests.support import bag, duck, lines
+from tests.support import bag, duck, lines, physical_plan
 
 POLICY = f"({statement('plans/policy_least_rows')})"
 PAID = "(FROM premiums WHERE status = 'Paid')"
@@ -160,3 +161,20 @@ def test_suggested_rules_run_as_custom_rules_fail_as_many_rows_as_promised(spark
 
 def test_an_empty_book_suggests_nothing(spark, empty_book):
     assert rule_suggestion(spark, empty_book).isEmpty()
+
+
+@pytest.fixture
+def many_serials(spark):
+    serial = F.when(F.col("id") % 100 > 0, F.format_string("S%06d", "id"))
+    return spark.range(700_000).select(serial.alias("serial"), (F.col("id") % 2).alias("side"))
+
+
+def assert_serials_are_dealt_out_before_they_are_counted(plan):
+    shuffles = [step for step in plan.splitlines() if "Exchange hashpartitioning(serial" in step]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
+def test_a_profile_holds_no_whole_input_partition_of_ids_in_memory(many_serials):
+    profile = exact_profile(many_serials)
+    assert_serials_are_dealt_out_before_they_are_counted(physical_plan(profile))
+    assert lines(profile) == ["serial|700000|7000|693000|S000001|S699999|S000001|1", "side|700000|0|2|0|1|0|350000"]
