@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwarden.functions.conditions import first_label
+from bookwarden.operators.counting import value_counts
 from bookwarden.operators.stacking import stack, stack_named
 from bookwarden.sources.scratch import materialise
 
@@ -62,17 +62,15 @@ def suggest_rules(tables: Mapping[str, DataFrame], evidence: Evidence = Evidence
 
 def _value_counts(rows: DataFrame) -> DataFrame:
     """Every column's values as text, null included, with the number of ``rows`` that hold each."""
-    column = first_label({name: F.grouping(name) == 0 for name in rows.columns})
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return (
-        rows.groupingSets([[name] for name in rows.columns], *rows.columns)
-        .agg(column.alias("_column"), F.count("*").alias("_rows"))
-        .select(
+    return stack(
+        counts.select(
             F.col("_column").alias("column_name"),
             F.col("_column").isin(text_columns).alias("is_text"),
-            F.coalesce(*[F.col(name).cast("string") for name in rows.columns]).alias("value"),
-            F.col("_rows").alias("rows"),
+            F.coalesce(*[F.col(name).cast("string") for name in names]).alias("value"),
+            F.col("_times").alias("rows"),
         )
+        for names, counts in value_counts(rows).items()
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bookwarden.crosscheck import statement
 from bookwarden.operators.profiling import exact_profile
+from bookwarden.operators.suggestion import suggest_rules
 from bookwarden.plans.profiling import estimates
 from bookwarden.plans.profiling.audit_sample import audit_sample
 from bookwarden.plans.profiling.rule_suggestion import as_custom_rules, rule_suggestion
@@ -18,7 +19,7 @@ from bookwarden.plans.quality.scorecard import COUNTS
 from bookwarden.sources.book import read_book
 from bookwarden.sources.scratch import materialise
 from bookwarden.sources.warehouse import Warehouse
-from tests.support import bag, duck, lines, physical_plan
+from tests.support import bag, duck, lines, physical_plan, recorded_plans
 
 POLICY = f"({statement('plans/policy_least_rows')})"
 PAID = "(FROM premiums WHERE status = 'Paid')"
@@ -178,3 +179,11 @@ def test_a_profile_holds_no_whole_input_partition_of_ids_in_memory(many_serials)
     profile = exact_profile(many_serials)
     assert_serials_are_dealt_out_before_they_are_counted(physical_plan(profile))
     assert lines(profile) == ["serial|700000|7000|693000|S000001|S699999|S000001|1", "side|700000|0|2|0|1|0|350000"]
+
+
+def test_suggestions_hold_no_whole_input_partition_of_ids_in_memory(many_serials):
+    with recorded_plans() as plans:
+        suggested = suggest_rules({"parts": many_serials})
+    assert_serials_are_dealt_out_before_they_are_counted(plans[0])
+    found = lines(suggested.where("column_name = 'serial'").select("check_kind", *COUNTS))
+    assert found == ["filled|700000|7000", "format|700000|0", "length|700000|0", "unique|700000|6999"]
