@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from bookwarden.operators.skew import SLICE, find_hot_keys, fits_broadcast, has_small_partitions, is_small
 
+# A Bloom filter of 32 million bits, two for each key. It lets 2% of other keys through when it holds two million.
+_FILTER_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame,
@@ -56,6 +59,25 @@ def keep_known(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
+def pick_known(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Like :func:`keep_known`, where ``others`` names a small share of a large table.
+
+    Keys that are too many to broadcast are first folded into a Bloom filter of bounded size. Only the rows that pass it
+    are shuffled for the exact join.
+    """
+    keys = others.select(key).distinct()
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word, one = F.pmod(hashed, F.lit(_FILTER_WORDS)), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40)]
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lookup(rows.join(F.broadcast(words), passes, "left_semi"), keys, key, "left_semi", keys_from=rows)
+
+
 def keep_unknown(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or doesn't occur in ``others``."""
     return lookup(rows, others.select(key).distinct(), key, "left_anti")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwarden.operators.joins import keep_known, keep_unknown
+from bookwarden.operators.joins import keep_known, keep_unknown, pick_known
 from bookwarden.operators.survivors import latest_rows
 from bookwarden.sources.catalog import PART_COLUMN
 from bookwarden.sources.warehouse import Warehouse
@@ -48,13 +48,13 @@ class KeyedTable:
         folded = self._folded(last)
         base = self.warehouse.read(self._base, last=folded)
         if not self.warehouse.folders(self._changes, first=folded + 1, last=last):
-            return base if keys is None else keep_known(base, keys, self._key)
+            return base if keys is None else pick_known(base, keys, self._key)
         changed = self.changes(folded + 1, last)
         if keys is None:
             return keep_unknown(base, changed, self._key).unionByName(changed)
         changed = keep_known(changed, keys, self._key)
         unchanged_keys = keys.select(self._key).distinct().join(changed, self._key, "left_anti")
-        return keep_known(base, unchanged_keys, self._key).unionByName(changed)
+        return pick_known(base, unchanged_keys, self._key).unionByName(changed)
 
     def newer(self, candidates: DataFrame, order: Sequence[str], number: int, recall: Sequence[str] = ()) -> DataFrame:
         """Each key's latest candidate by ``order``, if it is later than what was stored before batch ``number``.

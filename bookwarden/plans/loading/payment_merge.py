@@ -46,23 +46,19 @@ def merge_lines(stored: KeyedTable, lines: DataFrame) -> None:
     stored.upsert(winners.withColumn("origin", origin), number)
 
 
-def _earnings(premiums: DataFrame, products: DataFrame, state: str) -> DataFrame:
-    """What the premiums add to the summary's columns for ``state``, each as often as its policy's ``weight`` says."""
-    per_policy = (
-        paid(premiums)
-        .dropna(subset="amount")
-        .groupBy("policy_id", month_start("payment_date").alias("payment_month"))
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
-    )
+def _earnings(premiums: DataFrame, products: DataFrame, *states: str) -> DataFrame:
+    """What the premiums add to the summary's columns for ``states``, each as often as its policy's ``weight`` says.
+
+    A policy pays about once a month, so sums by policy and month would cost a shuffle and leave as many rows.
+    """
+    month = month_start("payment_date").alias("payment_month")
+    payments = paid(premiums).dropna(subset="amount").select("policy_id", month, "amount")
     shares = products.groupBy("policy_id").agg(F.collect_list(F.struct("product", "weight")).alias("shares"))
+    figures = {"payments": F.col("weight"), "earned_premium": (F.col("weight") * F.col("amount")).cast(TOTAL)}
     return (
-        lookup(per_policy, shares, "policy_id", "inner", keys_from=premiums)
+        lookup(payments, shares, "policy_id", "inner", keys_from=premiums)
         .select("*", F.inline("shares"))
-        .select(
-            *_SUMMARY_KEY,
-            (F.col("weight") * F.col("payments")).alias(f"{state}payments"),
-            (F.col("weight") * F.col("amount")).cast(TOTAL).alias(f"{state}earned_premium"),
-        )
+        .select(*_SUMMARY_KEY, *[figure.alias(state + name) for state in states for name, figure in figures.items()])
     )
 
 
@@ -82,15 +78,19 @@ def refresh_summary(stored: KeyedTable, policies: DataFrame) -> DataFrame:
     summed = max(warehouse.numbers(SUMMARY_TABLE), default=None)
     products = materialise(least_rows(policies, "policy_id", ["product"]))
     assumed = products.limit(0) if summed is None else warehouse.read(PRODUCTS_TABLE)
-    moves = materialise(weighted(products.subtract(assumed), 1).union(weighted(assumed.subtract(products), -1)))
+    mappings = weighted(products, 1).union(weighted(assumed, -1)).groupBy("policy_id", "product")
+    moves = materialise(mappings.agg(F.sum("weight").alias("weight")).where("weight != 0"))
     parts = [] if summed is None else [warehouse.read(SUMMARY_TABLE)]
     if summed not in (None, merged):
         arrived = materialise(stored.changes(summed + 1))
         replaced = materialise(stored.rows(summed, keys=arrived))
         parts += [_earnings(arrived, weighted(assumed, 1), ""), _earnings(replaced, weighted(assumed, -1), "")]
     if summed is None or not moves.isEmpty():
-        parts += [_earnings(stored.rows(), moves, ""), _earnings(stored.rows(0), moves, "opening_")]
-    if len(parts) == 1:
+        if merged:
+            parts += [_earnings(stored.rows(), moves, ""), _earnings(stored.rows(0), moves, "opening_")]
+        else:
+            parts += [_earnings(stored.rows(), moves, "", "opening_")]
+    if summed is not None and len(parts) == 1:
         return parts[0]
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("payments", "opening_payments")]
     amounts = [total(name).alias(name) for name in ("earned_premium", "opening_earned_premium")]

@@ -16,7 +16,7 @@ from bookwarden.sources.book import SchemaMismatch, read_book, read_table
 from bookwarden.sources.dictionary import POLICIES, PREMIUMS
 from bookwarden.sources.warehouse import Warehouse
 from tests.odd_book import odd_tables
-from tests.support import assert_agrees, bag, lines, stopping_at, write_source
+from tests.support import assert_agrees, bag, lines, recorded_plans, stopping_at, write_source
 from tests.worked_book import CLEAN_TABLES, WORKED_TABLES
 
 
@@ -141,6 +141,22 @@ def test_the_summary_follows_a_policy_that_changes_its_product_and_one_that_arri
     assert lines(payment_merge.earned_premium_refresh(spark, second)) == expected
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_refresh_moves_the_stored_premiums_once_and_then_only_those_that_lines_may_restate(spark, source):
+    premiums = [("Y1", "P1", "2026-01-05", "100", "Paid"), *[("Y2", "P1", "2026-01-09", "7", "Paid")] * 2]
+    restated = [(1, "a.csv", "2026-07-01", "Y1,P1,2026-02-05,120,Paid")]
+    book = source(policies=[("P1", "C1", None)], premiums=premiums, payment_lines=restated)
+    with recorded_plans() as plans:
+        refreshed = payment_merge.earned_premium_refresh(spark, book)
+    assert lines(refreshed) == ["|2026-01-01|114.00|14.00|-100.00", "|2026-02-01|0.00|120.00|120.00"]
+
+    first_summary = next(plan for plan in plans if "opening_payments" in plan).splitlines()
+    assert sum("FileScan" in step and "payment_date" in step for step in first_summary) == 1
+    assert not [step for step in first_summary if "hashpartitioning(policy_id" in step and "payment_month" in step]
+    picking = [plan for plan in plans if "LeftSemi" in plan]
+    assert len(picking) == 2 and all("bit_or" in plan for plan in picking)
+
+
 def test_a_warehouse_closes_a_period_on_itself_once_however_often_it_is_stopped(spark, source, target):
     def submission(number, request, day, premium):
         return (number, None, request, day, day, "P2", "C1", "Life Cover", None, "Lapsed", "2026-07-15", "50", premium)

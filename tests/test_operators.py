@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bookwarden.operators.counting import value_counts
 from bookwarden.operators.graphs import connected_components, trace_roots
-from bookwarden.operators.joins import as_of_lookup, lookup
+from bookwarden.operators.joins import as_of_lookup, lookup, pick_known
 from bookwarden.operators.months import month_runs, months_seen
 from bookwarden.operators.quantiles import exact_quantiles
 from bookwarden.operators.sampling import mark_lowest, stratified_sample
@@ -118,6 +118,14 @@ def test_values_are_counted_exactly_in_as_many_tasks_as_they_need(spark, hot_key
             assert counted == Counter(bag(rows.select(name)).items())
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**19])
+def test_picked_rows_are_those_of_a_plain_join_however_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("bookwarden.operators.joins._FILTER_WORDS", filter_words)
+    rows = a_third_on_one_key(spark, None)
+    wanted = small_table(spark, [(key,) for key in [None, 7, 7, *range(0, 6_000, 20)]], "key int")
+    assert bag(pick_known(rows, wanted, "key")) == bag(rows.join(wanted, "key", "left_semi").select(rows.columns))
+
+
 def test_as_of_lookup_finds_the_last_entry_not_after_the_row(spark, chance):
     times = [None, *range(12)]
     rows = [(skewed_key(chance), chance.choice(times)) for _ in range(300)]
