@@ -1,11 +1,11 @@
-"""Counting every value of every column exactly, with a bounded number of different values in each task."""
+"""Counting values or whole rows exactly, with a bounded number of different ones in each task."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwarden.functions.conditions import first_label
@@ -24,12 +24,23 @@ def value_counts(rows: DataFrame, values_per_task: int = _VALUES_PER_TASK) -> di
     if rows.count() > values_per_task:
         estimates = rows.agg(*map(F.approx_count_distinct, rows.columns)).first()
         varied = {name: values for name, values in zip(rows.columns, estimates) if values > values_per_task}
-    counts = {(name,): _count_apart(rows, name, math.ceil(values / values_per_task)) for name, values in varied.items()}
+    counts = {}
+    for name, values in varied.items():
+        figures = [F.lit(name).alias("_column"), F.count("*").alias("_times")]
+        counts[(name,)] = _count_apart(rows.select(name), [name], figures, math.ceil(values / values_per_task))
     if repetitive := tuple(name for name in rows.columns if name not in varied):
         counts[repetitive] = _count_together(rows, repetitive)
     return counts
 
 
+def count_copies(
+    rows: DataFrame, by: Sequence[str], counts: Sequence[Column], rows_per_task: int = _VALUES_PER_TASK
+) -> DataFrame:
+    """The aggregates ``counts`` for each group of the ``by`` columns, where most groups have only a row or two."""
+    tasks = math.ceil(rows.count() / rows_per_task)
+    return _count_apart(rows, by, counts, tasks) if tasks > 1 else rows.groupBy(*by).agg(*counts)
+
+
 def _count_together(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count columns of few values in one scan. Any task can hold all of them, and passes on a row for each."""
     column = first_label({name: F.grouping(name) == 0 for name in names})
@@ -37,16 +48,16 @@ def _count_together(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return per_value.agg(column.alias("_column"), F.count("*").alias("_times"))
 
 
-def _count_apart(rows: DataFrame, name: str, least_tasks: int) -> DataFrame:
-    """Count a column of many values after dealing them out, as a task that counted what it reads would hold it all.
+def _count_apart(rows: DataFrame, by: Sequence[str], counts: Sequence[Column], least_tasks: int) -> DataFrame:
+    """Count columns of many values after dealing them out, as a task that counted what it reads would hold it all.
 
     Hot values are few, and are counted where they are read.
     """
 
-    def counted(values: DataFrame) -> DataFrame:
-        return values.groupBy(name).agg(F.lit(name).alias("_column"), F.count("*").alias("_times"))
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*by).agg(*counts)
 
-    values, tasks = rows.select(name), max(least_tasks, shuffle_partitions(rows))
-    if hot := find_hot_keys(values, [name]):
-        return counted(values.where(~hot.is_hot).repartition(tasks, name)).union(counted(values.where(hot.is_hot)))
-    return counted(values.repartition(tasks, name))
+    tasks = max(least_tasks, shuffle_partitions(rows))
+    if hot := find_hot_keys(rows, by):
+        return counted(rows.where(~hot.is_hot).repartition(tasks, *by)).union(counted(rows.where(hot.is_hot)))
+    return counted(rows.repartition(tasks, *by))

@@ -11,6 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwarden.operators.counting import count_copies
 from bookwarden.operators.joins import mark_known
 from bookwarden.operators.stacking import repeat_rows, row_counts, stack, stack_named
 from bookwarden.plans.metrics.definitions import VIEWS
@@ -28,9 +29,10 @@ _STEPS = ("prior", "removed", "altered", "added")
 
 def compare_rows(prior: DataFrame, current: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows that both loads have, and the others with their ``load`` and kind of ``change``."""
-    copies = [F.count_if(F.col("load") == load).alias(f"in_{load}") for load in ("prior", "current")]
-    both = stack_named({"prior": prior, "current": current}, "load")
-    tallied = materialise(both.groupBy(*current.columns).agg(*copies))
+    loads = stack_named({"prior": prior, "current": current}, "load")
+    both = loads.select(*current.columns, (F.col("load") == "prior").alias("is_prior"))
+    copies = [F.count_if("is_prior").alias("in_prior"), F.count_if(~F.col("is_prior")).alias("in_current")]
+    tallied = materialise(count_copies(both, current.columns, copies))
     gain = F.col("in_current") - F.col("in_prior")
     leftovers = materialise(tallied.where(gain != 0))
     altered_ids = leftovers.groupBy(key).agg(((F.min(gain) < 0) & (F.max(gain) > 0)).alias("both")).where("both")

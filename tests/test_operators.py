@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date
 from itertools import groupby
@@ -9,7 +10,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from bookwarden.operators.counting import value_counts
+from bookwarden.operators.counting import count_copies, value_counts
 from bookwarden.operators.graphs import connected_components, trace_roots
 from bookwarden.operators.joins import as_of_lookup, lookup, pick_known
 from bookwarden.operators.months import month_runs, months_seen
@@ -261,3 +262,20 @@ def test_rows_are_repeated_any_number_of_times(spark):
     rows = small_table(spark, [(0,), (2,), (100_000,), (250_001,)], "times long")
     counts = repeat_rows(rows, F.col("times")).groupBy("times").count()
     assert lines(counts) == ["100000|100000", "250001|250001", "2|2"]
+
+
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_copies_are_counted_in_more_tasks_as_the_rows_grow(spark, size):
+    counts = count_copies(spark.range(size), ["id"], [F.count("*")], rows_per_task=1_000)
+    assert f"hashpartitioning(id, {size // 1_000})" in re.sub(r"#\d+L", "", physical_plan(counts))
+
+
+@pytest.mark.parametrize("common", [(None, None), (1, "")])
+def test_a_mass_of_copies_is_counted_exactly_and_where_it_is_read(spark, chance, common):
+    others = [(chance.choice([None, *range(900)]), chance.choice([None, "", "a", "A"])) for _ in range(2_000)]
+    records = [common] * 1_000 + others
+    rows = small_table(spark, records, "key long, text string")
+    counts = count_copies(rows, rows.columns, [F.count("*")], rows_per_task=100)
+    assert "ENSURE_REQUIREMENTS" in physical_plan(counts)
+    assert bag(counts) == Counter((*record, times) for record, times in Counter(records).items())
+    assert count_copies(rows.limit(0), rows.columns, [F.count("*")]).isEmpty()
