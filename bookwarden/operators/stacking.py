@@ -39,12 +39,18 @@ def beside(*single_rows: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times. The copies of a row that has very many are made in many tasks."""
+    """Each row ``times`` times. The copies of a row that has very many are made in many tasks.
+
+    Such rows are looked for once, here, and not by every reader of the result. If ``times`` is a stored column, the
+    files' statistics answer that.
+    """
 
     def copies(some: DataFrame, count: Column) -> DataFrame:
         return some.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), count.cast("int")))).select(rows.columns)
 
+    few, many = copies(rows.where(times <= _COPIES_PER_SHARE), times), rows.where(times > _COPIES_PER_SHARE)
+    if not many.count():
+        return few
     starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_SHARE)))
-    shares = rows.where(times > _COPIES_PER_SHARE).withColumn("_start", starts).repartition("_start")
-    few = copies(rows.where(times <= _COPIES_PER_SHARE), times)
+    shares = many.withColumn("_start", starts).repartition("_start")
     return few.unionByName(copies(shares, F.least(times - F.col("_start"), F.lit(_COPIES_PER_SHARE))))

@@ -31,9 +31,10 @@ def compare_rows(prior: DataFrame, current: DataFrame, key: str) -> tuple[DataFr
     """The rows that both loads have, and the others with their ``load`` and kind of ``change``."""
     loads = stack_named({"prior": prior, "current": current}, "load")
     both = loads.select(*current.columns, (F.col("load") == "prior").alias("is_prior"))
-    copies = [F.count_if("is_prior").alias("in_prior"), F.count_if(~F.col("is_prior")).alias("in_current")]
+    in_prior, in_current = F.count_if("is_prior"), F.count_if(~F.col("is_prior"))
+    copies = [F.least(in_prior, in_current).alias("in_both"), (in_current - in_prior).alias("gain")]
     tallied = materialise(count_copies(both, current.columns, copies))
-    gain = F.col("in_current") - F.col("in_prior")
+    gain = F.col("gain")
     leftovers = materialise(tallied.where(gain != 0))
     altered_ids = leftovers.groupBy(key).agg(((F.min(gain) < 0) & (F.max(gain) > 0)).alias("both")).where("both")
     labelled = mark_known(leftovers, altered_ids, key, "is_altered").withColumns(
@@ -43,7 +44,7 @@ def compare_rows(prior: DataFrame, current: DataFrame, key: str) -> tuple[DataFr
         }
     )
     return (
-        repeat_rows(tallied, F.least("in_prior", "in_current")).select(current.columns),
+        repeat_rows(tallied, F.col("in_both")).select(current.columns),
         repeat_rows(labelled, F.abs(gain)).select(*current.columns, "load", "change"),
     )
 

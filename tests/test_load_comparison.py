@@ -4,7 +4,7 @@ import pytest
 
 from bookwarden.plans.audit.load_comparison import compare_rows
 from bookwarden.sources.book import small_table
-from tests.support import lines, recorded_plans
+from tests.support import lines, physical_plan, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -41,3 +41,14 @@ def test_nulls_empty_texts_and_copies_cancel_exactly_in_large_loads(spark):
         "|c |current|altered",
         "|c|prior|altered",
     ]
+
+
+def test_unchanged_rows_are_read_back_in_one_scan_unless_one_has_a_mass_of_copies(spark):
+    kept, _ = compare_rows(load(spark), load(spark), "key")
+    assert physical_plan(kept).count("FileScan") == 1
+    assert "Exchange" not in physical_plan(kept)
+
+    prior, current = (spark.range(copies).selectExpr("'A' AS key") for copies in (250_001, 400_000))
+    kept, changed = compare_rows(prior, current, "key")
+    assert kept.count() == 250_001
+    assert lines(changed.groupBy(*changed.columns).count()) == ["A|current|added|149999"]
