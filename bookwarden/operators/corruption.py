@@ -28,6 +28,10 @@ class Edit:
     change: Callable[[Column, Draws], Column]
     among: str = "true"
 
+    def ticket(self, draws: Draws) -> Column:
+        """The rows with the lowest tickets are changed. Those that can't be have none."""
+        return F.when(F.expr(self.among), draws.ticket(self.label))
+
 
 @dataclass(frozen=True)
 class Duplication:
@@ -58,7 +62,7 @@ def corrupt(rows: DataFrame, defects: Sequence[Defect], seed: int) -> DataFrame:
     choices, values, hits = {}, {name: F.col(name) for name in rows.columns}, {}
     for edit in sorted((defect for defect in defects if isinstance(defect, Edit)), key=lambda edit: edit.label):
         mark = f"_hit_{len(hits)}"
-        choices[mark] = (F.when(F.expr(edit.among), draws.ticket(edit.label)), edit.count)
+        choices[mark] = (edit.ticket(draws), edit.count)
         hits[edit.label], before = F.col(mark), values[edit.column]
         values[edit.column] = F.when(F.col(mark), edit.change(before, draws)).otherwise(before)
 
@@ -74,3 +78,18 @@ def corrupt(rows: DataFrame, defects: Sequence[Defect], seed: int) -> DataFrame:
             continue
         pieces.append(added.withColumn(PLANTED, F.lit(defect.label)))
     return stack(pieces)
+
+
+def rows_at_risk(rows: DataFrame, defect: Defect, seed: int) -> DataFrame:
+    """At most ``count`` of the rows, in which :func:`corrupt` plants this defect just as it does in all of them.
+
+    One pass over the table finds them. They then live in the query plan, so using them reads nothing again.
+    """
+    if isinstance(defect, Addition):
+        return rows.limit(0)
+    if isinstance(defect, Edit):
+        drawn = rows.select(defect.ticket(Draws.of_whole_row(seed, rows.columns)).alias("_ticket"), "*")
+    else:
+        drawn = rows
+    first = drawn.orderBy(table_order(drawn.columns)).limit(defect.count).select(rows.columns)
+    return rows.sparkSession.createDataFrame(first.toArrow(), rows.schema).coalesce(1)
