op4_personal_data, pipeline: read text only around its cues

Symptom: Finding personal data took 377 CPU seconds a GB, 360 of them in Python.
Evidence: One digit anywhere sent the whole document through every Python pattern and the tokenizer, although only ten tokens to either side of a cue are used. That was over half of the profile.
Fix: Arrow picks the lines that hold a cue, the patterns search those, and only the words around a cue are cut into tokens. The model gets the same candidates.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1073 -> 744 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 89 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9626 -> 4521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 222 -> 125 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 190 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,15 +16,17 @@ from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from bookwarden.llm.arrays import offsets_of
 from bookwarden.llm.batches import per_text, per_worker
 from bookwarden.llm.pii_examples import iban_remainder, made_up_examples
-from bookwarden.llm.pii_patterns import Span, digits_of, is_card_number, standard_spans
+from bookwarden.llm.pii_patterns import Lines, Span, digits_of, is_card_number, standard_spans
 from bookwarden.llm.segment_crf import Candidate, SegmentCrf, fit_segment_crf
 
 LONGEST_ENTITY = 7
@@ -33,6 +35,9 @@ LONGEST_ENTITY = 7
 _FAR, _NEAR, _AFTER_CUE, _IS_CUE = range(4)
 
 _CUE_REACH = 3
+# The tokens to either side of a cue that its candidates and their context can take in.
+_SURROUNDINGS = LONGEST_ENTITY + _CUE_REACH
+_WORDS_ONWARD = re.compile(rf"(\S++)(?:\s++\S++){{0,{_SURROUNDINGS}}}")
 _CREDENTIAL = re.compile(r"((?i:password|passwd|secret|token|api[_-]?key))(?:\b|[A-Z0-9_])", re.ASCII)
 _TELLING_WORD = re.compile(rf"\b(?:Mrs?|Ms|Dr|Prof|name is|(?i:dot))\b|[\[(]at[\])]|{_CREDENTIAL.pattern}", re.ASCII)
 _TELLING_SIGN = re.compile(r"[0-9@]+|[A-Za-z][A-Za-z_+/-]{15,}")
@@ -87,34 +92,52 @@ def redact_pii(docs: DataFrame, model: PiiModel | None = None, text: str = "text
 
 
 def _per_cued_text(
-    work: Callable[[str, PiiModel], object], returns: pa.DataType, docs: DataFrame, model: PiiModel | None, text: str
+    work: Callable[[str, PiiModel, Lines], object],
+    returns: pa.DataType,
+    docs: DataFrame,
+    model: PiiModel | None,
+    text: str,
 ) -> Column:
     """What ``work`` gives for each text with a cue. The others, which can have no span, get null."""
     model = model or default_pii_model()
     kinds, crf = model.kinds, per_worker(docs.sparkSession, SegmentCrf, *vars(model.crf).values())
 
     def personal_data(texts: pa.Array) -> pa.Array:
-        local_model = PiiModel(kinds, crf())
-        is_cued = pc.match_substring_regex(texts, _CUE).to_pylist()
-        results = [work(whole.as_py(), local_model) if cued else None for whole, cued in zip(texts, is_cued)]
+        local_model, cued = PiiModel(kinds, crf()), zip(texts, _cued_lines(texts))
+        results = [work(whole.as_py(), local_model, lines) if lines else None for whole, lines in cued]
         return pa.array(results, returns)
 
     return per_text(personal_data, from_arrow_type(returns).simpleString(), text)
 
 
-def all_spans(text: str, model: PiiModel) -> list[tuple[str, int, int, bool]]:
-    """One text's spans as :func:`find_pii` gives them."""
-    standard = standard_spans(text)
+def _cued_lines(texts: pa.Array) -> list[Lines]:
+    """Each text's runs of lines that hold a cue. Neither a cue nor a standard form goes over a line break."""
+    by_text = pc.split_pattern(texts, "\n")
+    lines, owners = by_text.flatten(), pc.list_parent_indices(by_text).to_numpy()
+    cued = np.flatnonzero(pc.match_substring_regex(lines, _CUE))
+    positions = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    origins = positions[by_text.offsets.to_numpy()[owners[cued]]]
+    found = [[] for _ in range(len(texts))]
+    for owner, start, end in zip(owners[cued], positions[cued] - origins, positions[cued + 1] - origins - 1):
+        if (runs := found[owner]) and runs[-1][1] + 1 == start:
+            start, _ = runs.pop()
+        runs.append((int(start), int(end)))
+    return found
+
+
+def all_spans(text: str, model: PiiModel, lines: Lines = None) -> list[tuple[str, int, int, bool]]:
+    """One text's spans as :func:`find_pii` gives them. If ``lines`` are given, they must hold all its cues."""
+    standard = standard_spans(text, lines)
     spans = [(*span, True) for span in standard]
-    for passage in _passages(text, standard):
+    for passage in _passages(text, standard, lines):
         for start, stop, label in model.crf.decode(len(passage.tokens), passage.candidates()):
             spans.append((model.kinds[label - 1], *passage.extent(start, stop), False))
     return sorted(spans, key=lambda span: span[1])
 
 
-def _redact(text: str, model: PiiModel) -> str:
+def _redact(text: str, model: PiiModel, lines: Lines) -> str:
     """Removing a span can lay bare a standard form that ran into it, so those are looked for again."""
-    spans = all_spans(text, model)
+    spans = all_spans(text, model, lines)
     while spans:
         parts, done = [], 0
         for kind, start, end, *_ in spans:
@@ -126,25 +149,58 @@ def _redact(text: str, model: PiiModel) -> str:
     return text
 
 
-def _passages(text: str, taken: Sequence[Span]) -> Iterator[_Passage]:
+def _passages(text: str, taken: Sequence[Span], lines: Lines = None) -> Iterator[_Passage]:
     """The stretches of tokens within reach of a cue. They end at spans already taken, and all else is outside."""
     is_taken = bytearray(len(text))
     for _, start, end in taken:
         is_taken[start:end] = b"\1" * (end - start)
-    found = [*_TELLING_WORD.finditer(text), *_TELLING_SIGN.finditer(text)]
-    cues = [(cue.start(), cue.re is _TELLING_WORD) for cue in found if not is_taken[cue.start()]]
-    if not cues:
-        return
-    tokens = [token.span() for token in _TOKEN.finditer(text)]
+    cues = sorted(
+        (cue.start(), pattern is _TELLING_WORD)
+        for line in lines or [(0, len(text))]
+        for pattern in (_TELLING_WORD, _TELLING_SIGN)
+        for cue in pattern.finditer(text, *line)
+        if not is_taken[cue.start()]
+    )
+    for start, end, own_cues in _surroundings(text, cues):
+        tokens = [token.span() for token in _TOKEN.finditer(text, start, end)]
+        roles = _roles(tokens, own_cues)
+        is_open = [role != _FAR and is_taken.find(1, *token) < 0 for role, token in zip(roles, tokens)]
+        for is_passage, run in groupby(range(len(tokens)), is_open.__getitem__):
+            if is_passage:
+                yield _Passage(text, tokens, roles, list(run))
+
+
+def _surroundings(text: str, cues: list[tuple[int, bool]]) -> Iterator[tuple[int, int, list[tuple[int, bool]]]]:
+    """The start, end and cues of each part of the text that has to be cut into tokens. Cues come by position.
+
+    No token holds white space. A part that is cut out at white space therefore has the tokens that it has in the whole
+    text, and at least one for each word.
+    """
+    start, end, word_end, own = 0, 0, 0, []
+    for position, is_word in cues:
+        before = text[end:position].rsplit(maxsplit=_SURROUNDINGS)
+        if len(before) > _SURROUNDINGS:
+            if own:
+                yield start, end, own
+            start, own = end + len(before[0]), []
+        # Looking ahead once per word keeps a long word that is full of cues from costing n².
+        if position >= word_end:
+            onward = _WORDS_ONWARD.match(text, position)
+            word_end, end = onward.end(1), onward.end()
+        own.append((position, is_word))
+    if own:
+        yield start, end, own
+
+
+def _roles(tokens: list[tuple[int, int]], cues: list[tuple[int, bool]]) -> list[int]:
+    """How each token stands to the cues, which are given by their position and whether they are a telling word."""
     roles = [_FAR] * len(tokens)
     for position, is_word in cues:
-        at = bisect_right(tokens, (position, len(text))) - 1
+        at = bisect_right(tokens, (position, sys.maxsize)) - 1
         last_start = at + _CUE_REACH * is_word
         for near in range(max(at - LONGEST_ENTITY + 1, 0), min(last_start + LONGEST_ENTITY, len(tokens))):
             roles[near] = max(roles[near], _IS_CUE if near == at else _AFTER_CUE if at < near <= last_start else _NEAR)
-    for is_open, run in groupby(range(len(tokens)), lambda at: roles[at] != _FAR and is_taken.find(1, *tokens[at]) < 0):
-        if is_open:
-            yield _Passage(text, tokens, roles, list(run))
+    return roles
 
 
 def _shape(text: str) -> str:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+# The start and end of some whole lines of a text, in order. None stands for all of the text.
+Lines = Sequence[tuple[int, int]] | None
+
 
 class Span(NamedTuple):
     """Code points ``start`` up to, but not including, ``end``."""
@@ -37,10 +40,9 @@ class _Form:
         self.needs, self.passes = needs, passes
         self._here, self._later = re.compile(pattern), re.compile(f"(?<!{run}){pattern}" if run else pattern)
 
-    def matches(self, text: str) -> Iterator[re.Match]:
+    def matches(self, text: str, at: int, end: int) -> Iterator[re.Match]:
         """The leftmost matches that don't overlap. Trying only the starts of runs keeps a long run from costing n²."""
-        at = 0
-        while match := self._here.match(text, at) or self._later.search(text, at):
+        while match := self._here.match(text, at, end) or self._later.search(text, at, end):
             yield match
             at = match.end()
 
@@ -55,13 +57,14 @@ _FORMS = {
 STANDARD_KINDS = tuple(_FORMS)
 
 
-def standard_spans(text: str) -> list[Span]:
+def standard_spans(text: str, lines: Lines = None) -> list[Span]:
     """The matches that pass their check, by start and then by kind. Those of different kinds may overlap."""
     spans = [
         Span(kind, *match.span())
         for kind, form in _FORMS.items()
-        if form.needs in text
-        for match in form.matches(text)
+        for line in lines or [(0, len(text))]
+        if text.find(form.needs, *line) >= 0
+        for match in form.matches(text, *line)
         if form.passes(match[0])
     ]
     return sorted(spans, key=lambda span: span.start)
