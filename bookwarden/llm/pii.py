op4_personal_data, pipeline: share work between candidates

Symptom: Python still took 167 of the 187 CPU seconds a GB.
Evidence: Building features was two fifths of the profile. Overlapping candidates each looked up their lead word again, named the same inner words and searched for digits where there were none.
Fix: Work out the lead and the word features once per token, and skip the searches that cannot match. The features and their order are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1073 -> 744 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 89 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9626 -> 4521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 222 -> 125 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 190 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -43,7 +43,8 @@ _TELLING_WORD = re.compile(rf"\b(?:Mrs?|Ms|Dr|Prof|name is|(?i:dot))\b|[\[(]at[\
 _TELLING_SIGN = re.compile(r"[0-9@]+|[A-Za-z][A-Za-z_+/-]{15,}")
 _CUE = f"{_TELLING_WORD.pattern}|{_TELLING_SIGN.pattern}"
 _TOKEN = re.compile(r"""[^\W\d]{3,}(?=:)|[\[(]\w+[\])](?!\S)|[\w+](?:[^\s=,;"'<>]*\w)?|\S""")
-_ADDRESS_MARK = re.compile(r"(?i)[\[(]at[\])]|\bat\b|@|\bdot\b|\.(?=[a-z]{2,3}$)")
+# Looking at the first character spares most positions a try of every alternative.
+_ADDRESS_MARK = re.compile(r"(?i)(?=[\[(a@d.])(?:[\[(]at[\])]|\bat\b|@|\bdot\b|\.(?=[a-z]{2,3}$))")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_standard": pa.bool_()}))
 
@@ -205,11 +206,11 @@ def _roles(tokens: list[tuple[int, int]], cues: list[tuple[int, bool]]) -> list[
 
 def _shape(text: str) -> str:
     """Digits as 9, capitals as A and other letters as a."""
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text)
+    return "".join(["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text])
 
 
 def _outline(shape: str) -> str:
-    return "".join(symbol for symbol, _ in groupby(shape))
+    return "".join([symbol for symbol, _ in groupby(shape)])
 
 
 def _gist(word: str) -> str:
@@ -219,7 +220,10 @@ def _gist(word: str) -> str:
 
 
 class _Passage:
-    """Consecutive tokens of a text, with three before and one after them for context."""
+    """Consecutive tokens of a text, with three before and one after them for context.
+
+    A token lies in up to 28 candidates, so whatever they have in common is worked out once.
+    """
 
     def __init__(self, text: str, tokens: list[tuple[int, int]], roles: list[int], own: list[int]) -> None:
         self.tokens, self._roles = tokens[own[0] : own[-1] + 1], roles[own[0] : own[-1] + 1]
@@ -227,6 +231,7 @@ class _Passage:
         words = [text[slice(*tokens[at])] if 0 <= at < len(tokens) else "" for at in around]
         self._words, self._outlines = [word.lower() for word in words], [_outline(_shape(word)) for word in words]
         self._gists = [_gist(word) for word in words]
+        self._holds = ["" if word[0].isdigit() else f"holds {word}" for word in self._words[3:-1]]
         self._origin = self.tokens[0][0]
         self._text = text[self._origin : self.tokens[-1][1]]
         self._shape = _shape(self._text)
@@ -236,23 +241,30 @@ class _Passage:
 
     def candidates(self) -> Iterator[Candidate]:
         """The candidates by their ends. None begins or ends with a lone punctuation mark."""
-        is_word = [len(word) > 1 or word.isalnum() for word in self._words[3:]]
+        is_word, leads = [len(word) > 1 or word.isalnum() for word in self._words[3:]], {}
         for stop in range(1, len(self.tokens) + 1):
             for start in range(max(stop - LONGEST_ENTITY, 0), stop):
                 is_cued = self._roles[start] == _AFTER_CUE or _IS_CUE in self._roles[start:stop]
                 if is_cued and is_word[start] and is_word[stop - 1]:
-                    yield start, stop, self._features(start, stop)
-
-    def _features(self, start: int, stop: int) -> list[str]:
-        inside = slice(*(position - self._origin for position in self.extent(start, stop)))
-        text, shape = self._text[inside], self._shape[inside]
-        words, before = self._words[start + 3 : stop + 3], self._gists[start : start + 3]
-        outline, digits, compact = _outline(shape), digits_of(text), text.replace(" ", "")
-        symbols, size = "".join(sorted(set(shape))), min(len(text) // 4, 12)
-        lead = next((word for word in reversed(before) if len(word) > 1), "")
+                    if start not in leads:
+                        leads[start] = self._lead(start)
+                    yield start, stop, self._features(start, stop, *leads[start])
+
+    def _lead(self, start: int) -> tuple[str, bool]:
+        """The word that leads up to a token, and whether a telling word announces the token."""
+        lead = next((word for word in reversed(self._gists[start : start + 3]) if len(word) > 1), "")
+        return lead, self._roles[start] == _AFTER_CUE or bool(_TELLING_WORD.search(lead))
+
+    def _features(self, start: int, stop: int, lead: str, is_announced: bool) -> list[str]:
+        begin, end = self.tokens[start][0] - self._origin, self.tokens[stop - 1][1] - self._origin
+        text, shape, words = self._text[begin:end], self._shape[begin:end], self._words[start + 3 : stop + 3]
+        outline, compact, tokens = _outline(shape), text.replace(" ", ""), f"tokens {len(words)}"
+        symbols, size = "".join(sorted(set(outline))), min(len(text) // 4, 12)
+        digits = digits_of(text) if "9" in symbols else ""
         has_checksum = "a" not in symbols.lower() and is_card_number(digits)
         marks = _ADDRESS_MARK.findall(text.lower())
-        is_iban = bool(_IBAN.fullmatch(compact)) and iban_remainder(compact) == 1
+        marked = [place for place, word in enumerate(words) if word in marks] if marks else []
+        is_iban = bool(digits and _IBAN.fullmatch(compact)) and iban_remainder(compact) == 1
         return [
             "span",
             f"shape {shape}",
@@ -260,21 +272,21 @@ class _Passage:
             f"symbols {symbols}",
             f"symbols {symbols} size {size}",
             f"symbols {symbols} digits {len(digits)}",
-            f"tokens {len(words)}",
-            f"size {size} announced {self._roles[start] == _AFTER_CUE or bool(_TELLING_WORD.search(lead))}",
+            tokens,
+            f"size {size} announced {is_announced}",
             f"card {has_checksum} iban {is_iban}",
             f"marks {' '.join(marks)}",
-            f"marks {len(marks)} tokens {len(words)}",
-            f"marks {len(marks)} at {[place for place, word in enumerate(words) if word in marks]} of {len(words)}",
-            f"begins {text[:4]} tokens {len(words)}",
+            f"marks {len(marks)} {tokens}",
+            f"marks {len(marks)} at {marked} of {len(words)}",
+            f"begins {text[:4]} {tokens}",
             f"first {self._outlines[start + 3]}",
             f"last {self._outlines[stop + 2]}",
             f"last word {words[-1]}",
             f"lead {lead}",
-            f"lead {lead} tokens {len(words)}",
-            f"after {before[1]} {before[2]}",
+            f"lead {lead} {tokens}",
+            f"after {self._gists[start + 1]} {self._gists[start + 2]}",
             f"after {self._outlines[start + 2]}",
             f"before {self._outlines[stop + 3]}",
-            *(f"has {symbol}" for symbol in symbols),
-            *(f"holds {word}" for word in words[:-1] if not word[0].isdigit()),
+            *[f"has {symbol}" for symbol in symbols],
+            *filter(None, self._holds[start : stop - 1]),
         ]

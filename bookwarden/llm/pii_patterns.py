@@ -9,6 +9,8 @@ from typing import NamedTuple
 # The start and end of some whole lines of a text, in order. None stands for all of the text.
 Lines = Sequence[tuple[int, int]] | None
 
+_DIGITS = re.compile(r"[0-9]+")
+
 
 class Span(NamedTuple):
     """Code points ``start`` up to, but not including, ``end``."""
@@ -19,7 +21,7 @@ class Span(NamedTuple):
 
 
 def digits_of(text: str) -> str:
-    return re.sub(r"[^0-9]", "", text)
+    return "".join(_DIGITS.findall(text))
 
 
 def is_card_number(digits: str) -> bool:
