op4_personal_data, pipeline: score candidates in batches

Symptom: Python still took 154 of the 176 CPU seconds a GB.
Evidence: Decoding was half of the profile. It made several small numpy calls for each candidate and token, although nine passages in ten hold no entity.
Fix: Score the candidates in batches, and decode those that could beat plain tokens under some label and neighbours. The others are in no best labelling, so the spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1073 -> 744 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 89 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9626 -> 4521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 222 -> 125 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 190 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,17 +8,22 @@ Dynamic programming over segments of bounded length chooses all boundaries and l
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 
+from bookwarden.llm.arrays import offsets_of
+
 # A segment's first token, the one after its last, and the names of its features.
 Candidate = tuple[int, int, Sequence[str]]
 # A sequence's candidates with the true label of each, which is 0 for those that are no entity.
 Example = tuple[Sequence[Candidate], Sequence[int]]
 
 _IMPOSSIBLE = -1e9
+_ROUNDING_MARGIN = 1e-6
+_SCORED_TOGETHER = 256
 _EPOCHS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 4, 32, 0.4, 1e-3
 
 
@@ -31,14 +36,32 @@ class SegmentCrf:
     transitions: np.ndarray
 
     def feature_rows(self, features: Sequence[str]) -> list[int]:
-        return [self.rows[name] for name in features if name in self.rows]
+        return [row for row in map(self.rows.get, features) if row is not None]
+
+    def contenders(self, candidates: Iterable[Candidate]) -> Iterator[Candidate]:
+        """The candidates that a best labelling can hold.
+
+        Each of the others scores less than its tokens do as outside ones, whatever its label and its neighbours.
+        """
+        moves = self.transitions
+        most_from_neighbours = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1)
+        for batch in batched(candidates, _SCORED_TOGETHER):
+            rows = [self.feature_rows(names) for *_, names in batch]
+            running = np.vstack([np.zeros(len(moves)), self.weights[np.fromiter(chain(*rows), int)]]).cumsum(axis=0)
+            scores = np.diff(running[offsets_of(list(map(len, rows)))], axis=0)
+            as_entity = (scores + most_from_neighbours)[:, 1:].max(axis=1, initial=_IMPOSSIBLE)
+            for (start, stop, names), most in zip(batch, as_entity):
+                if most + _ROUNDING_MARGIN >= (stop - start - 1) * moves[0, 0]:
+                    yield start, stop, names
 
     def decode(self, length: int, candidates: Iterable[Candidate]) -> list[tuple[int, int, int]]:
         """The ``(start, stop, label)`` of the entities in the best labelling. Candidates come by ascending stop."""
-        labels, waiting = len(self.transitions), iter(candidates)
+        labels, waiting = len(self.transitions), self.contenders(candidates)
+        if not (candidate := next(waiting, None)):
+            return []
         entering = np.empty((length + 1, labels))
         came_from, began = np.zeros((2, length + 1, labels), np.int32)
-        entering[0], candidate = self.transitions[0], next(waiting, None)
+        entering[0] = self.transitions[0]
         for stop in range(1, length + 1):
             best = np.full(labels, _IMPOSSIBLE)
             while candidate and candidate[1] == stop:
