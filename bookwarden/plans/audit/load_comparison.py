@@ -68,7 +68,8 @@ def explain_changes(prior: Book, current: Book, warehouse: Warehouse) -> DataFra
         }
 
     books = dict(zip(_STEPS, [prior, with_altered_rows_of("prior"), with_altered_rows_of("current"), current]))
-    measured = side_by_side(warehouse.spark, lambda step: materialise(_all_figures(books[step])), books)
+    # One book's figures are many stages that run together. Planning all four books at once would only take memory.
+    measured = {step: materialise(_all_figures(book)) for step, book in books.items()}
     after = {step: F.max(F.when(F.col("step") == step, F.col("measure_value"))) for step in _STEPS}
     effects = [
         (F.zeroifnull(after[step]) - F.zeroifnull(after[earlier])).cast(FIGURE).alias(f"{step}_effect")

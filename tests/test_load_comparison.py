@@ -1,8 +1,12 @@
 """Comparing loads of made-up rows that are too many for one task."""
 
+from threading import get_ident
+from unittest.mock import patch
+
 import pytest
 
-from bookwarden.plans.audit.load_comparison import compare_rows
+from bookwarden.plans.audit.load_comparison import book_reconciliation, compare_rows
+from bookwarden.plans.metrics.views import figures
 from bookwarden.sources.book import small_table
 from tests.support import lines, physical_plan, recorded_plans
 
@@ -52,3 +56,16 @@ def test_unchanged_rows_are_read_back_in_one_scan_unless_one_has_a_mass_of_copie
     kept, changed = compare_rows(prior, current, "key")
     assert kept.count() == 250_001
     assert lines(changed.groupBy(*changed.columns).count()) == ["A|current|added|149999"]
+
+
+def test_the_four_books_are_measured_in_turn_even_if_they_are_empty(spark, empty_book):
+    threads = []
+
+    def noted_figures(views):
+        threads.append(get_ident())
+        return figures(views)
+
+    with patch("bookwarden.plans.audit.load_comparison.figures", noted_figures):
+        effects = book_reconciliation(spark, empty_book)
+    assert threads == [get_ident()] * 4
+    assert lines(effects.where("measure = 'row_count'").selectExpr("int(current_value)")) == ["0"] * 4
